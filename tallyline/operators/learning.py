@@ -15,9 +15,12 @@ from tallyline.sources.scratch import cached
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The least-squares prediction of ``label``, without intercept; 0 if there is nothing to learn from."""
     with cached(_labelled(examples, features, label)) as training:
-        if training.where(F.col("label") != 0).isEmpty():
+        lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+        if not lowest and not highest:
             return F.lit(0.0)
-        model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(training)
+        # A slight ridge tames features that repeat each other. MLlib refuses one for a constant label.
+        ridge = 1e-3 if highest - lowest > 1e-6 * abs(highest) else 0.0
+        model = LinearRegression(solver="normal", fitIntercept=False, regParam=ridge).fit(training)
     return _weighted_sum(features, model.coefficients.toArray())
 
 

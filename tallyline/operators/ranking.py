@@ -5,7 +5,7 @@ and each block is numbered on its own and shifted by the total of the blocks bef
 come from sampling, so the blocks are checkpointed: both steps, and any retry, must see the same ones.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -34,22 +34,27 @@ def number_sorted(df: DataFrame, name: str = "pos") -> DataFrame:
     return number_blocks(df.withColumn("_block", F.spark_partition_id()), ["_block"], name)
 
 
-def number_blocks(df: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1, by the ``block`` columns and then as they come. Those columns are dropped.
+def number_blocks(df: DataFrame, block: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1, by the ``block`` columns, which are dropped, and then as they come.
 
     Each block must be one unbroken stretch of one task's rows, such as a partition or a file split.
+    The numbers start afresh for each value of the ``within`` columns, which must not be null.
     """
+    piece = [*within, *block]
     rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = rows.groupBy(*block).agg(F.min("_row").alias("_first"), F.count("*").alias("_before"))
+    sizes = rows.groupBy(piece).agg(F.min("_row").alias("_first"), F.count("*").alias("_before"))
+    if within:
+        carried = _carried_over_in_groups(sizes, within, block, ["_before"]).fillna({"_before": 0})
+    else:
+        carried = _carried_over(sizes, block, ["_before"])
     position = F.col("_before") + F.col("_row") - F.col("_first") + 1
-    kept = [column for column in df.columns if column not in block]
-    return rows.join(_carried_over(sizes, block, ["_before"]), list(block)).select(position.alias(name), *kept)
+    return rows.join(carried, piece).select(position.alias(name), *(c for c in df.columns if c not in block))
 
 
 def with_running_totals(
     df: DataFrame, by: Sequence[str], totals: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a running sum of each amount in ``totals``, in the order ``by``, including the row itself.
+    """Add a running sum of each whole amount in ``totals``, in the order ``by``, including the row itself.
 
     The sums start afresh for each value of the ``within`` columns, which must not be null. Together
     with them, ``by`` must tell all rows apart. An amount of ``lit(1)`` gives a position.
@@ -62,17 +67,18 @@ def with_running_totals(
     before = {name: f"_before_{name}" for name in totals}
     sums = rows.groupBy(piece).agg(*(F.sum(name).alias(before[name]) for name in totals))
     if within:
-        carried = _carried_over_in_groups(sums, within, list(before.values()))
+        # Only a block's first group can have begun earlier, which leaves at most one row per task.
+        carried = F.broadcast(_carried_over_in_groups(sums, within, ["_block"], before.values()).dropna())
     else:
-        carried = _carried_over(sums, piece, list(before.values()))
+        carried = _carried_over(sums, piece, before.values())
 
     so_far = Window.partitionBy(piece).orderBy(*sort_columns(by)).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.sum(name).over(so_far) + F.coalesce(before[name], F.lit(0)) for name in totals}
     return rows.join(carried, piece, "left").withColumns(running).select(*df.columns, *totals)
 
 
-def _carried_over(sums: DataFrame, block: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Replace each block's amounts by those of all earlier blocks. There is one row per task."""
+def _carried_over(sums: DataFrame, block: Sequence[str], amounts: Iterable[str]) -> DataFrame:
+    """Replace each block's amounts by those of all earlier blocks. There is one row per task or split."""
     table = sums.toArrow().sort_by([(name, "ascending") for name in block])
     for name in amounts:
         earlier = pc.subtract(pc.cumulative_sum(table[name]), table[name])
@@ -80,7 +86,9 @@ def _carried_over(sums: DataFrame, block: Sequence[str], amounts: Sequence[str])
     return F.broadcast(sums.sparkSession.createDataFrame(table))
 
 
-def _carried_over_in_groups(sums: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """The same within groups. Only a block's first group can have begun earlier: one row per task."""
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    return F.broadcast(sums.withColumns({name: F.sum(name).over(earlier) for name in amounts}).dropna())
+def _carried_over_in_groups(
+    sums: DataFrame, group: Sequence[str], block: Sequence[str], amounts: Iterable[str]
+) -> DataFrame:
+    """Replace each block's amounts by those of the group's earlier blocks; null for its first."""
+    earlier = Window.partitionBy(*group).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.withColumns({name: F.sum(name).over(earlier) for name in amounts})

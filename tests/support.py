@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyline.session import start_session
 from tallyline.sources.tables import LINE_SCHEMA
@@ -20,6 +18,19 @@ DAY_SCHEMA = "station string, obs_date date, high_tenths int, low_tenths int"
 VISIT_SCHEMA = "folder string, user_name string, visit_date date"
 STATION_SCHEMA = "station string, station_name string, country string, latitude double, longitude double"
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+class Stop(Exception):
+    """Stands for a run that dies midway."""
+
 
 def local_session() -> SparkSession:
     settings = {
@@ -37,10 +48,13 @@ def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def arrow_table(records: Iterable[Sequence], schema: str) -> pa.Table:
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], fields)
+
+
 def frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
 def bare_lines(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -64,6 +78,12 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of a Spark text output, with its files in name order."""
     text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
