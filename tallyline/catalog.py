@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,15 @@ from tallyline.plans import queries as plans
 from tallyline.text import queries as text
 from tallyline.weather import queries as weather
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (plans, intake, text, access, weather)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(plans, intake, text, access, weather)

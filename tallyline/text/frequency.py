@@ -96,7 +96,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.count("*").alias("words"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, where there would be no sketch to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("words").alias("total_words"),
     )

@@ -1,27 +1,30 @@
 """The topics of a corpus, by latent Dirichlet allocation.
 
-Words are hashed into a fixed number of buckets. That bounds the model and each file's vector without
-leaving any rare word out, and needs no dictionary. A word takes its share of its bucket's weights.
+Words that are spread evenly over all files would drown the topics, and a list of stop words serves only
+one language. So the model learns from *bursty* words: those that, once in a file, come again more often
+than chance would have it. They are hashed into a fixed number of buckets, which bounds the model and
+each file's vector without a cap on the vocabulary. Every word is then weighed against the topics.
 """
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.operators.ranking import top_per_group
-from tallyline.sources.scratch import checkpoint
+from tallyline.operators.skew import HotKeys, salted_join
+from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.text.frequency import count_words
 
-# Topics times buckets: every task holds a model of this many doubles at most.
+# Topics times buckets: the most doubles that the model may have, as every task gets a copy of it.
 MAX_MODEL_SIZE = 2**24
 
+_MIN_FILES, _MIN_BURSTINESS = 3, 2
+
 
 class Topics(NamedTuple):
     """``words`` has each topic's leading words, and ``files`` each file's share of every topic."""
@@ -38,24 +41,43 @@ class Topics(NamedTuple):
 
 
 def learn_topics(
-    lines: DataFrame, topics: int = 10, leading: int = 10, buckets: int = 2**14, iterations: int = 20
+    lines: DataFrame, topics: int = 10, leading: int = 10, buckets: int = 2**16, iterations: int = 40
 ) -> Topics:
-    """Learn ``topics`` topics from all words of all files, in ``iterations`` passes over the whole corpus."""
+    """Learn topics in ``iterations`` passes over all files. One without a bursty word gets equal shares."""
     if topics * buckets > MAX_MODEL_SIZE:
         raise ValueError(f"topics times buckets must not exceed {MAX_MODEL_SIZE}")
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")
-    counts = checkpoint(count_words(lines, "file_id").withColumn("bucket", bucket))
-    vectors = checkpoint(_file_vectors(counts, buckets))
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=0
-    ).fit(vectors)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    return Topics(_leading_words(counts, model, leading), model.transform(vectors).select("file_id", shares))
+    counts = materialize(count_words(lines, "file_id"))
+    long_files = HotKeys(counts, "file_id")
+    files = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
+    bursty = _bursty_words(long_files.join(counts, files), counts.agg(F.sum("word_count")).scalar())
+    vectors = checkpoint(_file_vectors(salted_join(counts, bursty, "word"), buckets))
+
+    mixture = F.coalesce("mixture", F.lit([1 / topics] * topics)).alias("mixture")
+    learned = _fit_mixtures(vectors, topics, iterations)
+    mixtures = checkpoint(files.join(learned, "file_id", "left").select("file_id", mixture))
+    return Topics(
+        words=_leading_words(long_files.join(counts, mixtures), topics, leading),
+        files=mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
+    )
+
+
+def _bursty_words(counts: DataFrame, corpus_words: Column) -> DataFrame:
+    """The words that meet themselves within a file far more often than if they were dealt out at random."""
+    in_file = F.col("word_count").cast("double")
+    words = counts.groupBy("word").agg(
+        F.count("*").alias("files"),
+        F.sum(in_file).alias("in_corpus"),
+        F.sum(in_file * (in_file - 1) / F.col("file_words")).alias("meetings"),
+    )
+    by_chance = F.col("in_corpus") * (F.col("in_corpus") - 1) / corpus_words
+    is_bursty = (F.col("files") >= _MIN_FILES) & (F.col("meetings") >= by_chance * _MIN_BURSTINESS)
+    return words.where(is_bursty).select("word")
 
 
 def _file_vectors(counts: DataFrame, buckets: int) -> DataFrame:
     """One sparse vector per file. However long a file is, it has at most one entry per bucket."""
-    cells = counts.groupBy("file_id", "bucket").agg(F.sum("word_count").cast("double").alias("words"))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
+    cells = counts.groupBy("file_id", bucket).agg(F.sum("word_count").cast("double").alias("words"))
     files = cells.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "words"))).alias("cells"))
     # Spark has no function that builds a sparse vector, but reads one from the JSON form of its fields.
     sparse = F.struct(
@@ -68,20 +90,23 @@ def _file_vectors(counts: DataFrame, buckets: int) -> DataFrame:
     return files.select("file_id", parsed["features"].alias("features"))
 
 
-def _leading_words(counts: DataFrame, model: LDAModel, leading: int) -> DataFrame:
-    """The words that set each topic apart: frequent in it, and more so than in the corpus."""
-    matrix = model.topicsMatrix().toArray()
-    table = pa.table({"bucket": np.arange(len(matrix)), "weights": list(matrix / matrix.sum(axis=0))})
-    bucket_sizes = counts.groupBy("bucket").agg(F.sum("word_count").alias("in_bucket"))
-    buckets = counts.sparkSession.createDataFrame(table).join(bucket_sizes, "bucket")
-
-    words = counts.groupBy("word", "bucket").agg(F.sum("word_count").alias("in_corpus"))
-    probability = F.col("weight") * F.col("in_corpus") / F.col("in_bucket")
-    lift = F.col("weight") * counts.agg(F.sum("word_count")).scalar() / F.col("in_bucket")
-    scored = (
-        words.join(buckets, "bucket")
-        .select("*", F.posexplode("weights").alias("topic_no", "weight"))
-        .withColumns({"probability": probability, "relevance": probability * F.log(lift)})
+def _fit_mixtures(vectors: DataFrame, topics: int, iterations: int) -> DataFrame:
+    if vectors.isEmpty():
+        return vectors.select("file_id", F.lit(None).cast("array<double>").alias("mixture"))
+    # A concentration just above 1 says that a file is about few topics.
+    model = LDA(k=topics, optimizer="em", docConcentration=[1.1], maxIter=iterations, seed=0).fit(vectors)
+    return model.transform(vectors).select("file_id", vector_to_array(F.col("topicDistribution")).alias("mixture"))
+
+
+def _leading_words(counts: DataFrame, topics: int, leading: int) -> DataFrame:
+    """The words that set each topic apart: frequent in its files, and more so than in the corpus."""
+    parts = F.array(*(F.sum(F.col("word_count") * F.col("mixture")[topic]) for topic in range(topics)))
+    words = checkpoint(counts.groupBy("word").agg(F.sum("word_count").alias("in_corpus"), parts.alias("parts")))
+    topic_sizes = words.agg(F.array(*(F.sum(F.col("parts")[topic]) for topic in range(topics)))).scalar()
+    probability = F.col("in_topic") / topic_sizes[F.col("topic_no")]
+    lift = probability * words.agg(F.sum("in_corpus")).scalar() / F.col("in_corpus")
+    scored = words.select("*", F.posexplode("parts").alias("topic_no", "in_topic")).withColumns(
+        {"probability": probability, "relevance": probability * F.log(lift)}
     )
     ranked = top_per_group(scored, ["topic_no"], ["relevance:desc", "word"], leading)
     return ranked.select("topic_no", "pos", "word", "probability")
