@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.bits import STRETCH_BITS, bit_of, stretch_of
 from tallyline.operators.aggregate import count_by_key
 from tallyline.operators.ranking import with_position
 from tallyline.operators.skew import salted_join
 from tallyline.sources.scratch import checkpoint
 
-_MASK_BITS = 64
-
 
 def audience_overlap(visits: DataFrame) -> DataFrame:
     """For each two sites with users in common: both audiences, the shared users and the Jaccard overlap."""
@@ -32,15 +31,12 @@ def _count_shared(members: DataFrame) -> DataFrame:
     bit by bit, before the shuffle, and pairs appear only in those totals.
     """
     site = F.col("site")
-    bit = F.pmod(site, F.lit(_MASK_BITS)).cast("int")
     by_user = members.repartition("user_name")
-    masks = by_user.groupBy("user_name", (site - bit).alias("first_site")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("mask")
-    )
-    tallies = F.array(*(F.sum(F.bit_get("mask", F.lit(place))) for place in range(_MASK_BITS)))
+    masks = by_user.groupBy("user_name", stretch_of(site).alias("first_site")).agg(F.bit_or(bit_of(site)).alias("mask"))
+    tallies = F.array(*(F.sum(F.bit_get("mask", F.lit(place))) for place in range(STRETCH_BITS)))
     return (
         by_user.join(masks, "user_name")
-        .where(site < F.col("first_site") + _MASK_BITS)
+        .where(site < F.col("first_site") + STRETCH_BITS)
         .groupBy("site", "first_site")
         .agg(tallies.alias("tallies"))
         .select("site", "first_site", F.posexplode("tallies").alias("place", "shared_users"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.access.activity import user_days
+from tallyline.functions.bits import bit_of
 from tallyline.operators.aggregate import sum_if
 from tallyline.operators.learning import fit_logistic
 from tallyline.sources.scratch import checkpoint
@@ -20,33 +20,40 @@ def score_churn(visits: DataFrame, month: date, training_months: int = 6) -> Dat
     ``training_months`` before, whose answers were known by then. Visits from ``month`` on reach only the
     column ``churned``, which is there to check the scores against.
     """
-    histories = checkpoint(_histories(user_days(visits), month.replace(day=1), training_months))
+    histories = checkpoint(_histories(visits, month.replace(day=1), training_months))
     score = fit_logistic(histories.where(F.col("months_back") > 0), _features(), F.col("churned"))
     current = histories.where(F.col("months_back") == 0)
     return current.select("user_name", "active_days", "last_visit", "churned", score.alias("churn_score"))
 
 
-def _histories(days: DataFrame, month: date, training_months: int) -> DataFrame:
+def _histories(visits: DataFrame, month: date, training_months: int) -> DataFrame:
     """What was known about each recently active user at each cutoff, and whether they then stayed away."""
-    day, cutoff = F.col("visit_date"), F.col("cutoff")
-    known = day < cutoff
-    recent = known & (day >= F.add_months(cutoff, -_ACTIVE_MONTHS))
-    # A user's days are brought together first, so that their copies for each cutoff are never shuffled.
+    day = F.col("visit_date")
+    months = visits.groupBy("user_name", F.trunc(day, "month").alias("month")).agg(
+        F.bit_or(bit_of(F.datediff(F.last_day(day), day))).alias("days_from_end"),
+        F.count("*").alias("visits"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+    )
+    age, days = F.col("months_ago") - F.col("months_back"), F.bit_count("days_from_end")
+    known, recent = age >= 1, age.between(1, _ACTIVE_MONTHS)
+    # A user's months are brought together first, so that their copies for each cutoff are never shuffled.
     return (
-        days.repartition("user_name")
+        months.withColumn("months_ago", F.months_between(F.lit(month), "month").cast("int"))
+        .repartition("user_name")
         .withColumn("months_back", F.explode(F.lit(list(range(training_months + 1)))))
-        .withColumn("cutoff", F.add_months(F.lit(month), -F.col("months_back")))
-        .groupBy("user_name", "months_back", "cutoff")
+        .groupBy("user_name", "months_back")
         .agg(
-            F.count_if(recent).cast("int").alias("active_days"),
-            F.count_if(known & (day >= F.date_sub(cutoff, 14))).alias("fortnight_days"),
-            F.count_if(known).alias("lifetime_days"),
-            sum_if(recent, "visit_count").alias("recent_visits"),
-            F.min(F.when(known, day)).alias("first_visit"),
-            F.max(F.when(known, day)).alias("last_visit"),
-            (F.count_if(~known & (day < F.add_months(cutoff, 1))) == 0).alias("churned"),
+            sum_if(recent, days).cast("int").alias("active_days"),
+            sum_if(age == 1, F.bit_count(F.col("days_from_end").bitwiseAND(2**14 - 1))).alias("fortnight_days"),
+            sum_if(known, days).alias("lifetime_days"),
+            sum_if(recent, "visits").alias("recent_visits"),
+            F.min(F.when(known, F.col("first"))).alias("first_visit"),
+            F.max(F.when(known, F.col("last"))).alias("last_visit"),
+            F.bool_and(age != 0).alias("churned"),
         )
         .where(F.col("active_days") > 0)
+        .withColumn("cutoff", F.add_months(F.lit(month), -F.col("months_back")))
     )
 
 

@@ -37,9 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    counts = run_job(spark, args.plan, args.inputs, args.output, rejects=args.rejects, strict=args.strict, sep=args.sep)
-    if counts:
-        print(f"{counts.read} lines read, {counts.malformed} malformed")
+    run_job(spark, args.plan, args.inputs, args.output, rejects=args.rejects, strict=args.strict, sep=args.sep)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.strings import trimmed
 
-_YEAR = "(?:19|20)[0-9]{2}"
+YEAR_PATTERN = "(?:19|20)[0-9]{2}"
 
 
 def parse_iso_date(text: Column) -> Column:
     """Read exactly ``yyyy-mm-dd``."""
-    return F.when(text.rlike(rf"^{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"^{YEAR_PATTERN}-[0-9][0-9]-[0-9][0-9]\z"), text.try_cast("date"))
 
 
 def parse_compact_date(text: Column) -> Column:
     """Read exactly ``yyyymmdd``."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(rf"^{_YEAR}[0-9]{{4}}\z"), dashed.try_cast("date"))
+    return F.when(text.rlike(rf"^{YEAR_PATTERN}[0-9]{{4}}\z"), dashed.try_cast("date"))
 
 
 def parse_loose_date(text: Column) -> Column:
     """Read ``yyyy-m-d``, ``yyyy/m/d`` or ``yyyymmdd``, with or without padding around it."""
     bare = trimmed(text)
-    is_separated = bare.rlike(rf"^{_YEAR}([-/])[0-9][0-9]?\1[0-9][0-9]?\z")
+    is_separated = bare.rlike(rf"^{YEAR_PATTERN}([-/])[0-9][0-9]?\1[0-9][0-9]?\z")
     separated = F.translate(bare, "/", "-").try_cast("date")
     return F.when(is_separated, separated).otherwise(parse_compact_date(bare))
 

@@ -1,4 +1,4 @@
-"""Strict number parsing. A bare cast would also take padding, ``NaN``, ``inf`` and ``12d``."""
+"""Numbers. Parsing is strict, as a bare cast would also take padding, ``NaN``, ``inf`` and ``12d``."""
 
 import math
 
@@ -17,9 +17,16 @@ def parse_integer(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal number such as ``45.``, ``.5`` or ``9.2E1`` as a double; otherwise null."""
     value = text.try_cast("double")
-    return F.when((F.abs(value) < math.inf) & text.rlike(_NUMBER), without_negative_zero(value))
+    # Adding 0 or null clears a negative zero too, and keeps the cast out of a branch, where it would run again.
+    return value + F.when((F.abs(value) < math.inf) & text.rlike(_NUMBER), 0.0)
 
 
 def without_negative_zero(value: Column) -> Column:
     """Turn -0.0 into 0.0, so that results do not depend on which of the two came first."""
     return value + 0.0
+
+
+def median_of_sorted(values: Column) -> Column:
+    """The median of a sorted array: the mean of the middle two if its size is even, null if it is empty."""
+    size = F.size(values)
+    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

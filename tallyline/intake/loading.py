@@ -1,4 +1,7 @@
-"""Loading raw lines into typed, partitioned tables, so that later jobs need not parse them again."""
+"""Loading raw lines into typed, partitioned tables, so that later jobs need not parse them again.
+
+A delivery covers few months or years, so each task writes its valid rows where they belong, unshuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +29,10 @@ class AccessLogTable:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole months. Each month that occurs in ``lines`` is replaced, and all others stay."""
-        dated = lines.withColumn("arrival_month", month_label(F.col("arrived_at")))
-        months = [row.arrival_month for row in dated.select("arrival_month").distinct().collect()]
-        parsed = ACCESS_LOG.parse(dated, "raw_line")
-        self.rejects.replace(rejected(parsed), dropping=months)
+        month = month_label(F.col("arrived_at")).alias("arrival_month")
+        months = [row.arrival_month for row in lines.select("arrived_at").distinct().select(month).distinct().collect()]
+        parsed = ACCESS_LOG.parse(lines, "raw_line").select("*", month)
+        self.rejects.replace(self.rejects.gathered(rejected(parsed)), dropping=months)
         self.table.replace(accepted(parsed), dropping=months)
 
 
@@ -46,7 +49,7 @@ def load_station_readings(lines: DataFrame, path: str, rejects: str, strict: boo
         else:
             malformed = rejected(parsed).select("file_id", "line_no", "raw_line", "reason")
             malformed.hint("rebalance").write.parquet(rejects)
-        accepted(parsed).select(columns).hint("rebalance", "year").write.partitionBy("year").parquet(path)
+        accepted(parsed).select(columns).write.partitionBy("year").parquet(path)
 
 
 def read_station_readings(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,7 @@ class StationDays:
         batch = Batch(name)
         is_report = F.col("obs_date").isNotNull()
         marked = with_degrees(mark_reports(lines)).withColumn("raw_line", F.when(~is_report, F.col("raw_line")))
-        with cached(marked.drop("fields")) as parsed:
+        with cached(marked.drop("high_text", "low_text")) as parsed:
             self.rejects.append(parsed.where(~is_report).hint("rebalance"), batch)
             changes = parsed.where(is_report).withColumn("obs_month", month_label(F.col("obs_date")))
             self.table.merge(changes.drop("folder", "raw_line"), self._latest, batch)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.bits import bit_of, stretch_of
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS, EXTREMES, STATION_READINGS
 from tallyline.layouts.base import accepted, rejected
 from tallyline.operators.aggregate import histogram, histogram_percentile, sum_if
@@ -48,9 +49,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     otherwise shuffle one row per line.
     """
     file, line_no = ["source_table", "file_id"], F.col("line_no")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), line_no.bitwiseAND(63).cast("int"))
-    stretches = lines.groupBy(*file, F.shiftright(line_no, 6), (line_no >= 1).alias("expected")).agg(
-        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("lines"), F.max(line_no).alias("last")
+    stretches = lines.groupBy(*file, stretch_of(line_no), (line_no >= 1).alias("expected")).agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit_of(line_no))).alias("lines"), F.max(line_no).alias("last")
     )
     audited = stretches.groupBy(file).agg(
         F.sum("rows").alias("row_count"),

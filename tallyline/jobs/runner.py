@@ -1,23 +1,27 @@
 """One job, or one chain of two, from input files to an output folder."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.layouts.base import accepted, rejected
+from tallyline.layouts.base import rejected
 from tallyline.plans import Chain, Job
 from tallyline.sources import files
 from tallyline.sources.scratch import cached
 from tallyline.sources.text import read_lines_multi, read_records, write_records
 
+_log = logging.getLogger(__name__)
+
 
 class LineCounts(NamedTuple):
-    """How many lines a job screened, and how many of them were malformed."""
+    """How many lines a job read, how many of those were malformed, and how many it wrote."""
 
-    read: int
-    malformed: int
+    lines_read: int
+    lines_malformed: int
+    lines_written: int
 
 
 def default_rejects(output: str) -> str:
@@ -34,26 +38,25 @@ def run_job(
     rejects: str | None = None,
     strict: bool = False,
     sep: str = "\t",
-) -> LineCounts | None:
-    """Run ``job`` over the lines of ``inputs`` and write its ordered records to ``output``.
+) -> LineCounts:
+    """Run ``job`` over the lines of ``inputs``, which are read once, and write its records to ``output``.
 
     Malformed lines are copied to the folder ``rejects``. With ``strict``, one of them fails the job before
     anything is written. An existing ``output`` fails it too, and is left as it is. The output gets its
-    ``_SUCCESS`` marker last. Returns the line counts, or None for a job that takes any line unscreened.
+    ``_SUCCESS`` marker last. A job that takes any line writes a reject folder only if one is named.
     """
     files.require_absent(spark, output)
     lines = read_lines_multi(spark, inputs)
-    if job.layout is None:
-        write_records(job.result(lines), output, sep)
-        return None
-
-    with cached(job.layout.screen(lines, job.reads)) as parsed:
-        counts = LineCounts(*parsed.agg(F.count("*"), F.count("reason")).first())
-        if not strict:
-            _write_rejects(parsed, rejects or default_rejects(output))
-        elif counts.malformed:
-            job.layout.require_valid(parsed)
-        write_records(job.result(accepted(parsed)), output, sep)
+    with cached(job.tally(lines)) as tally:
+        totals = tally.agg(F.coalesce(F.sum("lines"), F.lit(0)), F.count("reason"), F.count_if(job.is_record))
+        counts = LineCounts(*totals.first())
+        if strict and counts.lines_malformed:
+            job.layout.require_valid(tally)
+        if not strict and (job.layout or rejects):
+            malformed = rejected(tally) if counts.lines_malformed else lines.limit(0)
+            _write_rejects(malformed, rejects or default_rejects(output))
+        write_records(job.in_order(tally.where(job.is_record)), output, sep)
+    _log.info("%s: %d lines read, %d malformed, %d written to %s", job.name, *counts, output)
     return counts
 
 
@@ -78,13 +81,15 @@ def run_chain(
     if handoff is None:
         run_job(spark, chain.fused(), inputs, output, rejects=rejects, strict=strict, sep=sep)
         return
-    if not files.is_complete(spark, handoff):
+    if files.is_complete(spark, handoff):
+        _log.info("%s: going on from %s", chain.name, handoff)
+    else:
         files.set_aside(spark, handoff)
         run_job(spark, chain.count, inputs, handoff, rejects=rejects, strict=strict)
-    write_records(chain.sort.result(read_records(spark, handoff, chain.count.schema)), output, sep)
+    write_records(chain.sort.in_order(read_records(spark, handoff, chain.count.schema)), output, sep)
 
 
-def _write_rejects(parsed: DataFrame, folder: str) -> None:
+def _write_rejects(malformed: DataFrame, folder: str) -> None:
     # There is no output yet, so rejects that are already there stem from an attempt that stopped.
-    files.set_aside(parsed.sparkSession, folder)
-    write_records(rejected(parsed).select("value").hint("rebalance"), folder)
+    files.set_aside(malformed.sparkSession, folder)
+    write_records(malformed.select("value").hint("rebalance"), folder)

@@ -8,10 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.runner import LineCounts, run_job
+from tallyline.jobs.runner import run_job
 from tallyline.plans import JOBS, Job
 from tallyline.sources import files
-from tallyline.sources.text import read_lines, read_lines_multi, write_records
 
 _ACCOUNT_SCHEMA = "job_name string, lines_read bigint, lines_malformed bigint, lines_written bigint"
 
@@ -45,16 +44,5 @@ def _finish(spark: SparkSession, job: Job, inputs: list[str], folder: str, stric
     files.set_aside(spark, output)
     files.set_aside(spark, rejects)
     counts = run_job(spark, job, inputs, output, rejects=rejects, strict=strict)
-    if counts is None:
-        lines = read_lines_multi(spark, inputs)
-        counts = LineCounts(read=lines.count(), malformed=0)
-        write_records(lines.limit(0), rejects)
-    account = {
-        "job_name": job.name,
-        "inputs": inputs,
-        "lines_read": counts.read,
-        "lines_malformed": counts.malformed,
-        "lines_written": read_lines(spark, output).count(),
-    }
-    files.publish_json(spark, record, account)
+    files.publish_json(spark, record, {"job_name": job.name, "inputs": inputs, **counts._asdict()})
     return record

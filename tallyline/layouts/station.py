@@ -2,13 +2,14 @@
 
 A line is read in one of two ways. The yearly extremes job takes *cut readings*, the first three
 characters of the high and the low, so ``45.7*`` is 45. The analyses take *reports*, at full precision.
+Both need only a few fields, and skipping to those costs about half as much as splitting the line.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import parse_compact_date
-from tallyline.functions.numbers import parse_number
+from tallyline.functions.dates import YEAR_PATTERN
+from tallyline.functions.numbers import without_negative_zero
 from tallyline.functions.strings import trimmed
 from tallyline.layouts.base import Layout, first_reason
 from tallyline.operators.aggregate import latest_per_key
@@ -16,21 +17,38 @@ from tallyline.operators.reshape import computed_once
 from tallyline.sources.tables import ARRIVAL_ORDER
 
 # Positions of the fields, from 0; widths of the year and of a cut reading; the missing-value marker.
-STATION_FIELD, DATE_FIELD, HIGH_FIELD, LOW_FIELD = 0, 2, 17, 18
+DATE_FIELD, HIGH_FIELD, LOW_FIELD = 2, 17, 18
 YEAR_WIDTH, CUT_WIDTH = 4, 3
 MISSING_READING = 999
 
-_TEMPERATURE = r"^-?[0-9]{1,4}\.[0-9]\*?\z"
 
+def _skip(fields: int) -> str:
+    """A pattern that passes over fields. Plain ASCII is tried first, as Java matches that twice as fast."""
+    return "(?:" + "[!-~]+ +" * fields + "(?=[!-~])|" + r"\S+\s+" * fields + ")"
 
-def field(index: int) -> Column:
-    """One field of a report's line as text; null if the line is too short."""
-    return F.get("fields", index)
+
+_PADDING = r"[\x00-\x20]*+"
+_CUT = rf"[-+.0-9eE]{{{CUT_WIDTH}}}"
+_TEMPERATURE = r"(-?[0-9]{1,4}\.[0-9])\*?"
+
+_YEAR = rf"^{_PADDING}{_skip(DATE_FIELD)}(\S{{{YEAR_WIDTH}}})"
+_BOTH_CUTS = rf"^{_PADDING}{_skip(HIGH_FIELD)}({_CUT}\S*\s+{_CUT})"
+
+# Captures station, year, month, day, high and low. Any other line matches too, with an empty high and low.
+_REPORT = (
+    rf"(?s)^{_PADDING}(?=(\S+)\s+\S+\s+({YEAR_PATTERN})(\d\d)(\d\d)\s)"
+    rf"{_skip(HIGH_FIELD)}{_TEMPERATURE}\s+{_TEMPERATURE}(?:\s.*|{_PADDING})\z|^.*"
+)
+
+
+def split_fields(line: Column) -> Column:
+    """All fields of a line, as an array."""
+    return F.split(trimmed(line), r"\s+")
 
 
 def cut_reading(text: Column) -> Column:
-    """The first three characters of a temperature field as a number: ``-100.3`` is -10."""
-    return parse_number(text.substr(1, CUT_WIDTH))
+    """The first three characters of a temperature as a number: ``-100.3`` is -10."""
+    return without_negative_zero(text.substr(1, CUT_WIDTH).try_cast("double"))
 
 
 def degrees(tenths: Column | str) -> Column:
@@ -38,22 +56,22 @@ def degrees(tenths: Column | str) -> Column:
     return (F.col(tenths) if isinstance(tenths, str) else tenths) / 10.0
 
 
-def _split(lines: DataFrame, line: Column) -> DataFrame:
-    return computed_once(lines, fields=F.split(trimmed(line), r"\s+"))
-
-
 def _add_fields(lines: DataFrame, line: Column) -> DataFrame:
-    date, high, low = field(DATE_FIELD), field(HIGH_FIELD), field(LOW_FIELD)
+    both = F.col("_both")
     typed = computed_once(
-        _split(lines, line), year=date.substr(1, YEAR_WIDTH), tmax=cut_reading(high), tmin=cut_reading(low)
+        computed_once(lines, _both=F.regexp_extract(line, _BOTH_CUTS, 1)),
+        year=F.regexp_extract(line, _YEAR, 1),
+        tmax=F.when(both != "", cut_reading(both)),
+        tmin=F.when(both != "", cut_reading(both.substr(-CUT_WIDTH, CUT_WIDTH))),
     )
-    reason = first_reason(
-        line,
-        too_few_fields=low.isNull(),
-        short_field=(F.length(date) < YEAR_WIDTH) | (F.least(F.length(high), F.length(low)) < CUT_WIDTH),
-        bad_number=F.col("tmax").isNull() | F.col("tmin").isNull(),
-    )
-    return typed.withColumn("reason", reason).drop("fields")
+    is_malformed = F.col("tmax").isNull() | F.col("tmin").isNull() | (F.col("year") == "")
+    return typed.withColumn("reason", F.when(is_malformed, _diagnose(line))).drop("_both")
+
+
+def _diagnose(line: Column) -> Column:
+    date, high, low = (F.length(F.get(split_fields(line), field)) for field in (DATE_FIELD, HIGH_FIELD, LOW_FIELD))
+    too_short = (date < YEAR_WIDTH) | (F.least(high, low) < CUT_WIDTH)
+    return first_reason(line, too_few_fields=low.isNull(), short_field=too_short).otherwise("bad_number")
 
 
 # Gives year, unchecked, and the cut readings tmax and tmin, with the missing marker still in them.
@@ -61,35 +79,34 @@ STATION_READINGS = Layout("station readings", _add_fields)
 
 
 def _tenths(text: Column) -> Column:
-    value = F.rint(F.substring_index(text, "*", 1).try_cast("double") * 10).try_cast("int")
-    return F.when(~text.startswith(str(MISSING_READING)), value)
+    return F.when(~text.startswith(str(MISSING_READING)), F.replace(text, F.lit(".")).try_cast("int"))
 
 
 def mark_reports(lines: DataFrame, col: str = "raw_line") -> DataFrame:
     """Add the columns of `reports` to every line. ``obs_date`` is null unless the line is a report."""
-    high, low = field(HIGH_FIELD), field(LOW_FIELD)
-    well_formed = high.rlike(_TEMPERATURE) & low.rlike(_TEMPERATURE)
-    return computed_once(
-        _split(lines, F.col(col)),
-        station=field(STATION_FIELD),
-        obs_date=F.when(well_formed, parse_compact_date(field(DATE_FIELD))),
-        high_tenths=_tenths(high),
-        low_tenths=_tenths(low),
-    )
+    station, date, high, low = (F.get("_parts", index) for index in range(4))
+    matched = computed_once(lines, _parts=F.split(F.regexp_replace(col, _REPORT, "$1 $2-$3-$4 $5 $6"), " "))
+    values = {"high_tenths": _tenths(high), "low_tenths": _tenths(low), "high_text": high, "low_text": low}
+    dated = computed_once(matched, obs_date=F.when(low != "", date.try_cast("date")))
+    return dated.withColumns({"station": station, **values}).drop("_parts")
 
 
 def reports(lines: DataFrame, col: str = "raw_line") -> DataFrame:
     """The *reports*: lines with a real date and a well-formed high and low.
 
-    Adds ``station``, ``obs_date``, ``high_tenths``, ``low_tenths`` and the array ``fields``. Temperatures
-    are whole tenths of a degree, so sums and comparisons are exact, and null where marked as missing.
+    Adds ``station``, ``obs_date``, ``high_tenths`` and ``low_tenths``. Temperatures are whole tenths of a
+    degree, so sums and comparisons are exact, and null where marked as missing. ``high_text`` and
+    ``low_text`` are the two as they were spelled, without their flag.
     """
-    return mark_reports(lines, col).where(F.col("obs_date").isNotNull()).drop(col)
+    return mark_reports(lines, col).where(F.col("obs_date").isNotNull())
+
 
+def station_days(report_rows: DataFrame, *also: str) -> DataFrame:
+    """The *station days*: the last report to arrive for each station and date, which corrects the rest.
 
-def station_days(report_rows: DataFrame) -> DataFrame:
-    """The *station days*: the last report to arrive for each station and date, which corrects the rest."""
-    slim = report_rows.select("station", "obs_date", "high_tenths", "low_tenths", *ARRIVAL_ORDER)
+    Only the two temperatures and the columns ``also`` are carried through the shuffle.
+    """
+    slim = report_rows.select("station", "obs_date", "high_tenths", "low_tenths", *also, *ARRIVAL_ORDER)
     return latest_per_key(slim, ["station", "obs_date"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 

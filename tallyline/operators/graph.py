@@ -1,18 +1,50 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Iterative algorithms on graphs that are given as tables of edges."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.scratch import materialize
+from tallyline.operators.skew import HotKeys
+from tallyline.sources.scratch import cached, checkpoint, materialize
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``score`` of each ``node``, from links that lead from ``source`` to ``target`` with a ``weight``.
+
+    The links are shuffled once and stay in place; an iteration moves only scores, and checkpoints them.
+    A node with very many links has them spread over several tasks.
+    """
+    node_count = max(nodes.count(), 1)
+
+    def scores_from(received: DataFrame) -> DataFrame:
+        # Scores add up to 1, so whatever did not travel along a link is spread evenly over all nodes.
+        spread = (1 - received.agg(F.sum("received")).scalar()) / node_count
+        return received.select("source", (F.col("received") + spread).alias("score"))
+
+    links = materialize(links)
+    hubs = HotKeys(links, "source")
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = F.col("weight") / F.col("total") * damping
+    shares = hubs.join(links, totals).select("source", "target", share.alias("share"))
+    # A link of no weight from each node to itself keeps the nodes that nothing leads to.
+    shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
+
+    received = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received"))
+    with cached(hubs.spread(shares).repartition(*hubs.join_columns).sortWithinPartitions("target")) as placed:
+        for _ in range(iterations):
+            scores = hubs.replicate(scores_from(received)).hint("shuffle_hash")
+            targets = placed.join(scores, hubs.join_columns).groupBy(F.col("target").alias("source"))
+            received = checkpoint(targets.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
+    return scores_from(received).withColumnRenamed("source", "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and an opaque ``component`` for every end of the undirected bigint edges ``a``, ``b``.
 
-    In each step, every node joins the member of its neighbourhood with the smallest hash. The graph
-    shrinks by a constant share, so even one long chain needs only a logarithmic number of steps, and no
-    step gathers the members of a large component. On one bigint, ``xxhash64`` is a bijection, so the
-    hash serves as the merged node's name and never joins strangers.
+    The method is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step, every node
+    joins the member of its neighbourhood with the smallest hash. The graph shrinks by a constant share,
+    so even one long chain needs only a logarithmic number of steps, and no step gathers the members of a
+    large component. On one bigint, ``xxhash64`` is a bijection, so the hash serves as the merged node's
+    name and never joins strangers.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     graph = materialize(edges.select(F.inline(both_ways)))

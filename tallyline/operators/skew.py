@@ -14,14 +14,16 @@ from tallyline.sources.scratch import checkpoint
 
 ROWS_PER_SLICE = 250_000
 MAX_HOT_KEYS = 100_000
+_PROBES_PER_SLICE = 400
 
 
 class HotKeys:
     """The keys of ``rows`` that are too frequent for one task, and how many slices each one needs.
 
-    A key is hot only if it holds more than 1 / `MAX_HOT_KEYS` of the rows. So there are fewer hot keys
-    than that, at 12 bytes each, and they can be broadcast at any scale. ``rows`` is read twice here
-    and again by the join: pass a checkpointed table.
+    Key sizes are estimated, as a range shuffle's bounds are; they decide where rows go, never which rows
+    come out. A key is hot only if it holds more than 1 / `MAX_HOT_KEYS` of the probed rows. So there are
+    fewer hot keys than that, at 12 bytes each, and they can be broadcast at any scale. ``rows`` is read
+    here and again by the join: pass a stored table.
     """
 
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
@@ -45,22 +47,33 @@ class HotKeys:
         """An inner or left join of the skewed ``rows`` with a ``lookup`` that has few rows per key."""
         return self.spread(rows).join(self.replicate(lookup), self.join_columns, how).drop("_salt")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+        """The rows of hot keys, or None if no key is hot, and all other rows."""
+        if self._slices is None:
+            return None, rows
+        sliced, is_hot = self._with_slices(rows), F.col("_slices") > 1
+        return sliced.where(is_hot).select(rows.columns), sliced.where(~is_hot).select(rows.columns)
+
     def _measure(self, rows: DataFrame) -> DataFrame | None:
         total = rows.count()
         if total <= ROWS_PER_SLICE:
             return None
         slice_rows = max(ROWS_PER_SLICE, total / MAX_HOT_KEYS)
-        hot = rows.groupBy(F.xxhash64(*self._keys).alias("_key")).count().where(F.col("count") > slice_rows)
-        slices = checkpoint(hot.select("_key", F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices")))
-        return None if slices.isEmpty() else slices
+        fraction = min(_PROBES_PER_SLICE / slice_rows, 1.0)
+        probed = checkpoint(rows.select(F.xxhash64(*self._keys).alias("_key")).sample(fraction, seed=0))
+        per_slice = F.greatest(F.lit(slice_rows * fraction), probed.agg(F.count("*")).scalar() / MAX_HOT_KEYS)
+        slices = probed.groupBy("_key").count().withColumn("_slices", F.ceil(F.col("count") / per_slice).cast("int"))
+        hot = checkpoint(slices.where(F.col("_slices") > 1).drop("count"))
+        return None if hot.isEmpty() else hot
+
+    def _with_slices(self, df: DataFrame) -> DataFrame:
+        hashed = df.withColumn("_key", F.xxhash64(*self._keys))
+        return hashed.join(F.broadcast(self._slices), "_key", "left").fillna({"_slices": 1})
 
     def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
-        if self._slices is None:
-            return df
-        sliced = df.withColumn("_key", F.xxhash64(*self._keys)).join(F.broadcast(self._slices), "_key", "left")
-        return sliced.fillna({"_slices": 1}).select(*df.columns, salt.alias("_salt"))
+        return df if self._slices is None else self._with_slices(df).select(*df.columns, salt.alias("_salt"))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Measure the hot keys of the checkpointed ``rows`` and join them with ``lookup``."""
+    """Measure the hot keys of the stored ``rows`` and join them with ``lookup``."""
     return HotKeys(rows, key).join(rows, lookup, how)

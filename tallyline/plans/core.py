@@ -5,45 +5,73 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyline.functions.strings import words_of
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS, EXTREMES, STATION_READINGS, Layout
 from tallyline.layouts.station import MISSING_READING
-from tallyline.operators.aggregate import count_by_key, extremes_by_key
-from tallyline.operators.reshape import mask_missing, pool_measures, tokenize
+from tallyline.operators.aggregate import count_by_key
+from tallyline.operators.reshape import mask_missing, pool_measures
 from tallyline.operators.sorting import sort_records, split_sort_key
 
 
+def _keep_every_row(table: DataFrame, apart: Sequence[str]) -> DataFrame:
+    return table.withColumn("lines", F.lit(1))
+
+
 @dataclass(frozen=True)
 class Job:
-    """A plan from lines to ordered records.
+    """A plan from lines to records of ``schema``, sorted by ``order``.
 
-    ``layout`` parses the lines, or is None if any line will do. ``summarize`` turns the parsed columns
-    ``reads`` into rows of ``schema``, which are sorted by ``order``. A pure sort has no ``summarize``.
+    ``layout`` parses the lines, or is None if any line will do. ``summarize`` takes the parsed rows and
+    the names of further columns to group by. It returns the records, each with the number of input
+    ``lines`` that it accounts for. A row whose first column is null accounts for lines but is no record.
     """
 
     name: str
     purpose: str
     layout: Layout | None
-    reads: tuple[str, ...]
     schema: str
     order: tuple[str, ...]
-    summarize: Callable[[DataFrame], DataFrame] | None = None
+    summarize: Callable[[DataFrame, Sequence[str]], DataFrame] = _keep_every_row
 
     def __call__(self, lines: DataFrame, strict: bool = False) -> DataFrame:
-        """The ordered result for any DataFrame with the lines in its column ``value``."""
-        return self.result(self.layout.table(lines, strict=strict) if self.layout else lines)
-
-    def result(self, table: DataFrame) -> DataFrame:
-        """The ordered result for lines that are already parsed."""
-        rows = table.select(*self.reads)
-        return sort_records(self.summarize(rows) if self.summarize else rows, self.order)
+        """The ordered records for any DataFrame with the lines in its column ``value``."""
+        summary = self.summarize(self.layout.table(lines, strict=strict) if self.layout else lines, ())
+        return self.in_order(summary.dropna(subset=self.columns[0]))
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of a record's columns."""
+        return [definition.split()[0] for definition in self.schema.split(",")]
+
+    @property
+    def is_record(self) -> Column:
+        """Whether a row of the `tally` belongs in the output."""
+        return F.col("reason").isNull() & F.col(self.columns[0]).isNotNull()
+
+    def tally(self, lines: DataFrame) -> DataFrame:
+        """The records, the malformed lines and the line counts in one table, from a single scan.
+
+        Each malformed line passes through the aggregation as a group of its own, with its text in
+        ``value`` and a ``reason``. A counting job's tally is thus no larger than its output and rejects.
+        """
+        if self.layout is None:
+            return self.summarize(lines, ()).withColumn("reason", F.lit(None).cast("string"))
+        bad = F.col("reason").isNotNull()
+        apart = {"value": F.when(bad, F.col("value")), "serial": F.when(bad, F.monotonically_increasing_id())}
+        summary = self.summarize(self.layout.parse(lines).withColumns(apart), ["reason", *apart])
+        return summary.select(*self.columns, "lines", "reason", "value")
+
+    def in_order(self, records: DataFrame) -> DataFrame:
+        """Sort records by this job's keys."""
+        return sort_records(records.select(self.columns), self.order)
 
     def ordered_by(self, by: Sequence[str]) -> Job:
         """The same job with other sort keys, such as ``["max_temp:desc", "year"]``."""
-        columns = [definition.split()[0] for definition in self.schema.split(",")]
-        if not by or any(split_sort_key(key)[0] not in columns for key in by):
-            raise ValueError(f"{self.name} can be sorted by {', '.join(columns)}")
+        if not by or any(split_sort_key(key)[0] not in self.columns for key in by):
+            raise ValueError(f"{self.name} can be sorted by {', '.join(self.columns)}")
         return replace(self, order=tuple(by))
 
 
@@ -69,21 +97,26 @@ class Chain:
         return replace(self, sort=self.sort.ordered_by(by))
 
 
-def pooled_readings(table: DataFrame) -> DataFrame:
+def pooled_readings(table: DataFrame, *keep: str) -> DataFrame:
     """Both cut readings of each station line as rows of ``year`` and ``reading``, null if missing."""
-    return mask_missing(pool_measures(table, "year", ["tmax", "tmin"]), "reading", MISSING_READING)
+    return mask_missing(pool_measures(table, ["year", *keep], ["tmax", "tmin"]), "reading", MISSING_READING)
 
 
-def _count_words(lines: DataFrame) -> DataFrame:
-    return count_by_key(tokenize(lines, "value"), "word", "word_count")
+def _count_words(lines: DataFrame, apart: Sequence[str]) -> DataFrame:
+    # Every line ends in a null word, so the count of that word is the number of lines.
+    marked = F.array_append(words_of(F.col("value")), F.lit(None).cast("string"))
+    counts = count_by_key(lines.withColumn("word", F.explode_outer(marked)), ["word", *apart], "word_count")
+    return counts.withColumn("lines", F.when(F.col("word").isNull(), F.col("word_count")).otherwise(0))
 
 
-def _count_dates(table: DataFrame) -> DataFrame:
-    return count_by_key(table, "access_date", "access_count")
+def _count_dates(table: DataFrame, apart: Sequence[str]) -> DataFrame:
+    return count_by_key(table, ["access_date", *apart], "access_count").withColumn("lines", F.col("access_count"))
 
 
-def _find_extremes(table: DataFrame) -> DataFrame:
-    return extremes_by_key(pooled_readings(table), "year", "reading").toDF("year", "max_temp", "min_temp")
+def _find_extremes(table: DataFrame, apart: Sequence[str]) -> DataFrame:
+    years = pooled_readings(table, *apart).groupBy("year", *apart)
+    lines = (F.count("*") / 2).cast("bigint")
+    return years.agg(F.max("reading").alias("max_temp"), F.min("reading").alias("min_temp"), lines.alias("lines"))
 
 
 _COUNT_RECORD = "access_date string, access_count bigint"
@@ -93,7 +126,6 @@ WORD_COUNT = Job(
     name="word_count",
     purpose="Count every word, with its case and punctuation.",
     layout=None,
-    reads=("value",),
     summarize=_count_words,
     schema="word string, word_count bigint",
     order=("word",),
@@ -102,7 +134,6 @@ DAILY_ACCESS_COUNT = Job(
     name="daily_access_count",
     purpose="Count the lines of login logs per date, as the date is spelled.",
     layout=ACCESS_LOG,
-    reads=("access_date",),
     summarize=_count_dates,
     schema=_COUNT_RECORD,
     order=("access_date",),
@@ -111,7 +142,6 @@ ACCESS_COUNT_SORT = Job(
     name="access_count_sort",
     purpose="Sort daily counts from least to most traffic.",
     layout=DAILY_COUNTS,
-    reads=("access_date", "access_count"),
     schema=_COUNT_RECORD,
     order=("access_count", "access_date"),
 )
@@ -119,7 +149,6 @@ YEARLY_EXTREMES = Job(
     name="yearly_extremes",
     purpose="Find each year's highest and lowest reading, with highs and lows pooled.",
     layout=STATION_READINGS,
-    reads=("year", "tmax", "tmin"),
     summarize=_find_extremes,
     schema=_EXTREMES_RECORD,
     order=("year",),
@@ -128,7 +157,6 @@ YEARLY_EXTREMES_SORT = Job(
     name="yearly_extremes_sort",
     purpose="Sort yearly extremes, by default by maximum, minimum and year.",
     layout=EXTREMES,
-    reads=("year", "max_temp", "min_temp"),
     schema=_EXTREMES_RECORD,
     order=("max_temp", "min_temp", "year"),
 )

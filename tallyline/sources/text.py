@@ -54,8 +54,8 @@ def read_records(
     """
     lines = read_lines(spark, path)
     if position:
-        splits = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
-        lines = number_blocks(splits, ["file_path", "file_block_start"], position)
+        splits = lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
+        lines = number_blocks(splits, ["file_name", "file_block_start"], position)
     parts = computed_once(lines, parts=F.split("value", re.escape(sep)))
     leading = [position] if position else []
     return parts.select(*leading, *_typed_fields(F.col("parts"), StructType.fromDDL(schema), sep))

@@ -93,7 +93,19 @@ class VersionedTable:
             return
         with cached(changes):
             touched = [str(row[0]) for row in changes.select(self.partition_by).distinct().collect()]
-            self.replace(combine(self.read(touched).unionByName(changes)), batch, dropping=touched)
+            self.replace(self.gathered(combine(self.read(touched).unionByName(changes))), batch, dropping=touched)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+
+    def folder_count(self) -> int:
+        """How many folders a read of the whole table opens. Every append adds some."""
+        return sum(map(len, self._current().folders.values()))
+
+    def compact(self) -> None:
+        """Rewrite the same rows into one folder per partition, for a table that has had many appends."""
+        self.replace(self.gathered(self.read()))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, for a retention job to remove when nothing else runs."""
@@ -131,11 +143,7 @@ class VersionedTable:
         if batch and version.holds(batch):
             return
         commit = f"commit=v{version.number + 1}-{uuid.uuid4().hex[:8]}"
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if self.partition_by:
-            # Rebalancing gathers small partitions into few files and still splits a large one.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self._data}/{commit}", partitionBy=self.partition_by)
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self._data}/{commit}", partitionBy=self.partition_by)
 
         written = self._folders_of(commit)
         for partition in replaced(written):

@@ -4,60 +4,80 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.access.activity import user_days
+from tallyline.functions.bits import bit_of, stretch_of
 from tallyline.functions.dates import month_label
 from tallyline.layouts.access import mark_visits, visits
+from tallyline.sources.scratch import cached
 from tallyline.sources.tables import LINE_COLUMNS, LINE_SCHEMA
 from tallyline.sources.versioned import Batch
 from tallyline.streaming.base import StreamJob
 
+_STRETCH = ["file_id", "stretch"]
+
 
 def _delay() -> Column:
     return F.datediff(F.to_date("arrived_at"), "visit_date")
 
 
-def first_deliveries(lines: DataFrame, memory: str) -> DataFrame:
-    """Each line of a stream once, however often it is delivered. Needs the output mode ``update``.
-
-    Lines are remembered until the stream is ``memory`` past their arrival time, and older ones are
-    taken for repeats. Unlike ``dropDuplicates``, an aggregate folds copies before the shuffle, so a
-    flood of one line does not reach one task. A line is new if all its copies carry one batch's clock.
-    """
-    stamped = lines.withColumns({"event_time": F.col("arrived_at").cast("timestamp"), "clock": F.current_timestamp()})
-    copies = stamped.withWatermark("event_time", memory).groupBy("event_time", *LINE_COLUMNS)
-    return copies.agg((F.min("clock") == F.max("clock")).alias("is_new")).where("is_new").select(*LINE_COLUMNS)
-
-
 class DailyVisitStream(StreamJob):
     """Visits per day, with those that arrive over ``late_after`` days later counted apart.
 
-    A line that is delivered twice counts once. For that, the stream must follow the order of arrival to
-    within ``memory``. Late visits and lines that are no visits are also kept, in tables of their own.
-    """
+    Late visits and lines that are no visits are also kept, in tables of their own.
 
-    output_mode = "update"
+    A line that is delivered twice counts once. ``dropDuplicates`` would hold every line in state, send a
+    flood of copies to one task, and lose lines behind its watermark. Instead the table ``seen`` has one bit
+    per line. Copies share their arrival time, so a batch looks up only the span of time that it covers.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, late_after: int = 3, memory: str = "7 days"):
+    def __init__(self, spark: SparkSession, root: str, late_after: int = 3):
         super().__init__(spark, root)
-        self.late_after, self.memory = late_after, memory
+        self.late_after = late_after
         self.counts = self._table("counts", "visit_date date, on_time_count bigint, late_count bigint")
         self.late = self._table("late", f"{LINE_SCHEMA}, user_name string, visit_date date")
         self.rejects = self._table("rejects", LINE_SCHEMA)
+        self.seen = self._table(
+            "seen", "file_id bigint, stretch bigint, lines bigint, arrival_date date, month string", "month"
+        )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return mark_visits(first_deliveries(lines, self.memory))
+        is_kept = F.coalesce(_delay() > self.late_after, F.lit(True))
+        return mark_visits(lines).select(
+            "file_id",
+            stretch_of(F.col("line_no")).alias("stretch"),
+            bit_of(F.col("line_no")).alias("lines"),
+            F.to_date("arrived_at").alias("arrival_date"),
+            "visit_date",
+            F.when(is_kept, F.struct(*LINE_COLUMNS, "user_name")).alias("kept"),
+        )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        is_visit, is_late = F.col("visit_date").isNotNull(), _delay() > self.late_after
-        self.rejects.append(rows.where(~is_visit), batch)
-        self.late.append(rows.where(is_late), batch)
-        changes = rows.where(is_visit).select(
-            "visit_date", (~is_late).cast("int").alias("on_time_count"), is_late.cast("int").alias("late_count")
-        )
-        self.counts.merge(changes, self._add_up, batch)
+        is_visit, is_kept, lines = F.col("visit_date").isNotNull(), F.col("kept").isNotNull(), F.bit_count("lines")
+        folded = rows.groupBy(*_STRETCH, "arrival_date", "visit_date", "kept").agg(F.bit_or("lines").alias("lines"))
+        with cached(folded), cached(self._unseen(folded)) as new:
+            for table, belongs in ((self.rejects, ~is_visit), (self.late, is_visit & is_kept)):
+                table.append(table.gathered(new.where(belongs).select("kept.*", "visit_date")), batch)
+            changes = new.where(is_visit).select(
+                "visit_date",
+                F.when(is_kept, 0).otherwise(lines).alias("on_time_count"),
+                F.when(is_kept, lines).otherwise(0).alias("late_count"),
+            )
+            self.counts.merge(changes, self._add_up, batch)
+            # This comes last, so that a replay finds the same lines new.
+            noted = new.drop("kept").withColumn("month", month_label(F.col("arrival_date")))
+            self.seen.append(self.seen.gathered(noted), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _unseen(self, stretches: DataFrame) -> DataFrame:
+        """Clear the bits of the lines that earlier batches held, and drop the rows left without any."""
+        first, last = stretches.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+        months = [month for month in self.seen.partitions() if first and f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}"]
+        seen = self.seen.read(months).where(F.col("arrival_date").between(first, last))
+        known = seen.groupBy(_STRETCH).agg(F.bit_or("lines").alias("known"))
+        unseen = F.col("lines").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+        return stretches.join(known, _STRETCH, "left").withColumn("lines", unseen).where(F.col("lines") != 0)
+
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("visit_date").agg(
@@ -82,13 +102,14 @@ class SessionStream(StreamJob):
         return visits(lines).where(_delay().between(0, self.max_delay)).select("user_name", "visit_date")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        first_month = rows.agg(month_label(F.date_sub(F.min("visit_date"), self.max_pause))).first()[0]
-        if first_month is None:
-            return
-        in_reach = [month for month in self.sessions.partitions() if month >= first_month]
-        days = user_days(rows).select("user_name", "visit_date", "visit_date", "visit_count")
-        spells = self.sessions.read(in_reach).drop("end_month").union(days)
-        self.sessions.replace(self._join_up(spells), batch, dropping=in_reach)
+        with cached(user_days(rows)) as days:
+            first_month = days.agg(month_label(F.date_sub(F.min("visit_date"), self.max_pause))).first()[0]
+            if first_month is None:
+                return
+            in_reach = [month for month in self.sessions.partitions() if month >= first_month]
+            new = days.select("user_name", "visit_date", "visit_date", "visit_count")
+            joined = self._join_up(self.sessions.read(in_reach).drop("end_month").union(new))
+            self.sessions.replace(self.sessions.gathered(joined), batch, dropping=in_reach)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("end_month")

@@ -1,14 +1,16 @@
 """What all streaming jobs share: the source, the checkpoint and storing each batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.sources.scratch import cached
 from tallyline.sources.tables import LINE_SCHEMA
 from tallyline.sources.versioned import Batch, VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 def read_line_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The rows of the line-table Parquet files that appear under ``landing``, ``max_files`` per batch."""
@@ -35,7 +37,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        """Apply one batch to the stored tables. ``rows`` is cached and can be read several times."""
+        """Apply one batch to the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -55,8 +57,5 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            if self.output_mode == "update":
-                # Streaming state advances only if the batch is read, also when the tables skip a replay.
-                rows.count()
-            self.store(rows, Batch("stream", number))
+        self.store(rows, Batch("stream", number))
+        _log.info("%s: batch %d stored under %s", type(self).__name__, number, self.root)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.reshape import tokenize
 from tallyline.operators.series import by_date, days_since_previous
+from tallyline.sources.scratch import cached
 from tallyline.sources.versioned import Batch
 from tallyline.streaming.base import StreamJob
 from tallyline.text.frequency import count_words
@@ -19,20 +20,27 @@ class WordCountStream(StreamJob):
     """Every word's count and the date it was last seen. No line is too late.
 
     The vocabulary has no bound, so it is kept once, in the table, and not in streaming state as well.
+    A batch adds only its own counts to the table, and readers sum them. Every ``fold_every``-th batch
+    folds them into one row per word.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 20):
         super().__init__(spark, root)
+        self.fold_every = fold_every
         self.counts = self._table("counts", "word string, word_count bigint, last_seen date")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("raw_line", F.to_date("arrived_at").alias("last_seen"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.merge(tokenize(rows, "raw_line").withColumn("word_count", F.lit(1)), self._add_up, batch)
+        changes = tokenize(rows, "raw_line").withColumn("word_count", F.lit(1))
+        if self.counts.folder_count() < self.fold_every:
+            self.counts.append(self._add_up(changes), batch)
+        else:
+            self.counts.merge(changes, self._add_up, batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self._add_up(self.counts.read())
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
@@ -59,8 +67,9 @@ class TrendingWordStream(StreamJob):
         return lines.select("raw_line", F.trunc(F.to_date("arrived_at"), "week").alias("week_start"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.merge(count_words(rows, "week_start"), self._add_up, batch)
-        touched = {row.week_start for row in rows.select("week_start").distinct().collect()}
+        with cached(count_words(rows, "week_start")) as changes:
+            touched = {row.week_start for row in changes.select("week_start").distinct().collect()}
+            self.counts.merge(changes, self._add_up, batch)
         affected = touched | {week + _WEEK for week in touched}
         unchanged = self.leaders.read().where(~F.col("week_start").isin(affected))
         self.leaders.replace(unchanged.unionByName(self._rank(affected)), batch)

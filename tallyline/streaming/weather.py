@@ -8,6 +8,7 @@ from tallyline.layouts.base import accepted, rejected
 from tallyline.layouts.station import reports, with_degrees
 from tallyline.operators.aggregate import latest_per_key
 from tallyline.plans.core import pooled_readings
+from tallyline.sources.scratch import cached
 from tallyline.sources.tables import ARRIVAL_ORDER
 from tallyline.sources.versioned import Batch
 from tallyline.streaming.base import StreamJob
@@ -36,8 +37,9 @@ class YearlyExtremesStream(StreamJob):
             reading.isNotNull().cast("int").alias("reading_count"),
             reading.isNull().cast("int").alias("missing_count"),
         )
-        self.rejects.append(rejected(rows), batch)
-        self.extremes.merge(changes, self._fold, batch)
+        with cached(rows):
+            self.rejects.append(self.rejects.gathered(rejected(rows)), batch)
+            self.extremes.merge(changes, self._fold, batch)
 
     def result(self) -> DataFrame:
         return self.extremes.read()
@@ -69,19 +71,17 @@ class RecordAlertStream(StreamJob):
         return as_contenders(reports(lines)).select("station", "kind", "strength", report)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        # Alerts come first: a replay that still has to raise them must find the records as they were.
-        self.alerts.append(self._find_alerts(rows), batch)
-        self.records.merge(rows.drop("report"), self._strongest, batch)
+        # Only the first report of a temperature can be a record, so a station has one row per value.
+        with cached(rows.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))) as firsts:
+            # Alerts come first: a replay that still has to raise them must find the records as they were.
+            self.alerts.append(self._find_alerts(firsts), batch)
+            self.records.merge(firsts.drop("report"), self._strongest, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _find_alerts(self, contenders: DataFrame) -> DataFrame:
-        """Only the first report of a temperature can be a record, so a station has one row per value.
-
-        The standing record has no report, which sorts it before all others.
-        """
-        firsts = contenders.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))
+    def _find_alerts(self, firsts: DataFrame) -> DataFrame:
+        # The standing record has no report, which sorts it before all others.
         earlier = Window.partitionBy("station", "kind").orderBy("report").rowsBetween(Window.unboundedPreceding, -1)
         strength, record = F.col("strength"), F.col("record")
         return (
@@ -121,7 +121,10 @@ class StationStatusStream(StreamJob):
         return self._latest(readings).join(self.directory, "station", "left")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.board.merge(rows, self._latest, batch)
+        with cached(rows):
+            # Streaming state advances only if the batch is read, also when the table skips a replay.
+            rows.count()
+            self.board.merge(rows, self._latest, batch)
 
     def result(self) -> DataFrame:
         board = self.board.read().drop(*ARRIVAL_ORDER)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.skew import HotKeys, salted_join
-from tallyline.sources.scratch import checkpoint
+from tallyline.sources.scratch import materialize
 from tallyline.text.frequency import count_words
 
 
@@ -20,21 +20,22 @@ def classify_files(lines: DataFrame, train_before: date, corpus_weight: float =
 
     A file none of whose words is known goes to the folder with the most training words.
     """
-    files = lines.groupBy("file_id").agg(
-        F.min("folder").alias("actual_folder"), F.to_date(F.min("arrived_at")).alias("arrival_date")
-    )
-    counts = checkpoint(count_words(lines, "file_id"))
-    labelled = checkpoint(salted_join(counts, files, "file_id"))
+    origin = F.min("folder").alias("actual_folder"), F.to_date(F.min("arrived_at")).alias("arrival_date")
+    files = materialize(lines.groupBy("file_id").agg(*origin))
+    counts = materialize(count_words(lines, "file_id"))
+    long_files = HotKeys(counts, "file_id")
     is_training = F.col("actual_folder").isNotNull() & (F.col("arrival_date") < train_before)
+    training, others = (long_files.join(counts, files.where(part)) for part in (is_training, ~is_training))
 
-    training = labelled.where(is_training).groupBy(F.col("actual_folder").alias("folder"), "word")
-    folder_words = checkpoint(training.agg(F.sum("word_count").alias("in_folder")))
-    folders = checkpoint(folder_words.groupBy("folder").agg(F.sum("in_folder").alias("folder_size")))
+    by_folder = training.groupBy(F.col("actual_folder").alias("folder"), "word")
+    folder_words = materialize(by_folder.agg(F.sum("word_count").alias("in_folder")))
+    folders = materialize(folder_words.groupBy("folder").agg(F.sum("in_folder").alias("folder_size")))
     largest_folder = folders.agg(F.min_by("folder", F.struct(-F.col("folder_size"), "folder"))).scalar()
 
     weights = _learn_weights(folder_words, folders, corpus_weight)
     scores = (
-        salted_join(labelled.where(~is_training), weights, "word", "left")
+        HotKeys(counts, "word")
+        .join(others, weights, "left")
         .groupBy("file_id", "actual_folder", "folder")
         .agg(F.sum(F.col("word_count") * F.col("weight")).alias("score"))
     )

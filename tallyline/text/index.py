@@ -1,6 +1,6 @@
 """Which files hold which words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.aggregate import count_by_key
@@ -13,13 +13,21 @@ from tallyline.text.frequency import count_words
 def build_inverted_index(lines: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each word's ``file_id:count`` postings in file order, cut into blocks of ``block_size``.
 
-    A word that is in every file is numbered and packed by many tasks; none holds more than one block of
-    it in a row.
+    Most words are numbered and packed in a single shuffle. A word in too many files for that is numbered
+    by many tasks, and no group ever holds more than one block.
     """
-    postings = count_words(lines, "file_id")
-    placed = with_running_totals(postings, ["file_id"], {"place": F.lit(1)}, within=["word"])
-    in_order = F.sort_array(F.collect_list(F.struct("file_id", "word_count")))
-    entries = F.transform(in_order, lambda posting: F.concat_ws(":", posting.file_id, posting.word_count))
+    postings = materialize(count_words(lines, "file_id"))
+    common, rare = HotKeys(postings, "word").split(postings)
+    place = F.row_number().over(Window.partitionBy("word").orderBy("file_id"))
+    index = _pack(rare.withColumn("place", place), block_size)
+    if common is None:
+        return index
+    return index.union(_pack(with_running_totals(common, ["file_id"], {"place": F.lit(1)}, ["word"]), block_size))
+
+
+def _pack(placed: DataFrame, block_size: int) -> DataFrame:
+    entry = F.concat_ws(":", "file_id", "word_count").alias("entry")
+    entries = F.sort_array(F.collect_list(F.struct("file_id", entry)))["entry"]
     block_no = F.floor((F.col("place") - 1) / block_size).cast("int")
     return placed.groupBy("word", block_no.alias("block_no")).agg(
         F.count("*").cast("int").alias("file_count"), F.array_join(entries, ",").alias("postings")
@@ -34,9 +42,9 @@ def write_inverted_index(lines: DataFrame, path: str, block_size: int = 1000) ->
 def file_word_weights(lines: DataFrame) -> DataFrame:
     """TF-IDF: a word's share of a file, times the logarithm of how rare it is among files."""
     counts = materialize(count_words(lines, "file_id"))
-    files = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
+    files = materialize(counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words")))
     sized = HotKeys(counts, "file_id").join(counts, files)
     joined = HotKeys(counts, "word").join(sized, count_by_key(counts, "word", "file_count"))
-    rarity = F.log(counts.agg(F.count_distinct("file_id")).scalar() / F.col("file_count"))
+    rarity = F.log(files.count() / F.col("file_count"))
     weight = F.col("word_count") / F.col("file_words") * rarity
     return joined.select("file_id", "word", "word_count", "file_count", weight.alias("weight"))

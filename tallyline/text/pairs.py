@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.strings import words_of
-from tallyline.operators.aggregate import count_by_key, sum_if
+from tallyline.operators.aggregate import count_by_key
+from tallyline.operators.graph import page_rank
 from tallyline.operators.reshape import computed_once
 from tallyline.operators.skew import HotKeys
-from tallyline.sources.scratch import cached, checkpoint, materialize
+from tallyline.sources.scratch import materialize
 
 
 def count_successors(lines: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def count_successors(lines: DataFrame) -> DataFrame:
 
 def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Pairs that occur at least ``min_count`` times, with their pointwise mutual information in bits."""
-    pairs = checkpoint(count_successors(lines).dropna())
+    pairs = materialize(count_successors(lines).dropna())
     starts = pairs.groupBy("first_word").agg(F.sum("pair_count").alias("starts"))
     ends = pairs.groupBy("second_word").agg(F.sum("pair_count").alias("ends"))
     frequent = pairs.where(F.col("pair_count") >= min_count)
@@ -34,31 +35,13 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
 def word_centrality(lines: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """PageRank of every word, where each word links to the words that follow it, weighted by how often.
 
-    The links are shuffled once and stay in place; an iteration moves only scores. A word with very many
-    successors has its links spread over several tasks.
+    The iterations work on numbers that stand for the words, so their cost does not depend on spellings.
     """
     successors = materialize(count_successors(lines))
+    distinct = successors.select(F.col("first_word").alias("word")).distinct()
+    words = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     pairs = successors.dropna()
-    outgoing = sum_if(F.col("second_word").isNotNull(), "pair_count").alias("outgoing")
-    words = materialize(successors.groupBy("first_word").agg(outgoing))
-    word_total = max(words.count(), 1)
-
-    hot = HotKeys(pairs, "first_word")
-    share = F.col("pair_count") / F.col("outgoing") * damping
-    links = hot.join(pairs, words).select("first_word", "second_word", share.alias("share"))
-    # A link of no weight from each word to itself keeps words that nothing leads to.
-    links = links.union(words.select("first_word", "first_word", F.lit(0.0)))
-
-    received = words.select("first_word", F.lit(0.0).alias("received"))
-    with cached(hot.spread(links).repartition(*hot.join_columns)) as placed:
-        for _ in range(iterations):
-            scores = hot.replicate(_scores(received, word_total)).hint("shuffle_hash")
-            targets = placed.join(scores, hot.join_columns).groupBy(F.col("second_word").alias("first_word"))
-            received = checkpoint(targets.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
-    return _scores(received, word_total).withColumnRenamed("first_word", "word")
-
-
-def _scores(received: DataFrame, word_total: int) -> DataFrame:
-    """Scores add up to 1, so whatever did not travel along a link is spread evenly over all words."""
-    spread = (1 - received.agg(F.sum("received")).scalar()) / word_total
-    return received.select("first_word", (F.col("received") + spread).alias("score"))
+    links = HotKeys(pairs, "first_word").join(pairs, words.toDF("first_word", "source"))
+    links = HotKeys(pairs, "second_word").join(links, words.toDF("second_word", "target"))
+    weighted = links.select("source", "target", F.col("pair_count").alias("weight"))
+    return words.join(page_rank(words.select("node"), weighted, iterations, damping), "node").select("word", "score")

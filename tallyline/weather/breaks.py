@@ -9,8 +9,10 @@ repeated, so that one faulty station does not drag its neighbours along.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyline.functions.numbers import median_of_sorted
 from tallyline.layouts.station import with_degrees
 from tallyline.operators.ranking import top_per_group
+from tallyline.operators.reshape import computed_once
 from tallyline.operators.series import by_date
 from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.weather.measures import midpoint
@@ -44,7 +46,7 @@ def find_breaks(
 
 def adjust_series(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Every station day, also at the station's latest level. ``next_break`` ends the day's segment."""
-    days = checkpoint(days)
+    days = materialize(days)
     steps = F.collect_list(F.struct("break_month", "shift")).alias("steps")
     later = F.filter("steps", lambda step: step.break_month > F.col("obs_date"))
     adjustment = F.coalesce(F.aggregate(later, F.lit(0.0), lambda total, step: total + step.shift), F.lit(0.0))
@@ -59,10 +61,13 @@ def adjust_series(days: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _monthly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per station, neighbour and month, the median daily difference, which a single spike cannot move."""
-    daily = beside_neighbours(days.select("station", "obs_date", midpoint().alias("value")), neighbours)
-    pairs = daily.select("station", "obs_date", "value", F.inline("others").alias("other", "neighbour"))
-    months = pairs.groupBy(*_PAIR, F.trunc("obs_date", "month").alias("month"))
-    return months.agg(F.median(F.col("value") - F.col("other")).alias("difference"), F.count("*").alias("days"))
+    months = beside_neighbours(days.select("station", "obs_date", midpoint().alias("value")), neighbours)
+    daily = F.array_compact(F.transform(F.map_entries("own"), lambda day: day.value - F.col("series")[day.key]))
+    pairs = computed_once(months.select("*", F.inline("others")), daily=F.sort_array(daily))
+    difference, shared_days = median_of_sorted(F.col("daily")), F.size("daily")
+    return pairs.where(shared_days > 0).select(
+        *_PAIR, "month", difference.alias("difference"), shared_days.alias("days")
+    )
 
 
 def _clearest_steps(differences: DataFrame, min_shift: float, min_score: float) -> DataFrame:

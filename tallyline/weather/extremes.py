@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.layouts.station import HIGH_FIELD, LOW_FIELD, MISSING_READING, cut_reading, degrees, field
+from tallyline.layouts.station import MISSING_READING, cut_reading, degrees
 from tallyline.operators.aggregate import histogram, histogram_percentile, sum_if
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.reshape import mask_missing, pool_measures
@@ -40,8 +40,8 @@ def consolidate_extremes(readings: DataFrame, archived: DataFrame) -> DataFrame:
 def audit_truncation(reports: DataFrame) -> DataFrame:
     """Yearly extremes at full precision beside those of cut readings, and how much the cut changes."""
     values = F.array(
-        F.struct(degrees("high_tenths").alias("exact"), cut_reading(field(HIGH_FIELD)).alias("cut")),
-        F.struct(degrees("low_tenths").alias("exact"), cut_reading(field(LOW_FIELD)).alias("cut")),
+        F.struct(degrees("high_tenths").alias("exact"), cut_reading(F.col("high_text")).alias("cut")),
+        F.struct(degrees("low_tenths").alias("exact"), cut_reading(F.col("low_text")).alias("cut")),
     )
     error_tenths = F.rint(F.abs(F.col("exact") - F.col("cut")) * 10)
     pooled = reports.select(obs_year(), F.inline(values)).where(F.col("exact").isNotNull())

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import parse_number
-from tallyline.layouts.station import field, with_degrees
-from tallyline.operators.reshape import mask_missing
+from tallyline.layouts.station import split_fields, with_degrees
+from tallyline.operators.reshape import computed_once, mask_missing
 
 # Each further measure's field position and its own missing-value marker.
 MEASURES = {
@@ -18,17 +18,22 @@ MEASURES = {
 }
 
 
-def clean_measures(reports: DataFrame) -> DataFrame:
-    """Every report with its measures as numbers; null where absent, unreadable or marked as missing."""
-    texts = {name: field(position) for name, (position, _) in MEASURES.items()}
+def with_measures(reports: DataFrame) -> DataFrame:
+    """Add the array ``fields`` and each of the `MEASURES`: null where absent, unreadable or marked as missing."""
+    texts = {name: F.get("fields", position) for name, (position, _) in MEASURES.items()}
     texts["precipitation"] = F.regexp_replace(texts["precipitation"], r"[A-Z]\z", "")
-    numbers = (parse_number(text).alias(name) for name, text in texts.items())
-    table = with_degrees(reports).select("station", "obs_date", "high", "low", *numbers)
+    table = computed_once(reports, fields=split_fields(F.col("raw_line")))
+    table = table.withColumns({name: parse_number(text) for name, text in texts.items()})
     for name, (_, marker) in MEASURES.items():
         table = mask_missing(table, name, marker)
     return table
 
 
+def clean_measures(reports: DataFrame) -> DataFrame:
+    """Every report as a row of numbers. A missing value never costs the row or its other values."""
+    return with_degrees(with_measures(reports)).select("station", "obs_date", "high", "low", *MEASURES)
+
+
 def obs_year() -> Column:
     """The calendar year of ``obs_date``."""
     return F.year("obs_date").alias("obs_year")

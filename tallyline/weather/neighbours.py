@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import cartesian, is_located
+from tallyline.functions.numbers import median_of_sorted
 from tallyline.layouts.station import degrees
+from tallyline.operators.reshape import computed_once
 from tallyline.operators.skew import salted_join
 from tallyline.operators.spatial import nearest_neighbours, proximity_groups
 from tallyline.sources.scratch import checkpoint, materialize
@@ -27,28 +29,35 @@ def find_neighbours(days: DataFrame, stations: DataFrame, count: int = 5, max_km
 
 
 def beside_neighbours(values: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each ``station``, ``obs_date`` and ``value`` with ``others``: its neighbours' values on that date.
+    """Each ``station`` and ``month`` with its ``own`` values by date, and its neighbours' in ``others``.
 
-    A value is sent to its own station and to those that count it as a neighbour, and all meet in a
-    single shuffle. A group is no larger than a station's number of neighbours plus one.
+    A month of values travels as one row, to its own station and to those that count it as a neighbour,
+    and all meet in a single shuffle. A group is no larger than a station's number of neighbours plus one.
     """
-    own = neighbours.select("station", F.col("station").alias("neighbour")).distinct()
-    sent = values.dropna().withColumnRenamed("station", "neighbour").join(neighbours.union(own), "neighbour")
+    by_month = values.dropna().groupBy(F.col("station").alias("neighbour"), F.trunc("obs_date", "month").alias("month"))
+    months = by_month.agg(F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("series"))
+    themselves = neighbours.select("station", F.col("station").alias("neighbour")).distinct()
     is_own = F.col("station") == F.col("neighbour")
-    gathered = sent.groupBy("station", "obs_date").agg(
-        F.max(F.when(is_own, F.col("value"))).alias("value"),
-        F.collect_list(F.when(~is_own, F.struct("value", "neighbour"))).alias("others"),
+    gathered = (
+        months.join(neighbours.union(themselves), "neighbour")
+        .groupBy("station", "month")
+        .agg(
+            F.first(F.when(is_own, F.col("series")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.struct("neighbour", "series"))).alias("others"),
+        )
     )
-    return gathered.where(F.col("value").isNotNull())
+    return gathered.where(F.col("own").isNotNull())
 
 
 def check_against_neighbours(days: DataFrame, stations: DataFrame, max_degrees: int = 15) -> DataFrame:
     """Highs that are more than ``max_degrees`` from the median of two or more neighbours on that day."""
-    highs = checkpoint(days.select("station", "obs_date", F.col("high_tenths").alias("value")))
-    others, count = F.sort_array("others.value"), F.size("others")
-    median = (F.get(others, F.shiftright(count - 1, 1)) + F.get(others, F.shiftright(count, 1))) / 2
+    highs = materialize(days.select("station", "obs_date", F.col("high_tenths").alias("value")))
+    months = beside_neighbours(highs, find_neighbours(highs, stations))
+    dated = months.select("station", "others", F.explode("own").alias("obs_date", "value"))
+    that_day = F.array_compact(F.transform("others", lambda other: other.series[F.col("obs_date")]))
+    count, median = F.size("around"), median_of_sorted(F.col("around"))
     return (
-        beside_neighbours(highs, find_neighbours(highs, stations))
+        computed_once(dated, around=F.sort_array(that_day))
         .where((count >= 2) & (F.abs(F.col("value") - median) > max_degrees * 10))
         .select(
             "station",

@@ -29,8 +29,7 @@ def test_output_is_ordered_across_files_and_rejects_are_kept(spark, as_if_large,
     assert len(list((tmp_path / "out").glob("part-*"))) > 1
     assert (tmp_path / "out/_SUCCESS").exists()
     assert sorted(written_lines(tmp_path / "out.rejects")) == sorted(example.malformed)
-    if example.malformed:
-        assert counts == (len(example.lines) + len(example.malformed), len(example.malformed))
+    assert counts == (len(example.lines) + len(example.malformed), len(example.malformed), len(example.expected))
 
 
 def test_strict_mode_quotes_the_line_and_leaves_nothing(spark, tmp_path):
