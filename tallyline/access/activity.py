@@ -7,10 +7,12 @@ third of all lines then has no more rows than any other daily user.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.dates import arrival_delay
 from tallyline.operators.aggregate import count_by_key, sum_if
 from tallyline.operators.ranking import with_position
 from tallyline.operators.series import days_since_previous, days_until_next, run_id
 from tallyline.operators.skew import salted_join
+from tallyline.sources.scratch import checkpoint
 
 
 def user_days(visits: DataFrame) -> DataFrame:
@@ -88,6 +90,32 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_survival(visits: DataFrame, lapse_days: int = 30, max_delay: int = 90) -> DataFrame:
+    """For each year's new users, the share that stays beyond each number of weeks (Kaplan-Meier).
+
+    A lifetime runs from the first visit to the last. It has ended if that is over ``lapse_days`` before
+    the log's last arrival; other users count only as far as they have been seen. One mistyped year would
+    stretch a lifetime, so a visit must have arrived 0 to ``max_delay`` days after its date.
+    """
+    spans = checkpoint(
+        visits.where(arrival_delay("visit_date").between(0, max_delay))
+        .groupBy("user_name")
+        .agg(F.min("visit_date").alias("first"), F.max("visit_date").alias("last"), F.max("arrived_at").alias("seen"))
+    )
+    lives = spans.select(
+        F.year("first").alias("cohort_year"),
+        (F.datediff("last", "first") / 7).cast("int").alias("weeks"),
+        (F.datediff(spans.agg(F.to_date(F.max("seen"))).scalar(), "last") > lapse_days).alias("ended"),
+    )
+    steps = lives.groupBy("cohort_year", "weeks").agg(F.count("*").alias("users"), F.count_if("ended").alias("lost"))
+    curve = Window.partitionBy("cohort_year").orderBy("weeks")
+    return (
+        steps.withColumn("at_risk", F.sum("users").over(curve.orderBy(F.desc("weeks"))))
+        .withColumn("survival", F.product(1 - F.col("lost") / F.col("at_risk")).over(curve))
+        .select("cohort_year", "weeks", "at_risk", "lost", "survival")
+    )
+
+
 def rank_users(log: DataFrame) -> DataFrame:
     """All users of a parsed log from least to most lines, with the number of users who have fewer."""
     ranked = with_position(count_by_key(log, "user_name", "access_count"), ["access_count", "user_name"])

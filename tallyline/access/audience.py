@@ -1,11 +1,12 @@
-"""How far the audiences of sites overlap."""
+"""The audiences of sites: how far they overlap, how users move between them and how unequal they are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.bits import STRETCH_BITS, bit_of, stretch_of
-from tallyline.operators.aggregate import count_by_key
-from tallyline.operators.ranking import with_position
+from tallyline.operators.aggregate import count_by_key, histogram, histogram_percentile
+from tallyline.operators.ranking import top_per_group, with_position
+from tallyline.operators.series import by_date
 from tallyline.operators.skew import salted_join
 from tallyline.sources.scratch import checkpoint
 
@@ -43,3 +44,41 @@ def _count_shared(members: DataFrame) -> DataFrame:
         .select("site", (F.col("first_site") + F.col("place")).alias("other_site"), "shared_users")
         .where((site < F.col("other_site")) & (F.col("shared_users") > 0))
     )
+
+
+def site_migration(visits: DataFrame) -> DataFrame:
+    """Per month, how many users went from each home site to each other one, or stayed.
+
+    A user's home is the named site that they visited most in a month, the first by name if several tie.
+    Only users with a home in both the month and the one before count.
+    """
+    named = visits.where(F.col("folder").isNotNull()).withColumn("month_start", F.trunc("visit_date", "month"))
+    counts = count_by_key(named, ["user_name", "month_start", "folder"], "visits")
+    homes = top_per_group(counts, ["user_name", "month_start"], ["visits:desc", "folder"], 1)
+    history = by_date("user_name", "month_start")
+    moves = homes.select(
+        "month_start",
+        F.lag("folder").over(history).alias("from_folder"),
+        F.col("folder").alias("to_folder"),
+        (F.lag("month_start").over(history) == F.add_months("month_start", -1)).alias("follows"),
+    )
+    return count_by_key(moves.where("follows"), ["month_start", "from_folder", "to_folder"], "user_count")
+
+
+def traffic_concentration(visits: DataFrame, top_percent: int = 1) -> DataFrame:
+    """How much each site depends on few users: the Gini coefficient, and the share of the most active.
+
+    Both are exact, yet no site's users are sorted. They follow from how many users have each number of
+    visits, and n visits allow fewer than the square root of 2n different numbers.
+    """
+    bins = histogram(count_by_key(visits, ["folder", "user_name"], "visits"), "folder", "visits")
+    each, users, up_to, total = (F.col(name) for name in ("visits", "frequency", "cumulative", "total"))
+    in_top = F.least(users, F.greatest(up_to - total + F.ceil(total * top_percent / 100), F.lit(0)))
+    visit_count = F.sum(users * each)
+    return bins.groupBy("folder").agg(
+        F.sum(users).alias("user_count"),
+        visit_count.alias("visit_count"),
+        histogram_percentile("visits", 50).alias("median_visits"),
+        (F.sum(in_top * each) / visit_count).alias("top_share"),
+        (F.sum((2 * up_to - users - total) / total * users * each) / visit_count).alias("gini"),
+    )

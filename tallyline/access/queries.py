@@ -5,8 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.access import activity, sketches, traffic
-from tallyline.access.audience import audience_overlap
+from tallyline.access import accounts, activity, audience, corrections, sketches, traffic
 from tallyline.access.churn import score_churn
 from tallyline.access.forecast import forecast_traffic
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS
@@ -23,6 +22,10 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_table(spark, data_dir, "access_lines"))
 
 
+def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DAILY_COUNTS.table(read_table(spark, data_dir, "count_lines"), "raw_line")
+
+
 def _stored_summaries(spark: SparkSession, data_dir: str, per: Sequence[str]) -> DataFrame:
     return materialize(sketches.summarize_users(_visits(spark, data_dir), per))
 
@@ -34,8 +37,7 @@ def access_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_counts_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per date from the raw logs and from other senders' daily counts."""
-    reported = DAILY_COUNTS.table(read_table(spark, data_dir, "count_lines"), "raw_line")
-    return traffic.consolidate_daily_counts(_log(spark, data_dir), reported)
+    return traffic.consolidate_daily_counts(_log(spark, data_dir), _reported(spark, data_dir))
 
 
 def user_access_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def traffic_spikes_and_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each two sites have in common."""
-    return audience_overlap(_visits(spark, data_dir))
+    return audience.audience_overlap(_visits(spark, data_dir))
 
 
 def access_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,43 @@ def user_churn_model(spark: SparkSession, data_dir: str, cutoff: date = date(202
 def site_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 2)) -> DataFrame:
     """Each site's expected daily visits in the four weeks from the cutoff."""
     return forecast_traffic(_visits(spark, data_dir), cutoff)
+
+
+def user_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per account, uniting the padded, quoted and upper-cased spellings of a user name."""
+    return accounts.repair_user_names(_log(spark, data_dir))
+
+
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that log in too often or too steadily to be people."""
+    return accounts.automated_accounts(_visits(spark, data_dir))
+
+
+def site_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users change their most visited site from one month to the next."""
+    return audience.site_migration(_visits(spark, data_dir))
+
+
+def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each site's traffic comes from few users."""
+    return audience.traffic_concentration(_visits(spark, data_dir))
+
+
+def user_lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's new users that stays beyond each number of weeks."""
+    return activity.lifetime_survival(_visits(spark, data_dir))
+
+
+def late_arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site's latest days will add up to once their late lines are in."""
+    return corrections.nowcast_visits(read_table(spark, data_dir, "access_lines"))
+
+
+def daily_counts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per date with and without those of files that were listed twice."""
+    return corrections.count_without_repeats(_log(spark, data_dir))
+
+
+def reported_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates for which one sender has reported different counts."""
+    return corrections.conflicting_counts(_reported(spark, data_dir))

@@ -1,147 +1,164 @@
 """The command line. It exits with 0 on success, 1 if the work failed and 2 for bad arguments."""
 
-import argparse
 import inspect
+import logging
 import sys
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tallyline import commands
 from tallyline.catalog import QUERIES
-from tallyline.intake.importing import import_lines
 from tallyline.intake.merges import STORES
-from tallyline.jobs import run_chain, run_job, run_suite
-from tallyline.plans import CHAINS, JOBS, Chain, Job
+from tallyline.intake.quality import TABLE_LAYOUTS
+from tallyline.plans import CHAINS, JOBS
 from tallyline.session import start_session
-from tallyline.sources.files import require_absent
-from tallyline.sources.tables import LINE_SCHEMA
-from tallyline.streaming import STREAMS, StationStatusStream, read_line_stream
+from tallyline.streaming import STREAMS
 
-Handler = Callable[[SparkSession, argparse.Namespace], None]
+AddCommand = Callable[..., ArgumentParser]
+
+_VERIFIABLE = JOBS | {name: chain.fused() for name, chain in CHAINS.items()}
+_INPUT_HELP = "a text file, folder or glob"
+_NEW_FOLDER_HELP = "a folder that does not exist yet"
 _STRICT_HELP = "fail on a malformed line, quoting it, instead of setting it aside"
+_EXPORT_HELP = "afterwards, write the current result to this new Parquet folder"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     try:
-        arguments = _parse(argv)
+        args = _parse(argv)
     except SystemExit as stop:
         return stop.code
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyline").setLevel(logging.INFO)
     try:
-        arguments.handler(start_session(f"tallyline {arguments.command}"), arguments)
+        args.handler(start_session(f"tallyline {args.command}"), args)
     except Exception as error:
-        print(f"tallyline {arguments.command} failed: {type(error).__name__}: {error}", file=sys.stderr)
+        print(f"tallyline {args.command} failed: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_job(spark, args.plan, args.inputs, args.output, rejects=args.rejects, strict=args.strict, sep=args.sep)
-
-
-def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"handoff": args.handoff, "rejects": args.rejects, "strict": args.strict, "sep": args.sep}
-    run_chain(spark, args.plan, args.inputs, args.output, **options)
-
-
-def _suite(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = {name: getattr(args, name) for name in JOBS if getattr(args, name)}
-    run_suite(spark, inputs, args.run_dir, strict=args.strict).orderBy("job_name").show(truncate=False)
-
-
-def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_lines(spark, args.input).write.parquet(args.table, mode="append")
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    require_absent(spark, args.output)
-    options = {"cutoff": args.cutoff} if args.cutoff else {}
-    QUERIES[args.name](spark, args.data_dir, **options).write.parquet(args.output)
-
-
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    STORES[args.name](spark, args.root).merge(spark.read.schema(LINE_SCHEMA).parquet(args.lines), args.batch)
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = ArgumentParser(prog="tallyline", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
+    def add(name: str, purpose: str, handler: Callable[[SparkSession, Namespace], None], **options) -> ArgumentParser:
+        command = subparsers.add_parser(name, help=purpose, description=purpose, **options)
+        command.set_defaults(handler=handler)
+        return command
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"stations": spark.read.parquet(args.stations)} if args.stations else {}
-    lines = read_line_stream(spark, args.landing, args.max_files)
-    STREAMS[args.name](spark, args.root, **options).start(lines, args.every).awaitTermination()
+    for add_group in (_add_job_commands, _add_intake_commands, _add_analysis_commands):
+        add_group(add)
+    args = parser.parse_args(argv)
+    try:
+        _resolve(args)
+    except ValueError as error:
+        parser.error(str(error))
+    return args
 
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = _build_parser()
-    args = parser.parse_args(argv)
+def _resolve(args: Namespace) -> None:
+    """Settle the arguments that depend on each other, before any session is started."""
+    if args.command == "verify":
+        args.plan = _VERIFIABLE[args.name]
+    if getattr(args, "by", None) is not None:
+        args.plan = args.plan.ordered_by(args.by.split(","))
     if args.command == "all" and not any(getattr(args, name) for name in JOBS):
-        parser.error("name the inputs of at least one job")
+        raise ValueError("name the inputs of at least one job")
     if args.command == "query" and args.cutoff and "cutoff" not in inspect.signature(QUERIES[args.name]).parameters:
-        parser.error(f"{args.name} takes no cutoff")
-    if args.command == "stream" and bool(args.stations) != (STREAMS[args.name] is StationStatusStream):
-        parser.error("station_status needs --stations, and no other stream takes it")
-    return args
+        raise ValueError(f"{args.name} takes no cutoff")
+    if args.command == "stream" and bool(args.stations) != (args.name == "station_status"):
+        raise ValueError("station_status needs --stations, and no other stream takes it")
+    if args.command == "stream" and args.layout and args.name != "delivery_monitor":
+        raise ValueError("only delivery_monitor takes --layout")
+    if getattr(args, "show", 1) < 1:
+        raise ValueError("--show must be at least 1")
+
+
+def _add_job_commands(add: AddCommand) -> None:
+    for name, plan in (JOBS | CHAINS).items():
+        command = add(name, plan.purpose, commands.chain if name in CHAINS else commands.job)
+        command.set_defaults(plan=plan)
+        command.add_argument("inputs", nargs="+", metavar="INPUT", help=_INPUT_HELP)
+        command.add_argument("output", metavar="OUTPUT", help=_NEW_FOLDER_HELP)
+        _add_record_options(command)
+        command.add_argument("--rejects", metavar="DIR", help="where malformed lines go (default: OUTPUT.rejects)")
+        command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+        if name in CHAINS:
+            command.add_argument("--handoff", metavar="DIR", help="keep the first job's records here, to resume from")
+
+    command = add("all", "Run several jobs; after a stop, go on with the unfinished ones.", commands.suite)
+    command.add_argument("run_dir", help="gets one folder per job")
+    for name in JOBS:
+        command.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="INPUT", help=f"the inputs of {name}")
+    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
 
+    command = add("verify", "Check that a job's output is complete and in order.", commands.verify)
+    command.add_argument("name", choices=_VERIFIABLE)
+    command.add_argument("output", help="the folder to check")
+    _add_record_options(command)
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyline", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    command = add("compare", "Check that two outputs hold the same lines, in any order.", commands.compare)
+    command.add_argument("first", help=_INPUT_HELP)
+    command.add_argument("second", help=_INPUT_HELP)
+    command.add_argument("--show", type=int, default=10, metavar="N", help="how many differing lines to quote")
 
-    def add(name: str, purpose: str, handler: Handler, **options) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose, **options)
-        command.set_defaults(handler=handler)
-        return command
 
-    for job in JOBS.values():
-        _add_job_arguments(add(job.name, job.purpose, _job), job)
-    for chain in CHAINS.values():
-        command = add(chain.name, chain.purpose, _chain)
-        _add_job_arguments(command, chain)
-        command.add_argument("--handoff", metavar="DIR", help="keep the first job's records here, and resume from them")
+def _add_record_options(command: ArgumentParser) -> None:
+    command.add_argument("--by", metavar="KEYS", help="the order of the records, as in max_temp:desc,year")
+    command.add_argument("--sep", default="\t", help="the separator of the output fields (default: tab)")
 
-    command = add("all", "Run several jobs; after a stop, go on with the unfinished ones.", _suite)
-    command.add_argument("run_dir", help="gets one folder per job")
-    for name in JOBS:
-        command.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="INPUT", help=f"the inputs of {name}")
-    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
 
-    command = add("import", "Add text files to a line table, for the queries, merges and streams.", _import)
-    command.add_argument("input", help="a text file, folder or glob")
+def _add_intake_commands(add: AddCommand) -> None:
+    command = add("import", "Add text files to a line table, for the commands below.", commands.import_files)
+    command.add_argument("input", help=_INPUT_HELP)
     command.add_argument("table", help="a Parquet folder, such as DATA_DIR/access_lines.parquet")
 
-    listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
-    options = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
-    command = add("query", "Run a query over stored tables and write its result as Parquet.", _query, **options)
-    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    logs = add("load_access_log", "Load whole months of login logs into a typed table.", commands.load_access_log)
+    readings = add("load_station_readings", "Load station lines into a new typed table.", commands.load_stations)
+    for command in (logs, readings):
+        command.add_argument("lines", help="a line table")
+        command.add_argument("root", help="gets the folders table and rejects")
+    readings.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+
+    command = add("quarantine", "Split line tables into clean text and malformed rows.", commands.quarantine_tables)
     command.add_argument("data_dir", help="the folder of the tables")
-    command.add_argument("output", help="a folder that does not exist yet")
-    command.add_argument("--cutoff", type=date.fromisoformat, help="for a model: learn only from before this date")
+    command.add_argument("root", help="gets the folders clean and malformed")
+    command.add_argument("--tables", nargs="+", choices=TABLE_LAYOUTS, default=list(TABLE_LAYOUTS))
 
-    command = add("merge", "Merge one batch of lines into a stored result, exactly once.", _merge)
+    command = add("merge", "Merge one batch of lines into a stored result, exactly once.", commands.merge)
     command.add_argument("name", choices=STORES)
     command.add_argument("lines", help="the batch, as a line table")
     command.add_argument("root", help="the folder of the stored result")
     command.add_argument("--batch", required=True, help="the batch's name; for rolling_words a quarter, as in 2024Q3")
+    command.add_argument("--export", metavar="DIR", help=_EXPORT_HELP)
 
-    command = add("stream", "Keep a stored result current as line-table files land.", _stream)
+    command = add("stream", "Keep a stored result current as line-table files land.", commands.stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("landing", help="the folder to watch")
     command.add_argument("root", help="the folder of the stored result and the checkpoint")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when drained")
+    ending = command.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when drained")
+    ending.add_argument("--export", metavar="DIR", help=_EXPORT_HELP)
     command.add_argument("--max-files", type=int, help="the most files to take in one batch")
     command.add_argument("--stations", metavar="TABLE", help="the station directory, for station_status")
-    return parser
+    command.add_argument("--layout", choices=TABLE_LAYOUTS, help="what the lines are, for delivery_monitor")
 
 
-def _add_job_arguments(command: argparse.ArgumentParser, plan: Job | Chain) -> None:
-    def reordered(keys: str) -> Job | Chain:
-        try:
-            return plan.ordered_by(keys.split(","))
-        except ValueError as error:
-            raise argparse.ArgumentTypeError(str(error)) from error
+def _add_analysis_commands(add: AddCommand) -> None:
+    listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
+    options = {"epilog": f"queries:\n{listing}", "formatter_class": RawDescriptionHelpFormatter}
+    command = add("query", "Run a query over stored tables and write its result as Parquet.", commands.query, **options)
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    command.add_argument("data_dir", help="the folder of the tables")
+    command.add_argument("output", help=_NEW_FOLDER_HELP)
+    command.add_argument("--cutoff", type=date.fromisoformat, help="for a model: learn only from before this date")
 
-    command.add_argument("inputs", nargs="+", metavar="INPUT", help="a text file, folder or glob")
-    command.add_argument("output", metavar="OUTPUT", help="a folder that does not exist yet")
-    command.add_argument("--by", dest="plan", type=reordered, default=plan, metavar="KEYS", help="as in a:desc,b")
-    command.add_argument("--sep", default="\t", help="the separator of the output fields (default: tab)")
-    command.add_argument("--rejects", metavar="DIR", help="where malformed lines go (default: OUTPUT.rejects)")
-    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+    command = add("search", "Find the files that best match some words.", commands.search)
+    command.add_argument("index", help="the output of the query inverted_index")
+    command.add_argument("words", nargs="+", metavar="WORD")
+    command.add_argument("--show", type=int, default=10, metavar="N", help="how many files to list")

@@ -34,3 +34,8 @@ def parse_loose_date(text: Column) -> Column:
 def month_label(moment: Column) -> Column:
     """The month of a date or timestamp as ``yyyy-mm``, whatever the session's time zone."""
     return F.substring_index(moment.cast("date").cast("string"), "-", 2)
+
+
+def arrival_delay(date: str) -> Column:
+    """The days from a row's own ``date`` to the date of its ``arrived_at``; negative if it came early."""
+    return F.datediff(F.to_date("arrived_at"), date)

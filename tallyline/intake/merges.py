@@ -36,7 +36,7 @@ class StationDays:
         is_report = F.col("obs_date").isNotNull()
         marked = with_degrees(mark_reports(lines)).withColumn("raw_line", F.when(~is_report, F.col("raw_line")))
         with cached(marked.drop("high_text", "low_text")) as parsed:
-            self.rejects.append(parsed.where(~is_report).hint("rebalance"), batch)
+            self.rejects.append(self.rejects.gathered(parsed.where(~is_report)), batch)
             changes = parsed.where(is_report).withColumn("obs_month", month_label(F.col("obs_date")))
             self.table.merge(changes.drop("folder", "raw_line"), self._latest, batch)
 
@@ -44,6 +44,11 @@ class StationDays:
         """The current records, each with the file and line that it came from."""
         return self.table.read().drop("arrived_at", "obs_month")
 
+    def days(self) -> DataFrame:
+        """The current records in the form that the weather analyses take, with no line parsed again."""
+        tenths = (F.rint(F.col(name) * 10).cast("int").alias(f"{name}_tenths") for name in ("high", "low"))
+        return self.table.read().select("station", "obs_date", *tenths)
+
     @staticmethod
     def _latest(records: DataFrame) -> DataFrame:
         return latest_per_key(records, ["station", "obs_date"], ARRIVAL_ORDER)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.bits import bit_of, stretch_of
+from tallyline.functions.dates import arrival_delay
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS, EXTREMES, STATION_READINGS
 from tallyline.layouts.base import accepted, rejected
 from tallyline.operators.aggregate import histogram, histogram_percentile, sum_if
@@ -63,7 +64,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def delays(rows: DataFrame, date: str) -> DataFrame:
     """Each row's ``folder`` and its ``delay``: the days from its own ``date`` to its arrival."""
-    return rows.select("folder", F.datediff(F.to_date("arrived_at"), date).alias("delay"))
+    return rows.select("folder", arrival_delay(date).alias("delay"))
 
 
 def profile_delays(delayed: DataFrame, late_after: int = 1) -> DataFrame:

@@ -68,7 +68,7 @@ def with_running_totals(
     sums = rows.groupBy(piece).agg(*(F.sum(name).alias(before[name]) for name in totals))
     if within:
         # Only a block's first group can have begun earlier, which leaves at most one row per task.
-        carried = F.broadcast(_carried_over_in_groups(sums, within, ["_block"], before.values()).dropna())
+        carried = _carried_over_in_groups(sums, within, ["_block"], before.values()).dropna()
     else:
         carried = _carried_over(sums, piece, before.values())
 
@@ -78,12 +78,15 @@ def with_running_totals(
 
 
 def _carried_over(sums: DataFrame, block: Sequence[str], amounts: Iterable[str]) -> DataFrame:
-    """Replace each block's amounts by those of all earlier blocks. There is one row per task or split."""
+    """Replace each block's amounts by those of all earlier blocks.
+
+    There is one row per task or split. Spark knows their number, and broadcasts them only if they are few.
+    """
     table = sums.toArrow().sort_by([(name, "ascending") for name in block])
     for name in amounts:
         earlier = pc.subtract(pc.cumulative_sum(table[name]), table[name])
         table = table.set_column(table.column_names.index(name), name, earlier)
-    return F.broadcast(sums.sparkSession.createDataFrame(table))
+    return sums.sparkSession.createDataFrame(table)
 
 
 def _carried_over_in_groups(

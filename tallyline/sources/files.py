@@ -1,12 +1,15 @@
 """Folder checks and small marker files, on any file system that Spark can reach."""
 
 import json
+import logging
 import posixpath
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,7 +61,9 @@ def set_aside(spark: SparkSession, folder: str) -> None:
     if not all(name.startswith(("part-", "_", ".")) for name in list_names(spark, folder)):
         raise FileExistsError(f"{folder} already exists and is not the output of a stopped job")
     parent, name = posixpath.split(folder.rstrip("/"))
-    move(spark, folder, posixpath.join(parent, f"_{name}.abandoned-{uuid.uuid4().hex[:8]}"))
+    kept = posixpath.join(parent, f"_{name}.abandoned-{uuid.uuid4().hex[:8]}")
+    move(spark, folder, kept)
+    _log.warning("%s was left by a stopped job and is kept as %s", folder, kept)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -11,10 +11,15 @@ LINE_TABLES = ("text_lines", "access_lines", "count_lines", "station_lines", "ex
 ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
 
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a line table from one Parquet file or a folder of them."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    reader = spark.read.schema(LINE_SCHEMA) if name in LINE_TABLES else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return read_line_table(spark, path) if name in LINE_TABLES else spark.read.parquet(path)
 
 
 def read_bare_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tallyline.streaming.access import DailyVisitStream, SessionStream
 from tallyline.streaming.base import StreamJob, read_line_stream
+from tallyline.streaming.deliveries import DeliveryMonitorStream
 from tallyline.streaming.text import TrendingWordStream, WordCountStream
 from tallyline.streaming.weather import RecordAlertStream, StationStatusStream, YearlyExtremesStream
 
@@ -13,11 +14,13 @@ STREAMS = {
     "yearly_extremes": YearlyExtremesStream,
     "record_alerts": RecordAlertStream,
     "station_status": StationStatusStream,
+    "delivery_monitor": DeliveryMonitorStream,
 }
 
 __all__ = [
     "STREAMS",
     "DailyVisitStream",
+    "DeliveryMonitorStream",
     "RecordAlertStream",
     "SessionStream",
     "StationStatusStream",

@@ -1,11 +1,11 @@
 """Visits and sessions kept current from a stream of login logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.access.activity import user_days
 from tallyline.functions.bits import bit_of, stretch_of
-from tallyline.functions.dates import month_label
+from tallyline.functions.dates import arrival_delay, month_label
 from tallyline.layouts.access import mark_visits, visits
 from tallyline.sources.scratch import cached
 from tallyline.sources.tables import LINE_COLUMNS, LINE_SCHEMA
@@ -15,10 +15,6 @@ from tallyline.streaming.base import StreamJob
 _STRETCH = ["file_id", "stretch"]
 
 
-def _delay() -> Column:
-    return F.datediff(F.to_date("arrived_at"), "visit_date")
-
-
 class DailyVisitStream(StreamJob):
     """Visits per day, with those that arrive over ``late_after`` days later counted apart.
 
@@ -40,7 +36,7 @@ class DailyVisitStream(StreamJob):
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        is_kept = F.coalesce(_delay() > self.late_after, F.lit(True))
+        is_kept = F.coalesce(arrival_delay("visit_date") > self.late_after, F.lit(True))
         return mark_visits(lines).select(
             "file_id",
             stretch_of(F.col("line_no")).alias("stretch"),
@@ -99,7 +95,8 @@ class SessionStream(StreamJob):
         self.sessions = self._table("sessions", schema, "end_month")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return visits(lines).where(_delay().between(0, self.max_delay)).select("user_name", "visit_date")
+        is_accepted = arrival_delay("visit_date").between(0, self.max_delay)
+        return visits(lines).where(is_accepted).select("user_name", "visit_date")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with cached(user_days(rows)) as days:

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.sources.scratch import cached
 from tallyline.sources.tables import LINE_SCHEMA
 from tallyline.sources.versioned import Batch, VersionedTable
 
@@ -57,5 +58,12 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        self.store(rows, Batch("stream", number))
+        batch = Batch("stream", number)
+        if self.output_mode == "update":
+            with cached(rows):
+                # Streaming state advances only if the batch is read, also when the tables skip a replay.
+                rows.count()
+                self.store(rows, batch)
+        else:
+            self.store(rows, batch)
         _log.info("%s: batch %d stored under %s", type(self).__name__, number, self.root)

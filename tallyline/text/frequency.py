@@ -9,7 +9,8 @@ from tallyline.functions.strings import normalized
 from tallyline.operators.aggregate import count_by_key
 from tallyline.operators.ranking import top_per_group, with_running_totals
 from tallyline.operators.reshape import computed_once, tokenize
-from tallyline.sources.scratch import checkpoint
+from tallyline.operators.skew import HotKeys
+from tallyline.sources.scratch import checkpoint, materialize
 
 _SKETCH_GROUPS = 1024
 
@@ -49,6 +50,41 @@ def top_words_per_folder(lines: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
+def folder_keywords(lines: DataFrame, count: int = 20) -> DataFrame:
+    """The words that set each named folder apart from the others, by Dunning's log-likelihood ratio."""
+    counts = materialize(count_words(lines.where(F.col("folder").isNotNull()), "folder"))
+    folders = counts.groupBy("folder").agg(F.sum("word_count").alias("in_folder"))
+    words = counts.groupBy("word").agg(F.sum("word_count").alias("in_corpus"))
+    joined = HotKeys(counts, "word").join(HotKeys(counts, "folder").join(counts, folders), words)
+
+    here, everywhere, expected = F.col("word_count"), F.col("in_corpus"), F.col("expected_count")
+    elsewhere = everywhere - here
+    shortfall = F.when(elsewhere > 0, elsewhere * F.log(elsewhere / (everywhere - expected))).otherwise(0.0)
+    total = counts.agg(F.sum("word_count")).scalar()
+    overused = (
+        joined.withColumn("expected_count", everywhere.cast("double") * F.col("in_folder") / total)
+        .where(here > expected)
+        .withColumn("keyness", 2 * (here * F.log(here / expected) + shortfall))
+    )
+    leaders = top_per_group(overused, ["folder"], ["keyness:desc", "word"], count)
+    return leaders.select("folder", "pos", "word", "word_count", "expected_count", "keyness")
+
+
+def frequency_spectrum(lines: DataFrame) -> DataFrame:
+    """How many distinct words occur once, twice and so on, and their shares of vocabulary and text.
+
+    The text share of the words that occur once estimates the chance that the next word is new (Good-Turing).
+    """
+    spectrum = checkpoint(count_by_key(count_words(lines), "word_count", "distinct_words"))
+    words, occurrences = F.col("distinct_words"), F.col("distinct_words") * F.col("word_count")
+    return spectrum.withColumns(
+        {
+            "vocabulary_share": words / spectrum.agg(F.sum(words)).scalar(),
+            "text_share": occurrences / spectrum.agg(F.sum(occurrences)).scalar(),
+        }
+    )
+
+
 def count_normalized_words(lines: DataFrame) -> DataFrame:
     """Word counts regardless of case and outer punctuation, with the number of spellings behind each.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.aggregate import count_by_key
-from tallyline.operators.ranking import with_running_totals
-from tallyline.operators.skew import HotKeys
+from tallyline.operators.ranking import top_per_group, with_running_totals
+from tallyline.operators.skew import HotKeys, salted_join
 from tallyline.sources.scratch import materialize
 from tallyline.text.frequency import count_words
 
@@ -39,6 +39,22 @@ def write_inverted_index(lines: DataFrame, path: str, block_size: int = 1000) ->
     build_inverted_index(lines, block_size).sortWithinPartitions("word", "block_no").write.parquet(path)
 
 
+def search_index(index: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
+    """The best files for each ``search``, given as one row per ``word``, from the index alone.
+
+    Files that hold more of the words come first, then those with more occurrences of them. Each block of
+    postings is unpacked where it lies, and hits are added up before the shuffle.
+    """
+    blocks = salted_join(index, searches.select("search", "word").distinct(), "word")
+    postings = blocks.select("search", F.explode(F.split("postings", ",")).alias("posting"))
+    file_id, occurrences = (F.substring_index("posting", ":", end).cast("bigint") for end in (1, -1))
+    hits = postings.groupBy("search", file_id.alias("file_id")).agg(
+        F.count("*").alias("matched_words"), F.sum(occurrences).alias("occurrences")
+    )
+    best = top_per_group(hits, ["search"], ["matched_words:desc", "occurrences:desc", "file_id"], count)
+    return best.select("search", "pos", "file_id", "matched_words", "occurrences")
+
+
 def file_word_weights(lines: DataFrame) -> DataFrame:
     """TF-IDF: a word's share of a file, times the logarithm of how rare it is among files."""
     counts = materialize(count_words(lines, "file_id"))

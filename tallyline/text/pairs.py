@@ -7,7 +7,7 @@ from tallyline.functions.strings import words_of
 from tallyline.operators.aggregate import count_by_key
 from tallyline.operators.graph import page_rank
 from tallyline.operators.reshape import computed_once
-from tallyline.operators.skew import HotKeys
+from tallyline.operators.skew import HotKeys, salted_join
 from tallyline.sources.scratch import materialize
 
 
@@ -32,6 +32,30 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     return scored.select("first_word", "second_word", "pair_count", F.log2(lift).alias("pmi"))
 
 
+def frequent_phrases(lines: DataFrame, shortest: int = 3, longest: int = 6, min_count: int = 5) -> DataFrame:
+    """Runs of ``shortest`` to ``longest`` words that occur at least ``min_count`` times.
+
+    Each place in a line gives one row: the longest run from there, of which the others are beginnings.
+    A phrase cannot be more frequent than its beginning, so few runs are left to count for the longer ones.
+    """
+    words, length = F.col("words"), F.col("length")
+    split = computed_once(lines, words=words_of(F.col("raw_line"))).where(F.size(words) >= shortest)
+    places = F.sequence(F.lit(1), F.size(words) - shortest + 1)
+    occurrences = split.select(F.explode(F.transform(places, lambda at: F.slice(words, at, longest))).alias("words"))
+    spelled = occurrences.select(F.array_join(words, " ").alias("run"), F.size(words).alias("run_length"))
+    runs = materialize(count_by_key(spelled, spelled.columns, "run_count"))
+    runs = runs.withColumn("beginning", F.substring_index("run", " ", shortest))
+
+    total, is_frequent = F.sum("run_count").alias("phrase_count"), F.col("phrase_count") >= min_count
+    frequent = runs.groupBy("beginning").agg(total).where(is_frequent).select("beginning")
+    phrases = (
+        salted_join(runs, materialize(frequent), "beginning")
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest), "run_length")))
+        .withColumn("phrase", F.call_function("substring_index", F.col("run"), F.lit(" "), length))
+    )
+    return phrases.groupBy("phrase", "length").agg(total).where(is_frequent)
+
+
 def word_centrality(lines: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """PageRank of every word, where each word links to the words that follow it, weighted by how often.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.scratch import scratch_folder
+from tallyline.sources.scratch import materialize, scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.text import frequency, index, pairs
 from tallyline.text.classifier import classify_files
@@ -70,3 +70,24 @@ def file_folder_classifier(spark: SparkSession, data_dir: str, cutoff: date = da
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's mixture of ten learned topics, with each topic's leading words."""
     return learn_topics(_lines(spark, data_dir)).overview()
+
+
+def folder_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words that set each folder apart from the others."""
+    return frequency.folder_keywords(_lines(spark, data_dir))
+
+
+def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words occur once, twice and so on, and how much of the text they make up."""
+    return frequency.frequency_spectrum(_lines(spark, data_dir))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three to six words that occur at least five times."""
+    return pairs.frequent_phrases(_lines(spark, data_dir))
+
+
+def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each folder's keywords, the ten files from any folder that match them best, found in the index."""
+    searches = materialize(folder_keywords(spark, data_dir).withColumnRenamed("folder", "search"))
+    return index.search_index(inverted_index(spark, data_dir), searches)

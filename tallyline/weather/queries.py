@@ -12,7 +12,7 @@ from tallyline.operators.sorting import sort_records
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_records, write_records
-from tallyline.weather import breaks, climate, extremes, measures, models, neighbours, series
+from tallyline.weather import breaks, climate, extremes, measures, models, neighbours, precipitation, rarity, series
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,10 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_days(_reports(spark, data_dir))
 
 
+def _rain_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_days(measures.with_measures(_reports(spark, data_dir)), "precipitation")
+
+
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 
@@ -154,3 +158,23 @@ def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_high_model(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)) -> DataFrame:
     """Each day's high from the cutoff on, as predicted the day before."""
     return models.predict_next_high(_days(spark, data_dir), cutoff)
+
+
+def temperature_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high and the low that each station can expect once in 10, 50 and 100 years."""
+    return rarity.return_levels(_days(spark, data_dir))
+
+
+def warm_days_and_cold_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly number of highs and lows that are unusual for their season."""
+    return rarity.warm_days_and_cold_nights(_days(spark, data_dir))
+
+
+def monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly precipitation, wet days and wettest day."""
+    return precipitation.monthly_totals(_rain_days(spark, data_dir))
+
+
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of ten or more days in which a station measured no rain to speak of."""
+    return precipitation.dry_spells(_rain_days(spark, data_dir))

@@ -7,6 +7,8 @@ from tallyline.layouts.station import degrees, with_degrees
 from tallyline.operators.series import by_date, days_since_previous, days_until_next, run_id
 from tallyline.weather.measures import warmer_tenths
 
+SPIKE_DEGREES = 25
+
 
 def heat_waves(days: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` whose highs are all above the station's ``percent``-th percentile."""
@@ -64,11 +66,10 @@ def fill_gaps(days: DataFrame, max_gap: int = 7) -> DataFrame:
     )
 
 
-def suspect_readings(days: DataFrame, spike_degrees: int = 25, stuck_days: int = 4) -> DataFrame:
+def suspect_readings(days: DataFrame, spike_degrees: int = SPIKE_DEGREES, stuck_days: int = 4) -> DataFrame:
     """One row per day and check that it fails: ``inverted``, a one-day ``spike`` or a ``stuck`` sensor."""
     high, low = F.col("high_tenths"), F.col("low_tenths")
-    enclosed = (days_since_previous("station", "obs_date") == 1) & (days_until_next("station", "obs_date") == 1)
-    spike = enclosed & (_juts_out(high, spike_degrees * 10) | _juts_out(low, spike_degrees * 10))
+    spike = _is_spike(high, spike_degrees) | _is_spike(low, spike_degrees)
     same_values = ["station", "high_tenths", "low_tenths"]
     run_length = F.count(high + low).over(Window.partitionBy(*same_values, "run"))
     checked = (
@@ -80,7 +81,16 @@ def suspect_readings(days: DataFrame, spike_degrees: int = 25, stuck_days: int =
     return with_degrees(checked.select("station", "obs_date", F.explode(failed).alias("failed_check"), high, low))
 
 
-def _juts_out(value: Column, limit: int) -> Column:
-    series = by_date("station", "obs_date")
-    from_before, from_after = value - F.lag(value).over(series), value - F.lead(value).over(series)
-    return ((from_before > limit) & (from_after > limit)) | ((from_before < -limit) & (from_after < -limit))
+def without_spikes(days: DataFrame, spike_degrees: int = SPIKE_DEGREES) -> DataFrame:
+    """The same days, with null for each high or low that is a one-day spike."""
+    values = {name: F.col(name) for name in ("high_tenths", "low_tenths")}
+    return days.withColumns(
+        {name: F.when(_is_spike(value, spike_degrees), None).otherwise(value) for name, value in values.items()}
+    )
+
+
+def _is_spike(tenths: Column, spike_degrees: int) -> Column:
+    series, limit = by_date("station", "obs_date"), spike_degrees * 10
+    enclosed = (days_since_previous("station", "obs_date") == 1) & (days_until_next("station", "obs_date") == 1)
+    rise, fall = tenths - F.lag(tenths).over(series), tenths - F.lead(tenths).over(series)
+    return enclosed & (((rise > limit) & (fall > limit)) | ((rise < -limit) & (fall < -limit)))

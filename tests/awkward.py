@@ -83,7 +83,8 @@ def _logins(chance: random.Random) -> Dated:
     for day in _days(date(2023, 11, 20), 110) + _days(date(2024, 8, 1), 30, 5):
         odd_dates = [f" {day}", f"{day}\t", f"{day:%Y%m%d}", f"{day.year}/{day.month}/{day.day}", "", "2023-02-29"]
         for _ in range(chance.choice([0, 9, 10, 11, 12, 50])):
-            user = chance.choice(["monitor"] * 3 + ["", "Ａ", "\U0001f600", *(f"u{chance.randrange(70)}" for _ in "abc")])
+            people = [f"u{chance.randrange(70)}" for _ in range(3)]
+            user = chance.choice(["monitor"] * 3 + ["", "Ａ", "\U0001f600", *people])
             spelled = chance.choice([str(day)] * 40 + odd_dates + ["1900-01-01", "2099-12-31", "2100-01-01"])
             yield day, f"{user},{spelled}{chance.choice(['', '', ',,', ',web'])}"
 

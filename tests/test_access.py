@@ -1,19 +1,21 @@
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.access import queries, sketches
-from tallyline.access.activity import sample_users, user_days
-from tallyline.access.audience import audience_overlap
+from tallyline.access.accounts import automated_accounts, repair_user_names
+from tallyline.access.activity import lifetime_survival, sample_users, user_days
+from tallyline.access.audience import audience_overlap, traffic_concentration
 from tallyline.access.churn import score_churn
+from tallyline.access.corrections import nowcast_visits
 from tallyline.access.forecast import forecast_traffic
 from tallyline.layouts.access import visits
 from tallyline.sources.tables import read_table
-from tests.support import VISIT_SCHEMA, assert_same_rows, data_folder, frame, rows
+from tests.support import VISIT_SCHEMA, assert_same_rows, data_folder, file_rows, frame, line_table, rows
 
 JANUARY, FEBRUARY, APRIL = (date(2024, month, 1) for month in (1, 2, 4))
 
@@ -24,6 +26,14 @@ def crowd(spark, folder, day, users):
     return spark.range(users.start, users.stop).select(site, name, F.lit(day).alias("visit_date"))
 
 
+def after(days):
+    return JANUARY + timedelta(days=days)
+
+
+def logins(users, day, delay=1):
+    return file_rows([f"{user},{after(day)}" for user in users], at=datetime.combine(after(day + delay), time()))
+
+
 def mean_square(result, error):
     return result.agg(F.avg(error * error)).first()[0]
 
@@ -123,3 +133,34 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark):
     cutoff = date(2024, 12, 2)
     past = visits(read_table(spark, data_folder("sf0.01"), "access_lines")).where(F.col("visit_date") < cutoff)
     assert_same_rows(forecast_traffic(past, cutoff).drop("actual_count"), rows(result.drop("actual_count")))
+
+
+def test_spellings_of_a_name_are_united_but_inner_differences_stay(spark):
+    names = ["Ann", "Ann", " ANN\t", '" ann"', "a nn", '""', " "]
+    repaired = repair_user_names(frame(spark, [(name,) for name in names], "user_name string"))
+    assert_same_rows(repaired, [("ann", "Ann", 3, 4, 2), ("a nn", "a nn", 1, 1, 0)])
+
+
+def test_machines_are_told_by_their_pace_or_their_stamina(spark):
+    records = [("a", "steady", after(n)) for n in range(100)] + [("a", "keen", after(n)) for n in range(150) if n != 99]
+    records += [(None, "burst", JANUARY)] * 60 + [("a", f"u{n}", JANUARY) for n in range(20)]
+    found = automated_accounts(frame(spark, records, VISIT_SCHEMA)).select("user_name", "heavy", "tireless")
+    assert_same_rows(found, [("steady", False, True), ("burst", True, False)])
+
+
+def test_concentration_is_zero_for_equal_users_and_high_for_one_giant(spark):
+    records = [(site, f"u{n}", JANUARY) for site in ("even", None) for n in range(4)] + [(None, "u0", APRIL)] * 96
+    expected = [("even", 4, 4, 1, 0.25, 0.0), (None, 4, 100, 1, 0.97, 0.72)]
+    assert_same_rows(traffic_concentration(frame(spark, records, VISIT_SCHEMA)), expected)
+
+
+def test_users_who_are_still_around_do_not_lower_the_survival_curve(spark):
+    files = logins("abc", 0), logins("b", 14), logins("cd", 100), logins("a", -9000, delay=9001)
+    expected = [(2024, 0, 4, 1, 0.75), (2024, 2, 2, 1, 0.375), (2024, 14, 1, 0, 0.375)]
+    assert_same_rows(lifetime_survival(visits(line_table(spark, *files))), expected)
+
+
+def test_a_nowcast_recovers_the_final_count_of_a_steady_site(spark):
+    files = [logins("abc", day) for day in range(20)] + [logins("d", day, delay=3) for day in range(18)]
+    found = nowcast_visits(line_table(spark, *files), settle_days=4).drop("folder")
+    assert_same_rows(found, [(after(17), 4, 1.0, 4.0), (after(18), 3, 0.75, 4.0), (after(19), 3, 0.75, 4.0)])

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallyline.cli import main
-from tallyline.intake.merges import DailyAccessCounts
-from tallyline.streaming import WordCountStream
+from tallyline.intake.loading import AccessLogTable
 from tests.support import assert_same_rows, write_lines, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -24,6 +23,10 @@ pytestmark = pytest.mark.usefixtures("spark")
         "query heat_waves data out --cutoff 2020-01-01",
         "merge daily_access lines root",
         "stream station_status landing root",
+        "stream word_count landing root --layout access_lines",
+        "stream word_count landing root --every 1s --export out",
+        "verify word_count out --by year",
+        "compare a b --show 0",
     ],
 )
 def test_bad_arguments_exit_with_2(arguments, capsys):
@@ -64,16 +67,44 @@ def test_chains_and_suites_run_by_name(tmp_path, capsys):
     assert "lines_written" in capsys.readouterr().out
 
 
-def test_imported_files_feed_queries_merges_and_streams(spark, tmp_path):
-    write_lines(tmp_path / "logs/shop/monday", ["ann,2024-01-01", "bob,2024-01-01", "ann,2024-01-01"])
-    table = f"{tmp_path}/data/access_lines.parquet"
-    assert main(["import", f"{tmp_path}/logs", table]) == 0
-    assert main(["query", "user_access_ranking", f"{tmp_path}/data", f"{tmp_path}/ranking"]) == 0
-    assert main(["merge", "daily_access", table, f"{tmp_path}/merged", "--batch", "monday"]) == 0
-    assert main(["stream", "word_count", table, f"{tmp_path}/streamed"]) == 0
-
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/ranking"), [(1, "bob", 1, 0), (2, "ann", 2, 1)])
-    merged = DailyAccessCounts(spark, f"{tmp_path}/merged").result()
+def test_checks_of_outputs_exit_with_1_on_a_fault(tmp_path, capsys):
+    for name, lines in {"rising": ["a\t1", "b\t2"], "falling": ["b\t2", "a\t1"], "other": ["a\t1", "b\t3"]}.items():
+        write_lines(tmp_path / name / "part-r-00000", lines)
+    assert main(["verify", "word_count", f"{tmp_path}/falling", "--by", "word:desc"]) == 1
+    write_lines(tmp_path / "falling/_SUCCESS", [])
+    assert main(["verify", "word_count", f"{tmp_path}/falling", "--by", "word:desc"]) == 0
+    assert main(["verify", "access_ranking", f"{tmp_path}/falling"]) == 1
+    assert main(["compare", f"{tmp_path}/rising", f"{tmp_path}/falling"]) == 0
+    assert main(["compare", f"{tmp_path}/rising", f"{tmp_path}/other"]) == 1
+    errors = capsys.readouterr().err
+    assert "no success marker" in errors and "1 of 2 records" in errors and "0 against 1: 'b\\t3'" in errors
+
+
+def test_imported_files_feed_the_other_commands(spark, tmp_path):
+    write_lines(tmp_path / "logs/shop/monday", ["ann,2024-01-01", "bob,2024-01-01", "ann,2024-01-01", "?"])
+    data, table = f"{tmp_path}/data", f"{tmp_path}/data/access_lines.parquet"
+    for command in (
+        f"import {tmp_path}/logs {table}",
+        f"query user_access_ranking {data} {tmp_path}/ranking",
+        f"merge daily_access {table} {tmp_path}/store --batch monday --export {tmp_path}/merged",
+        f"stream delivery_monitor {table} {tmp_path}/stream --layout count_lines --export {tmp_path}/streamed",
+        f"load_access_log {table} {tmp_path}/loaded",
+        f"quarantine {data} {tmp_path}/split --tables access_lines",
+    ):
+        assert main(command.split()) == 0
+    assert main(["load_station_readings", table, f"{tmp_path}/readings", "--strict"]) == 1
+
+    ranking, merged, streamed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("ranking", "merged", "streamed"))
+    assert_same_rows(ranking, [(1, "bob", 1, 0), (2, "ann", 2, 1)])
     assert_same_rows(merged.drop("last_arrival_date"), [("shop", "2024-01-01", 3)])
-    streamed = WordCountStream(spark, f"{tmp_path}/streamed").result()
-    assert_same_rows(streamed.drop("last_seen"), [("ann,2024-01-01", 2), ("bob,2024-01-01", 1)])
+    assert_same_rows(streamed.select("folder", "line_count", "malformed_count"), [("shop", 4, 4)])
+    assert AccessLogTable(spark, f"{tmp_path}/loaded").table.read().count() == 3
+    assert len(written_lines(tmp_path / "split/clean/access_lines")) == 3
+
+
+def test_an_index_of_imported_texts_can_be_searched(tmp_path, capsys):
+    write_lines(tmp_path / "texts/one", ["rain " * 417, "wind"])
+    assert main(["import", f"{tmp_path}/texts", f"{tmp_path}/text_lines.parquet"]) == 0
+    assert main(["query", "inverted_index", str(tmp_path), f"{tmp_path}/index"]) == 0
+    assert main(["search", f"{tmp_path}/index", "rain", "snow"]) == 0
+    assert "|417 " in capsys.readouterr().out

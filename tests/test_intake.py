@@ -75,6 +75,7 @@ def test_the_latest_report_wins_in_any_order_of_batches(spark, tmp_path, order):
     for name in order:
         store.merge(line_table(spark, batches[name]), name)
     assert_same_rows(store.result(), [("s", DAY, None, 41.2, 2, 1), ("t", DAY, 1.5, -1.5, 9, 2)])
+    assert_same_rows(store.days(), [("s", DAY, None, 412), ("t", DAY, 15, -15)])
     assert rows(store.rejects.read().select("raw_line")) == [("header",)]
 
 

@@ -2,11 +2,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyline.jobs import run_chain, run_job, run_suite
+from tallyline.jobs import compare_outputs, run_chain, run_job, run_suite, verify_output
 from tallyline.layouts import MalformedLineError
 from tallyline.plans import ACCESS_RANKING, CHAINS, DAILY_ACCESS_COUNT, JOBS, WORD_COUNT
 from tests.examples import EXAMPLES
-from tests.support import Stop, assert_same_rows, write_lines, written_lines
+from tests.support import Stop, assert_same_rows, bare_lines, rows, write_lines, written_lines
 
 
 def dirty_input(folder: Path, name: str) -> list[str]:
@@ -114,3 +114,26 @@ def test_a_restart_with_other_inputs_is_refused(spark, tmp_path):
     run_suite(spark, {"word_count": [write_lines(tmp_path / "a", ["x"])]}, f"{tmp_path}/run")
     with pytest.raises(FileExistsError, match="other inputs"):
         run_suite(spark, {"word_count": [write_lines(tmp_path / "b", ["y"])]}, f"{tmp_path}/run")
+
+
+@pytest.mark.parametrize("name", ["word_count", "daily_access_count", "yearly_extremes"])
+def test_what_a_counting_job_keeps_does_not_grow_with_its_valid_lines(spark, name):
+    example = EXAMPLES[name]
+    lines = example.lines * 50 + list(example.malformed) * 2
+    tally = JOBS[name].tally(bare_lines(spark, lines)).collect()
+    assert sum(row.lines for row in tally) == len(lines)
+    assert len(tally) <= len(example.expected) + 2 * len(example.malformed) + 1
+
+
+@pytest.mark.parametrize("page_size", [1, 2, 3, 100])
+def test_verification_finds_disorder_within_and_between_files(spark, tmp_path, page_size):
+    write_lines(tmp_path / "part-0", ["a\t1.0\t1.0", "a\t1.0\t1.0", "b\t1.0\tNULL", "c\t1.0\t2.0"])
+    write_lines(tmp_path / "part-1", [])
+    write_lines(tmp_path / "part-2", ["d\t-9.0\t0.0", "e\t10.0\t0.0", "f\tNULL\tNULL"])
+    found = verify_output(spark, JOBS["yearly_extremes_sort"], str(tmp_path), page_size=page_size)
+    assert rows(found) == [("yearly_extremes_sort", False, 7, 2)]
+
+
+def test_outputs_are_compared_as_bags_of_lines(spark, tmp_path):
+    first, second = write_lines(tmp_path / "a", ["x", "x", "", "y"]), write_lines(tmp_path / "b", ["y", "x", "z", ""])
+    assert_same_rows(compare_outputs(spark, first, second), [("x", 2, 1), ("z", 0, 1)])

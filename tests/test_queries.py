@@ -1,11 +1,14 @@
 """Checks that hold for every query in the catalogue."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tallyline.catalog import QUERIES
+from tallyline.intake.merges import STORES
 from tallyline.statements import statement_of
+from tallyline.streaming import STREAMS
 from tests.support import assert_matches_sql, data_folder
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
@@ -37,3 +40,8 @@ def test_gives_rows_without_nan_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_gives_no_rows_on_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_everything_that_runs_by_name_is_documented():
+    documented = re.findall(r"`(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text())
+    assert {*QUERIES, *STORES, *STREAMS} <= set(documented)

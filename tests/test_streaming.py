@@ -8,6 +8,7 @@ from tallyline.sources.tables import read_table
 from tallyline.streaming import (
     STREAMS,
     DailyVisitStream,
+    DeliveryMonitorStream,
     RecordAlertStream,
     SessionStream,
     StationStatusStream,
@@ -40,6 +41,13 @@ def test_word_counts_take_lines_however_late(spark, tmp_path):
     assert_same_rows(counts, [("a", 1, may(30)), ("b", 3, may(30)), ("c", 2, may(1))])
 
 
+def test_word_counts_are_the_same_before_and_after_a_fold(spark, tmp_path):
+    job = WordCountStream(spark, str(tmp_path), fold_every=2)
+    assert rows(feed(job, arriving(1, ["a"]), arriving(2, ["a"]))) == [("a", 2, may(2))]
+    assert job.counts.read().count() == 2
+    assert rows(feed(job, arriving(3, ["a"]))) == rows(job.counts.read()) == [("a", 3, may(3))]
+
+
 def test_late_text_changes_the_trend_of_the_following_week_too(spark, tmp_path):
     batches = arriving(13, ["a a b"]), arriving(12, ["a a"]), arriving(27, ["a"]), []
     assert_same_rows(
@@ -57,6 +65,21 @@ def test_a_line_delivered_again_in_a_later_batch_counts_once(spark, tmp_path):
     assert rows(job.rejects.read().select("raw_line")) == [("user,date",)]
 
 
+def test_lines_far_out_of_order_are_neither_lost_nor_doubled(spark, tmp_path):
+    old = file_rows(["u,2020-01-01"] * 130, at=datetime(2020, 1, 2))
+    counts = feed(DailyVisitStream(spark, str(tmp_path)), old[:70], arriving(2, ["u,2024-05-01"]), old[60:] * 3)
+    assert_same_rows(counts, [(date(2020, 1, 1), 130, 0), (may(1), 1, 0)])
+
+
+def test_the_monitor_adds_up_a_day_across_batches_and_forgets_old_days(spark, configure, tmp_path):
+    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+    job = DeliveryMonitorStream(spark, str(tmp_path), memory="2 days")
+    times = datetime(2024, 5, 1), datetime(2024, 5, 1, 23, 59), datetime(2024, 5, 20)
+    days = feed(job, *(file_rows(["u,d", None], n, None, time) for n, time in enumerate(times)))
+    assert_same_rows(days, [(None, may(1), 4, 2, times[1]), (None, may(20), 2, 1, times[2])])
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 1
+
+
 def test_a_late_visit_joins_two_sessions_across_months(spark, tmp_path):
     job = SessionStream(spark, str(tmp_path))
     assert feed(job, arriving(4, ["u,2024-04-28", "u,2024-05-04", "u,2024-05-05"]), arriving(5, ["?"])).count() == 2
@@ -106,6 +129,8 @@ def test_the_board_keeps_the_latest_date_and_marks_silent_stations(spark, tmp_pa
         ("word_count", "text_lines", "counts"),
         ("trending_words", "text_lines", "leaders"),
         ("daily_visits", "access_lines", "counts"),
+        ("daily_visits", "access_lines", "seen"),
+        ("delivery_monitor", "access_lines", "days"),
         ("user_sessions", "access_lines", "sessions"),
         ("yearly_extremes", "station_lines", "extremes"),
         ("record_alerts", "station_lines", "records"),

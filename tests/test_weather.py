@@ -12,6 +12,8 @@ from tallyline.weather.breaks import adjust_series
 from tallyline.weather.climate import year_effects
 from tallyline.weather.models import cluster_climates, predict_next_high
 from tallyline.weather.neighbours import station_networks
+from tallyline.weather.precipitation import dry_spells
+from tallyline.weather.rarity import return_levels
 from tests import brute_force
 from tests.support import DAY_SCHEMA, STATION_SCHEMA, assert_same_rows, data_folder, frame, rows, run_sql
 
@@ -48,6 +50,25 @@ def test_spikes_and_stuck_sensors_start_exactly_at_their_limits(spark):
     assert_same_rows(flagged, [(day(3), "spike"), *((day(n), "stuck") for n in range(9, 13))])
 
 
+def test_a_dry_spell_survives_a_drizzle_but_not_an_unmeasured_day(spark):
+    inches = [0.0, 0.03, 0.0, 0.04, 0.0, 0.0, None, 0.0, 0.0]
+    days = frame(spark, [("s", day(n), x) for n, x in enumerate(inches)], "station string, obs_date date, x double")
+    assert rows(dry_spells(days.withColumnRenamed("x", "precipitation"), min_days=3)) == [("s", day(0), day(2), 3)]
+
+
+def test_return_levels_recover_a_known_distribution_despite_a_spike(spark):
+    def quantile(share):
+        return 90 - 4 * math.log(-math.log(share))
+
+    records = [
+        ("s", date(1900 + n, 7, today), int(quantile((n + 0.5) / 200) * 10) + 900 * (n == today == 2), None)
+        for n in range(200)
+        for today in (1, 2, 3)
+    ]
+    levels = return_levels(frame(spark, records, DAY_SCHEMA), min_days=2).select("period_years", "temperature")
+    assert dict(rows(levels)) == {years: pytest.approx(quantile(1 - 1 / years), abs=0.2) for years in (10, 50, 100)}
+
+
 def test_year_effects_equal_a_plain_iteration(spark):
     chance = random.Random(9)
     means = [
@@ -115,7 +136,8 @@ def test_climate_clusters_find_separate_groups_of_unequal_size(spark):
     records += [("9-too-few", day(n), 0, 0 if n else None) for n in range(10)]
     found = rows(cluster_climates(frame(spark, records, DAY_SCHEMA)).select("station", "spread", "cluster_no"))
     assert len(found) == 62
-    assert all(int(code[0]) == number and spread == pytest.approx(np.std(range(10)) / 20) for code, spread, number in found)
+    for code, spread, number in found:
+        assert int(code[0]) == number and spread == pytest.approx(np.std(range(10)) / 20)
 
 
 def test_every_sample_station_is_nearest_to_its_own_centre(spark):
