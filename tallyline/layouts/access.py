@@ -10,7 +10,7 @@ from tallyline.operators.reshape import computed_once
 
 def _add_fields(lines: DataFrame, line: Column) -> DataFrame:
     # Trailing empty fields do not count, so "u," has one field while "u,,x" has three.
-    has_second_field = line.rlike(",[^,]")
+    has_second_field = F.when(line.endswith(","), line.rlike(",[^,]")).otherwise(line.contains(","))
     return lines.withColumns(
         {
             "user_name": F.substring_index(line, ",", 1),

@@ -1,7 +1,10 @@
 """Models fitted with MLlib and applied as plain column expressions."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -44,10 +47,7 @@ def fit_clusters(points: DataFrame, features: Sequence[Column], count: int, rest
     if count < 2:
         return F.lit(0)
     with cached(points.select(_vector(features))) as training:
-        fits = [
-            KMeans(k=count, seed=seed, initSteps=count, maxIter=300, tol=1e-6).fit(training)
-            for seed in range(restarts)
-        ]
+        fits = fit_restarts(KMeans(k=count, initSteps=count, maxIter=300, tol=1e-6), training, restarts)
         fits.sort(key=lambda fit: fit.summary.trainingCost)
         best = next((fit for fit in fits if all(fit.summary.clusterSizes)), fits[0])
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
@@ -55,6 +55,14 @@ def fit_clusters(points: DataFrame, features: Sequence[Column], count: int, rest
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def fit_restarts(estimator: Estimator, training: DataFrame, restarts: int) -> list[Model]:
+    """Fit from several random starts side by side, for a method that can settle in a poor local optimum."""
+    seeded = (estimator.copy({estimator.seed: seed}) for seed in range(restarts))
+    with ThreadPoolExecutor(restarts) as pool:
+        fits = [pool.submit(inheritable_thread_target(training.sparkSession)(each.fit), training) for each in seeded]
+    return [fit.result() for fit in fits]
+
+
 def _vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 

@@ -1,7 +1,7 @@
 """Plain SQL that states what a query returns, written for clarity and in DuckDB's dialect.
 
 A query's statement is the file ``sql/<function name>.sql`` in its package. Statements may use the views
-in ``layouts/sql`` by their file names. The tests run each statement and compare it with its query.
+in any ``sql/views`` by their file names. The tests run each statement and compare it with its query.
 """
 
 import inspect
@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_VIEWS = Path(__file__).parent / "layouts" / "sql"
+_VIEWS = sorted(Path(__file__).parent.glob("*/sql/views/*.sql"))
 
 
 def statement_of(query: Callable) -> str | None:
@@ -25,7 +25,7 @@ def statement_of(query: Callable) -> str | None:
 def _views_in(sql: str) -> dict[str, str]:
     """The views that ``sql`` uses, each after those that it uses itself."""
     views = {}
-    for path in sorted(_VIEWS.glob("*.sql")):
+    for path in _VIEWS:
         if re.search(rf"\b(FROM|JOIN) {path.stem}\b", sql):
             text = path.read_text(encoding="utf-8")
             views |= _views_in(text) | {path.stem: text}

@@ -2,7 +2,7 @@
 
 Words that are spread evenly over all files would drown the topics, and a list of stop words serves only
 one language. So the model learns from *bursty* words: those that, once in a file, come again more often
-than chance would have it. They are hashed into a fixed number of buckets, which bounds the model and
+than chance would have it. They are hashed into a limited number of buckets, which bounds the model and
 each file's vector without a cap on the vocabulary. Every word is then weighed against the topics.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.operators.learning import fit_restarts
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.skew import HotKeys, salted_join
 from tallyline.sources.scratch import checkpoint, materialize
@@ -23,7 +24,12 @@ from tallyline.text.frequency import count_words
 # Topics times buckets: the most doubles that the model may have, as every task gets a copy of it.
 MAX_MODEL_SIZE = 2**24
 
+# Up to this many files, the optimizer that shuffles all of them in every iteration is worth its cost.
+SMALL_CORPUS_FILES = 20_000
+
 _MIN_FILES, _MIN_BURSTINESS = 3, 2
+_BUCKETS_PER_WORD = 4
+_RESTARTS = 3
 
 
 class Topics(NamedTuple):
@@ -41,15 +47,16 @@ class Topics(NamedTuple):
 
 
 def learn_topics(
-    lines: DataFrame, topics: int = 10, leading: int = 10, buckets: int = 2**16, iterations: int = 40
+    lines: DataFrame, topics: int = 10, leading: int = 10, max_buckets: int = 2**16, iterations: int = 40
 ) -> Topics:
-    """Learn topics in ``iterations`` passes over all files. One without a bursty word gets equal shares."""
-    if topics * buckets > MAX_MODEL_SIZE:
+    """Learn topics and every file's mixture of them. A file without a bursty word gets equal shares."""
+    if topics * max_buckets > MAX_MODEL_SIZE:
         raise ValueError(f"topics times buckets must not exceed {MAX_MODEL_SIZE}")
     counts = materialize(count_words(lines, "file_id"))
     long_files = HotKeys(counts, "file_id")
-    files = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
-    bursty = _bursty_words(long_files.join(counts, files), counts.agg(F.sum("word_count")).scalar())
+    files = materialize(counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words")))
+    bursty = materialize(_bursty_words(long_files.join(counts, files), counts.agg(F.sum("word_count")).scalar()))
+    buckets = min(_BUCKETS_PER_WORD * max(bursty.count(), 1), max_buckets)
     vectors = checkpoint(_file_vectors(salted_join(counts, bursty, "word"), buckets))
 
     mixture = F.coalesce("mixture", F.lit([1 / topics] * topics)).alias("mixture")
@@ -91,10 +98,17 @@ def _file_vectors(counts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _fit_mixtures(vectors: DataFrame, topics: int, iterations: int) -> DataFrame:
-    if vectors.isEmpty():
+    file_count = vectors.count()
+    if not file_count:
         return vectors.select("file_id", F.lit(None).cast("array<double>").alias("mixture"))
-    # A concentration just above 1 says that a file is about few topics.
-    model = LDA(k=topics, optimizer="em", docConcentration=[1.1], maxIter=iterations, seed=0).fit(vectors)
+    # Either concentration says that a file is about few topics. The online optimizer shuffles no files.
+    lda = LDA(k=topics, maxIter=iterations, seed=0)
+    if file_count <= SMALL_CORPUS_FILES:
+        fits = fit_restarts(lda.setParams(optimizer="em", docConcentration=[1.1]), vectors, _RESTARTS)
+        model = max(fits, key=lambda fit: fit.trainingLogLikelihood())
+    else:
+        lda.setParams(optimizer="online", docConcentration=[0.6], topicConcentration=0.6)
+        model = lda.setParams(optimizeDocConcentration=False, subsamplingRate=0.1, learningOffset=1.0).fit(vectors)
     return model.transform(vectors).select("file_id", vector_to_array(F.col("topicDistribution")).alias("mixture"))
 
 
