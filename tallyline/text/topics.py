@@ -1,35 +1,35 @@
-"""The topics of a corpus, by latent Dirichlet allocation.
+"""The topics of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
 Words that are spread evenly over all files would drown the topics, and a list of stop words serves only
 one language. So the model learns from *bursty* words: those that, once in a file, come again more often
 than chance would have it. They are hashed into a limited number of buckets, which bounds the model and
-each file's vector without a cap on the vocabulary. Every word is then weighed against the topics.
+each file's share of the work without a cap on the vocabulary. Every word is then weighed against the topics.
+
+From a random start, expectation maximisation needs dozens of passes and often merges two subjects. Started
+from a k-means clustering of the files, a handful of passes is enough.
 """
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.operators.learning import fit_restarts
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.skew import HotKeys, salted_join
-from tallyline.sources.scratch import checkpoint, materialize
+from tallyline.sources.scratch import cached, checkpoint, materialize
 from tallyline.text.frequency import count_words
 
-# Topics times buckets: the most doubles that the model may have, as every task gets a copy of it.
-MAX_MODEL_SIZE = 2**24
-
-# Up to this many files, the optimizer that shuffles all of them in every iteration is worth its cost.
-SMALL_CORPUS_FILES = 20_000
+# Topics times buckets: the most doubles that the model may have, as it is broadcast.
+MAX_MODEL_SIZE = 2**22
 
 _MIN_FILES, _MIN_BURSTINESS = 3, 2
 _BUCKETS_PER_WORD = 4
-_RESTARTS = 3
+
+# Added to every count, so that no topic is ever ruled out for a file or a word.
+_SMOOTHING = 0.1
 
 
 class Topics(NamedTuple):
@@ -47,21 +47,25 @@ class Topics(NamedTuple):
 
 
 def learn_topics(
-    lines: DataFrame, topics: int = 10, leading: int = 10, max_buckets: int = 2**16, iterations: int = 40
+    lines: DataFrame, topics: int = 10, leading: int = 10, max_buckets: int = 2**16, passes: int = 6
 ) -> Topics:
     """Learn topics and every file's mixture of them. A file without a bursty word gets equal shares."""
-    if topics * max_buckets > MAX_MODEL_SIZE:
-        raise ValueError(f"topics times buckets must not exceed {MAX_MODEL_SIZE}")
+    if topics < 2 or passes < 1 or topics * max_buckets > MAX_MODEL_SIZE:
+        raise ValueError(f"there must be a pass, two topics, and at most {MAX_MODEL_SIZE} topics times buckets")
     counts = materialize(count_words(lines, "file_id"))
     long_files = HotKeys(counts, "file_id")
     files = materialize(counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words")))
-    bursty = materialize(_bursty_words(long_files.join(counts, files), counts.agg(F.sum("word_count")).scalar()))
-    buckets = min(_BUCKETS_PER_WORD * max(bursty.count(), 1), max_buckets)
-    vectors = checkpoint(_file_vectors(salted_join(counts, bursty, "word"), buckets))
-
-    mixture = F.coalesce("mixture", F.lit([1 / topics] * topics)).alias("mixture")
-    learned = _fit_mixtures(vectors, topics, iterations)
-    mixtures = checkpoint(files.join(learned, "file_id", "left").select("file_id", mixture))
+    bursty = materialize(_bursty_words(long_files.join(counts, files), files.agg(F.sum("file_words")).scalar()))
+
+    buckets = min(_BUCKETS_PER_WORD * bursty.count(), max_buckets)
+    mixture = F.lit([1 / topics] * topics)
+    if buckets:
+        bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
+        cells = salted_join(counts, bursty, "word").groupBy("file_id", bucket).agg(F.sum("word_count").alias("words"))
+        with cached(cells.repartition("file_id")) as placed:
+            learned = _fit_mixtures(placed, _cluster_files(placed, topics, buckets), topics, passes)
+        files, mixture = files.join(learned, "file_id", "left"), F.coalesce("mixture", mixture)
+    mixtures = materialize(files.select("file_id", mixture.alias("mixture")))
     return Topics(
         words=_leading_words(long_files.join(counts, mixtures), topics, leading),
         files=mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
@@ -81,35 +85,47 @@ def _bursty_words(counts: DataFrame, corpus_words: Column) -> DataFrame:
     return words.where(is_bursty).select("word")
 
 
-def _file_vectors(counts: DataFrame, buckets: int) -> DataFrame:
-    """One sparse vector per file. However long a file is, it has at most one entry per bucket."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
-    cells = counts.groupBy("file_id", bucket).agg(F.sum("word_count").cast("double").alias("words"))
-    files = cells.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "words"))).alias("cells"))
+def _cluster_files(cells: DataFrame, clusters: int, buckets: int) -> DataFrame:
+    """Each file's ``cluster``. Square roots keep one much repeated word from deciding it."""
+    entry = F.struct("bucket", F.sqrt("words").alias("root"))
+    files = cells.groupBy("file_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     # Spark has no function that builds a sparse vector, but reads one from the JSON form of its fields.
     sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(buckets).alias("size"),
-        F.col("cells.bucket").alias("indices"),
-        F.col("cells.words").alias("values"),
+        F.col("entries.bucket").alias("indices"),
+        F.col("entries.root").alias("values"),
     )
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-    return files.select("file_id", parsed["features"].alias("features"))
-
-
-def _fit_mixtures(vectors: DataFrame, topics: int, iterations: int) -> DataFrame:
-    file_count = vectors.count()
-    if not file_count:
-        return vectors.select("file_id", F.lit(None).cast("array<double>").alias("mixture"))
-    # Either concentration says that a file is about few topics. The online optimizer shuffles no files.
-    lda = LDA(k=topics, maxIter=iterations, seed=0)
-    if file_count <= SMALL_CORPUS_FILES:
-        fits = fit_restarts(lda.setParams(optimizer="em", docConcentration=[1.1]), vectors, _RESTARTS)
-        model = max(fits, key=lambda fit: fit.trainingLogLikelihood())
-    else:
-        lda.setParams(optimizer="online", docConcentration=[0.6], topicConcentration=0.6)
-        model = lda.setParams(optimizeDocConcentration=False, subsamplingRate=0.1, learningOffset=1.0).fit(vectors)
-    return model.transform(vectors).select("file_id", vector_to_array(F.col("topicDistribution")).alias("mixture"))
+    vectors = checkpoint(files.select("file_id", parsed["features"].alias("features")))
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster", seed=0)
+    return kmeans.fit(vectors).transform(vectors).select("file_id", "cluster")
+
+
+def _fit_mixtures(cells: DataFrame, clusters: DataFrame, topics: int, passes: int) -> DataFrame:
+    """Each file's ``mixture``. The cells stay in place; a pass shuffles only sums per file and per bucket."""
+    numbers = range(topics)
+    weighed = cells.join(clusters, "file_id")
+    weights = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in numbers]
+    for _ in range(passes):
+        sums = materialize(_deal_out(weighed, weights))
+        in_files = sums.where(F.col("bucket").isNull()).select("file_id", F.col("sums").alias("in_file"))
+        in_buckets = sums.where(F.col("bucket").isNotNull())
+        sizes = in_buckets.agg(F.array(*(F.sum(F.col("sums")[topic]) for topic in numbers))).scalar()
+        chances = F.zip_with("sums", "sizes", lambda part, size: part / size).alias("chances")
+        model = in_buckets.withColumn("sizes", sizes).select("bucket", chances)
+        weighed = cells.join(in_files.hint("shuffle_hash"), "file_id").join(F.broadcast(model), "bucket")
+        weights = [F.col("in_file")[topic] * F.col("chances")[topic] for topic in numbers]
+    total = sum(F.col("in_file")[topic] for topic in numbers)
+    return in_files.select("file_id", F.transform("in_file", lambda part: part / total).alias("mixture"))
+
+
+def _deal_out(cells: DataFrame, weights: list[Column]) -> DataFrame:
+    """Deal each cell's words out to the topics by their weights, and give the ``sums`` per file and per bucket."""
+    named = {f"weight_{topic}": weight for topic, weight in enumerate(weights)}
+    scaled = cells.withColumns(named).withColumn("scale", F.col("words") / sum(map(F.col, named)))
+    sums = F.array(*(F.sum(F.col(name) * F.col("scale")) + _SMOOTHING for name in named))
+    return scaled.groupingSets([["file_id"], ["bucket"]], "file_id", "bucket").agg(sums.alias("sums"))
 
 
 def _leading_words(counts: DataFrame, topics: int, leading: int) -> DataFrame:
