@@ -36,3 +36,10 @@ def chord_between(a: Column, b: Column) -> Column:
 def chord_of(arc_km: float) -> float:
     """The straight-line distance of two places that are ``arc_km`` apart along the great circle."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def grid_cell(latitude: Column, longitude: Column, degrees: int) -> tuple[Column, Column]:
+    """The ``row`` and ``column`` of a place's cell, which includes its southern and western edges."""
+    row = F.floor(F.when(latitude == 90, 90 - degrees / 2).otherwise(latitude) / degrees)
+    column = F.floor(F.when(longitude == 180, -180).otherwise(longitude) / degrees)
+    return row.alias("row"), column.alias("column")

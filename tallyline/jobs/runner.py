@@ -74,21 +74,37 @@ def run_chain(
     """Run a counting job into its sort job. The options are those of `run_job`.
 
     Without ``handoff`` the two are one plan. With it, the first job's records are kept in that folder,
-    and a later call goes on from there if the folder is complete. An incomplete one is set aside.
+    and a later call goes on from there if the folder is complete. An incomplete one is set aside, and
+    one that was made from other inputs is refused.
     """
     files.require_absent(spark, output)
     rejects = rejects or default_rejects(output)
     if handoff is None:
         run_job(spark, chain.fused(), inputs, output, rejects=rejects, strict=strict, sep=sep)
         return
+    origin = f"{handoff}/_origin.json"
     if files.is_complete(spark, handoff):
+        if files.exists(spark, origin):
+            require_same_inputs(spark, origin, inputs)
         _log.info("%s: going on from %s", chain.name, handoff)
     else:
         files.set_aside(spark, handoff)
-        run_job(spark, chain.count, inputs, handoff, rejects=rejects, strict=strict)
+        counts = run_job(spark, chain.count, inputs, handoff, rejects=rejects, strict=strict)
+        record_run(spark, origin, chain.count, inputs, counts)
     write_records(chain.sort.in_order(read_records(spark, handoff, chain.count.schema)), output, sep)
 
 
+def record_run(spark: SparkSession, path: str, job: Job, inputs: Sequence[str], counts: LineCounts) -> None:
+    """Note in a JSON file what a finished job read and wrote."""
+    files.publish_json(spark, path, {"job_name": job.name, "inputs": sorted(inputs), **counts._asdict()})
+
+
+def require_same_inputs(spark: SparkSession, record: str, inputs: Sequence[str]) -> None:
+    """Refuse to take the run noted by `record_run` for one over different inputs."""
+    if files.read_json(spark, record)["inputs"] != sorted(inputs):
+        raise FileExistsError(f"{record} describes a result for other inputs")
+
+
 def _write_rejects(malformed: DataFrame, folder: str) -> None:
     # There is no output yet, so rejects that are already there stem from an attempt that stopped.
     files.set_aside(malformed.sparkSession, folder)

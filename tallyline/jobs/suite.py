@@ -4,14 +4,17 @@ Each job has its own folder in the run folder, with ``output``, ``rejects`` and,
 ``finished.json`` with its line counts. That file alone says whether a job is done.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.runner import run_job
+from tallyline.jobs.runner import record_run, require_same_inputs, run_job
 from tallyline.plans import JOBS, Job
 from tallyline.sources import files
 
+_log = logging.getLogger(__name__)
+
 _ACCOUNT_SCHEMA = "job_name string, lines_read bigint, lines_malformed bigint, lines_written bigint"
 
 
@@ -26,23 +29,21 @@ def run_suite(
     if not inputs or not inputs.keys() <= JOBS.keys():
         raise ValueError(f"name the inputs of one or more of {', '.join(JOBS)}")
     records = [
-        _finish(spark, job, list(inputs[name]), f"{run_dir}/{name}", strict)
+        _finish(spark, job, inputs[name], f"{run_dir}/{name}", strict)
         for name, job in JOBS.items()
         if name in inputs
     ]
     return spark.read.json(records, schema=_ACCOUNT_SCHEMA, multiLine=True)
 
 
-def _finish(spark: SparkSession, job: Job, inputs: list[str], folder: str, strict: bool) -> str:
+def _finish(spark: SparkSession, job: Job, inputs: Sequence[str], folder: str, strict: bool) -> str:
     """Bring one job to its end, and return the path of its record."""
     output, rejects, record = f"{folder}/output", f"{folder}/rejects", f"{folder}/finished.json"
     if files.exists(spark, record):
-        if sorted(files.read_json(spark, record)["inputs"]) != sorted(inputs):
-            raise FileExistsError(f"{folder} holds the result for other inputs")
-        return record
-
-    files.set_aside(spark, output)
-    files.set_aside(spark, rejects)
-    counts = run_job(spark, job, inputs, output, rejects=rejects, strict=strict)
-    files.publish_json(spark, record, {"job_name": job.name, "inputs": inputs, **counts._asdict()})
+        require_same_inputs(spark, record, inputs)
+        _log.info("%s finished earlier and is left as it is", job.name)
+    else:
+        files.set_aside(spark, output)
+        files.set_aside(spark, rejects)
+        record_run(spark, record, job, inputs, run_job(spark, job, inputs, output, rejects=rejects, strict=strict))
     return record

@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while not steps or not graph.isEmpty():
         smallest = F.least(F.xxhash64("a"), F.min(F.xxhash64("b")))
-        merged = materialize(graph.groupBy("a").agg(smallest).toDF("node", "into"))
+        merged = checkpoint(graph.groupBy("a").agg(smallest).toDF("node", "into"))
         renamed = graph.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         between = renamed.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b")
         graph = materialize(between.toDF("a", "b").distinct())

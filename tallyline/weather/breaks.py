@@ -9,14 +9,12 @@ repeated, so that one faulty station does not drag its neighbours along.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import median_of_sorted
 from tallyline.layouts.station import with_degrees
 from tallyline.operators.ranking import top_per_group
-from tallyline.operators.reshape import computed_once
 from tallyline.operators.series import by_date
 from tallyline.sources.scratch import checkpoint, materialize
 from tallyline.weather.measures import midpoint
-from tallyline.weather.neighbours import beside_neighbours, find_neighbours
+from tallyline.weather.neighbours import find_neighbours, monthly_differences
 
 _PAIR = ["station", "neighbour"]
 
@@ -33,7 +31,8 @@ def find_breaks(
     search ends when a pass finds nothing, or after ``max_passes``.
     """
     neighbours = find_neighbours(days, stations)
-    differences = materialize(_monthly_differences(days, neighbours))
+    midpoints = days.select("station", "obs_date", midpoint().alias("value"))
+    differences = materialize(monthly_differences(midpoints, neighbours).drop("own", "series"))
     breaks = None
     for _ in range(max_passes):
         found = materialize(_clearest_around(_clearest_steps(differences, min_shift, min_score), neighbours))
@@ -59,17 +58,6 @@ def adjust_series(days: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per station, neighbour and month, the median daily difference, which a single spike cannot move."""
-    months = beside_neighbours(days.select("station", "obs_date", midpoint().alias("value")), neighbours)
-    daily = F.array_compact(F.transform(F.map_entries("own"), lambda day: day.value - F.col("series")[day.key]))
-    pairs = computed_once(months.select("*", F.inline("others")), daily=F.sort_array(daily))
-    difference, shared_days = median_of_sorted(F.col("daily")), F.size("daily")
-    return pairs.where(shared_days > 0).select(
-        *_PAIR, "month", difference.alias("difference"), shared_days.alias("days")
-    )
-
-
 def _clearest_steps(differences: DataFrame, min_shift: float, min_score: float) -> DataFrame:
     """Each station's clearest step, by the median t-score against its neighbours, if it is large enough."""
     season = Window.partitionBy(*_PAIR, F.month("month"))

@@ -5,7 +5,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.geo import is_located
+from tallyline.functions.geo import grid_cell, is_located
 from tallyline.operators.aggregate import count_by_key
 from tallyline.sources.scratch import checkpoint
 from tallyline.weather.measures import midpoint
@@ -26,17 +26,17 @@ def monthly_anomalies(days: DataFrame) -> DataFrame:
     return with_normals.withColumn("anomaly", F.col("mean_temp") - F.col("normal_temp"))
 
 
+def station_cells(stations: DataFrame, cell_degrees: int) -> DataFrame:
+    """The grid ``row`` and ``column`` of each located station."""
+    place = F.col("latitude"), F.col("longitude")
+    return stations.where(is_located(*place)).select("station", *grid_cell(*place, cell_degrees))
+
+
 def gridded_anomaly(days: DataFrame, stations: DataFrame, cell_degrees: int = 5) -> DataFrame:
     """One anomaly per year, averaged within grid cells and then by area, so clusters do not dominate."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    cells = stations.where(is_located(latitude, longitude)).select(
-        "station",
-        F.floor(F.when(latitude == 90, 90 - cell_degrees / 2).otherwise(latitude) / cell_degrees).alias("row"),
-        F.floor(F.when(longitude == 180, -180).otherwise(longitude) / cell_degrees).alias("column"),
-    )
     cell_years = (
         monthly_anomalies(days)
-        .join(cells, "station")
+        .join(station_cells(stations, cell_degrees), "station")
         .groupBy(F.year("month_start").alias("obs_year"), "row", "column")
         .agg(F.avg("anomaly").alias("anomaly"))
     )

@@ -37,6 +37,25 @@ def consolidate_extremes(readings: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
+def audit_archives(archived: DataFrame) -> DataFrame:
+    """How far each archive can be trusted: its years, and those with a fault in any of their records.
+
+    A year is ``marked`` if it holds a faulty marker, ``inverted`` if a minimum is above its maximum, and
+    ``conflicting`` if its records disagree. Markers take no part in the other two checks.
+    """
+    highest, lowest = F.col("max_temp"), F.col("min_temp")
+    records = archived.withColumn("has_marker", highest.isin(*FAULTY_MARKERS) | lowest.isin(*FAULTY_MARKERS))
+    for name in ("max_temp", "min_temp"):
+        records = mask_missing(records, name, FAULTY_MARKERS)
+    years = records.groupBy("folder", "year").agg(
+        F.bool_or("has_marker").alias("marked"),
+        F.bool_or(lowest > highest).alias("inverted"),
+        ((F.min(highest) < F.max(highest)) | (F.min(lowest) < F.max(lowest))).alias("conflicting"),
+    )
+    faults = (F.count_if(fault).alias(f"{fault}_years") for fault in ("marked", "inverted", "conflicting"))
+    return years.groupBy("folder").agg(F.count("*").alias("year_count"), *faults)
+
+
 def audit_truncation(reports: DataFrame) -> DataFrame:
     """Yearly extremes at full precision beside those of cut readings, and how much the cut changes."""
     values = F.array(

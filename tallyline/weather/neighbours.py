@@ -49,9 +49,43 @@ def beside_neighbours(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     return gathered.where(F.col("own").isNotNull())
 
 
+def monthly_differences(values: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per station, neighbour and month: the median ``difference`` over their shared ``days``.
+
+    A single spike cannot move a median. The two months themselves come along as ``own`` and ``series``.
+    """
+    pairs = beside_neighbours(values, neighbours).select("station", "month", "own", F.inline("others"))
+    daily = F.array_compact(F.transform(F.map_entries("own"), lambda day: day.value - F.col("series")[day.key]))
+    compared = computed_once(pairs, daily=F.sort_array(daily)).withColumns(
+        {"difference": median_of_sorted(F.col("daily")), "days": F.size("daily")}
+    )
+    return compared.where(F.col("days") > 0).drop("daily")
+
+
+def _stored_highs(days: DataFrame) -> DataFrame:
+    return materialize(days.select("station", "obs_date", F.col("high_tenths").alias("value")))
+
+
+def estimate_missing_highs(days: DataFrame, stations: DataFrame, min_days: int = 5) -> DataFrame:
+    """Highs for the dates on which a station has none but a neighbour has, however long the gap.
+
+    Each neighbour's high is shifted by their difference in that month, which must rest on ``min_days``
+    shared days. Unlike a straight line, this can restore an extreme that fell into the gap.
+    """
+    highs = _stored_highs(days)
+    pairs = monthly_differences(highs, find_neighbours(highs, stations)).where(F.col("days") >= min_days)
+    missing = F.map_filter("series", lambda day, _: ~F.map_contains_key("own", day))
+    guesses = pairs.select("station", "month", "difference", F.explode(missing).alias("obs_date", "value"))
+    estimates = guesses.groupBy("station", "month", "obs_date").agg(
+        degrees(F.avg(F.col("value") + F.col("difference"))).alias("estimated_high"),
+        F.count("*").cast("int").alias("neighbour_count"),
+    )
+    return estimates.drop("month")
+
+
 def check_against_neighbours(days: DataFrame, stations: DataFrame, max_degrees: int = 15) -> DataFrame:
     """Highs that are more than ``max_degrees`` from the median of two or more neighbours on that day."""
-    highs = materialize(days.select("station", "obs_date", F.col("high_tenths").alias("value")))
+    highs = _stored_highs(days)
     months = beside_neighbours(highs, find_neighbours(highs, stations))
     dated = months.select("station", "others", F.explode("own").alias("obs_date", "value"))
     that_day = F.array_compact(F.transform("others", lambda other: other.series[F.col("obs_date")]))

@@ -12,7 +12,18 @@ from tallyline.operators.sorting import sort_records
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_records, write_records
-from tallyline.weather import breaks, climate, extremes, measures, models, neighbours, precipitation, rarity, series
+from tallyline.weather import (
+    breaks,
+    climate,
+    events,
+    extremes,
+    measures,
+    models,
+    neighbours,
+    precipitation,
+    rarity,
+    series,
+)
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +189,18 @@ def monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of ten or more days in which a station measured no rain to speak of."""
     return precipitation.dry_spells(_rain_days(spark, data_dir))
+
+
+def missing_high_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates from the neighbours for the highs that a station failed to deliver."""
+    return neighbours.estimate_missing_highs(_days(spark, data_dir), _stations(spark, data_dir))
+
+
+def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves joined across nearby stations into events, with their span, reach and peak."""
+    return events.regional_heat_events(_days(spark, data_dir), _stations(spark, data_dir))
+
+
+def archive_extremes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each archive's years have faulty markers, inverted extremes or conflicting records."""
+    return extremes.audit_archives(EXTREMES.table(read_table(spark, data_dir, "extremes_lines"), "raw_line"))

@@ -1,16 +1,3 @@
-WITH places AS (
-    SELECT station, radians(latitude) AS phi, radians(longitude) AS theta
-    FROM stations SEMI JOIN station_days USING (station)
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-), neighbours AS (
-    SELECT a.station, b.station AS neighbour,
-           2 * 6371 * asin(least(1, sqrt(
-               sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.theta - b.theta) / 2) ^ 2
-           ))) AS km
-    FROM places a JOIN places b ON a.station <> b.station
-    WHERE km <= 150
-    QUALIFY row_number() OVER (PARTITION BY a.station ORDER BY km::DECIMAL(18, 9), neighbour) <= 5
-)
 SELECT own.station, own.obs_date, own.high::DOUBLE AS high, count(other.high)::INT AS neighbour_count,
        median((other.high * 10)::INT) / 10 AS neighbour_median
 FROM station_days own

@@ -69,3 +69,28 @@ def year_effects(means: list[tuple[str, int, int, float]]) -> list[tuple[int, in
         levels = averaged(((station, month), mean - effects[year]) for station, year, month, mean in means)
         effects = averaged((year, mean - levels[station, month]) for station, year, month, mean in means)
     return [(year, counts[year], effect - fmean(effects.values())) for year, effect in effects.items()]
+
+
+def heat_events(waves: list, places: Places, cell_degrees: int) -> list[tuple]:
+    """Join rows of heat waves by comparing each with all others."""
+
+    def touch(one, two) -> bool:
+        rows, columns = np.abs(np.subtract(*(np.floor_divide(places[w.station], cell_degrees) for w in (one, two))))
+        nearby = rows <= 1 and min(columns, 360 / cell_degrees - columns) <= 1
+        return nearby and one.start_date <= two.end_date and two.start_date <= one.end_date
+
+    events = []
+    for wave in waves:
+        joined = [event for event in events if any(touch(wave, other) for other in event)]
+        events = [event for event in events if event not in joined] + [sum(joined, [wave])]
+    return [
+        (
+            min(wave.start_date for wave in event),
+            max(wave.end_date for wave in event),
+            len({wave.station for wave in event}),
+            sum(wave.day_count for wave in event),
+            max(wave.peak_temp for wave in event),
+            min(event, key=lambda wave: (-wave.peak_temp, wave.station)).station,
+        )
+        for event in events
+    ]

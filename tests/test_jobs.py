@@ -75,6 +75,15 @@ def test_a_chain_goes_on_from_a_complete_handoff_without_its_input(spark, tmp_pa
     assert written_lines(tmp_path / "out") == ["b\t1", "a\t2"]
 
 
+def test_a_handoff_serves_only_the_inputs_that_it_was_made_from(spark, tmp_path):
+    monday, tuesday = (write_lines(tmp_path / day, [f"u,{day}"]) for day in ("monday", "tuesday"))
+    for output in ("first", "again"):
+        run_chain(spark, ACCESS_RANKING, [monday], f"{tmp_path}/{output}", handoff=f"{tmp_path}/handoff")
+        assert written_lines(tmp_path / output) == ["monday\t1"]
+    with pytest.raises(FileExistsError, match="other inputs"):
+        run_chain(spark, ACCESS_RANKING, [tuesday], f"{tmp_path}/next", handoff=f"{tmp_path}/handoff")
+
+
 def test_an_incomplete_handoff_is_kept_aside_and_not_used(spark, tmp_path):
     write_lines(tmp_path / "handoff/part-0", ["stale\t2"])
     log = write_lines(tmp_path / "log", ["u,fresh"])

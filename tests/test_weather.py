@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyline.weather import queries, series
 from tallyline.weather.breaks import adjust_series
 from tallyline.weather.climate import year_effects
+from tallyline.weather.events import regional_heat_events
 from tallyline.weather.models import cluster_climates, predict_next_high
-from tallyline.weather.neighbours import station_networks
+from tallyline.weather.neighbours import estimate_missing_highs, station_networks
 from tallyline.weather.precipitation import dry_spells
 from tallyline.weather.rarity import return_levels
 from tests import brute_force
@@ -33,6 +34,31 @@ def test_a_heat_wave_spans_new_year_but_not_a_missing_day(spark):
     assert rows(series.heat_waves(daily(spark, highs))) == [("s", day(0), day(2), 3, 95.0, 90.0)]
 
 
+def test_heat_events_equal_a_comparison_of_all_waves_across_the_date_line(spark, as_if_large):
+    chance, records = random.Random(14), []
+    places = {f"s{n}": (chance.uniform(-12, 12), chance.uniform(-12, 12) % 360 - 180) for n in range(24)}
+    for code in [*places, "unlisted"]:
+        hot = {start + n for start in chance.sample(range(97), 3) for n in range(3)}
+        records += [(code, day(n), 900 + chance.randrange(3) if n in hot else 500, None) for n in range(100)]
+    days = frame(spark, records, DAY_SCHEMA)
+    stations = frame(spark, [(code, None, None, *place) for code, place in places.items()], STATION_SCHEMA)
+    waves = [wave for wave in series.heat_waves(days).collect() if wave.station in places]
+    expected = brute_force.heat_events(waves, places, 5)
+    assert 10 < len(expected) < len(waves) - 10
+    assert_same_rows(regional_heat_events(days, stations), expected)
+
+
+def test_neighbours_restore_a_peak_that_fell_into_a_long_gap(spark):
+    weather = {day(n): 600 + 200 * (n == 15) + n for n in range(2, 28)}
+    gap = [day(n) for n in range(10, 22)]
+    records = [("s", today, None if today in gap else high, 0) for today, high in weather.items() if today != gap[0]]
+    records += [("hill", today, high - 70 + 400 * (today == day(3)), 0) for today, high in weather.items()]
+    records += [("newcomer", today, 0, 0) for today in [*gap, day(22)]]
+    places = [(code, None, None, 45.0, 7 + n / 10) for n, code in enumerate(["s", "hill", "newcomer"])]
+    found = estimate_missing_highs(frame(spark, records, DAY_SCHEMA), frame(spark, places, STATION_SCHEMA))
+    assert_same_rows(found.where("station = 's'"), [("s", today, weather[today] / 10, 1) for today in gap])
+
+
 def test_outages_lie_between_covered_days(spark):
     highs = [None, None, None, 1, ABSENT, None, ABSENT, 1, ABSENT, None, 1, None, None, None]
     assert rows(series.outages(daily(spark, highs))) == [("s", day(4), day(6), 3, 1)]
