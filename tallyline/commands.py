@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.catalog import QUERIES
 from tallyline.intake.importing import import_lines
@@ -75,7 +76,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
-    searches = spark.createDataFrame([("", word) for word in args.words], "search string, word string")
+    searches = spark.range(1).select(F.col("id").alias("search"), F.explode(F.lit(args.words)).alias("word"))
     hits = search_index(spark.read.parquet(args.index), searches, args.show)
     hits.drop("search").orderBy("pos").show(args.show, truncate=False)
 

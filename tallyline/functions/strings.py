@@ -1,12 +1,16 @@
 """Trimming lines and cutting them into words."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UP_TO_SPACE = "".join(map(chr, range(0x21)))
 
 # Space, tab, line feed, carriage return and form feed separate words. Nothing else does.
-_WORD = r"[^ \t\n\r\f]+"
+_RARE_SEPARATORS = "\t\n\r\f"
+_WORD = f"[^ {_RARE_SEPARATORS}]+"
 
 _LETTER_MARK_OR_NUMBER = r"[\p{L}\p{M}\p{N}]"
 
@@ -18,7 +22,10 @@ def trimmed(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array, in order, with their case and punctuation."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    # Splitting at one plain character needs no regular expression, and does for most lines.
+    at_spaces = F.array_remove(F.split(text, " "), "")
+    needs_pattern = reduce(or_, map(text.contains, _RARE_SEPARATORS))
+    return F.when(needs_pattern, F.regexp_extract_all(text, F.lit(_WORD), 0)).otherwise(at_spaces)
 
 
 def normalized(word: Column) -> Column:

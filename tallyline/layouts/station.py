@@ -2,7 +2,7 @@
 
 A line is read in one of two ways. The yearly extremes job takes *cut readings*, the first three
 characters of the high and the low, so ``45.7*`` is 45. The analyses take *reports*, at full precision.
-Both need only a few fields, and skipping to those costs about half as much as splitting the line.
+Both need only a few fields, and a pattern that skips to those is cheaper than splitting the line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ MISSING_READING = 999
 
 
 def _skip(fields: int) -> str:
-    """A pattern that passes over fields. Plain ASCII is tried first, as Java matches that twice as fast."""
+    """A pattern that passes over fields. Plain ASCII is tried first, as Java matches that much faster."""
     return "(?:" + "[!-~]+ +" * fields + "(?=[!-~])|" + r"\S+\s+" * fields + ")"
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.sources import files
-from tallyline.sources.scratch import cached
 
 _WHOLE_TABLE = ""
 
@@ -85,15 +84,17 @@ class VersionedTable:
         self._commit(rows, batch, replaced=lambda written: {*written, *dropping})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
-        """Fold ``changes`` in: ``combine`` gets them with the stored rows and returns the new rows."""
+        """Fold ``changes`` in: ``combine`` gets them with the stored rows and returns the new rows.
+
+        A partitioned table reads ``changes`` twice, so they should be cached.
+        """
         if self.has_applied(batch):
             return
         if not self.partition_by:
             self.replace(combine(self.read().unionByName(changes)), batch)
             return
-        with cached(changes):
-            touched = [str(row[0]) for row in changes.select(self.partition_by).distinct().collect()]
-            self.replace(self.gathered(combine(self.read(touched).unionByName(changes))), batch, dropping=touched)
+        touched = [str(row[0]) for row in changes.select(self.partition_by).distinct().collect()]
+        self.replace(self.gathered(combine(self.read(touched).unionByName(changes))), batch, dropping=touched)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""

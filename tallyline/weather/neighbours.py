@@ -39,7 +39,7 @@ def beside_neighbours(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     themselves = neighbours.select("station", F.col("station").alias("neighbour")).distinct()
     is_own = F.col("station") == F.col("neighbour")
     gathered = (
-        months.join(neighbours.union(themselves), "neighbour")
+        salted_join(neighbours.union(themselves), months, "neighbour")
         .groupBy("station", "month")
         .agg(
             F.first(F.when(is_own, F.col("series")), ignorenulls=True).alias("own"),
@@ -67,7 +67,7 @@ def _stored_highs(days: DataFrame) -> DataFrame:
 
 
 def estimate_missing_highs(days: DataFrame, stations: DataFrame, min_days: int = 5) -> DataFrame:
-    """Highs for the dates on which a station has none but a neighbour has, however long the gap.
+    """Highs for the dates on which a station has none but a neighbour has, in months that it partly covers.
 
     Each neighbour's high is shifted by their difference in that month, which must rest on ``min_days``
     shared days. Unlike a straight line, this can restore an extreme that fell into the gap.
