@@ -7,6 +7,7 @@ third of all lines then has no more rows than any other daily user.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.bits import STRETCH_BITS, bit_of, stretch_of
 from tallyline.functions.dates import arrival_delay
 from tallyline.operators.aggregate import count_by_key, sum_if
 from tallyline.operators.ranking import with_position
@@ -20,6 +21,18 @@ def user_days(visits: DataFrame) -> DataFrame:
     return count_by_key(visits, ["user_name", "visit_date"], "visit_count")
 
 
+def active_dates(visits: DataFrame) -> DataFrame:
+    """Each ``user_name`` and ``visit_date`` once, partitioned by user. The dates travel as bit masks."""
+    day = F.unix_date("visit_date")
+    masks = visits.groupBy("user_name", stretch_of(day).alias("first")).agg(F.bit_or(bit_of(day)).alias("days"))
+    return (
+        masks.repartition("user_name")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(STRETCH_BITS - 1))))
+        .where(F.bit_get("days", "place") == 1)
+        .select("user_name", F.date_from_unix_date(F.col("first") + F.col("place")).alias("visit_date"))
+    )
+
+
 def daily_active_users(visits: DataFrame, lapse_days: int = 30) -> DataFrame:
     """Each day's users, split into new ones, continuing ones and those back after over ``lapse_days``."""
     gap = F.col("gap")
@@ -45,7 +58,7 @@ def rolling_active_users(visits: DataFrame) -> DataFrame:
     """
     spans = (1, 7, 30)
     standing = F.least(days_until_next("user_name", "visit_date"), F.lit(max(spans)))
-    latest = count_by_key(user_days(visits).withColumn("standing", standing), ["visit_date", "standing"], "users")
+    latest = count_by_key(active_dates(visits).withColumn("standing", standing), ["visit_date", "standing"], "users")
     return (
         latest.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("standing") - 1)))
         .groupBy(F.date_add("visit_date", "age").alias("visit_date"))
@@ -57,7 +70,7 @@ def rolling_active_users(visits: DataFrame) -> DataFrame:
 
 def login_streaks(visits: DataFrame) -> DataFrame:
     """Each user's runs of consecutive login days: how many, the longest, and the longest pause."""
-    days = user_days(visits).withColumns(
+    days = active_dates(visits).withColumns(
         {
             "streak": run_id("user_name", "visit_date"),
             "absence": F.coalesce(days_since_previous("user_name", "visit_date") - 1, F.lit(0)),

@@ -69,7 +69,9 @@ def calendar_rollup(visits: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("all_sites"), F.lit(None).cast("string").alias("folder")),
     )
     member = ["all_sites", "folder", "user_name"]
-    scoped = visits.select("user_name", "visit_date", F.inline(scopes))
+    # No grain tells apart the days that share both a week and a month, so they are taken as one.
+    day = F.greatest(F.trunc("visit_date", "week"), F.trunc("visit_date", "month"))
+    scoped = visits.withColumn("visit_date", day).select("user_name", "visit_date", F.inline(scopes))
     member_days = count_by_key(scoped, [*member, "visit_date"], "visits").withColumn(
         "previous", F.lag("visit_date").over(by_date(member, "visit_date"))
     )

@@ -122,12 +122,12 @@ def _add_intake_commands(add: AddCommand) -> None:
     readings = add("load_station_readings", "Load station lines into a new typed table.", commands.load_stations)
     for command in (logs, readings):
         command.add_argument("lines", help="a line table")
-        command.add_argument("root", help="gets the folders table and rejects")
+        command.add_argument("table", help="the folder of the typed table and its rejects")
     readings.add_argument("--strict", action="store_true", help=_STRICT_HELP)
 
     command = add("quarantine", "Split line tables into clean text and malformed rows.", commands.quarantine_tables)
     command.add_argument("data_dir", help="the folder of the tables")
-    command.add_argument("root", help="gets the folders clean and malformed")
+    command.add_argument("root", help=_NEW_FOLDER_HELP)
     command.add_argument("--tables", nargs="+", choices=TABLE_LAYOUTS, default=list(TABLE_LAYOUTS))
 
     command = add("merge", "Merge one batch of lines into a stored result, exactly once.", commands.merge)

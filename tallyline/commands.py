@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyline.catalog import QUERIES
 from tallyline.intake.importing import import_lines
-from tallyline.intake.loading import AccessLogTable, load_station_readings
+from tallyline.intake.loading import AccessLogTable, StationReadingsTable
 from tallyline.intake.merges import STORES
-from tallyline.intake.quality import TABLE_LAYOUTS, quarantine
+from tallyline.intake.quality import TABLE_LAYOUTS, Quarantine
 from tallyline.jobs import compare_outputs, run_chain, run_job, run_suite, verify_output
 from tallyline.plans import JOBS
 from tallyline.sources.files import require_absent
@@ -57,16 +57,18 @@ def import_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_access_log(spark: SparkSession, args: Namespace) -> None:
-    AccessLogTable(spark, args.root).load(read_line_table(spark, args.lines))
+    AccessLogTable(spark, args.table).load(read_line_table(spark, args.lines))
 
 
 def load_stations(spark: SparkSession, args: Namespace) -> None:
-    load_station_readings(read_line_table(spark, args.lines), f"{args.root}/table", f"{args.root}/rejects", args.strict)
+    StationReadingsTable(spark, args.table).load(read_line_table(spark, args.lines), args.strict)
 
 
 def quarantine_tables(spark: SparkSession, args: Namespace) -> None:
-    tables = {name: read_table(spark, args.data_dir, name) for name in args.tables}
-    quarantine(tables, f"{args.root}/malformed", f"{args.root}/clean")
+    quarantine = Quarantine(spark, args.root)
+    quarantine.split({name: read_table(spark, args.data_dir, name) for name in args.tables})
+    for name in args.tables:
+        print(f"the valid lines of {name} are in {quarantine.clean_folder(name)}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 _UP_TO_SPACE = "".join(map(chr, range(0x21)))
 
-# Space, tab, line feed, carriage return and form feed separate words. Nothing else does.
-_RARE_SEPARATORS = "\t\n\r\f"
-_WORD = f"[^ {_RARE_SEPARATORS}]+"
+# Besides the space, these separate words: tab, line feed, carriage return and form feed. Nothing else does.
+_WORD_SEPARATORS = "\t\n\r\f"
 
 _LETTER_MARK_OR_NUMBER = r"[\p{L}\p{M}\p{N}]"
 
@@ -20,12 +19,17 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(_UP_TO_SPACE))
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text as an array, in order, with their case and punctuation."""
+def split_at_blanks(text: Column, also: str) -> Column:
+    """The parts of a text between runs of spaces and of the control characters ``also``. None is empty."""
     # Splitting at one plain character needs no regular expression, and does for most lines.
     at_spaces = F.array_remove(F.split(text, " "), "")
-    needs_pattern = reduce(or_, map(text.contains, _RARE_SEPARATORS))
-    return F.when(needs_pattern, F.regexp_extract_all(text, F.lit(_WORD), 0)).otherwise(at_spaces)
+    needs_pattern = reduce(or_, map(text.contains, also))
+    return F.when(needs_pattern, F.regexp_extract_all(text, F.lit(f"[^ {also}]+"), 0)).otherwise(at_spaces)
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text as an array, in order, with their case and punctuation."""
+    return split_at_blanks(text, _WORD_SEPARATORS)
 
 
 def normalized(word: Column) -> Column:

@@ -1,6 +1,7 @@
 """Loading raw lines into typed, partitioned tables, so that later jobs need not parse them again.
 
-A delivery covers few months or years, so each task writes its valid rows where they belong, unshuffled.
+A load is one pass without a shuffle: a delivery covers few months or years, so each task writes its rows
+where they belong. Malformed lines go to reject folders named ``verdict=malformed``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,51 +9,63 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label
 from tallyline.layouts import ACCESS_LOG, STATION_READINGS
-from tallyline.layouts.base import accepted, rejected
+from tallyline.layouts.base import MALFORMED, VALID, with_verdict
 from tallyline.sources.files import require_absent
-from tallyline.sources.scratch import cached
 from tallyline.sources.versioned import VersionedTable
 
-STATION_READINGS_SCHEMA = "file_id bigint, line_no bigint, year string, tmax double, tmin double"
+_ORIGIN = ("file_id", "line_no")
+_SCREENED = "file_id bigint, line_no bigint, raw_line string, reason string, verdict string"
 
 
 class AccessLogTable:
-    """Users and date keys by month of arrival, in ``<root>/table``; malformed lines in ``<root>/rejects``."""
+    """Users and date keys, stored at ``path`` by month of arrival."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        def by_month(name: str, columns: str) -> VersionedTable:
-            schema = f"file_id bigint, line_no bigint, {columns}, arrival_month string"
-            return VersionedTable(spark, f"{root}/{name}", schema, partition_by="arrival_month")
+    columns = (*_ORIGIN, "user_name", "access_date", "arrival_month")
 
-        self.table = by_month("table", "user_name string, access_date string")
-        self.rejects = by_month("rejects", "raw_line string, reason string")
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_SCREENED}, user_name string, access_date string, arrival_month string"
+        self.table = VersionedTable(spark, path, schema, partition_by="arrival_month", divide_by="verdict")
 
     def load(self, lines: DataFrame) -> None:
         """Load whole months. Each month that occurs in ``lines`` is replaced, and all others stay."""
-        month = month_label(F.col("arrived_at")).alias("arrival_month")
-        months = [row.arrival_month for row in lines.select("arrived_at").distinct().select(month).distinct().collect()]
-        parsed = ACCESS_LOG.parse(lines, "raw_line").select("*", month)
-        self.rejects.replace(self.rejects.gathered(rejected(parsed)), dropping=months)
-        self.table.replace(accepted(parsed), dropping=months)
+        dated = lines.withColumn("arrival_month", month_label(F.col("arrived_at")))
+        self.table.replace(with_verdict(ACCESS_LOG.screen(dated, self.columns, "raw_line")))
 
+    def rows(self) -> DataFrame:
+        """The valid lines. A filter on ``arrival_month`` reads only those months."""
+        return self.table.read().where(F.col("verdict") == VALID).select(*self.columns)
 
-def load_station_readings(lines: DataFrame, path: str, rejects: str, strict: bool = False) -> None:
-    """Write years and cut readings as a new Parquet table divided by year, and malformed lines beside it.
+    def rejects(self) -> DataFrame:
+        """The malformed lines, each with its reason."""
+        malformed = self.table.read().where(F.col("verdict") == MALFORMED)
+        return malformed.select(*_ORIGIN, "raw_line", "reason", "arrival_month")
 
-    With ``strict``, a malformed line fails the load before anything is written.
-    """
-    require_absent(lines.sparkSession, path)
-    columns = ["file_id", "line_no", "year", "tmax", "tmin"]
-    with cached(STATION_READINGS.screen(lines, columns, "raw_line")) as parsed:
+
+class StationReadingsTable:
+    """Years and cut readings, stored at ``path`` as plain Parquet divided by year."""
+
+    columns = (*_ORIGIN, "year", "tmax", "tmin")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def load(self, lines: DataFrame, strict: bool = False) -> None:
+        """Make the table. With ``strict``, a first pass fails on a malformed line before anything is written."""
+        require_absent(self.spark, self.path)
+        parsed = with_verdict(STATION_READINGS.screen(lines, self.columns, "raw_line"))
         if strict:
             STATION_READINGS.require_valid(parsed, "raw_line")
-        else:
-            malformed = rejected(parsed).select("file_id", "line_no", "raw_line", "reason")
-            malformed.hint("rebalance").write.parquet(rejects)
-        accepted(parsed).select(columns).write.partitionBy("year").parquet(path)
+        year = F.when(F.col("verdict") == VALID, F.col("year")).otherwise("unknown")
+        parsed.withColumn("year", year).write.partitionBy("verdict", "year").parquet(self.path)
+
+    def rows(self) -> DataFrame:
+        """The valid lines. Years are text, as they are not checked."""
+        return self._read(VALID).select(*self.columns)
 
+    def rejects(self) -> DataFrame:
+        """The malformed lines, each with its reason."""
+        return self._read(MALFORMED).select(*_ORIGIN, "raw_line", "reason")
 
-def read_station_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table made by `load_station_readings`. The schema keeps years as text."""
-    table = spark.read.schema(STATION_READINGS_SCHEMA).parquet(path)
-    return table.select("file_id", "line_no", "year", "tmax", "tmin")
+    def _read(self, verdict: str) -> DataFrame:
+        table = self.spark.read.schema(f"{_SCREENED}, year string, tmax double, tmin double").parquet(self.path)
+        return table.where(F.col("verdict") == verdict)

@@ -3,16 +3,16 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.functions.bits import bit_of, stretch_of
 from tallyline.functions.dates import arrival_delay
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS, EXTREMES, STATION_READINGS
-from tallyline.layouts.base import accepted, rejected
+from tallyline.layouts.base import MALFORMED, VALID, with_verdict
 from tallyline.operators.aggregate import histogram, histogram_percentile, sum_if
-from tallyline.sources.files import require_absent
-from tallyline.sources.text import write_records
+from tallyline.sources.files import make_folder
 
 TABLE_LAYOUTS = {
     "access_lines": ACCESS_LOG,
@@ -28,19 +28,33 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, labelled)
 
 
-def quarantine(tables: Mapping[str, DataFrame], quarantine_path: str, clean_dir: str) -> None:
-    """Split line tables, named as in `TABLE_LAYOUTS`, into what the jobs accept and what would fail them.
-
-    Malformed rows go to one Parquet table, with their origin and the reason. Each table's valid lines go,
-    unchanged, to the text folder ``<clean_dir>/<table>``, which is safe input for strict mode.
-    """
-    parsed = {name: TABLE_LAYOUTS[name].parse(table, "raw_line") for name, table in tables.items()}
-    kept = ("file_id", "line_no", "raw_line", "reason")
-    malformed = stack_tables({name: rejected(table).select(*kept) for name, table in parsed.items()})
-    require_absent(malformed.sparkSession, clean_dir)
-    malformed.hint("rebalance").write.parquet(quarantine_path)
-    for name, table in parsed.items():
-        write_records(accepted(table).select("raw_line"), f"{clean_dir}/{name}")
+class Quarantine:
+    """Line tables split, under ``root``, into what the jobs accept and what would fail them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def split(self, tables: Mapping[str, DataFrame]) -> None:
+        """Split tables, named as in `TABLE_LAYOUTS`, in one pass. Malformed rows are written as JSON lines."""
+        record = F.to_json(F.struct("file_id", "line_no", "raw_line", "reason"))
+        text = F.when(F.col("verdict") == VALID, F.col("raw_line")).otherwise(record).alias("value")
+        parsed = {name: with_verdict(TABLE_LAYOUTS[name].parse(table, "raw_line")) for name, table in tables.items()}
+        lines = stack_tables({name: table.select("verdict", text) for name, table in parsed.items()})
+        lines.write.partitionBy("verdict", "source_table").text(self.root)
+        for name in tables:
+            make_folder(self.spark, self.clean_folder(name))
+
+    def clean_folder(self, table: str) -> str:
+        """The text folder with a table's valid lines, unchanged. It is safe input for strict mode."""
+        return f"{self.root}/verdict={VALID}/source_table={table}"
+
+    def malformed(self) -> DataFrame:
+        """The quarantined rows, with their origin and the reason."""
+        schema = StructType.fromDDL(
+            "source_table string, file_id bigint, line_no bigint, raw_line string, reason string, verdict string"
+        )
+        rows = self.spark.read.json(self.root, schema).where(F.col("verdict") == MALFORMED)
+        return rows.select(schema.names).drop("verdict")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.intake import quality
-from tallyline.intake.loading import AccessLogTable, load_station_readings, read_station_readings
+from tallyline.intake.loading import AccessLogTable, StationReadingsTable
 from tallyline.layouts.access import visits
 from tallyline.layouts.station import reports
 from tallyline.sources.scratch import scratch_folder
@@ -14,22 +14,21 @@ def access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login logs, loaded into a table divided by month of arrival and read back."""
     stored = AccessLogTable(spark, scratch_folder(spark, "access-log"))
     stored.load(read_table(spark, data_dir, "access_lines"))
-    return stored.table.read()
+    return stored.rows()
 
 
 def station_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station lines, loaded into a table of cut readings divided by year and read back."""
-    root = scratch_folder(spark, "station-readings")
-    load_station_readings(read_table(spark, data_dir, "station_lines"), f"{root}/table", f"{root}/rejects")
-    return read_station_readings(spark, f"{root}/table")
+    stored = StationReadingsTable(spark, f"{scratch_folder(spark, 'station-readings')}/table")
+    stored.load(read_table(spark, data_dir, "station_lines"))
+    return stored.rows()
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that would fail a job in strict mode, with its origin and the reason."""
-    root = scratch_folder(spark, "quarantine")
-    tables = {name: read_table(spark, data_dir, name) for name in quality.TABLE_LAYOUTS}
-    quality.quarantine(tables, f"{root}/malformed", f"{root}/clean")
-    return spark.read.parquet(f"{root}/malformed")
+    quarantine = quality.Quarantine(spark, f"{scratch_folder(spark, 'quarantine')}/lines")
+    quarantine.split({name: read_table(spark, data_dir, name) for name in quality.TABLE_LAYOUTS})
+    return quarantine.malformed()
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+VALID, MALFORMED = "valid", "malformed"
+
 
 class MalformedLineError(ValueError):
     """A job in strict mode met a line that does not fit its layout."""
@@ -31,6 +33,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
+def with_verdict(parsed: DataFrame) -> DataFrame:
+    """Add ``verdict``. A write divided by it sets malformed lines aside in the same pass and commit."""
+    return parsed.withColumn("verdict", F.when(F.col("reason").isNull(), VALID).otherwise(MALFORMED))
+
+
 @dataclass(frozen=True)
 class Layout:
     """One kind of line. ``add_fields`` takes a table and its line column, and does the work of `parse`."""
@@ -55,10 +62,7 @@ class Layout:
         return parsed.where(F.assert_true(F.col("reason").isNull(), message).isNull()).drop(col, "reason")
 
     def screen(self, lines: DataFrame, columns: Sequence[str], col: str = "value") -> DataFrame:
-        """A narrow `parse` result: ``columns``, ``reason``, and the text of malformed lines only.
-
-        It is a small fraction of the input. Caching it lets results and rejects share one read and parse.
-        """
+        """A narrow `parse` result: ``columns``, ``reason``, and the text of malformed lines only."""
         bad_line = F.when(F.col("reason").isNotNull(), F.col(col))
         return self.parse(lines, col).select(*columns, "reason", bad_line.alias(col))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import YEAR_PATTERN
 from tallyline.functions.numbers import without_negative_zero
-from tallyline.functions.strings import trimmed
+from tallyline.functions.strings import split_at_blanks, trimmed
 from tallyline.layouts.base import Layout, first_reason
 from tallyline.operators.aggregate import latest_per_key
 from tallyline.operators.reshape import computed_once
@@ -43,7 +43,7 @@ _REPORT = (
 
 def split_fields(line: Column) -> Column:
     """All fields of a line, as an array."""
-    return F.split(trimmed(line), r"\s+")
+    return split_at_blanks(trimmed(line), "\t\v\f")
 
 
 def cut_reading(text: Column) -> Column:

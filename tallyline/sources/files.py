@@ -66,6 +66,12 @@ def set_aside(spark: SparkSession, folder: str) -> None:
     _log.warning("%s was left by a stopped job and is kept as %s", folder, kept)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder under ``parent`` that lasts until the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -42,13 +42,15 @@ class VersionedTable:
     """The table at ``path``, with the columns of the DDL string ``schema``.
 
     ``partition_by`` names a column with few values that are safe as folder names, such as months.
-    A change then reads and rewrites only the partitions that it touches.
+    A change then reads and rewrites only the partitions that it touches. ``divide_by`` names a column that
+    splits each partition into subfolders, which readers can skip.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
+    divide_by: str | None = None
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already holds this batch."""
@@ -144,7 +146,8 @@ class VersionedTable:
         if batch and version.holds(batch):
             return
         commit = f"commit=v{version.number + 1}-{uuid.uuid4().hex[:8]}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self._data}/{commit}", partitionBy=self.partition_by)
+        levels = [name for name in (self.partition_by, self.divide_by) if name]
+        rows.to(StructType.fromDDL(self.schema)).write.partitionBy(levels).parquet(f"{self._data}/{commit}")
 
         written = self._folders_of(commit)
         for partition in replaced(written):

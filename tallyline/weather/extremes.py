@@ -168,7 +168,7 @@ def record_breaking_days(days: DataFrame) -> DataFrame:
     earlier = same_day.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
     record = F.max(F.struct("strength", (-F.year("obs_date")).alias("negated_year"))).over(earlier)
     return (
-        as_contenders(days)
+        as_contenders(days.repartition("station"))
         .withColumn("record", record)
         .where(F.col("strength") > F.col("record.strength"))
         .select(

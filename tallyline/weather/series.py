@@ -49,7 +49,8 @@ def fill_gaps(days: DataFrame, max_gap: int = 7) -> DataFrame:
     """Highs and lows as daily series, with gaps of up to ``max_gap`` days bridged by a straight line."""
     key, tenths, step = ["station", "measure"], F.col("tenths"), F.col("step")
     measures = F.create_map(F.lit("high"), "high_tenths", F.lit("low"), "low_tenths")
-    known = days.select("station", "obs_date", F.explode(measures).alias("measure", "tenths")).dropna()
+    by_station = days.repartition("station")
+    known = by_station.select("station", "obs_date", F.explode(measures).alias("measure", "tenths")).dropna()
     distance = days_until_next(key, "obs_date")
     bridges = known.withColumns(
         {

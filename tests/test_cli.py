@@ -98,8 +98,8 @@ def test_imported_files_feed_the_other_commands(spark, tmp_path):
     assert_same_rows(ranking, [(1, "bob", 1, 0), (2, "ann", 2, 1)])
     assert_same_rows(merged.drop("last_arrival_date"), [("shop", "2024-01-01", 3)])
     assert_same_rows(streamed.select("folder", "line_count", "malformed_count"), [("shop", 4, 4)])
-    assert AccessLogTable(spark, f"{tmp_path}/loaded").table.read().count() == 3
-    assert len(written_lines(tmp_path / "split/clean/access_lines")) == 3
+    assert AccessLogTable(spark, f"{tmp_path}/loaded").rows().count() == 3
+    assert len(written_lines(tmp_path / "split/verdict=valid/source_table=access_lines")) == 3
 
 
 def test_an_index_of_imported_texts_can_be_searched(tmp_path, capsys):

@@ -1,13 +1,14 @@
 import os
+import re
 from datetime import date, datetime
 from itertools import permutations
 
 import pytest
 
 from tallyline.intake.importing import import_lines
-from tallyline.intake.loading import AccessLogTable, load_station_readings
+from tallyline.intake.loading import AccessLogTable, StationReadingsTable
 from tallyline.intake.merges import DailyAccessCounts, RollingWordCounts, StationDays
-from tallyline.intake.quality import TABLE_LAYOUTS, quarantine
+from tallyline.intake.quality import TABLE_LAYOUTS, Quarantine
 from tallyline.layouts import MalformedLineError
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_lines
@@ -34,33 +35,43 @@ def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path):
     months = enumerate((JANUARY, FEBRUARY, MARCH))
     stored.load(line_table(spark, *(file_rows(["old,d", "bad"], n, at=month) for n, month in months)))
     stored.load(line_table(spark, file_rows(["new,d"], 7, at=FEBRUARY), file_rows([None], 8, at=MARCH)))
-    assert_same_rows(stored.table.read(), [(0, 1, "old", "d", "2024-01"), (7, 1, "new", "d", "2024-02")])
-    assert_same_rows(stored.rejects.read().select("raw_line", "arrival_month"), [("bad", "2024-01"), (None, "2024-03")])
+    assert_same_rows(stored.rows(), [(0, 1, "old", "d", "2024-01"), (7, 1, "new", "d", "2024-02")])
+    assert_same_rows(stored.rejects().select("raw_line", "arrival_month"), [("bad", "2024-01"), (None, "2024-03")])
 
 
 def test_a_filter_on_the_month_reads_only_that_month(spark, tmp_path, capsys):
     stored = AccessLogTable(spark, str(tmp_path))
     stored.load(line_table(spark, file_rows(["u,d"], at=JANUARY)))
-    stored.table.read().where("arrival_month = '2024-01'").explain()
-    assert "PartitionFilters: [isnotnull(arrival_month" in capsys.readouterr().out
+    stored.rows().where("arrival_month = '2024-01'").explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*\(arrival_month#\d+ = 2024-01\)", capsys.readouterr().out)
 
 
 def test_station_readings_are_divided_by_year_unless_strict_mode_objects(spark, tmp_path):
     lines = line_table(spark, file_rows([station_line("a", DAY, "45.7", "30.1"), "cut off"]))
+    stored = StationReadingsTable(spark, f"{tmp_path}/table")
     with pytest.raises(MalformedLineError, match="'cut off'"):
-        load_station_readings(lines, f"{tmp_path}/table", f"{tmp_path}/rejects", strict=True)
+        stored.load(lines, strict=True)
     assert not list(tmp_path.iterdir())
-    load_station_readings(lines, f"{tmp_path}/table", f"{tmp_path}/rejects")
-    assert (tmp_path / "table/year=2023").is_dir()
-    assert rows(spark.read.parquet(f"{tmp_path}/rejects")) == [(1, 2, "cut off", "too_few_fields")]
+    stored.load(lines)
+    assert (tmp_path / "table/verdict=valid/year=2023").is_dir()
+    assert rows(stored.rows()) == [(1, 1, "2023", 45.0, 30.0)]
+    assert rows(stored.rejects()) == [(1, 2, "cut off", "too_few_fields")]
+
+
+def test_a_table_without_valid_lines_still_gets_its_clean_folder(spark, tmp_path):
+    quarantine = Quarantine(spark, f"{tmp_path}/split")
+    quarantine.split({"count_lines": line_table(spark, file_rows([None, '\x00"\\\u2028']))})
+    assert rows(read_lines(spark, quarantine.clean_folder("count_lines"))) == []
+    assert_same_rows(quarantine.malformed().select("raw_line"), [(None,), ('\x00"\\\u2028',)])
 
 
 def test_strict_mode_accepts_all_that_the_quarantine_lets_through(spark, awkward_dir, tmp_path):
     tables = {name: read_table(spark, awkward_dir, name) for name in TABLE_LAYOUTS}
-    quarantine(tables, f"{tmp_path}/malformed", f"{tmp_path}/clean")
-    malformed = dict(rows(spark.read.parquet(f"{tmp_path}/malformed").groupBy("source_table").count()))
+    quarantine = Quarantine(spark, f"{tmp_path}/split")
+    quarantine.split(tables)
+    malformed = dict(rows(quarantine.malformed().groupBy("source_table").count()))
     for name, layout in TABLE_LAYOUTS.items():
-        clean = layout.table(read_lines(spark, f"{tmp_path}/clean/{name}"), strict=True)
+        clean = layout.table(read_lines(spark, quarantine.clean_folder(name)), strict=True)
         assert clean.count() + malformed[name] == tables[name].count()
 
 
