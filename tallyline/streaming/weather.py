@@ -71,8 +71,11 @@ class RecordAlertStream(StreamJob):
         return as_contenders(reports(lines)).select("station", "kind", "strength", report)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
+        standing = self.records.read().withColumnRenamed("strength", "standing")
+        beats = F.coalesce(F.col("strength") > F.col("standing"), F.lit(True))
+        challengers = rows.join(standing, ["station", "kind"], "left").where(beats)
         # Only the first report of a temperature can be a record, so a station has one row per value.
-        with cached(rows.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))) as firsts:
+        with cached(challengers.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))) as firsts:
             # Alerts come first: a replay that still has to raise them must find the records as they were.
             self.alerts.append(self._find_alerts(firsts), batch)
             self.records.merge(firsts.drop("report"), self._strongest, batch)

@@ -1,3 +1,5 @@
+"""The login analyses. The inputs built here are made up for the tests."""
+
 import math
 import random
 from datetime import date, datetime, time, timedelta

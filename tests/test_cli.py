@@ -1,3 +1,5 @@
+"""The command line. The inputs built here are made up for the tests, some broken on purpose."""
+
 import subprocess
 import sys
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""Imports, loads and merges. The inputs built here are made up for the tests, some broken on purpose."""
+
 import os
 import re
 from datetime import date, datetime

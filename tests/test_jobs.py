@@ -1,3 +1,5 @@
+"""The jobs from files to files. The inputs built here are made up for the tests, some broken on purpose."""
+
 from pathlib import Path
 
 import pytest

@@ -1,3 +1,5 @@
+"""The generic operators. The inputs built here are made up for the tests."""
+
 import math
 import random
 from collections import Counter

@@ -1,3 +1,5 @@
+"""The jobs as plans. The inputs built here are made up for the tests, some broken on purpose."""
+
 import pytest
 from pyspark.errors import PySparkException
 

@@ -1,3 +1,5 @@
+"""Graphs and neighbour searches. The inputs built here are made up for the tests."""
+
 import random
 from collections import defaultdict
 

@@ -1,3 +1,5 @@
+"""The streams. The inputs built here are made up for the tests, some broken on purpose."""
+
 from datetime import date, datetime
 
 import pytest
