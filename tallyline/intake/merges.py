@@ -36,7 +36,7 @@ class StationDays:
         is_report = F.col("obs_date").isNotNull()
         marked = with_degrees(mark_reports(lines)).withColumn("raw_line", F.when(~is_report, F.col("raw_line")))
         with cached(marked.drop("high_text", "low_text")) as parsed:
-            self.rejects.append(self.rejects.gathered(parsed.where(~is_report)), batch)
+            self.rejects.append(parsed.where(~is_report), batch)
             changes = parsed.where(is_report).withColumn("obs_month", month_label(F.col("obs_date")))
             self.table.merge(changes.drop("folder", "raw_line"), self._latest, batch)
 

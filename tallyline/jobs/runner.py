@@ -1,6 +1,7 @@
 """One job, or one chain of two, from input files to an output folder."""
 
 import logging
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from tallyline.sources.text import read_lines_multi, read_records, write_records
 
 _log = logging.getLogger(__name__)
 
+_LINES_PER_TASK = 100_000
+
 
 class LineCounts(NamedTuple):
     """How many lines a job read, how many of those were malformed, and how many it wrote."""
@@ -54,8 +57,9 @@ def run_job(
             job.layout.require_valid(tally)
         if not strict and (job.layout or rejects):
             malformed = rejected(tally) if counts.lines_malformed else lines.limit(0)
-            _write_rejects(malformed, rejects or default_rejects(output))
-        write_records(job.in_order(tally.where(job.is_record)), output, sep)
+            _write_rejects(malformed, rejects or default_rejects(output), _tasks_for(spark, counts.lines_malformed))
+        records = job.in_order(tally.where(job.is_record), _tasks_for(spark, counts.lines_written))
+        write_records(records, output, sep)
     _log.info("%s: %d lines read, %d malformed, %d written to %s", job.name, *counts, output)
     return counts
 
@@ -105,7 +109,12 @@ def require_same_inputs(spark: SparkSession, record: str, inputs: Sequence[str])
         raise FileExistsError(f"{record} describes a result for other inputs")
 
 
-def _write_rejects(malformed: DataFrame, folder: str) -> None:
+def _tasks_for(spark: SparkSession, lines: int) -> int:
+    """The width of a shuffle, going by lines and not by compressed bytes, up to the session's own."""
+    return min(max(math.ceil(lines / _LINES_PER_TASK), 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _write_rejects(malformed: DataFrame, folder: str, tasks: int) -> None:
     # There is no output yet, so rejects that are already there stem from an attempt that stopped.
     files.set_aside(malformed.sparkSession, folder)
-    write_records(malformed.select("value").hint("rebalance"), folder)
+    write_records(malformed.select("value").repartition(tasks), folder)

@@ -20,14 +20,18 @@ def sort_columns(by: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name) if descends else F.asc_nulls_last(name) for name, descends in keys]
 
 
-def sort_records(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def sort_records(df: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort by the keys ``by``, with nulls last. Equal rows all stay.
 
     A range shuffle sends equal keys to one task. The input partition is therefore a last, hidden key,
     which lets a run of equal keys span many tasks. Unlike a random salt, it is the same on a retry.
+
+    Give ``tasks`` if whole rows may repeat very often. They compress to almost nothing, so adaptive
+    execution would take their partitions for small ones and merge them again.
     """
-    origin = df.withColumn("_origin", F.spark_partition_id())
-    return origin.orderBy(*sort_columns(by), "_origin").drop("_origin")
+    origin, keys = df.withColumn("_origin", F.spark_partition_id()), [*sort_columns(by), "_origin"]
+    ordered = origin.repartitionByRange(tasks, *keys).sortWithinPartitions(keys) if tasks else origin.orderBy(keys)
+    return ordered.drop("_origin")
 
 
 def sort_by_measure(df: DataFrame, measure: str, tie: str) -> DataFrame:

@@ -64,9 +64,9 @@ class Job:
         summary = self.summarize(self.layout.parse(lines).withColumns(apart), ["reason", *apart])
         return summary.select(*self.columns, "lines", "reason", "value")
 
-    def in_order(self, records: DataFrame) -> DataFrame:
-        """Sort records by this job's keys."""
-        return sort_records(records.select(self.columns), self.order)
+    def in_order(self, records: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Sort records by this job's keys; ``tasks`` is as for `sort_records`."""
+        return sort_records(records.select(self.columns), self.order, tasks)
 
     def ordered_by(self, by: Sequence[str]) -> Job:
         """The same job with other sort keys, such as ``["max_temp:desc", "year"]``."""

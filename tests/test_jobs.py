@@ -148,3 +148,12 @@ def test_verification_finds_disorder_within_and_between_files(spark, tmp_path, p
 def test_outputs_are_compared_as_bags_of_lines(spark, tmp_path):
     first, second = write_lines(tmp_path / "a", ["x", "x", "", "y"]), write_lines(tmp_path / "b", ["y", "x", "z", ""])
     assert_same_rows(compare_outputs(spark, first, second), [("x", 2, 1), ("z", 0, 1)])
+
+
+def test_floods_of_one_record_and_one_malformed_line_are_written_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 200_000)
+    lines = write_lines(tmp_path / "counts", ["d\t5", "?"] * 600_000)
+    run_job(spark, JOBS["access_count_sort"], [lines], f"{tmp_path}/out")
+    for folder in ("out", "out.rejects"):
+        sizes = [part.read_bytes().count(b"\n") for part in (tmp_path / folder).glob("part-*")]
+        assert sum(sizes) == 600_000 and max(sizes) < 200_000
