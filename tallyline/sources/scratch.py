@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyline.sources.files import make_temporary_folder
 
@@ -42,6 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of an aggregate over the rows, taken from the write itself."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost parts are recomputed from lineage."""
