@@ -119,6 +119,10 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             self._linked += len(data.strip()) if inner.is_link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The inherited method fails on sections that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while self._open:
