@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.frames import lookup, with_preceding_max
+from tallyline.operators.reshape import computed_once
 from tallyline.operators.skew import salted_join
 from tallyline.sources.scratch import materialize
 
@@ -138,8 +139,8 @@ def _judge(pairs: DataFrame) -> DataFrame:
 
     per_connection = F.split(F.lower(F.coalesce(header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
     protected = F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection)
-    judged = _with_once(pairs, outcome=outcome, protected=protected)
-    judged = _with_once(judged, updates=F.filter(fresh, lambda field: ~F.array_contains("protected", field["name"])))
+    judged = computed_once(pairs, outcome=outcome, protected=protected)
+    judged = computed_once(judged, updates=F.filter(fresh, lambda field: ~F.array_contains("protected", field["name"])))
     merged = F.concat(F.filter(stored, lambda field: ~F.array_contains("updates.name", field["name"])), "updates")
 
     is_resolved = F.col("outcome").isin("validated", "unvalidated")
@@ -154,7 +155,7 @@ def _split_message(df: DataFrame) -> DataFrame:
     # Casting and searching leave bytes as they are, whether or not they are valid UTF-8.
     head = F.substring_index(F.col("message").cast("string"), _BLANK_LINE, 1)
     lines = F.split(F.regexp_replace(F.make_valid_utf8("head"), r"\r\n[ \t]+", " "), "\r\n")
-    split = _with_once(_with_once(df, head=head), lines=lines)
+    split = computed_once(computed_once(df, head=head), lines=lines)
 
     def field(line: Column) -> Column:
         name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
@@ -162,10 +163,5 @@ def _split_message(df: DataFrame) -> DataFrame:
 
     fields = F.transform(F.filter("lines", lambda line, number: (number > 0) & line.contains(":")), field)
     body = F.substr("message", F.octet_length("head") + len(_BLANK_LINE) + 1)
-    parsed = _with_once(split, start_line=F.get("lines", 0), headers=fields)
+    parsed = computed_once(split, start_line=F.get("lines", 0), headers=fields)
     return parsed.withColumn("body", body).drop("message", "head", "lines")
-
-
-def _with_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, which keeps Spark from copying them into every later expression."""
-    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
