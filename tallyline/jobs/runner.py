@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.jobs.resuming import InputState, describe_run, input_state, require_reusable
 from tallyline.layouts.base import rejected
 from tallyline.plans import Chain, Job
 from tallyline.sources import files
+from tallyline.sources.outputs import is_intact, read_origin
 from tallyline.sources.scratch import cached
 from tallyline.sources.text import read_lines_multi, read_records, write_records
 
@@ -41,12 +43,14 @@ def run_job(
     rejects: str | None = None,
     strict: bool = False,
     sep: str = "\t",
+    state: InputState | None = None,
 ) -> LineCounts:
     """Run ``job`` over the lines of ``inputs``, which are read once, and write its records to ``output``.
 
     Malformed lines are copied to the folder ``rejects``. With ``strict``, one of them fails the job before
     anything is written. An existing ``output`` fails it too, and is left as it is. The output gets its
-    ``_SUCCESS`` marker last. A job that takes any line writes a reject folder only if one is named.
+    ``_SUCCESS`` marker last, after a note of its inputs, their ``state`` if given, and its line counts.
+    A job that takes any line writes a reject folder only if one is named.
     """
     files.require_absent(spark, output)
     lines = read_lines_multi(spark, inputs)
@@ -59,7 +63,7 @@ def run_job(
             malformed = rejected(tally) if counts.lines_malformed else lines.limit(0)
             _write_rejects(malformed, rejects or default_rejects(output), _tasks_for(spark, counts.lines_malformed))
         records = job.in_order(tally.where(job.is_record), _tasks_for(spark, counts.lines_written))
-        write_records(records, output, sep)
+        write_records(records, output, sep, describe_run(job.name, inputs, state) | counts._asdict())
     _log.info("%s: %d lines read, %d malformed, %d written to %s", job.name, *counts, output)
     return counts
 
@@ -78,35 +82,24 @@ def run_chain(
     """Run a counting job into its sort job. The options are those of `run_job`.
 
     Without ``handoff`` the two are one plan. With it, the first job's records are kept in that folder,
-    and a later call goes on from there if the folder is complete. An incomplete one is set aside, and
-    one that was made from other inputs is refused.
+    and a later call goes on from there if the folder is complete. One that `require_reusable` does not
+    accept is refused. An incomplete one is set aside, and so is one of unknown origin while the inputs exist.
     """
     files.require_absent(spark, output)
     rejects = rejects or default_rejects(output)
     if handoff is None:
         run_job(spark, chain.fused(), inputs, output, rejects=rejects, strict=strict, sep=sep)
         return
-    origin = f"{handoff}/_origin.json"
-    if files.is_complete(spark, handoff):
-        if files.exists(spark, origin):
-            require_same_inputs(spark, origin, inputs)
+    state, origin = input_state(spark, inputs), read_origin(spark, handoff)
+    if is_intact(spark, handoff) and (origin or not (state or strict)):
+        if origin:
+            require_reusable(origin, inputs, state, strict)
         _log.info("%s: going on from %s", chain.name, handoff)
     else:
         files.set_aside(spark, handoff)
-        counts = run_job(spark, chain.count, inputs, handoff, rejects=rejects, strict=strict)
-        record_run(spark, origin, chain.count, inputs, counts)
-    write_records(chain.sort.in_order(read_records(spark, handoff, chain.count.schema)), output, sep)
-
-
-def record_run(spark: SparkSession, path: str, job: Job, inputs: Sequence[str], counts: LineCounts) -> None:
-    """Note in a JSON file what a finished job read and wrote."""
-    files.publish_json(spark, path, {"job_name": job.name, "inputs": sorted(inputs), **counts._asdict()})
-
-
-def require_same_inputs(spark: SparkSession, record: str, inputs: Sequence[str]) -> None:
-    """Refuse to take the run noted by `record_run` for one over different inputs."""
-    if files.read_json(spark, record)["inputs"] != sorted(inputs):
-        raise FileExistsError(f"{record} describes a result for other inputs")
+        run_job(spark, chain.count, inputs, handoff, rejects=rejects, strict=strict, state=state)
+    records = chain.sort.in_order(read_records(spark, handoff, chain.count.schema))
+    write_records(records, output, sep, read_origin(spark, handoff) | {"job_name": chain.name})
 
 
 def _tasks_for(spark: SparkSession, lines: int) -> int:

@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.runner import record_run, require_same_inputs, run_job
+from tallyline.jobs.resuming import input_state, require_reusable
+from tallyline.jobs.runner import run_job
 from tallyline.plans import JOBS, Job
 from tallyline.sources import files
+from tallyline.sources.outputs import read_origin
 
 _log = logging.getLogger(__name__)
 
@@ -23,8 +25,8 @@ def run_suite(
 ) -> DataFrame:
     """Run each job named in ``inputs`` on its paths, and account for its lines in one row per job.
 
-    Jobs that finished in an earlier call are left untouched. What an unfinished job left behind is set
-    aside, and the job is done again.
+    Jobs that finished in an earlier call are left untouched, provided that `require_reusable` accepts them.
+    What an unfinished job left behind is set aside, and the job is done again.
     """
     if not inputs or not inputs.keys() <= JOBS.keys():
         raise ValueError(f"name the inputs of one or more of {', '.join(JOBS)}")
@@ -39,11 +41,13 @@ def run_suite(
 def _finish(spark: SparkSession, job: Job, inputs: Sequence[str], folder: str, strict: bool) -> str:
     """Bring one job to its end, and return the path of its record."""
     output, rejects, record = f"{folder}/output", f"{folder}/rejects", f"{folder}/finished.json"
+    state = input_state(spark, inputs)
     if files.exists(spark, record):
-        require_same_inputs(spark, record, inputs)
+        require_reusable(files.read_json(spark, record), inputs, state, strict)
         _log.info("%s finished earlier and is left as it is", job.name)
     else:
         files.set_aside(spark, output)
         files.set_aside(spark, rejects)
-        record_run(spark, record, job, inputs, run_job(spark, job, inputs, output, rejects=rejects, strict=strict))
+        run_job(spark, job, inputs, output, rejects=rejects, strict=strict, state=state)
+        files.publish_json(spark, record, read_origin(spark, output))
     return record

@@ -5,28 +5,36 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.sorting import sort_columns
 from tallyline.plans import Job
-from tallyline.sources import files
+from tallyline.sources.outputs import is_intact, read_origin
 from tallyline.sources.text import read_lines, read_records
 
 
 def verify_output(spark: SparkSession, job: Job, output: str, sep: str = "\t", page_size: int = 100_000) -> DataFrame:
-    """One row on an output of ``job``: whether it is ``complete``, its records and those out of order.
+    """One row on an output of ``job``: its records, the ``unreadable`` ones and those ``out_of_order``.
 
+    It is ``complete`` if it has a success marker, every record can be read, and it has the size and the
+    ``expected_count`` of records that were noted when it was written. Other programs note neither.
     Neighbouring records are compared in pages that overlap by one, so the joints between files are covered.
     """
-    records = read_records(spark, output, job.schema, sep, position="pos")
+    records = read_records(spark, output, job.schema, sep, position="pos", flag="is_unreadable")
     own_page, next_page = (F.floor((F.col("pos") + step) / page_size) for step in (0, 1))
-    page = Window.partitionBy("page")
+    page = Window.partitionBy("page", "is_unreadable")
     compared = (
         records.withColumn("page", F.explode(F.sequence(own_page, next_page)))
         .withColumn("rank", F.rank().over(page.orderBy(*sort_columns(job.order))))
         .withColumn("falls_back", F.col("rank") < F.lag("rank").over(page.orderBy("pos")))
     )
+    is_own, is_unreadable = F.col("page") == own_page, F.col("is_unreadable")
+    found, unreadable = F.count_if(is_own), F.count_if(is_own & is_unreadable)
+    expected = F.lit(read_origin(spark, output).get("lines_written")).cast("bigint")
+    is_whole = (unreadable == 0) & (found == F.coalesce(expected, found))
     return compared.agg(
         F.lit(job.name).alias("job_name"),
-        F.lit(files.is_complete(spark, output)).alias("complete"),
-        F.count_if(F.col("page") == own_page).alias("record_count"),
-        F.count_if("falls_back").alias("out_of_order"),
+        (is_whole & is_intact(spark, output)).alias("complete"),
+        found.alias("record_count"),
+        expected.alias("expected_count"),
+        unreadable.alias("unreadable"),
+        F.count_if(F.col("falls_back") & ~is_unreadable).alias("out_of_order"),
     )
 
 

@@ -41,6 +41,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each entry of a folder, by name."""
+    file_system, location = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names any file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     require_absent(spark, target)

@@ -1,15 +1,17 @@
 """Text files as tables of lines, and tables as text records."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyline.operators.ranking import number_blocks
 from tallyline.operators.reshape import computed_once
+from tallyline.sources.outputs import UNSEALED, seal_output
 
 NULL_TOKEN = "NULL"
 
@@ -30,13 +32,15 @@ def read_lines_multi(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, (read_lines(spark, path) for path in paths))
 
 
-def write_records(df: DataFrame, path: str, sep: str = "\t") -> None:
+def write_records(df: DataFrame, path: str, sep: str = "\t", origin: Mapping[str, Any] | None = None) -> None:
     """Write one line per row: the columns joined by ``sep``, null as ``NULL``, no header or quoting.
 
-    A sorted ``df`` gives files that are sorted when read in name order. Fails if ``path`` exists.
+    A sorted ``df`` gives files that are sorted when read in name order, however many there are. Fails if
+    ``path`` exists. ``origin`` is noted in the folder before that counts as complete.
     """
     fields = [F.coalesce(df[name].cast("string"), F.lit(NULL_TOKEN)) for name in df.columns]
-    df.select(F.concat_ws(sep, *fields)).write.mode("errorifexists").text(path)
+    df.select(F.concat_ws(sep, *fields)).write.options(**UNSEALED).mode("errorifexists").text(path)
+    seal_output(df.sparkSession, path, origin)
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str) -> None:
@@ -45,26 +49,31 @@ def write_key_values(df: DataFrame, path: str, key: str, value: str) -> None:
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: str, sep: str = "\t", position: str | None = None
+    spark: SparkSession, path: str, schema: str, sep: str = "\t", position: str | None = None, flag: str | None = None
 ) -> DataFrame:
     """Read back what `write_records` wrote, as the columns of the DDL string ``schema``.
 
     A leading text field is a key and comes back verbatim, even if it holds ``sep`` or spells ``NULL``.
     ``position`` names an extra column that numbers the lines from 1, with the files in name order.
+    ``flag`` names one that marks the records that do not fit the schema, which then do not fail the read.
     """
     lines = read_lines(spark, path)
     if position:
         splits = lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
         lines = number_blocks(splits, ["file_name", "file_block_start"], position)
     parts = computed_once(lines, parts=F.split("value", re.escape(sep)))
-    leading = [position] if position else []
-    return parts.select(*leading, *_typed_fields(F.col("parts"), StructType.fromDDL(schema), sep))
-
-
-def _typed_fields(parts: Column, schema: StructType, sep: str) -> list[Column]:
-    first, *others = schema.fields
-    key = F.array_join(F.slice(parts, 1, F.size(parts) - len(others)), sep)
+    fields, leading = StructType.fromDDL(schema).fields, [position] if position else []
+    texts = _field_texts(F.col("parts"), fields, sep)
+    if not flag:
+        return parts.select(*leading, *(text.cast(f.dataType).alias(f.name) for text, f in zip(texts, fields)))
+    values = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, fields)]
+    is_garbled = (text.isNotNull() & value.isNull() for text, value in zip(texts, values))
+    return parts.select(*leading, *values, F.greatest(F.size("parts") < len(fields), *is_garbled).alias(flag))
+
+
+def _field_texts(parts: Column, fields: Sequence[StructField], sep: str) -> list[Column]:
+    first, *others = fields
+    key = F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - len(others), F.lit(0))), sep)
     if not isinstance(first.dataType, StringType):
         key = F.nullif(key, F.lit(NULL_TOKEN))
-    texts = [key, *(F.nullif(F.element_at(parts, i), F.lit(NULL_TOKEN)) for i in range(-len(others), 0))]
-    return [text.cast(field.dataType).alias(field.name) for text, field in zip(texts, schema.fields)]
+    return [key, *(F.nullif(F.try_element_at(parts, F.lit(i)), F.lit(NULL_TOKEN)) for i in range(-len(others), 0))]

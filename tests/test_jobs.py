@@ -7,6 +7,8 @@ import pytest
 from tallyline.jobs import compare_outputs, run_chain, run_job, run_suite, verify_output
 from tallyline.layouts import MalformedLineError
 from tallyline.plans import ACCESS_RANKING, CHAINS, DAILY_ACCESS_COUNT, JOBS, WORD_COUNT
+from tallyline.sources import files
+from tallyline.sources.outputs import seal_output
 from tests.examples import EXAMPLES
 from tests.support import Stop, assert_same_rows, bare_lines, rows, write_lines, written_lines
 
@@ -94,6 +96,43 @@ def test_an_incomplete_handoff_is_kept_aside_and_not_used(spark, tmp_path):
     assert [written_lines(kept) for kept in tmp_path.glob("_handoff.abandoned-*")] == [["stale\t2"]]
 
 
+def test_a_stop_before_the_origin_is_noted_leaves_the_handoff_incomplete(spark, tmp_path, stop_before):
+    monday, tuesday = (write_lines(tmp_path / day, [f"u,{day}"]) for day in ("monday", "tuesday"))
+    stop_before("handoff/_origin.json")
+    with pytest.raises(Stop):
+        run_chain(spark, ACCESS_RANKING, [monday], f"{tmp_path}/out", handoff=f"{tmp_path}/handoff")
+    assert not (tmp_path / "handoff/_SUCCESS").exists()
+    write_lines(tmp_path / "handoff/_SUCCESS", [])
+    run_chain(spark, ACCESS_RANKING, [tuesday], f"{tmp_path}/out", handoff=f"{tmp_path}/handoff")
+    assert written_lines(tmp_path / "out") == ["tuesday\t1"]
+
+
+@pytest.mark.parametrize("is_chain", [True, False])
+def test_an_earlier_result_serves_neither_a_strict_run_nor_a_grown_input(spark, tmp_path, is_chain):
+    def run(output, strict=False):
+        inputs, kept = [f"{tmp_path}/logs"], f"{tmp_path}/kept"
+        if is_chain:
+            run_chain(spark, ACCESS_RANKING, inputs, f"{tmp_path}/{output}", handoff=kept, strict=strict)
+        else:
+            run_suite(spark, {"daily_access_count": inputs}, kept, strict=strict)
+
+    write_lines(tmp_path / "logs/today", ["u,d", "cut off"])
+    run("first")
+    with pytest.raises(MalformedLineError, match="1 malformed"):
+        run("strict", strict=True)
+    write_lines(tmp_path / "logs/today", ["u,d", "cut off", "v,d"])
+    with pytest.raises(FileExistsError, match="changed"):
+        run("grown")
+
+
+def test_a_handoff_that_has_lost_a_file_is_made_again(spark, tmp_path):
+    log = write_lines(tmp_path / "log", ["u,a", "u,b"])
+    run_chain(spark, ACCESS_RANKING, [log], f"{tmp_path}/first", handoff=f"{tmp_path}/handoff")
+    min(tmp_path.glob("handoff/part-*")).unlink()
+    run_chain(spark, ACCESS_RANKING, [log], f"{tmp_path}/again", handoff=f"{tmp_path}/handoff")
+    assert written_lines(tmp_path / "again") == ["a\t1", "b\t1"]
+
+
 def test_a_folder_of_other_files_is_never_taken_for_a_stopped_output(spark, tmp_path):
     log = write_lines(tmp_path / "logs/today.txt", ["u,d"])
     with pytest.raises(FileExistsError):
@@ -142,7 +181,35 @@ def test_verification_finds_disorder_within_and_between_files(spark, tmp_path, p
     write_lines(tmp_path / "part-1", [])
     write_lines(tmp_path / "part-2", ["d\t-9.0\t0.0", "e\t10.0\t0.0", "f\tNULL\tNULL"])
     found = verify_output(spark, JOBS["yearly_extremes_sort"], str(tmp_path), page_size=page_size)
-    assert rows(found) == [("yearly_extremes_sort", False, 7, 2)]
+    assert rows(found) == [("yearly_extremes_sort", False, 7, None, 0, 2)]
+
+
+@pytest.mark.parametrize(
+    "remains, found, unreadable", [(None, 1, 0), (b"b", 2, 1), (b"b\t", 2, 1), (b"b\t1", 2, 0), (b"b\t1x\n", 2, 1)]
+)
+def test_verification_finds_lost_files_and_cut_records(spark, tmp_path, remains, found, unreadable):
+    output = tmp_path / "out"
+    run_job(spark, WORD_COUNT, [write_lines(tmp_path / "text", ["a", "b " * 12])], str(output))
+    assert rows(verify_output(spark, WORD_COUNT, str(output))) == [("word_count", True, 2, 2, 0, 0)]
+    max(output.glob("part-*")).unlink()
+    if remains:
+        (output / "part-00009").write_bytes(remains)
+    assert rows(verify_output(spark, WORD_COUNT, str(output))) == [("word_count", False, found, 2, unreadable, 0)]
+
+
+def test_files_stay_in_name_order_beyond_100_000_tasks(spark, tmp_path, monkeypatch):
+    tasks, move = [0, 9, 10_001, 99_999, 100_000, 100_001, 1_000_000], files.move
+    for task in tasks:
+        write_lines(tmp_path / f"part-{task:05d}-abc-c000.txt", [str(task)])
+
+    def move_before_the_marker(*arguments):
+        assert not (tmp_path / "_SUCCESS").exists()
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move", move_before_the_marker)
+    seal_output(spark, str(tmp_path), {})
+    assert written_lines(tmp_path) == list(map(str, tasks))
+    assert (tmp_path / "_SUCCESS").exists()
 
 
 def test_outputs_are_compared_as_bags_of_lines(spark, tmp_path):
