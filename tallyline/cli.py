@@ -158,7 +158,11 @@ def _add_analysis_commands(add: AddCommand) -> None:
     command.add_argument("output", help=_NEW_FOLDER_HELP)
     command.add_argument("--cutoff", type=date.fromisoformat, help="for a model: learn only from before this date")
 
+    command = add("index", "Index the words of a line table, for searching.", commands.index)
+    command.add_argument("lines", help="a line table")
+    command.add_argument("index", help=_NEW_FOLDER_HELP)
+
     command = add("search", "Find the files that best match some words.", commands.search)
-    command.add_argument("index", help="the output of the query inverted_index")
+    command.add_argument("index", help="the output of the command index, or of the query inverted_index")
     command.add_argument("words", nargs="+", metavar="WORD")
     command.add_argument("--show", type=int, default=10, metavar="N", help="how many files to list")

@@ -15,7 +15,7 @@ from tallyline.plans import JOBS
 from tallyline.sources.files import require_absent
 from tallyline.sources.tables import read_line_table, read_table
 from tallyline.streaming import STREAMS, read_line_stream
-from tallyline.text.index import search_index
+from tallyline.text.index import read_inverted_index, search_index, write_inverted_index
 
 
 class CheckFailed(Exception):
@@ -38,8 +38,12 @@ def suite(spark: SparkSession, args: Namespace) -> None:
 
 def verify(spark: SparkSession, args: Namespace) -> None:
     found = verify_output(spark, args.plan, args.output, args.sep).first()
+    if found.unreadable:
+        raise CheckFailed(f"{found.unreadable} of {found.record_count} records cannot be read")
+    if found.expected_count not in (None, found.record_count):
+        raise CheckFailed(f"{found.expected_count} records were written, but {found.record_count} are there")
     if not found.complete:
-        raise CheckFailed(f"{args.output} has no success marker")
+        raise CheckFailed(f"{args.output} has no success marker, or not the size that it was written with")
     if found.out_of_order:
         raise CheckFailed(f"{found.out_of_order} of {found.record_count} records are out of order")
     print(f"{found.record_count} records, complete and in order")
@@ -77,9 +81,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     QUERIES[args.name](spark, args.data_dir, **options).write.parquet(args.output)
 
 
+def index(spark: SparkSession, args: Namespace) -> None:
+    write_inverted_index(read_line_table(spark, args.lines), args.index)
+
+
 def search(spark: SparkSession, args: Namespace) -> None:
     searches = spark.range(1).select(F.col("id").alias("search"), F.explode(F.lit(args.words)).alias("word"))
-    hits = search_index(spark.read.parquet(args.index), searches, args.show)
+    hits = search_index(read_inverted_index(spark, args.index), searches, args.show)
     hits.drop("search").orderBy("pos").show(args.show, truncate=False)
 
 

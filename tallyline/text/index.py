@@ -1,6 +1,6 @@
 """Which files hold which words."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.aggregate import count_by_key
@@ -9,6 +9,10 @@ from tallyline.operators.skew import HotKeys, salted_join
 from tallyline.sources.scratch import materialize
 from tallyline.text.frequency import count_words
 
+_BUCKETS = 32
+_LISTED_WORDS = 1000
+_STORED_SCHEMA = "word string, block_no int, file_count int, postings string, bucket int"
+
 
 def build_inverted_index(lines: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each word's ``file_id:count`` postings in file order, cut into blocks of ``block_size``.
@@ -35,8 +39,30 @@ def _pack(placed: DataFrame, block_size: int) -> DataFrame:
 
 
 def write_inverted_index(lines: DataFrame, path: str, block_size: int = 1000) -> None:
-    """Store the index sorted by word within each file, so that a lookup can skip most row groups."""
-    build_inverted_index(lines, block_size).sortWithinPartitions("word", "block_no").write.parquet(path)
+    """Store the index in one folder per hash ``bucket`` of the words, each file sorted by word.
+
+    A lookup opens only the folders of its words, and skips most row groups in them.
+    """
+    index = build_inverted_index(lines, block_size).withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+    index.sortWithinPartitions("bucket", "word", "block_no").write.partitionBy("bucket").parquet(path)
+
+
+def read_inverted_index(spark: SparkSession, path: str) -> DataFrame:
+    """A stored index. Its ``bucket`` is null if it was written as a plain table."""
+    return spark.read.schema(_STORED_SCHEMA).parquet(path)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(_BUCKETS)).cast("int")
+
+
+def _narrowed(index: DataFrame, words: DataFrame) -> DataFrame:
+    """The index with filters that its scan can use: on the buckets of the words, and on the words if few."""
+    if "bucket" in index.columns:
+        buckets = [bucket for (bucket,) in words.select(_bucket()).distinct().collect()]
+        index = index.where(F.col("bucket").isin(buckets) | F.col("bucket").isNull())
+    listed = [word for (word,) in words.select("word").distinct().take(_LISTED_WORDS + 1)]
+    return index.where(F.col("word").isin(listed)) if len(listed) <= _LISTED_WORDS else index
 
 
 def search_index(index: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
@@ -45,7 +71,7 @@ def search_index(index: DataFrame, searches: DataFrame, count: int = 10) -> Data
     Files that hold more of the words come first, then those with more occurrences of them. Each block of
     postings is unpacked where it lies, and hits are added up before the shuffle.
     """
-    blocks = salted_join(index, searches.select("search", "word").distinct(), "word")
+    blocks = salted_join(_narrowed(index, searches), searches.select("search", "word").distinct(), "word")
     postings = blocks.select("search", F.explode(F.split("postings", ",")).alias("posting"))
     file_id, occurrences = (F.substring_index("posting", ":", end).cast("bigint") for end in (1, -1))
     hits = postings.groupBy("search", file_id.alias("file_id")).agg(

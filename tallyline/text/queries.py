@@ -15,6 +15,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
+def _stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{scratch_folder(spark, 'index')}/inverted_index"
+    index.write_inverted_index(_lines(spark, data_dir), path)
+    return index.read_inverted_index(spark, path)
+
+
 def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary by frequency, with how much of the text the leading words cover."""
     return frequency.rank_vocabulary(_lines(spark, data_dir))
@@ -42,9 +48,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index from words to files, stored as a table and read back."""
-    path = f"{scratch_folder(spark, 'index')}/inverted_index"
-    index.write_inverted_index(_lines(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return _stored_index(spark, data_dir).drop("bucket")
 
 
 def file_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +94,4 @@ def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each folder's keywords, the ten files from any folder that match them best, found in the index."""
     searches = materialize(folder_keywords(spark, data_dir).withColumnRenamed("folder", "search"))
-    return index.search_index(inverted_index(spark, data_dir), searches)
+    return index.search_index(_stored_index(spark, data_dir), searches)

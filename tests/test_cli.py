@@ -110,3 +110,6 @@ def test_an_index_of_imported_texts_can_be_searched(tmp_path, capsys):
     assert main(["query", "inverted_index", str(tmp_path), f"{tmp_path}/index"]) == 0
     assert main(["search", f"{tmp_path}/index", "rain", "snow"]) == 0
     assert "|417 " in capsys.readouterr().out
+    assert main(["index", f"{tmp_path}/text_lines.parquet", f"{tmp_path}/bucketed"]) == 0
+    assert main(["search", f"{tmp_path}/bucketed", "rain", "snow"]) == 0
+    assert "|417 " in capsys.readouterr().out
