@@ -1,32 +1,29 @@
 """The topics of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-Words that are spread evenly over all files would drown the topics, and a list of stop words serves only
-one language. So the model learns from *bursty* words: those that, once in a file, come again more often
-than chance would have it. They are hashed into a limited number of buckets, which bounds the model and
-each file's share of the work without a cap on the vocabulary. Every word is then weighed against the topics.
+Every word takes part, and the model is a table with one row per word. Words that are spread evenly over all
+files would drown the topics, and a list of stop words serves only one language. So a word counts for more
+the more *bursty* it is: the more often, once in a file, it comes again beyond what chance would have.
 
-From a random start, expectation maximisation needs dozens of passes and often merges two subjects. Started
-from a k-means clustering of the files, a handful of passes is enough.
+From a random start, expectation maximisation needs dozens of passes and often merges two subjects. So it
+starts from a k-means clustering of the files.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyline.operators.ranking import top_per_group
-from tallyline.operators.skew import HotKeys, salted_join
-from tallyline.sources.scratch import cached, checkpoint, materialize
+from tallyline.operators.reshape import computed_once
+from tallyline.operators.skew import HotKeys
+from tallyline.sources.scratch import checkpoint, materialize, materialize_measured
 from tallyline.text.frequency import count_words
 
-# Topics times buckets: the most doubles that the model may have, as it is broadcast.
-MAX_MODEL_SIZE = 2**22
-
-_MIN_FILES, _MIN_BURSTINESS = 3, 2
-_BUCKETS_PER_WORD = 4
+_LEAST_WEIGHT = 0.01
+_START_DIMENSIONS = 2048
 
 # Added to every count, so that no topic is ever ruled out for a file or a word.
 _SMOOTHING = 0.1
@@ -46,86 +43,96 @@ class Topics(NamedTuple):
         return self.files.withColumn("leading_words", by_topic.scalar()[F.col("topic_no")])
 
 
-def learn_topics(
-    lines: DataFrame, topics: int = 10, leading: int = 10, max_buckets: int = 2**16, passes: int = 6
-) -> Topics:
-    """Learn topics and every file's mixture of them. A file without a bursty word gets equal shares."""
-    if topics < 2 or passes < 1 or topics * max_buckets > MAX_MODEL_SIZE:
-        raise ValueError(f"there must be a pass, two topics, and at most {MAX_MODEL_SIZE} topics times buckets")
+def learn_topics(lines: DataFrame, topics: int = 10, leading: int = 10, tolerance: float = 0.01) -> Topics:
+    """Learn topics, and the mixture of every file that has a word.
+
+    The fit ends when a pass lowers the perplexity by less than the share ``tolerance``.
+    """
+    if topics < 2 or tolerance <= 0:
+        raise ValueError("there must be two topics or more, and a tolerance above 0")
     counts = materialize(count_words(lines, "file_id"))
-    long_files = HotKeys(counts, "file_id")
-    files = materialize(counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words")))
-    bursty = materialize(_bursty_words(long_files.join(counts, files), files.agg(F.sum("file_words")).scalar()))
-
-    buckets = min(_BUCKETS_PER_WORD * bursty.count(), max_buckets)
-    mixture = F.lit([1 / topics] * topics)
-    if buckets:
-        bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
-        cells = salted_join(counts, bursty, "word").groupBy("file_id", bucket).agg(F.sum("word_count").alias("words"))
-        with cached(cells.repartition("file_id")) as placed:
-            learned = _fit_mixtures(placed, _cluster_files(placed, topics, buckets), topics, passes)
-        files, mixture = files.join(learned, "file_id", "left"), F.coalesce("mixture", mixture)
-    mixtures = materialize(files.select("file_id", mixture.alias("mixture")))
+    by_file, by_word = HotKeys(counts, "file_id"), HotKeys(counts, "word")
+    sizes = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
+    files, corpus_words = materialize_measured(sizes, F.sum("file_words"))
+    weights = _word_weights(by_file.join(counts, files), corpus_words)
+    cells = materialize(by_word.join(counts, weights).withColumn("words", F.col("word_count") * F.col("weight")))
+
+    clusters = _cluster_files(cells, topics) if corpus_words else files.select("file_id", F.lit(0).alias("cluster"))
+    start = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in range(topics)]
+    fit, likelihood = _Fit.dealt_out(by_file.join(cells, clusters), start), -math.inf
+    while corpus_words:
+        weighed = by_file.join(by_word.join(cells, fit.chances), fit.mixtures)
+        fit = _Fit.dealt_out(weighed, [F.col("mixture")[topic] * F.col("chances")[topic] for topic in range(topics)])
+        if fit.likelihood - likelihood < tolerance:
+            break
+        likelihood = fit.likelihood
     return Topics(
-        words=_leading_words(long_files.join(counts, mixtures), topics, leading),
-        files=mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
+        words=_leading_words(by_file.join(counts, fit.mixtures), topics, leading),
+        files=fit.mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
     )
 
 
-def _bursty_words(counts: DataFrame, corpus_words: Column) -> DataFrame:
-    """The words that meet themselves within a file far more often than if they were dealt out at random."""
+class _Fit(NamedTuple):
+    """Each file's ``mixture`` and each word's ``chances``, and the mean log-likelihood of the fit before."""
+
+    mixtures: DataFrame
+    chances: DataFrame
+    likelihood: float
+
+    @classmethod
+    def dealt_out(cls, cells: DataFrame, odds: list[Column]) -> "_Fit":
+        """Deal each cell's words out to the topics by their ``odds``, and add them up per file and per word."""
+        named = {f"odds_{topic}": value for topic, value in enumerate(odds)}
+        total, words, is_word = sum(map(F.col, named)), F.col("words"), F.col("word").isNotNull()
+        smoothing = F.when(is_word, F.max("weight")).otherwise(1) * _SMOOTHING
+        parts = F.array(*(F.sum(F.col(name) * F.col("scale")) + smoothing for name in named))
+        scaled = cells.withColumns(named).withColumns({"scale": words / total, "fitness": words * F.log(total)})
+        sums = scaled.groupingSets([["file_id"], ["word"]], "file_id", "word").agg(
+            parts.alias("parts"), F.sum("fitness").alias("fitness"), F.sum(words).alias("words")
+        )
+        sizes = (F.sum(F.when(is_word, F.col("parts")[topic])) for topic in range(len(odds)))
+        sums, (likelihood, *sizes) = materialize_measured(sums, F.array(F.sum("fitness") / F.sum(words), *sizes))
+
+        parts = [F.col("parts")[topic] for topic in range(len(odds))]
+        mixture = F.array(*(part / sum(parts) for part in parts)).alias("mixture")
+        chances = F.zip_with("parts", F.lit(sizes), lambda part, size: (part / size).cast("float")).alias("chances")
+        of_files, of_words = sums.where(~is_word), sums.where(is_word)
+        return cls(of_files.select("file_id", mixture), of_words.select("word", chances), likelihood)
+
+
+def _word_weights(counts: DataFrame, corpus_words: int | None) -> DataFrame:
+    """The share of each word's meetings with itself that chance does not explain, less if few files show it."""
     in_file = F.col("word_count").cast("double")
-    words = counts.groupBy("word").agg(
-        F.count("*").alias("files"),
-        F.sum(in_file).alias("in_corpus"),
-        F.sum(in_file * (in_file - 1) / F.col("file_words")).alias("meetings"),
+    files, in_corpus = F.count("*"), F.sum(in_file)
+    meetings = F.sum(in_file * (in_file - 1) / F.col("file_words"))
+    by_chance = in_corpus * (in_corpus - 1) / corpus_words
+    weight = (1 - F.try_divide(by_chance, meetings)) * (files - 1) / (files + 1)
+    return counts.groupBy("word").agg(F.greatest(weight, F.lit(_LEAST_WEIGHT)).alias("weight"))
+
+
+def _cluster_files(cells: DataFrame, clusters: int) -> DataFrame:
+    """Each file's ``cluster``, by the angles between random projections of the files' word vectors.
+
+    How well such a projection keeps angles does not depend on the size of the vocabulary. Square roots keep
+    one much repeated word from deciding a cluster.
+    """
+    draw = F.xxhash64("word")
+    projected = cells.groupBy("file_id", F.pmod(draw, F.lit(_START_DIMENSIONS)).cast("int").alias("place")).agg(
+        F.sum(F.signum(draw) * F.sqrt("word_count") * F.col("weight")).alias("value")
     )
-    by_chance = F.col("in_corpus") * (F.col("in_corpus") - 1) / corpus_words
-    is_bursty = (F.col("files") >= _MIN_FILES) & (F.col("meetings") >= by_chance * _MIN_BURSTINESS)
-    return words.where(is_bursty).select("word")
-
-
-def _cluster_files(cells: DataFrame, clusters: int, buckets: int) -> DataFrame:
-    """Each file's ``cluster``. Square roots keep one much repeated word from deciding it."""
-    entry = F.struct("bucket", F.sqrt("words").alias("root"))
-    files = cells.groupBy("file_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    # Spark has no function that builds a sparse vector, but reads one from the JSON form of its fields.
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(buckets).alias("size"),
-        F.col("entries.bucket").alias("indices"),
-        F.col("entries.root").alias("values"),
-    )
-    parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-    vectors = checkpoint(files.select("file_id", parsed["features"].alias("features")))
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster", seed=0)
-    return kmeans.fit(vectors).transform(vectors).select("file_id", "cluster")
+    # A last, tiny entry gives all vectors the same size and keeps any from being zero.
+    last = F.struct(F.lit(_START_DIMENSIONS).alias("place"), F.lit(1e-6).alias("value"))
+    listed = projected.groupBy("file_id").agg(F.collect_list(F.struct("place", "value")).alias("unordered"))
+    files = computed_once(listed, entries=F.array_append(F.sort_array("unordered"), last))
 
+    def after_zeros(entry: Column, number: Column) -> Column:
+        gap = entry["place"] - F.coalesce(F.get("entries", number - 1)["place"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(entry["value"]))
 
-def _fit_mixtures(cells: DataFrame, clusters: DataFrame, topics: int, passes: int) -> DataFrame:
-    """Each file's ``mixture``. The cells stay in place; a pass shuffles only sums per file and per bucket."""
-    numbers = range(topics)
-    weighed = cells.join(clusters, "file_id")
-    weights = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in numbers]
-    for _ in range(passes):
-        sums = materialize(_deal_out(weighed, weights))
-        in_files = sums.where(F.col("bucket").isNull()).select("file_id", F.col("sums").alias("in_file"))
-        in_buckets = sums.where(F.col("bucket").isNotNull())
-        sizes = in_buckets.agg(F.array(*(F.sum(F.col("sums")[topic]) for topic in numbers))).scalar()
-        chances = F.zip_with("sums", "sizes", lambda part, size: part / size).alias("chances")
-        model = in_buckets.withColumn("sizes", sizes).select("bucket", chances)
-        weighed = cells.join(in_files.hint("shuffle_hash"), "file_id").join(F.broadcast(model), "bucket")
-        weights = [F.col("in_file")[topic] * F.col("chances")[topic] for topic in numbers]
-    total = sum(F.col("in_file")[topic] for topic in numbers)
-    return in_files.select("file_id", F.transform("in_file", lambda part: part / total).alias("mixture"))
-
-
-def _deal_out(cells: DataFrame, weights: list[Column]) -> DataFrame:
-    """Deal each cell's words out to the topics by their weights, and give the ``sums`` per file and per bucket."""
-    named = {f"weight_{topic}": weight for topic, weight in enumerate(weights)}
-    scaled = cells.withColumns(named).withColumn("scale", F.col("words") / sum(map(F.col, named)))
-    sums = F.array(*(F.sum(F.col(name) * F.col("scale")) + _SMOOTHING for name in named))
-    return scaled.groupingSets([["file_id"], ["bucket"]], "file_id", "bucket").agg(sums.alias("sums"))
+    features = array_to_vector(F.flatten(F.transform("entries", after_zeros))).alias("features")
+    vectors = materialize(files.select("file_id", features))
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster", seed=0)
+    return kmeans.fit(vectors).transform(vectors).select("file_id", "cluster")
 
 
 def _leading_words(counts: DataFrame, topics: int, leading: int) -> DataFrame:
