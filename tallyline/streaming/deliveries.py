@@ -1,29 +1,27 @@
 """A live view of what each source delivers, to notice a broken one before the counts are due."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label
 from tallyline.layouts import ACCESS_LOG, Layout
-from tallyline.operators.aggregate import latest_per_key
+from tallyline.operators.ranking import with_position
+from tallyline.sources.scratch import cached
 from tallyline.sources.versioned import Batch
 from tallyline.streaming.base import StreamJob
 
-_DAY_SECONDS = 86_400
-
 
 class DeliveryMonitorStream(StreamJob):
     """Per folder and day of arrival: the lines, those malformed in ``layout``, and the last arrival.
 
-    A day is held in streaming state until the stream is ``memory`` past its end. Files must land in the
-    order of their ``arrived_at`` to within that; Spark reports older rows as dropped by the watermark.
+    Every line counts, in any order of batches. ``missed_days`` is the number of later days on which others
+    delivered before this source did again, if it ever did. It fell ``silent`` if that is over ``silent_after``.
+    Days without any delivery do not count, so neither a holiday nor a wrong date silences all sources.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = ACCESS_LOG, memory: str = "30 days"):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = ACCESS_LOG, silent_after: int = 3):
         super().__init__(spark, root)
-        self.layout, self.memory = layout, memory
+        self.layout, self.silent_after = layout, silent_after
         schema = (
             "folder string, arrival_date date, line_count bigint, malformed_count bigint, "
             "last_arrival timestamp_ntz, month string"
@@ -31,23 +29,31 @@ class DeliveryMonitorStream(StreamJob):
         self.days = self._table("days", schema, "month")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        # A watermark needs an instant. Counting days from 1970 keeps the session's time zone out of it.
-        midnight = F.timestamp_seconds(F.unix_date(F.to_date("arrived_at")).cast("bigint") * _DAY_SECONDS)
-        timed = self.layout.parse(lines, "raw_line").withColumn("day", midnight).withWatermark("day", self.memory)
-        days = timed.groupBy("folder", F.window("day", "1 day")).agg(
-            F.count("*").alias("line_count"),
-            F.count("reason").alias("malformed_count"),
-            F.max("arrived_at").alias("last_arrival"),
+        return self.layout.parse(lines, "raw_line").select(
+            "folder",
+            F.to_date("arrived_at").alias("arrival_date"),
+            F.lit(1).alias("line_count"),
+            F.col("reason").isNotNull().cast("int").alias("malformed_count"),
+            F.col("arrived_at").alias("last_arrival"),
         )
-        last = F.col("last_arrival")
-        return days.drop("window").withColumns({"arrival_date": F.to_date(last), "month": month_label(last)})
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.days.merge(rows, self._fullest, batch)
+        with cached(self._add_up(rows)) as changes:
+            self.days.merge(changes, self._add_up, batch)
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("month")
+        days = self.days.read().drop("month")
+        dates = with_position(days.select("arrival_date").distinct(), ["arrival_date"])
+        next_delivery = F.lead("pos", 1, dates.count() + 1).over(Window.partitionBy("folder").orderBy("pos"))
+        missed = (next_delivery - F.col("pos") - 1).alias("missed_days")
+        counted = days.join(dates, "arrival_date").select(*days.columns, missed)
+        return counted.withColumn("silent", F.col("missed_days") > self.silent_after)
 
     @staticmethod
-    def _fullest(days: DataFrame) -> DataFrame:
-        return latest_per_key(days, ["folder", "arrival_date"], ["line_count"])
+    def _add_up(days: DataFrame) -> DataFrame:
+        totals = days.groupBy("folder", "arrival_date").agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("malformed_count").alias("malformed_count"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
+        return totals.withColumn("month", month_label(F.col("arrival_date")))

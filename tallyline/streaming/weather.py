@@ -70,12 +70,18 @@ class RecordAlertStream(StreamJob):
         report = F.struct(*ARRIVAL_ORDER, "obs_date").alias("report")
         return as_contenders(reports(lines)).select("station", "kind", "strength", report)
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
+    def challengers(self, rows: DataFrame) -> DataFrame:
+        """The first report of each temperature that beats a standing record.
+
+        No later report of it can be a record, so a station's rows are folded to one per value before any shuffle.
+        """
+        firsts = rows.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))
         standing = self.records.read().withColumnRenamed("strength", "standing")
         beats = F.coalesce(F.col("strength") > F.col("standing"), F.lit(True))
-        challengers = rows.join(standing, ["station", "kind"], "left").where(beats)
-        # Only the first report of a temperature can be a record, so a station has one row per value.
-        with cached(challengers.groupBy("station", "kind", "strength").agg(F.min("report").alias("report"))) as firsts:
+        return firsts.join(standing, ["station", "kind"], "left").where(beats).drop("standing")
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(self.challengers(rows)) as firsts:
             # Alerts come first: a replay that still has to raise them must find the records as they were.
             self.alerts.append(self._find_alerts(firsts), batch)
             self.records.merge(firsts.drop("report"), self._strongest, batch)

@@ -73,13 +73,31 @@ def test_lines_far_out_of_order_are_neither_lost_nor_doubled(spark, tmp_path):
     assert_same_rows(counts, [(date(2020, 1, 1), 130, 0), (may(1), 1, 0)])
 
 
-def test_the_monitor_adds_up_a_day_across_batches_and_forgets_old_days(spark, configure, tmp_path):
+def test_the_monitor_adds_up_a_day_across_batches(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    job = DeliveryMonitorStream(spark, str(tmp_path), memory="2 days")
+    job = DeliveryMonitorStream(spark, str(tmp_path))
     times = datetime(2024, 5, 1), datetime(2024, 5, 1, 23, 59), datetime(2024, 5, 20)
     days = feed(job, *(file_rows(["u,d", None], n, None, time) for n, time in enumerate(times)))
-    assert_same_rows(days, [(None, may(1), 4, 2, times[1]), (None, may(20), 2, 1, times[2])])
-    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 1
+    assert_same_rows(days, [(None, may(1), 4, 2, times[1], 0, False), (None, may(20), 2, 1, times[2], 0, False)])
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_wrong_date_neither_blinds_the_monitor_nor_hides_a_silent_source(spark, tmp_path, direction):
+    def daily(folder, days):
+        return [row for day in days for row in file_rows(["u,d"], day, folder, datetime(2024, 5, day))]
+
+    batches = [file_rows(["u,d"], 0, "steady", datetime(2042, 5, 1)), daily("steady", range(1, 8))]
+    days = feed(DeliveryMonitorStream(spark, str(tmp_path)), *[*batches, daily("broken", range(1, 5))][::direction])
+    assert days.agg(F.sum("line_count")).first()[0] == 12
+    assert rows(days.where("silent").select("folder", "arrival_date", "missed_days")) == [("broken", may(4), 4)]
+
+
+def test_reports_are_folded_before_they_meet_the_standing_records(spark, awkward_dir, as_if_large, tmp_path, capsys):
+    job = RecordAlertStream(spark, str(tmp_path))
+    job.records.append(frame(spark, [("s", "high", 500)], job.records.schema))
+    job.challengers(job.transform(read_table(spark, awkward_dir, "station_lines"))).explain()
+    above_the_lines = capsys.readouterr().out.partition("FileScan")[0]
+    assert "partial_min" in above_the_lines.rpartition("Exchange")[2]
 
 
 def test_a_late_visit_joins_two_sessions_across_months(spark, tmp_path):
