@@ -13,7 +13,7 @@ from tallyline.operators.aggregate import count_by_key, sum_if
 from tallyline.operators.ranking import with_position
 from tallyline.operators.series import days_since_previous, days_until_next, run_id
 from tallyline.operators.skew import salted_join
-from tallyline.sources.scratch import checkpoint
+from tallyline.sources.scratch import materialize_measured
 
 
 def user_days(visits: DataFrame) -> DataFrame:
@@ -103,29 +103,37 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_survival(visits: DataFrame, lapse_days: int = 30, max_delay: int = 90) -> DataFrame:
+def lifetime_survival(visits: DataFrame, lapse_days: int = 30, max_delay: int | None = None) -> DataFrame:
     """For each year's new users, the share that stays beyond each number of weeks (Kaplan-Meier).
 
     A lifetime runs from the first visit to the last. It has ended if that is over ``lapse_days`` before
-    the log's last arrival; other users count only as far as they have been seen. One mistyped year would
-    stretch a lifetime, so a visit must have arrived 0 to ``max_delay`` days after its date.
+    the log's last arrival; other users count only as far as they have been seen.
+
+    Every visit counts, so a mistyped year stretches a lifetime. With ``max_delay``, a visit must have arrived
+    0 to that many days after its date, and the column ``visits_set_aside`` says how many did not.
     """
-    spans = checkpoint(
-        visits.where(arrival_delay("visit_date").between(0, max_delay))
-        .groupBy("user_name")
-        .agg(F.min("visit_date").alias("first"), F.max("visit_date").alias("last"), F.max("arrived_at").alias("seen"))
+    is_trusted = F.lit(True) if max_delay is None else arrival_delay("visit_date").between(0, max_delay)
+    dated = F.when(is_trusted, F.col("visit_date"))
+    users = visits.groupBy("user_name").agg(
+        F.min(dated).alias("first"),
+        F.max(dated).alias("last"),
+        F.max("arrived_at").alias("seen"),
+        F.count_if(~is_trusted).alias("set_aside"),
     )
-    lives = spans.select(
+    totals = F.struct(F.max("seen").cast("date"), F.sum("set_aside"))
+    spans, (last_arrival, set_aside) = materialize_measured(users, totals)
+    reported = [] if max_delay is None else [F.lit(set_aside).cast("bigint").alias("visits_set_aside")]
+    lives = spans.dropna(subset="first").select(
         F.year("first").alias("cohort_year"),
         (F.datediff("last", "first") / 7).cast("int").alias("weeks"),
-        (F.datediff(spans.agg(F.to_date(F.max("seen"))).scalar(), "last") > lapse_days).alias("ended"),
+        (F.datediff(F.lit(last_arrival), "last") > lapse_days).alias("ended"),
     )
     steps = lives.groupBy("cohort_year", "weeks").agg(F.count("*").alias("users"), F.count_if("ended").alias("lost"))
     curve = Window.partitionBy("cohort_year").orderBy("weeks")
     return (
         steps.withColumn("at_risk", F.sum("users").over(curve.orderBy(F.desc("weeks"))))
         .withColumn("survival", F.product(1 - F.col("lost") / F.col("at_risk")).over(curve))
-        .select("cohort_year", "weeks", "at_risk", "lost", "survival")
+        .select("cohort_year", "weeks", "at_risk", "lost", "survival", *reported)
     )
 
 

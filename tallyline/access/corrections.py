@@ -1,46 +1,12 @@
-"""How far daily counts are off: lines still on their way, lines delivered twice, and revised reports."""
+"""How far daily counts are off: lines delivered twice, and revised reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.bits import bit_of, stretch_of
-from tallyline.functions.dates import arrival_delay
-from tallyline.layouts.access import visits
 from tallyline.sources.tables import ARRIVAL_ORDER
 
 
-def nowcast_visits(lines: DataFrame, settle_days: int = 42) -> DataFrame:
-    """What each site's latest days will add up to once their late lines are in.
-
-    A day is settled after ``settle_days``. Settled days show what share of a site's visits has arrived
-    at each age, and a younger day's count is divided by that ``completeness``. It is null for a site
-    without settled days.
-    """
-    today = lines.agg(F.to_date(F.max("arrived_at"))).first()[0]
-    age, delay = F.datediff(F.lit(today), "visit_date"), arrival_delay("visit_date")
-    is_settled = age >= settle_days
-    # Settled visits are counted by the age at which they came, the others by the age that they have now.
-    ages = (
-        visits(lines)
-        .where(delay.between(0, settle_days))
-        .groupBy("folder", F.when(is_settled, delay).otherwise(age).alias("age"))
-        .agg(F.count_if(is_settled).alias("settled"), F.count_if(~is_settled).alias("visit_count"))
-    )
-    site = Window.partitionBy("folder")
-    completeness = F.try_divide(F.sum("settled").over(site.orderBy("age")), F.sum("settled").over(site))
-    return (
-        ages.withColumn("completeness", completeness)
-        .where(F.col("visit_count") > 0)
-        .select(
-            "folder",
-            F.date_sub(F.lit(today), F.col("age")).alias("visit_date"),
-            "visit_count",
-            "completeness",
-            F.try_divide("visit_count", "completeness").alias("expected_count"),
-        )
-    )
-
-
 def count_without_repeats(log: DataFrame) -> DataFrame:
     """Per date key of a parsed log: all its lines, those counted once per file and line, and the surplus."""
     line_no = F.col("line_no")

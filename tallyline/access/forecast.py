@@ -8,7 +8,7 @@ ones are negative.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.access.traffic import site_days
@@ -19,9 +19,11 @@ from tallyline.sources.scratch import checkpoint
 # A site's weekday shares lean on those of all sites until it has about this many visits of its own.
 _PRIOR_VISITS = 2000
 
+_MONTH_WEEKS, _QUARTER_WEEKS = 4, 12
 
-def forecast_traffic(visits: DataFrame, start: date, weeks: int = 4, training_weeks: int = 104) -> DataFrame:
-    """Forecast each known site's days from ``start`` on, using only earlier visits.
+
+def forecast_traffic(visits: DataFrame, start: date, weeks: int = 4) -> DataFrame:
+    """Forecast each known site's days from ``start`` on, using all earlier visits and no others.
 
     ``actual_count`` and ``naive_count``, the same weekday of the last known week, are there to compare.
     """
@@ -30,7 +32,7 @@ def forecast_traffic(visits: DataFrame, start: date, weeks: int = 4, training_we
     history = days.where(F.col("week") < 0)
     visit_date = F.date_add(F.lit(start), F.col("ahead") * 7 + F.col("weekday"))
     return (
-        _forecast_weeks(_weekly_totals(history, training_weeks), weeks)
+        _forecast_weeks(_weekly_totals(history), weeks)
         .join(_weekday_shares(history), "folder")
         .withColumn("visit_date", visit_date)
         .join(days.select("folder", "visit_date", "visit_count"), ["folder", "visit_date"], "left")
@@ -44,24 +46,32 @@ def forecast_traffic(visits: DataFrame, start: date, weeks: int = 4, training_we
     )
 
 
-def _weekly_totals(history: DataFrame, training_weeks: int) -> DataFrame:
-    """``visits`` per site and ``week`` since the site's first, with 0 for weeks without any."""
-    first_week = F.greatest(F.min("week"), F.lit(-training_weeks))
-    spans = history.groupBy("folder").agg(F.sequence(first_week, F.lit(-1)).alias("weeks"))
-    totals = history.groupBy("folder", "week").agg(F.sum("visit_count").alias("visits"))
-    calendar = spans.select("folder", F.explode("weeks").alias("week"))
-    return calendar.join(totals, ["folder", "week"], "left").fillna({"visits": 0})
+def _weekly_totals(history: DataFrame) -> DataFrame:
+    """``visits`` per site and ``week``, for the last known week and each that ends a quarter with any visit.
+
+    After a quarter without visits all features are 0, so further empty weeks would teach nothing.
+    """
+    week = F.col("week")
+    reached = F.array_union(F.sequence(week, F.least(week + _QUARTER_WEEKS - 1, F.lit(-1))), F.array(F.lit(-1)))
+    handed_on = history.withColumn("reached", F.explode(reached))
+    totals = handed_on.groupBy("folder", "reached").agg(sum_if(F.col("reached") == week, "visit_count"))
+    return totals.toDF("folder", "week", "visits")
 
 
 def _forecast_weeks(totals: DataFrame, weeks: int) -> DataFrame:
     """``expected`` visits per site and week ``ahead``, as a learned correction to the recent average."""
-    series = Window.partitionBy("folder").orderBy("week")
+    series, week = Window.partitionBy("folder").orderBy("week"), F.col("week")
+
+    def average(span: int) -> Column:
+        known = F.least(week - F.min(week).over(series) + 1, F.lit(span))
+        return F.sum("visits").over(series.rangeBetween(1 - span, 0)) / known
+
+    def outcome(later: int) -> Column:
+        return F.when(week + later < 0, F.coalesce(F.sum("visits").over(series.rangeBetween(later, later)), F.lit(0)))
+
+    outcomes = F.array(*(outcome(ahead + 1) for ahead in range(weeks)))
     origins = totals.withColumns(
-        {
-            "month": F.avg("visits").over(series.rowsBetween(-3, 0)),
-            "quarter": F.avg("visits").over(series.rowsBetween(-11, 0)),
-            "outcomes": F.array(*(F.lead("visits", ahead + 1).over(series) for ahead in range(weeks))),
-        }
+        {"month": average(_MONTH_WEEKS), "quarter": average(_QUARTER_WEEKS), "outcomes": outcomes}
     )
     cases = checkpoint(origins.select("*", F.posexplode("outcomes").alias("ahead", "outcome")))
     month, quarter = F.col("month"), F.col("quarter")

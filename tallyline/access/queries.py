@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.access import accounts, activity, audience, corrections, sketches, traffic
 from tallyline.access.churn import score_churn
 from tallyline.access.forecast import forecast_traffic
+from tallyline.access.nowcast import nowcast_visits
 from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS
 from tallyline.layouts.access import visits
 from tallyline.sources.scratch import materialize
@@ -137,7 +138,7 @@ def user_lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site's latest days will add up to once their late lines are in."""
-    return corrections.nowcast_visits(read_table(spark, data_dir, "access_lines"))
+    return nowcast_visits(read_table(spark, data_dir, "access_lines"))
 
 
 def daily_counts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

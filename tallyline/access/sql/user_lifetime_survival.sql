@@ -2,7 +2,6 @@ WITH lives AS (
     SELECT year(min(visit_date))::INT AS cohort_year, ((max(visit_date) - min(visit_date)) // 7)::INT AS weeks,
            (max(max(arrived_at)) OVER ())::DATE - max(visit_date) > 30 AS ended
     FROM visits
-    WHERE arrived_at::DATE - visit_date BETWEEN 0 AND 90
     GROUP BY user_name
 ),
 steps AS (

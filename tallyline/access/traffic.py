@@ -105,8 +105,8 @@ def spikes_and_drops(lines: DataFrame, ratio: float = 3, min_difference: int = 5
         counts[0].alias("visit_count"),
         F.sort_array(F.array(*counts[1:]))[_BASELINE_WEEKS // 2].alias("baseline"),
     )
-    first = lines.agg(F.date_add(F.to_date(F.min("arrived_at")), 7 * _BASELINE_WEEKS)).scalar()
-    last = lines.agg(F.date_sub(F.to_date(F.max("arrived_at")), 1)).scalar()
+    begun, ended = map(F.lit, lines.agg(F.to_date(F.min("arrived_at")), F.to_date(F.max("arrived_at"))).first())
+    first, last = F.date_add(begun, 7 * _BASELINE_WEEKS), F.date_sub(ended, 1)
     larger, smaller = F.greatest("visit_count", "baseline"), F.least("visit_count", "baseline")
     stands_out = (larger >= smaller * ratio) & (larger - smaller >= min_difference)
     kind = F.when(F.col("visit_count") > F.col("baseline"), "spike").otherwise("drop")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, time, timedelta
 from itertools import combinations
 
@@ -13,8 +14,8 @@ from tallyline.access.accounts import automated_accounts, repair_user_names
 from tallyline.access.activity import lifetime_survival, sample_users, user_days
 from tallyline.access.audience import audience_overlap, traffic_concentration
 from tallyline.access.churn import score_churn
-from tallyline.access.corrections import nowcast_visits
 from tallyline.access.forecast import forecast_traffic
+from tallyline.access.nowcast import nowcast_visits
 from tallyline.layouts.access import visits
 from tallyline.sources.tables import read_table
 from tests.support import VISIT_SCHEMA, assert_same_rows, data_folder, file_rows, frame, line_table, rows
@@ -137,6 +138,15 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark):
     assert_same_rows(forecast_traffic(past, cutoff).drop("actual_count"), rows(result.drop("actual_count")))
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    start = date(2024, 12, 2)
+    young = [("young", "u", start - timedelta(days=1))] * 10
+    growing = [("old", "u", start - timedelta(weeks=200 - n, days=1)) for n in range(30) for _ in range(10 + n)]
+    alone, taught = (forecast_traffic(frame(spark, known, VISIT_SCHEMA), start) for known in (young, young + growing))
+    before, now = (result.where("folder = 'young'").agg(F.sum("forecast")).first()[0] for result in (alone, taught))
+    assert before == pytest.approx(40) and abs(now - before) > 1
+
+
 def test_spellings_of_a_name_are_united_but_inner_differences_stay(spark):
     names = ["Ann", "Ann", " ANN\t", '" ann"', "a nn", '""', " "]
     repaired = repair_user_names(frame(spark, [(name,) for name in names], "user_name string"))
@@ -158,11 +168,37 @@ def test_concentration_is_zero_for_equal_users_and_high_for_one_giant(spark):
 
 def test_users_who_are_still_around_do_not_lower_the_survival_curve(spark):
     files = logins("abc", 0), logins("b", 14), logins("cd", 100), logins("a", -9000, delay=9001)
-    expected = [(2024, 0, 4, 1, 0.75), (2024, 2, 2, 1, 0.375), (2024, 14, 1, 0, 0.375)]
-    assert_same_rows(lifetime_survival(visits(line_table(spark, *files))), expected)
+    expected = [(2024, 0, 4, 1, 0.75, 1), (2024, 2, 2, 1, 0.375, 1), (2024, 14, 1, 0, 0.375, 1)]
+    assert_same_rows(lifetime_survival(visits(line_table(spark, *files)), max_delay=90), expected)
+
+
+def test_a_visit_counts_towards_a_lifetime_however_late_it_arrives(spark):
+    lines = line_table(spark, logins("a", 0), logins("a", 21, delay=200))
+    assert rows(lifetime_survival(visits(lines))) == [(2024, 3, 1, 1, 0.0)]
 
 
 def test_a_nowcast_recovers_the_final_count_of_a_steady_site(spark):
     files = [logins("abc", day) for day in range(20)] + [logins("d", day, delay=3) for day in range(18)]
     found = nowcast_visits(line_table(spark, *files), settle_days=4).drop("folder")
-    assert_same_rows(found, [(after(17), 4, 1.0, 4.0), (after(18), 3, 0.75, 4.0), (after(19), 3, 0.75, 4.0)])
+    expected = [(after(17), 4, 1.0, 4.0), (after(18), 3, 0.75, 4.0), (after(19), 3, 0.75, 4.0)]
+    assert_same_rows(found, [*expected, (after(20), 0, 0.0, 4.0)])
+
+
+def test_a_visit_200_days_late_keeps_the_nowcast_from_being_complete(spark):
+    lines = line_table(spark, logins("abc", 0), logins("d", 0, delay=200), logins("abc", 159))
+    assert rows(nowcast_visits(lines).where("visit_count > 0")) == [("f", after(159), 3, 0.75, 4.0)]
+
+
+@pytest.mark.parametrize("month", [2, 4, 6, 8, 10])
+def test_the_nowcast_of_an_earlier_day_beats_the_counts_of_that_day(spark, month):
+    lines = read_table(spark, data_folder("sf0.1"), "access_lines")
+    final = Counter({(site, day): n for site, day, n in rows(visits(lines).groupBy("folder", "visit_date").count())})
+    found = nowcast_visits(lines.where(F.to_date("arrived_at") <= date(2024, month, 15))).collect()
+    assert len(found) == 42 * len({site for site, _ in final})
+    # Nothing of the last day is ever in, which would be too easy a win.
+    due = [row for row in found if row.visit_date < date(2024, month, 15)]
+    estimated, counted = (
+        sum((row[name] - final[row.folder, row.visit_date]) ** 2 for row in due)
+        for name in ("expected_count", "visit_count")
+    )
+    assert estimated < counted
