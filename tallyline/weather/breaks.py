@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.layouts.station import with_degrees
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.series import by_date
-from tallyline.sources.scratch import checkpoint, materialize
+from tallyline.sources.scratch import materialize, materialize_measured
 from tallyline.weather.measures import midpoint
 from tallyline.weather.neighbours import find_neighbours, monthly_differences
 
@@ -21,38 +21,41 @@ _PAIR = ["station", "neighbour"]
 # A step is measured over this many months with data on either side, at least and at most.
 _MIN_MONTHS, _MAX_MONTHS = 6, 24
 
+# More passes than two centuries have room for steps. The search fails there instead of running for ever.
+_ENDLESS = 200 * 12 // _MIN_MONTHS
 
-def find_breaks(
-    days: DataFrame, stations: DataFrame, min_shift: float = 1.5, min_score: float = 6, max_passes: int = 10
-) -> DataFrame:
+
+def find_breaks(days: DataFrame, stations: DataFrame, min_shift: float = 1.5, min_score: float = 6) -> DataFrame:
     """Each station's level shifts: ``break_month``, the first at the new level, and the ``shift`` in degrees.
 
-    A step counts if it is at least ``min_shift`` degrees and ``min_score`` standard errors high. The
-    search ends when a pass finds nothing, or after ``max_passes``.
+    A step counts if it is at least ``min_shift`` degrees and ``min_score`` standard errors high. The search
+    ends when a pass finds nothing. A pass scores only the stations that the one before may have affected.
     """
     neighbours = find_neighbours(days, stations)
     midpoints = days.select("station", "obs_date", midpoint().alias("value"))
-    differences = materialize(monthly_differences(midpoints, neighbours).drop("own", "series"))
+    measured = monthly_differences(midpoints, neighbours).where(F.col("days") > 0)
+    differences = unsettled = materialize(measured.drop("own", "series"))
     breaks = None
-    for _ in range(max_passes):
-        found = materialize(_clearest_around(_clearest_steps(differences, min_shift, min_score), neighbours))
-        breaks = found if breaks is None else breaks.union(found)
-        if found.isEmpty():
-            break
-        differences = materialize(_without_steps(differences, found))
-    return breaks.groupBy("station", "break_month").agg(F.sum("shift").alias("shift"))
+    for _ in range(_ENDLESS):
+        steps, count = materialize_measured(_clearest_steps(unsettled, min_shift, min_score), F.count("*"))
+        found = _clearest_around(steps, neighbours)
+        if not count:
+            return breaks or found
+        so_far = (breaks.unionByName(found) if breaks else found).groupBy("station", "break_month")
+        breaks = materialize(so_far.agg(F.sum("shift").alias("shift")))
+        stepping = steps.select("station")
+        affected = stepping.union(neighbours.join(stepping.toDF("neighbour"), "neighbour").select("station"))
+        unsettled = _without_breaks(differences.join(affected, "station", "left_semi"), breaks)
+    raise RuntimeError(f"the search for level shifts has not settled after {_ENDLESS} passes")
 
 
 def adjust_series(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Every station day, also at the station's latest level. ``next_break`` ends the day's segment."""
-    days = materialize(days)
-    steps = F.collect_list(F.struct("break_month", "shift")).alias("steps")
-    later = F.filter("steps", lambda step: step.break_month > F.col("obs_date"))
-    adjustment = F.coalesce(F.aggregate(later, F.lit(0.0), lambda total, step: total + step.shift), F.lit(0.0))
+    days, later = materialize(days), _steps_after("obs_date")
     return (
         with_degrees(days)
-        .join(find_breaks(days, stations).groupBy("station").agg(steps), "station", "left")
-        .withColumns({"next_break": F.array_min(later.break_month), "adjustment": adjustment})
+        .join(_by_station(find_breaks(days, stations)), "station", "left")
+        .withColumns({"next_break": F.array_min(later.break_month), "adjustment": _total_shift(later)})
         .withColumns({f"adjusted_{name}": F.col(name) + F.col("adjustment") for name in ("high", "low")})
         .drop("steps")
     )
@@ -77,7 +80,7 @@ def _clearest_steps(differences: DataFrame, min_shift: float, min_score: float)
         .where((F.col("votes") >= 2) & (F.abs("shift") >= min_shift) & (F.col("score") >= min_score))
     )
     clearest = top_per_group(steps, ["station"], ["score:desc", "break_month"], 1)
-    return checkpoint(clearest.select("station", "break_month", "shift", "score"))
+    return clearest.select("station", "break_month", "shift", "score")
 
 
 def _mean_by_days(value: Column, frame: WindowSpec) -> Column:
@@ -98,13 +101,24 @@ def _clearest_around(steps: DataFrame, neighbours: DataFrame) -> DataFrame:
     return steps.join(best_rival, "station", "left").where(F.coalesce(wins, F.lit(True))).drop("score", "rival")
 
 
-def _without_steps(differences: DataFrame, steps: DataFrame) -> DataFrame:
-    """Lift the months before each step to the level after it, on both sides of every pair."""
+def _without_breaks(differences: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Lift the months before each break to the level after it, on both sides of every pair."""
     for side, sign in zip(_PAIR, (1, -1)):
-        lift = F.when(F.col("month") < F.col("break_month"), F.col("shift") * sign).otherwise(0.0)
         differences = (
-            differences.join(steps.withColumnRenamed("station", side), side, "left")
-            .withColumn("difference", F.col("difference") + lift)
-            .drop("break_month", "shift")
+            differences.join(_by_station(breaks).withColumnRenamed("station", side), side, "left")
+            .withColumn("difference", F.col("difference") + sign * _total_shift(_steps_after("month")))
+            .drop("steps")
         )
     return differences
+
+
+def _by_station(breaks: DataFrame) -> DataFrame:
+    return breaks.groupBy("station").agg(F.sort_array(F.collect_list(F.struct("break_month", "shift"))).alias("steps"))
+
+
+def _steps_after(date: str) -> Column:
+    return F.filter("steps", lambda step: step.break_month > F.col(date))
+
+
+def _total_shift(steps: Column) -> Column:
+    return F.coalesce(F.aggregate(steps, F.lit(0.0), lambda total, step: total + step.shift), F.lit(0.0))

@@ -1,6 +1,6 @@
 """Stations compared with, and grouped with, the stations around them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import cartesian, is_located
@@ -38,19 +38,18 @@ def beside_neighbours(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     months = by_month.agg(F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("series"))
     themselves = neighbours.select("station", F.col("station").alias("neighbour")).distinct()
     is_own = F.col("station") == F.col("neighbour")
-    gathered = (
+    return (
         salted_join(neighbours.union(themselves), months, "neighbour")
         .groupBy("station", "month")
         .agg(
-            F.first(F.when(is_own, F.col("series")), ignorenulls=True).alias("own"),
+            F.coalesce(F.first(F.when(is_own, F.col("series")), ignorenulls=True), F.create_map()).alias("own"),
             F.collect_list(F.when(~is_own, F.struct("neighbour", "series"))).alias("others"),
         )
     )
-    return gathered.where(F.col("own").isNotNull())
 
 
 def monthly_differences(values: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per station, neighbour and month: the median ``difference`` over their shared ``days``.
+    """Per station, neighbour and month: the median ``difference`` over their shared ``days``, if any.
 
     A single spike cannot move a median. The two months themselves come along as ``own`` and ``series``.
     """
@@ -59,7 +58,7 @@ def monthly_differences(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     compared = computed_once(pairs, daily=F.sort_array(daily)).withColumns(
         {"difference": median_of_sorted(F.col("daily")), "days": F.size("daily")}
     )
-    return compared.where(F.col("days") > 0).drop("daily")
+    return compared.drop("daily")
 
 
 def _stored_highs(days: DataFrame) -> DataFrame:
@@ -67,20 +66,29 @@ def _stored_highs(days: DataFrame) -> DataFrame:
 
 
 def estimate_missing_highs(days: DataFrame, stations: DataFrame, min_days: int = 5) -> DataFrame:
-    """Highs for the dates on which a station has none but a neighbour has, in months that it partly covers.
+    """Highs for the dates on which a station has none but a neighbour has, from its first month to its last.
 
-    Each neighbour's high is shifted by their difference in that month, which must rest on ``min_days``
-    shared days. Unlike a straight line, this can restore an extreme that fell into the gap.
+    Each neighbour's high is shifted by their difference in that month, if it rests on ``min_days`` shared
+    days, or else by the mean of those of the nearest such months before and after. So a gap may have any
+    length. Unlike a straight line, this can restore an extreme that fell into it.
     """
     highs = _stored_highs(days)
-    pairs = monthly_differences(highs, find_neighbours(highs, stations)).where(F.col("days") >= min_days)
-    missing = F.map_filter("series", lambda day, _: ~F.map_contains_key("own", day))
-    guesses = pairs.select("station", "month", "difference", F.explode(missing).alias("obs_date", "value"))
-    estimates = guesses.groupBy("station", "month", "obs_date").agg(
-        degrees(F.avg(F.col("value") + F.col("difference"))).alias("estimated_high"),
+    month = F.trunc("obs_date", "month")
+    lifetimes = highs.groupBy("station").agg(F.min(month).alias("opened"), F.max(month).alias("closed"))
+    pairs = monthly_differences(highs, find_neighbours(highs, stations)).join(lifetimes, "station")
+
+    measured, pair = F.when(F.col("days") >= min_days, F.col("difference")), Window.partitionBy("station", "neighbour")
+    before, after = (F.last(measured, True).over(pair.orderBy(order("month"))) for order in (F.asc, F.desc))
+    gaps = pairs.where(F.col("month").between(F.col("opened"), F.col("closed"))).select(
+        "station",
+        F.coalesce((before + after) / 2, before, after).alias("offset"),
+        F.map_filter("series", lambda day, _: ~F.map_contains_key("own", day)).alias("missing"),
+    )
+    guesses = gaps.dropna(subset="offset").select("station", "offset", F.explode("missing").alias("obs_date", "value"))
+    return guesses.groupBy("station", "obs_date").agg(
+        degrees(F.avg(F.col("value") + F.col("offset"))).alias("estimated_high"),
         F.count("*").cast("int").alias("neighbour_count"),
     )
-    return estimates.drop("month")
 
 
 def check_against_neighbours(days: DataFrame, stations: DataFrame, max_degrees: int = 15) -> DataFrame:

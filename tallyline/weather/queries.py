@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.intake.merges import StationDays
 from tallyline.layouts import EXTREMES, STATION_READINGS
 from tallyline.layouts.station import reports, station_days, with_degrees
 from tallyline.operators.reshape import pool_measures
 from tallyline.operators.sorting import sort_records
+from tallyline.sources.files import exists
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_records, write_records
@@ -31,7 +33,9 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_days(_reports(spark, data_dir))
+    """The days that merges keep in the folder ``station_days``, if there is one, or else those of the lines."""
+    store = f"{data_dir}/station_days"
+    return StationDays(spark, store).days() if exists(spark, store) else station_days(_reports(spark, data_dir))
 
 
 def _rain_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,33 +6,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.aggregate import sum_if
 from tallyline.weather.measures import as_contenders, obs_year, temperature_of
 from tallyline.weather.series import without_spikes
 
 _EULER_GAMMA = 0.5772156649015329
 
+# A calendar month with fewer values than this marks the season only if no other has as many.
+_LEAST_MONTH_DAYS = 10
+
 
 def return_levels(
-    days: DataFrame, periods: Sequence[int] = (10, 50, 100), min_years: int = 5, min_days: int = 10
+    days: DataFrame,
+    periods: Sequence[int] = (10, 50, 100),
+    min_years: int = 5,
+    min_days: int = 10,
+    min_percent: int = 70,
 ) -> DataFrame:
     """The high and the low that each station can expect to be passed once in each of ``periods`` years.
 
     A Gumbel distribution is fitted to the yearly extremes by their first two L-moments (Hosking, 1990).
-    One-day spikes are taken out first. A year counts if it has ``min_days`` values, and a station if it has
-    ``min_years`` such years.
+    One-day spikes are taken out first. A year counts for highs only if it covers the station's warm season,
+    and for lows its cold season: with ``min_days`` values, and ``min_percent`` of those of the best covered
+    year. The others are reported as ``years_set_aside``. A station needs ``min_years`` years that count.
     """
     strength, series = F.col("strength"), Window.partitionBy("station", "kind")
+    covered = F.col("season_days")
+    counts = (covered >= min_days) & (covered * 100 >= F.max(covered).over(series) * min_percent)
     years = (
-        as_contenders(without_spikes(days))
-        .groupBy("station", "kind", obs_year())
-        .agg(F.max(strength).alias("strength"), F.count("*").alias("days"))
-        .where(F.col("days") >= min_days)
+        _yearly_extremes(as_contenders(without_spikes(days)))
+        .withColumns({"counts": counts, "years": F.count("*").over(series)})
+        .where("counts")
         .withColumn("place", F.row_number().over(series.orderBy(strength)))
     )
     count, mean = F.count("*"), F.avg(strength)
     dispersion = F.try_divide(2 * F.avg(F.col("place") * strength) - (count + 1) * mean, count - 1)
     fits = years.groupBy("station", "kind").agg(
         count.cast("int").alias("year_count"),
+        (F.max("years") - count).cast("int").alias("years_set_aside"),
         F.max(strength).alias("record"),
         mean.alias("mean"),
         (dispersion / math.log(2)).alias("scale"),
@@ -42,7 +53,21 @@ def return_levels(
         fits.where(F.col("year_count") >= min_years)
         .withColumn("period_years", F.explode(F.lit(list(periods))))
         .withColumns({"temperature": temperature_of(level), "record": temperature_of(F.col("record"))})
-        .select("station", "kind", "period_years", "temperature", "record", "year_count")
+        .select("station", "kind", "period_years", "temperature", "record", "year_count", "years_set_aside")
+    )
+
+
+def _yearly_extremes(values: DataFrame) -> DataFrame:
+    """Each year's ``strength``, and its ``season_days`` in the station's most extreme month and the two beside it."""
+    months = values.groupBy("station", "kind", obs_year(), F.month("obs_date").alias("month")).agg(
+        F.max("strength").alias("strength"), F.sum("strength").alias("total"), F.count("*").alias("days")
+    )
+    total, days = (F.sum(name).over(Window.partitionBy("station", "kind", "month")) for name in ("total", "days"))
+    ranked = months.withColumn("rank", F.struct(days >= _LEAST_MONTH_DAYS, total / days, "month"))
+    peaked = ranked.withColumn("peak", F.max("rank").over(Window.partitionBy("station", "kind"))["month"])
+    in_season = F.pmod(F.col("month") - F.col("peak") + 1, F.lit(12)) <= 2
+    return peaked.groupBy("station", "kind", "obs_year").agg(
+        F.max("strength").alias("strength"), sum_if(in_season, "days").alias("season_days")
     )
 
 

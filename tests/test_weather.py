@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.intake.merges import StationDays
+from tallyline.sources.tables import read_table
 from tallyline.weather import queries, series
-from tallyline.weather.breaks import adjust_series
+from tallyline.weather.breaks import adjust_series, find_breaks
 from tallyline.weather.climate import year_effects
 from tallyline.weather.events import regional_heat_events
 from tallyline.weather.models import cluster_climates, predict_next_high
@@ -61,6 +63,19 @@ def test_neighbours_restore_a_peak_that_fell_into_a_long_gap(spark):
     assert_same_rows(found.where("station = 's'"), [("s", today, weather[today] / 10, 1) for today in gap])
 
 
+def test_neighbours_fill_an_outage_of_two_whole_months(spark):
+    chance = random.Random(11)
+    weather = {day(n): 600 + chance.randrange(200) for n in range(2, 184)}
+    gap = [today for today in weather if today.month in (3, 4)]
+    records = [("s", today, high, 0) for today, high in weather.items() if today not in gap and today.month < 6]
+    for code, offset in (("hill", -70), ("dale", 30)):
+        records += [(code, today, high + offset + chance.randint(-5, 5), 0) for today, high in weather.items()]
+    places = [(code, None, None, 45.0, 7 + n / 10) for n, code in enumerate(["s", "hill", "dale"])]
+    found = estimate_missing_highs(frame(spark, records, DAY_SCHEMA), frame(spark, places, STATION_SCHEMA))
+    assert len(gap) == 61
+    assert sorted(rows(found)) == [("s", today, pytest.approx(weather[today] / 10, abs=0.8), 2) for today in gap]
+
+
 def test_outages_lie_between_covered_days(spark):
     highs = [None, None, None, 1, ABSENT, None, ABSENT, 1, ABSENT, None, 1, None, None, None]
     assert rows(series.outages(daily(spark, highs))) == [("s", day(4), day(6), 3, 1)]
@@ -97,6 +112,24 @@ def test_return_levels_recover_a_known_distribution_despite_a_spike(spark):
     assert dict(rows(levels)) == {years: pytest.approx(quantile(1 - 1 / years), abs=0.2) for years in (10, 50, 100)}
 
 
+def test_a_winter_fragment_is_no_yearly_high(spark):
+    def hundred_year_high(records):
+        return return_levels(frame(spark, records, DAY_SCHEMA), periods=[100]).first()
+
+    chance, dates = random.Random(12), [date(2010, 1, 1) + timedelta(days=n) for n in range(3652 + 10)]
+    highs = [int(600 - 250 * math.cos(n / 58.13) + chance.gauss(0, 30)) for n in range(len(dates))]
+    records = [("s", today, high, None) for today, high in zip(dates, highs)]
+    before, after = hundred_year_high(records[:-10]), hundred_year_high(records)
+    assert after.temperature == pytest.approx(before.temperature)
+    assert (after.year_count, before.years_set_aside, after.years_set_aside) == (10, 0, 1)
+
+
+def test_analyses_start_from_merged_station_days_without_the_lines(spark, awkward_dir, tmp_path):
+    StationDays(spark, f"{tmp_path}/station_days").merge(read_table(spark, awkward_dir, "station_lines"), "all")
+    expected = rows(queries.station_yearly_summary(spark, awkward_dir))
+    assert_same_rows(queries.station_yearly_summary(spark, str(tmp_path)), expected)
+
+
 def test_year_effects_equal_a_plain_iteration(spark):
     chance = random.Random(9)
     means = [
@@ -155,6 +188,20 @@ def test_planted_shifts_are_undone_and_sound_neighbours_are_left_alone(spark):
         assert row.adjusted_high == row.high + row.adjustment
 
 
+def test_the_search_goes_on_until_all_shifts_of_a_station_are_found(spark):
+    chance = random.Random(13)
+    shifts = {date(1953 + 5 * n, 1, 1): (3.0 + n / 4) * (-1) ** n for n in range(12)}
+    records = []
+    for today in (date(year, month, n) for year in range(1950, 2012) for month in range(1, 13) for n in (5, 15, 25)):
+        moved = sum(shift for start, shift in shifts.items() if today >= start)
+        for code in "abcd":
+            tenths = int((50 + moved * (code == "a") + chance.gauss(0, 0.4)) * 10)
+            records.append((code, today, tenths, tenths))
+    stations = frame(spark, [(code, None, None, 45 + n / 10, 7.0) for n, code in enumerate("abcd")], STATION_SCHEMA)
+    found = sorted(rows(find_breaks(frame(spark, records, DAY_SCHEMA), stations)))
+    assert found == [("a", start, pytest.approx(shift, abs=0.4)) for start, shift in shifts.items()]
+
+
 def test_climate_clusters_find_separate_groups_of_unequal_size(spark):
     chance, records = random.Random(11), []
     for climate, size in enumerate([1, 40, 3, 12, 1, 5]):
