@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.skew import HotKeys
-from tallyline.sources.scratch import cached, checkpoint, materialize
+from tallyline.sources.scratch import cached, materialize, materialize_measured
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node``, from links that lead from ``source`` to ``target`` with a ``weight``.
 
-    The links are shuffled once and stay in place; an iteration moves only scores, and checkpoints them.
+    The links are shuffled once and stay in place; an iteration moves only scores, and stores them.
     A node with very many links has them spread over several tasks.
     """
     node_count = max(nodes.count(), 1)
 
-    def scores_from(received: DataFrame) -> DataFrame:
+    def scores_from(received: DataFrame, travelled: float | None) -> DataFrame:
         # Scores add up to 1, so whatever did not travel along a link is spread evenly over all nodes.
-        spread = (1 - received.agg(F.sum("received")).scalar()) / node_count
+        spread = (1 - (travelled or 0.0)) / node_count
         return received.select("source", (F.col("received") + spread).alias("score"))
 
     links = materialize(links)
@@ -28,13 +28,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     # A link of no weight from each node to itself keeps the nodes that nothing leads to.
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
 
-    received = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received"))
+    received, travelled = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received")), 0.0
     with cached(hubs.spread(shares).repartition(*hubs.join_columns).sortWithinPartitions("target")) as placed:
         for _ in range(iterations):
-            scores = hubs.replicate(scores_from(received)).hint("shuffle_hash")
+            scores = hubs.replicate(scores_from(received, travelled)).hint("shuffle_hash")
             targets = placed.join(scores, hubs.join_columns).groupBy(F.col("target").alias("source"))
-            received = checkpoint(targets.agg(F.sum(F.col("score") * F.col("share")).alias("received")))
-    return scores_from(received).withColumnRenamed("source", "node")
+            sums = targets.agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            received, travelled = materialize_measured(sums, F.sum("received"))
+    return scores_from(received, travelled).withColumnRenamed("source", "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,13 +49,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     graph = materialize(edges.select(F.inline(both_ways)))
-    steps = []
-    while not steps or not graph.isEmpty():
+    steps, edges_left = [], True
+    while edges_left:
         smallest = F.least(F.xxhash64("a"), F.min(F.xxhash64("b")))
-        merged = checkpoint(graph.groupBy("a").agg(smallest).toDF("node", "into"))
+        merged = materialize(graph.groupBy("a").agg(smallest).toDF("node", "into"))
         renamed = graph.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         between = renamed.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b")
-        graph = materialize(between.toDF("a", "b").distinct())
+        graph, edges_left = materialize_measured(between.toDF("a", "b").distinct(), F.count("*"))
         steps.append(merged)
     return _follow(steps)
 
