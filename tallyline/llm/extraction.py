@@ -2,11 +2,12 @@
 
 Each line has a ratio of plain characters to tags. Link text does not count, nor does what the markup itself
 calls a menu, advert, comment and so on. The ratios are smoothed with a Gaussian, and a threshold splits them
-into two clusters. The upper cluster selects the content region. That region is then widened to the element
-that holds it, so that the article keeps its headings and short paragraphs.
+into two clusters. The dense lines of the upper cluster select the content region, helped by the page's title.
+That region is then widened within its element, so that the article keeps its headings and short paragraphs.
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import Column
 from tallyline.llm.arrays import offsets_of, over_texts
 from tallyline.llm.html_lines import HEADINGS, PROSE, TABLE, Element, Line, read_lines
 
-# How much more a region counts if the markup calls it the article, or if it holds or follows the title.
-_ARTICLE_FACTOR = 4
-_TITLE_FACTOR = 4
+# How much more a dense line counts than another, and a run of lines for each sign that it is the article.
+_DENSE_FACTOR = 4
+_SIGN_FACTOR = 4
+_LINES_AFTER_TITLE = 2
 _PAGE_ENDS = ("banner", "contentinfo", "footer", "header", "masthead")
 
 
@@ -45,10 +47,7 @@ def content_blocks(html: str, smoothing: float = 1.0) -> list[str]:
     if not page.ratios.any():
         return []
     smoothed = gaussian_smooth(page.ratios, smoothing)
-    is_dense = (smoothed >= cluster_threshold(smoothed)) & (page.ratios > 0)
-    is_dense[page.ratios.argmax()] = True
-    dense = np.flatnonzero(is_dense).tolist()
-    return [line.text for line in page.content(page.region(dense), dense)]
+    return [line.text for line in page.article(smoothed >= cluster_threshold(smoothed))]
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -69,13 +68,17 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 class _Page:
-    """The lines of a page with their ratios, and the elements that they lie in."""
+    """The lines of a page with their ratios, and the elements that they lie in.
+
+    A block's *container* is the nearest element that groups paragraphs. Blocks have the same *path* if they
+    and all their ancestors agree in tag and classes.
+    """
 
     def __init__(self, html: str):
-        self._lines, blocks = read_lines(html)
+        self._lines, blocks, window_title = read_lines(html)
         self._plain = np.array([len(line.text) - line.linked for line in self._lines], np.int64)
         self._plain_before = offsets_of(self._plain)
-        self._titles_before = offsets_of(np.array([line.block.tag == "h1" for line in self._lines], np.int64))
+        self._h1_before = offsets_of(np.array([line.block.tag == "h1" for line in self._lines], np.int64))
         self._furniture, self._articles, self._containers, self._paths = {None: None}, {None: None}, {}, {None: -1}
         path_numbers = {}
         for block in blocks:
@@ -89,43 +92,62 @@ class _Page:
         is_excluded = [bool(self._furniture[line.block]) or _is_menu(line) for line in self._lines]
         self._is_candidate = ~np.array(is_excluded, bool)
         self._candidates_before = offsets_of(self._is_candidate)
+        is_title = np.array([_is_title(line, window_title) for line in self._lines], bool)
+        self._titles = np.flatnonzero(is_title & self._is_candidate)
         tags = np.array([max(line.tags, 1) for line in self._lines], np.int64)
         # On a log scale, one very long paragraph does not form the upper cluster on its own.
         self.ratios = np.log1p(self._plain * self._is_candidate / tags)
 
-    def region(self, dense: list[int]) -> Element:
-        """The element that holds the main run of dense lines."""
-        votes = Counter()
-        for number in dense:
-            votes[self._containers[self._lines[number].block]] += self._plain[number]
-        title = self._title()
-
-        def weight(container: Element) -> float:
-            is_titled = title is not None and self._leads_into(title, container)
-            return votes[container] * _ARTICLE_FACTOR ** bool(self._articles[container]) * _TITLE_FACTOR**is_titled
-
-        best = max(votes, key=weight)
-        if (article := self._articles[best]) and article.tag == "article":
+    def article(self, is_dense: np.ndarray) -> list[Line]:
+        """The title, the span of the main run's dense lines, and the lines around it that go with them."""
+        first = self._main_run(is_dense)
+        body = self._lines[first].block
+        region = self._region(body, is_dense)
+        inside = [number for number in range(region.first_line, region.end_line) if self._is_candidate[number]]
+        span = [first, *(n for n in inside if is_dense[n] and self._paths[self._lines[n].block] == self._paths[body])]
+        start, end = min(span), max(span)
+
+        fitting = {n for n in inside if self._goes_with(self._lines[n].block, body, region, start <= n <= end)}
+        if region.tag in ("", "body", "html"):
+            # No element bounds the article, so it ends at the first foreign line on either side.
+            outwards = range(start, -1, -1), range(end, len(self._lines))
+            fitting &= set(range(start, end)).union(*(takewhile(fitting.__contains__, side) for side in outwards))
+        if (title := self._title_over(first, min(fitting))) is not None:
+            fitting.add(title)
+        return [self._lines[number] for number in sorted(fitting)]
+
+    def _main_run(self, is_dense: np.ndarray) -> int:
+        """The first line of the weightiest run, which is the lines of one path in one container."""
+        firsts, votes = {}, Counter()
+        for number in np.flatnonzero(self.ratios).tolist():
+            block = self._lines[number].block
+            first = firsts.setdefault((self._containers[block], self._paths[block]), number)
+            if block.tag not in HEADINGS:
+                votes[first] += self._plain[number] * (_DENSE_FACTOR if is_dense[number] else 1)
+        return max(firsts.values(), key=lambda first: votes[first] * _SIGN_FACTOR ** self._signs(first))
+
+    def _signs(self, first: int) -> int:
+        """How many signs there are that the article's text begins with this line."""
+        block = self._lines[first].block
+        container = self._containers[block]
+        title = self._title_over(first, container.first_line)
+        is_marked = self._articles[container] is not None
+        is_titled, opens_under_title = title is not None, self._title_over(first, first) is not None
+        holds_title = is_titled and title >= container.first_line
+        return is_marked + is_titled + opens_under_title + holds_title + (block.tag == "p")
+
+    def _region(self, body: Element, is_dense: np.ndarray) -> Element:
+        """The element that holds the whole article, given one of its paragraphs."""
+        region = self._containers[body]
+        if (article := self._articles[region]) and article.tag == "article":
             return article
         # An article may be cut into sections, which look alike. Bare elements look alike by chance.
-        is_marked = best.tag == "section" or best.kind.strip() != best.tag
-        alike = [other for other in votes if self._paths[other] == self._paths[best]] if is_marked else [best]
-        while best.first_line > alike[0].first_line or best.end_line < alike[-1].end_line:
-            best = best.parent
-        return best
-
-    def content(self, region: Element, dense: list[int]) -> list[Line]:
-        """The title and the lines of a region, without furniture and without stray boxes at its ends."""
-        numbers = [number for number in range(region.first_line, region.end_line) if self._is_candidate[number]]
-        if region.tag != "article":
-            inside = (number for number in dense if region.first_line <= number < region.end_line)
-            longest = self._lines[max(inside, key=self._plain.__getitem__)].block
-            fitting = [number for number in numbers if self._goes_with(self._lines[number].block, longest, region)]
-            numbers = [number for number in numbers if fitting[0] <= number <= fitting[-1]]
-        title = self._title()
-        if title is not None and title < numbers[0] and self._leads_into(title, region):
-            numbers.insert(0, title)
-        return [self._lines[number] for number in numbers]
+        if region.tag == "section" or region.has_class:
+            dense = np.flatnonzero(is_dense & self._is_candidate)
+            for number in (n for n in dense if self._paths[self._lines[n].block] == self._paths[body]):
+                while not region.first_line <= number < region.end_line:
+                    region = region.parent
+        return region
 
     def _furniture_of(self, block: Element) -> str | None:
         inherited = self._furniture[block.parent]
@@ -137,7 +159,7 @@ class _Page:
             return None if block.tag in HEADINGS else "article header"
         # A form or layout wrapper around the title and most of the text is the page itself.
         plain = self._plain_before[block.end_line] - self._plain_before[block.first_line]
-        has_title = self._titles_before[block.end_line] > self._titles_before[block.first_line]
+        has_title = self._h1_before[block.end_line] > self._h1_before[block.first_line]
         is_page = has_title and 2 * plain > self._plain_before[-1] and block.furniture not in _PAGE_ENDS
         return None if is_page else block.furniture
 
@@ -150,21 +172,30 @@ class _Page:
             return block.tag == "td" and lines > 1
         return not (lines == 1 and self._lines[block.first_line].block is block)
 
-    def _goes_with(self, block: Element, longest: Element, region: Element) -> bool:
-        """Whether a block is of the kind of the region's longest one, or running text beside it."""
+    def _goes_with(self, block: Element, body: Element, region: Element, is_in_span: bool) -> bool:
+        """Whether a block of the region belongs to the article whose paragraphs are like ``body``."""
+        if self._paths[block] == self._paths[body]:
+            return True
         container = self._containers[block]
-        is_beside = container is region or self._paths[container] == self._paths[self._containers[longest]]
         is_running_text = block.tag in PROSE or block.tag in TABLE or block is container
-        return self._paths[block] == self._paths[longest] or is_beside and is_running_text
-
-    def _title(self) -> int | None:
-        titles = np.flatnonzero(np.diff(self._titles_before) * self._is_candidate)
-        return int(titles[0]) if len(titles) else None
-
-    def _leads_into(self, title: int, element: Element) -> bool:
-        """Whether the title lies in the element, or before it with at most a byline between."""
-        between = self._candidates_before[element.first_line] - self._candidates_before[title + 1]
-        return bool(title < element.end_line and between <= 1)
+        if is_in_span or region.tag == "article":
+            is_inset = not is_running_text and block.has_class and body.tag in PROSE
+            return not is_inset
+        is_beside = container is region or self._paths[container] == self._paths[self._containers[body]]
+        return is_running_text and is_beside
+
+    def _title_over(self, line: int, top: int) -> int | None:
+        """The last title up to ``line``, unless more than a byline lies between it and the line ``top``."""
+        earlier = self._titles[: np.searchsorted(self._titles, line, side="right")]
+        if len(earlier) and self._candidates_before[top] - self._candidates_before[earlier[-1]] <= _LINES_AFTER_TITLE:
+            return int(earlier[-1])
+        return None
+
+
+def _is_title(line: Line, window_title: str) -> bool:
+    if line.block.tag in HEADINGS:
+        return line.block.tag == "h1" or line.text in window_title
+    return line.text == window_title
 
 
 def _is_menu(line: Line) -> bool:

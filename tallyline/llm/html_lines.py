@@ -65,6 +65,10 @@ class Element:
     first_line: int = 0
     end_line: int = 0
 
+    @property
+    def has_class(self) -> bool:
+        return self.kind.strip() != self.tag
+
 
 @dataclass(eq=False)
 class Line:
@@ -76,12 +80,12 @@ class Line:
     block: Element
 
 
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page in order, and its block elements, each before those inside it."""
+def read_lines(html: str) -> tuple[list[Line], list[Element], str]:
+    """The lines of a page in order, its block elements, each before those inside it, and its window title."""
     reader = _LineReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
-    return reader.lines, reader.blocks
+    return reader.lines, reader.blocks, " ".join("".join(reader.title).split())
 
 
 class _LineReader(HTMLParser):
@@ -90,6 +94,7 @@ class _LineReader(HTMLParser):
         root = Element("")
         root.block = root
         self.lines: list[Line] = []
+        self.title: list[str] = []
         self.blocks = [root]
         self._open, self._open_tags = [root], Counter()
         self._parts, self._tags, self._linked = [], 0, 0
@@ -118,6 +123,8 @@ class _LineReader(HTMLParser):
         if not inner.is_unseen:
             self._parts.append(data)
             self._linked += len(data.strip()) if inner.is_link else 0
+        elif inner.tag == "title":
+            self.title.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. The inherited method fails on sections that it does not know."""

@@ -36,6 +36,10 @@ LAYOUTS = {
     "flat": f"{LINKS}<div>Buy now!</div>{TITLE}{BODY}{LINKS}<div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>Buy now!<tr><td>Imprint</table>",
     "only divs": f"{LINKS}<div>{TITLE}{BODY.replace('p>', 'div>')}</div><div>Imprint</div>",
+    "site name first": f'<div><h1>Site</h1></div><div class="q"><p>{CHATTER[0]}</p></div>{LINKS}'
+    f'<div class="r">{TITLE}{FIRST}<div class="s">Buy now!</div>{SECOND}</div>',
+    "flat with remarks": f"{LINKS}{TITLE}{BODY}{COMMENTS}{LINKS}<p>Imprint</p>",
+    "more remarks than article": f"<div>{TITLE}{BODY}</div><div>{''.join(f'<p>{text}' for text in CHATTER * 3)}</div>",
     "all in a form": f"<form>{LINKS}<div>{TITLE}{BODY}</div><button>Send</button></form>",
     "unclosed tags": f"<nav>{LINKS}</nav><article>{TITLE}{BODY.replace('</p>', '<b><br>')}</article><footer>Imprint",
     "hidden": f'<article>{TITLE}{FIRST}<p hidden>no<div style="display: none">no</div><!-- <p>no</p> -->'
@@ -48,6 +52,11 @@ def test_the_whole_article_and_nothing_else(layout):
     assert content_blocks(f"<!DOCTYPE html><html><head><title>Tab</title></head>{LAYOUTS[layout]}") == BLOCKS
 
 
+def test_a_tiny_article_wins_by_its_title():
+    page = f"<title>News - Site</title>{LINKS}<div><h2>News</h2><p>{BLOCKS[3]}</div>{LINKS}<div><h3>Opinions</h3>{COMMENTS}"
+    assert content_blocks(page) == ["News", BLOCKS[3]]
+
+
 def test_inline_markup_references_lists_and_tables():
     page = (
         "<article><p> a<b>b</b>\n&amp;lt; &#233;&#x1F600;<br>c <a href=x>link</a></p><ul><li>one<li>two</ul>"
