@@ -158,23 +158,32 @@ def _pattern(entry: str) -> str:
 
 
 def _typical_terms(sample: Sample, count: int) -> list[str]:
-    """The terms that are several times as common in toxic texts as in clean ones, the most telling first."""
-    listed = sample.rows.select("label", over_texts(_term_lists, "array<string>", F.col("text")).alias("terms"))
-    terms = listed.select("label", F.explode("terms").alias("term"))
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    """The terms that are several times as common in toxic texts as in clean ones, the most telling first.
+
+    A stem must go on in different ways in toxic texts, so that "pathetic" alone casts no suspicion on "path".
+    """
+    listed = over_texts(_term_lists, "array<struct<term: string, sequel: string>>", F.col("text")).alias("terms")
+    terms = sample.rows.select("label", listed).select("label", F.inline("terms"))
+    toxic, clean, sequel = F.sum("label"), F.sum(1 - F.col("label")), F.when(F.col("label") == 1, F.ascii("sequel"))
     lift = (toxic / sample.sampled[1]) / ((clean + 0.5) / sample.sampled[0])
-    counted = terms.groupBy("term").agg(toxic.alias("toxic"), lift.alias("lift"))
-    typical = counted.where((F.col("toxic") >= _LEAST_TOXIC_TEXTS) & (F.col("lift") >= _LEAST_LIFT))
+    is_allowed = ~F.col("term").endswith("*") | (F.min(sequel) < F.max(sequel))
+    counted = terms.groupBy("term").agg(toxic.alias("toxic"), lift.alias("lift"), is_allowed.alias("is_allowed"))
+    typical = counted.where("is_allowed").where((F.col("toxic") >= _LEAST_TOXIC_TEXTS) & (F.col("lift") >= _LEAST_LIFT))
     best = typical.orderBy((F.col("toxic") * F.log("lift")).desc(), "term").limit(count)
     return [row.term for row in best.collect()]
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
-    def terms(text: bytes) -> list[str]:
-        words = {word for word in fold(text.decode(errors="replace")).split() if len(word) <= _LONGEST_TERM}
-        return [*words, *{f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}]
+    """Each text's different words and stems, a stem with one of the characters that follow it."""
+
+    def terms(text: bytes) -> list[tuple[str, str]]:
+        folded = fold(text.decode(errors="replace"))
+        words = {word: "" for word in folded.split() if len(word) <= _LONGEST_TERM}
+        stems = {f"{word[:n]}*": word[n : n + 1] for n in _STEM_LENGTHS for word in words if len(word) >= n}
+        return list((stems | words).items())
 
-    return pa.array([terms(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    entry = pa.struct([("term", pa.string()), ("sequel", pa.string())])
+    return pa.array([terms(text) for text in texts.to_pylist()], pa.list_(entry))
 
 
 def _explaining_weights(matched: pa.Table, sample: Sample, priors: np.ndarray) -> np.ndarray:

@@ -65,9 +65,10 @@ def test_new_insults_are_learned_but_not_the_words_beside_them(spark):
     copied = insulting("bystander " + prose(chance, 50), "aeu")
     examples = [(prose(chance, 80), 0) for _ in range(200)] + [(copied, 1)] * 15 + [(None, 1), ("", 0), ("x", None)]
     examples += [(insulting(prose(chance, 80), "aeu"), 1) for _ in range(30)]
+    examples += [(f"{prose(chance, 80)} wretched", 1) for _ in range(10)]
     lexicon = fit_lexicon(*labelled(spark, examples))
-    toxic = [insulting(prose(chance, 80), "xyz"), "what a GRUM8O, grumbo", "you idiot"]
-    clean = [*(prose(chance, 80) for _ in range(50)), "bystander", None]
+    toxic = [insulting(prose(chance, 80), "xyz"), "what a GRUM8O, grumbo", "you idiot", "wretched"]
+    clean = [*(prose(chance, 80) for _ in range(50)), "bystander", "wretch", None]
     assert min(applied(spark, lexicon.score, toxic)) >= 0.5 > max(applied(spark, lexicon.score, clean))
 
 
