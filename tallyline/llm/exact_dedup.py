@@ -5,8 +5,9 @@ hit twice. The second pass probes those cells. A text that misses one of them is
 passes straight through. Only the others, the true copies and about one unique text in a hundred, are
 shuffled and compared by their full digests.
 
-The filter is a table with one bigint per block. It is broadcast while it is small. Beyond that it stays
-partitioned, and the probes travel to it.
+The counters grow with the corpus and stay partitioned. The cells that were hit twice are folded into at most
+``filter_blocks`` bigints, which are broadcast. Allow one for every five texts that have copies. A filter that
+is too small lets more unique rows into the shuffle, and never changes the result.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from tallyline.llm.frames import lookup
 from tallyline.sources.scratch import materialize
 
-ROWS_PER_BLOCK = 3
+FILTER_BLOCKS = 1 << 20
+
+_ROWS_PER_BLOCK = 3
 
 # A block has four lanes of fifteen 4-bit counters, one bigint each. A digest counts in one cell per lane.
 _LANES = 4
@@ -30,6 +33,7 @@ _LOWEST_BITS = sum(1 << _COUNTER_BITS * cell for cell in range(_CELLS))
 def exact_duplicates(
     docs: DataFrame,
     normalize: Callable[[Column], Column] | None = None,
+    filter_blocks: int = FILTER_BLOCKS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -42,13 +46,10 @@ def exact_duplicates(
     and of rows that tie for the largest id exactly one is kept. Other columns are ignored, and an empty
     table gives no rows.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    digest = F.unhex(F.sha2(F.coalesce(normalize(text), F.lit("")) if normalize else text, 256))
-    serial = F.monotonically_increasing_id()
-    rows = materialize(docs.select(F.col(id_column).alias("id"), digest.alias("digest"), serial.alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(docs.select(F.col(id_column).alias("id"), _digest(text_column, normalize), serial))
+    suspects, unique = RepeatFilter(rows, filter_blocks).split(rows)
 
-    probed = flag_possible_repeats(rows)
-    suspects, unique = probed.where("is_suspect"), probed.where(~F.col("is_suspect"))
     groups = suspects.groupBy("digest").agg(F.max(F.struct("id", "serial")).alias("last"), F.count("*").alias("size"))
     keepers = lookup(groups.select("digest", "last.*", "size").toDF("digest", "keep_id", "keep_serial", "group_size"))
     is_keeper = (F.col("serial") == F.col("keep_serial")).alias("kept")
@@ -59,21 +60,46 @@ def exact_duplicates(
     )
 
 
-def flag_possible_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``is_suspect`` to the stored ``rows``. It is true at least wherever ``digest`` is repeated."""
-    blocks = rows.count() // ROWS_PER_BLOCK + 1
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
-    increments = [_increment(lane) for lane in range(_LANES)]
+def drop_exact_duplicates(
+    docs: DataFrame,
+    normalize: Callable[[Column], Column] | None = None,
+    filter_blocks: int = FILTER_BLOCKS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that `exact_duplicates` keeps, with all their columns. Only possible copies are shuffled."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), _digest(text_column, normalize))
+    suspects, unique = RepeatFilter(materialize(rows.select("digest")), filter_blocks).split(rows)
+    keepers = suspects.groupBy("digest").agg(F.max_by("row", F.struct("id")).alias("row"))
+    return unique.select("row.*").union(keepers.select("row.*"))
 
-    lanes = [_at_least_two(F.try_sum(increment)) for increment in increments]
-    # With more rows than a counter holds, one may have run over, so every cell counts as hit twice.
-    may_overflow = F.count("*") >= 1 << _COUNTER_BITS
-    cells = F.when(may_overflow, F.lit(-1)).when(F.least(*lanes) > 0, _interleave(lanes))
-    hit_twice = lookup(placed.groupBy("block").agg(cells.alias("cells")).dropna())
 
-    probe = _interleave(increments)
-    is_suspect = F.col("cells").bitwiseAND(probe).eqNullSafe(probe)
-    return placed.join(hit_twice, "block", "left").select(*rows.columns, is_suspect.alias("is_suspect"))
+class RepeatFilter:
+    """A Bloom filter of the values of ``digest`` that may occur more than once in the stored ``rows``."""
+
+    def __init__(self, rows: DataFrame, filter_blocks: int = FILTER_BLOCKS):
+        block = F.pmod(F.xxhash64("digest"), F.lit(rows.count() // _ROWS_PER_BLOCK + 1))
+        increments = [_increment(lane) for lane in range(_LANES)]
+        self._slot, self._probe = block % filter_blocks, _interleave(increments)
+
+        lanes = [_at_least_two(F.try_sum(increment)) for increment in increments]
+        # With more rows than a counter holds, one may have run over, so every cell that was hit counts.
+        may_overflow = F.count("*") >= 1 << _COUNTER_BITS
+        cells = F.when(may_overflow, F.bit_or(self._probe)).when(F.least(*lanes) > 0, _interleave(lanes))
+        hit_twice = rows.groupBy(block.alias("block")).agg(cells.alias("cells")).dropna()
+        folded = hit_twice.groupBy((F.col("block") % filter_blocks).alias("slot"))
+        self._cells = materialize(folded.agg(F.bit_or("cells").alias("cells")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose digest may be repeated, and those whose digest is not. Neither is shuffled."""
+        probed = rows.withColumn("slot", self._slot).join(F.broadcast(self._cells), "slot", "left")
+        is_suspect = F.zeroifnull("cells").bitwiseAND(self._probe) == self._probe
+        return probed.where(is_suspect).select(rows.columns), probed.where(~is_suspect).select(rows.columns)
+
+
+def _digest(text_column: str, normalize: Callable[[Column], Column] | None) -> Column:
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return F.unhex(F.sha2(F.coalesce(normalize(text), F.lit("")) if normalize else text, 256)).alias("digest")
 
 
 def _increment(lane: int) -> Column:

@@ -5,9 +5,9 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm.exact_dedup import exact_duplicates, flag_possible_repeats
-from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import assert_same_rows, rows
+from tallyline.llm.exact_dedup import FILTER_BLOCKS, RepeatFilter, drop_exact_duplicates, exact_duplicates
+from tests.llm.corpus import documents, plan_of, with_clashing_columns
+from tests.support import assert_same_rows
 
 LONG = "word " * 400_000
 
@@ -16,8 +16,8 @@ def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("scale", ["spark", "as_if_huge"])
-def test_odd_rows_have_their_stated_results(spark, request, scale):
+@pytest.mark.parametrize("scale, blocks", [("spark", FILTER_BLOCKS), ("as_if_huge", 1)])
+def test_odd_rows_have_their_stated_results(spark, request, scale, blocks):
     request.getfixturevalue(scale)
     records = [(1, None), (2, ""), (3, "a"), (4, "A"), (5, "a "), (None, "a"), (6, "b"), (6, "b"), (None, "c")]
     records += [(7, LONG), (8, LONG), (9, LONG + ".")]
@@ -35,7 +35,11 @@ def test_odd_rows_have_their_stated_results(spark, request, scale):
         (8, 8, 2, True, sha(LONG)),
         (9, 9, 1, True, sha(LONG + ".")),
     ]
-    assert_same_rows(exact_duplicates(with_clashing_columns(documents(spark, records))), expected)
+    docs = with_clashing_columns(documents(spark, records))
+    assert_same_rows(exact_duplicates(docs, filter_blocks=blocks), expected)
+    kept = drop_exact_duplicates(docs, filter_blocks=blocks)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "digest"), [(row[0], "digest") for row in expected if row[3]])
 
 
 def test_texts_can_be_normalised_first(spark):
@@ -46,7 +50,9 @@ def test_texts_can_be_normalised_first(spark):
 def test_the_filter_misses_no_group_of_any_size_and_passes_nearly_all_unique_rows(spark):
     sizes = F.explode(F.lit([*range(2, 40), 255, 256, 257, 4096, 4097])).alias("size")
     copies = spark.range(1).select(sizes).select(F.explode(F.array_repeat(-F.col("size"), "size")).alias("digest"))
-    flagged = flag_possible_repeats(copies.union(spark.range(30_000)))
-    shares = dict(rows(flagged.groupBy(F.col("digest") < 0).agg(F.avg(F.col("is_suspect").cast("int")))))
-    assert shares[True] == 1
-    assert shares[False] < 0.015
+    digests = copies.union(spark.range(30_000))
+    for blocks in (FILTER_BLOCKS, 200):
+        _, unique = RepeatFilter(digests, blocks).split(digests)
+        least, count = unique.agg(F.min("digest"), F.count("*")).first()
+        assert least >= 0 and count > 0.985 * 30_000
+        assert "hashpartitioning" not in plan_of(unique)
