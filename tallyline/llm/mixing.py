@@ -83,12 +83,12 @@ def mix_sources(
     quotas = lookup(weights.select("source_key", "weight", "quota", blocks.alias("blocks"), epochs.alias("epochs")))
 
     def in_blocks(df: DataFrame) -> DataFrame:
-        return df.join(quotas, "source_key").withColumn("block", F.pmod("draw", "blocks"))
+        return df.join(quotas, "source_key").withColumn("block", F.xxhash64("source_key", F.pmod("draw", "blocks")))
 
     plan = lookup(_plan_blocks(in_blocks(sized), seed))
     kept_columns = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop(*ADDED_COLUMNS).columns]
     rows = in_blocks(docs.select(F.struct(*kept_columns).alias("row"), source_key, draw))
-    drawn = rows.join(plan, ["source_key", "block"]).where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
+    drawn = rows.join(plan, "block").where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
     documents = drawn.select("row.*", F.col("weight").alias("source_weight"), "epoch", "mix_position")
     return Mixture(exponent, weights.select("source", "tokens", "weight", "quota"), documents)
 
@@ -117,21 +117,22 @@ def _bisect_exponent(sources: DataFrame, budget: int, target_entropy: float, max
 
 def _plan_blocks(sized: DataFrame, seed: int) -> DataFrame:
     """One row per block and epoch in which it is drawn: whole, or its documents up to ``last_draw``."""
-    block = ["source_key", "block"]
-    blocks = sized.where(F.col("quota") > 0).groupBy(*block, "quota", "epochs").agg(F.sum("tokens").alias("size"))
+    # Were the source a grouping key too, Spark could leave all rows of a source in the task that joined them.
+    of_source = (F.max(name).alias(name) for name in ("source_key", "quota", "epochs"))
+    blocks = sized.where(F.col("quota") > 0).groupBy("block").agg(F.sum("tokens").alias("size"), *of_source)
     epoch = F.explode(F.sequence(F.lit(0), F.col("epochs").cast("int") - 1))
-    turns = blocks.withColumn("epoch", epoch).withColumn("turn", F.xxhash64(F.lit(seed), *block, "epoch"))
+    turns = blocks.withColumn("epoch", epoch).withColumn("turn", F.xxhash64(F.lit(seed), "block", "epoch"))
     queue = with_preceding_sum(turns, "source_key", ["epoch", "turn", "block"], "size")
 
     room = F.col("quota") - F.col("preceding")
     middle = (F.col("preceding") + F.least(room, "size") / 2) / F.col("quota")
     columns = room.alias("room"), (F.col("size") <= room).alias("is_whole"), middle.alias("mix_position")
-    reached = materialize(queue.where(room >= 0).select(*block, "epoch", *columns))
+    reached = materialize(queue.where(room >= 0).select("block", "epoch", *columns))
 
     # The budget of a source ends inside one block at most, which is cut at the nearest document.
-    last_blocks = lookup(reached.where(~F.col("is_whole")).select(*block, "room"))
-    units = sized.join(last_blocks, block).groupBy(*block, "room", "draw").agg(F.sum("tokens").alias("tokens"))
-    halfway = F.sum("tokens").over(Window.partitionBy(*block).orderBy("draw")) - F.col("tokens") / 2
+    last_blocks = lookup(reached.where(~F.col("is_whole")).select("block", "room"))
+    units = sized.join(last_blocks, "block").groupBy("block", "room", "draw").agg(F.sum("tokens").alias("tokens"))
+    halfway = F.sum("tokens").over(Window.partitionBy("block").orderBy("draw")) - F.col("tokens") / 2
     fitting = units.withColumn("fits", halfway <= F.col("room")).where("fits")
-    cuts = fitting.groupBy(block).agg(F.max("draw").alias("last_draw"))
-    return reached.drop("room").join(cuts, block, "left")
+    cuts = fitting.groupBy("block").agg(F.max("draw").alias("last_draw"))
+    return reached.drop("room").join(cuts, "block", "left")
