@@ -5,7 +5,7 @@ Its content is that of the latest earlier full response for the same address, if
 The headers of the 304 then update the stored ones, as in a cache (RFC 9111, sections 3.2 and 4.3.4).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.frames import lookup, with_preceding_max
@@ -36,6 +36,17 @@ PROTECTED_HEADERS = (
 _TRACKING = r"(?i)^(utm_[a-z_]*|dclid|fbclid|gclid|mc_cid|mc_eid|msclkid)(=|$)"
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _BLANK_LINE = "\r\n\r\n"
+_VERSION = "WARC/1."
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The captures of `parse_records` in the WARC files of a folder or glob, which may be gzipped.
+
+    Files are streamed, and plain ones are split among tasks. A record ends at a blank line that a version
+    line follows, so one whose payload is itself a WARC file comes out truncated and in pieces.
+    """
+    pieces = spark.read.text(path, lineSep=_BLANK_LINE + _VERSION, recursiveFileLookup=True)
+    return parse_records(pieces, "value")
 
 
 def parse_records(records: DataFrame, record_column: str = "record") -> DataFrame:
@@ -103,8 +114,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     matched = revisits.where(F.col("version").isNotNull())
     responses = captures.where(is_full).select(version, F.col("headers").alias("stored"), "payload")
-    needed = responses.join(lookup(matched.select("version").distinct()), "version", "left_semi")
-    joined = salted_join(matched, needed.dropDuplicates(["version"]), "version", "left")
+    wanted = lookup(matched.select("version").distinct())
+    needed = responses.dropDuplicates(["version"]).join(wanted, "version", "left_semi")
+    joined = salted_join(matched, needed, "version", "left")
     orphans = revisits.where(F.col("version").isNull())
     return _judge(joined.unionByName(orphans, allowMissingColumns=True))
 

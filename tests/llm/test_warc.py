@@ -1,11 +1,12 @@
 """Revisits in web archives. The records are made up for the tests, some broken on purpose."""
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyline.llm.warc import canonical_url, parse_records, resolve_revisits
+from tallyline.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
 
@@ -56,6 +57,14 @@ def test_records_are_parsed_to_the_byte(spark):
     assert {(row.record_type, row.url, row.status, row.payload) for row in broken} == {(None,) * 4}
 
 
+def test_plain_and_gzipped_files_give_the_same_captures_as_their_records(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    records = [response(str(n), "http://a/", n, payload=BINARY[:n]) for n in range(40)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records[:30]))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[30:])))
+    assert_same_rows(read_warc(spark, str(tmp_path)), rows(captures(spark, records)))
+
+
 def test_each_outcome(spark):
     records = [
         response("old", "http://a/", 1, 'ETag: "0"'),
