@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever their names.
 and every text is read whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tallyline.llm.decontamination import drop_contaminated
 from tallyline.llm.mixing import mix_sources
 from tallyline.llm.near_dedup import drop_near_duplicates
 from tallyline.llm.queries import DECISION_SCORE, SHARDS, quality_model
-from tallyline.llm.sharding import assign_shards
+from tallyline.llm.sharding import assign_shards, write_shards
 from tallyline.llm.similarity import Similarity
+from tallyline.session import start_session
+from tallyline.sources.files import require_absent
 from tallyline.sources.scratch import materialize
 from tallyline.sources.tables import read_table
 
@@ -73,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    args = parser.parse_args(argv)
+    spark = start_session("tallyline-corpus")
+    require_absent(spark, args.output)
+    write_shards(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
