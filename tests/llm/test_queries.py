@@ -150,3 +150,10 @@ def test_each_stage_passes_odd_rows_and_clashing_columns_on_unchanged(spark, odd
     assert after and set(after) <= set(before)
     removed = {"near_dedup": 15, "decontamination": 2, "sharding": 0}
     assert name not in removed or before.total() - after.total() == removed[name]
+
+
+def test_the_command_line_writes_one_folder_per_shard_and_overwrites_nothing(spark, odd, tmp_path):
+    corpus_pipeline.main([odd, f"{tmp_path}/corpus"])
+    assert len(list(tmp_path.glob("corpus/shard=*"))) == 24
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([odd, f"{tmp_path}/corpus"])
