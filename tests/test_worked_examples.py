@@ -268,8 +268,8 @@ def test_a_trend_needs_twelve_months(check):
 
 
 def test_cells_count_by_their_area(check):
-    lines = reports(*((code, day, "50.0", "50.0") for code, day in (("s", "20230101"), ("t", "20230101"), ("t", jan(1)))))
-    lines += file_rows([station_line("s", jan(1), "52.0", "52.0")], 2)
+    steady = [(code, day, "50.0", "50.0") for code, day in (("s", "20230101"), ("t", "20230101"), ("t", jan(1)))]
+    lines = reports(*steady, ("s", jan(1), "52.0", "52.0"))
     equator, pole = math.cos(math.radians(2.5)), math.cos(math.radians(87.5))
     expected = [(2023, 2, -equator / (equator + pole)), (2024, 2, equator / (equator + pole))]
     stations = [("s", None, None, 0.0, 180.0), ("t", None, None, 90.0, 0.0)]
