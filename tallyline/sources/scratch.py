@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or make_temporary_folder(spark, tempfile.mkdtemp(), "tallyline"))
+        context.setCheckpointDir(configured or make_temporary_folder(spark, tempfile.gettempdir(), "tallyline"))
     return configured or context.getCheckpointDir()
 
 
