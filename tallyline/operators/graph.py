@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.skew import HotKeys
 from tallyline.sources.scratch import cached, materialize, materialize_measured
 
+_STEPS_PER_HASH = 3
+
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node``, from links that lead from ``source`` to ``target`` with a ``weight``.
@@ -45,13 +47,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joins the member of its neighbourhood with the smallest hash. The graph shrinks by a constant share,
     so even one long chain needs only a logarithmic number of steps, and no step gathers the members of a
     large component. On one bigint, ``xxhash64`` is a bijection, so the hash serves as the merged node's
-    name and never joins strangers.
+    name and never joins strangers. Names are hashed anew only every few steps: in between, a node that has
+    taken in many others keeps its small name, and so draws in all its neighbours at once.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     graph = materialize(edges.select(F.inline(both_ways)))
     steps, edges_left = [], True
     while edges_left:
-        smallest = F.least(F.xxhash64("a"), F.min(F.xxhash64("b")))
+        name = F.col if len(steps) % _STEPS_PER_HASH else F.xxhash64
+        smallest = F.least(name("a"), F.min(name("b")))
         merged = materialize(graph.groupBy("a").agg(smallest).toDF("node", "into"))
         renamed = graph.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         between = renamed.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b")
