@@ -63,7 +63,7 @@ def drop_near_duplicates(
     kept = keyed.join(dropped, _ROW_KEY, "left_anti")
     repeated = dropped.where("repeats_keeper")
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY))
+        kept = kept.unionByName(keyed.dropDuplicates(_ROW_KEY).join(lookup(repeated), _ROW_KEY, "left_semi"))
     return kept.select("row.*")
 
 
@@ -82,15 +82,14 @@ def _with_keepers(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.join(originals, "digest", "left").withColumn("node", F.coalesce("original", "serial"))
 
     links = _links(rows.where(has_words & (F.col("node") == F.col("serial"))), keyed, similarity)
-    components = materialize(connected_components(links))
-    roots = lookup(components.groupBy("component").agg(F.min("node").alias("root")))
-    rooted = rows.join(lookup(components.join(roots, "component").drop("component")), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    unlinked = F.when(F.col("component").isNull(), F.col("node")).alias("unlinked")
+    joined = rows.join(lookup(connected_components(links)), "node", "left")
+    grouped = joined.withColumn("group", F.struct("component", unlinked))
 
     rank = F.struct(F.col("id").isNull().alias("lacks_id"), "id", *_ROW_KEY, "serial")
-    groups = rooted.groupBy("root").agg(F.min(rank).alias("keeper"), F.count("*").alias("n"))
+    groups = grouped.groupBy("group").agg(F.min(rank).alias("keeper"), F.count("*").alias("n"))
     keepers = lookup(groups.where(F.col("n") > 1).drop("n"))
-    return rooted.join(keepers, "root", "left").withColumn("keeper", F.coalesce("keeper", rank))
+    return grouped.join(keepers, "group", "left").withColumn("keeper", F.coalesce("keeper", rank))
 
 
 def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
