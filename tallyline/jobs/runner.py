@@ -19,6 +19,7 @@ from tallyline.sources.text import read_lines_multi, read_records, write_records
 _log = logging.getLogger(__name__)
 
 _LINES_PER_TASK = 100_000
+_FEW_REJECTS = 0.05
 
 
 class LineCounts(NamedTuple):
@@ -61,7 +62,7 @@ def run_job(
             job.layout.require_valid(tally)
         if not strict and (job.layout or rejects):
             malformed = rejected(tally) if counts.lines_malformed else lines.limit(0)
-            _write_rejects(malformed, rejects or default_rejects(output), _tasks_for(spark, counts.lines_malformed))
+            _write_rejects(malformed, rejects or default_rejects(output), counts)
         records = job.in_order(tally.where(job.is_record), _tasks_for(spark, counts.lines_written))
         write_records(records, output, sep, describe_run(job.name, inputs, state) | counts._asdict())
     _log.info("%s: %d lines read, %d malformed, %d written to %s", job.name, *counts, output)
@@ -107,7 +108,11 @@ def _tasks_for(spark: SparkSession, lines: int) -> int:
     return min(max(math.ceil(lines / _LINES_PER_TASK), 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _write_rejects(malformed: DataFrame, folder: str, tasks: int) -> None:
+def _write_rejects(malformed: DataFrame, folder: str, counts: LineCounts) -> None:
+    """A few malformed lines are gathered into few files. Many are written where they lie, without a shuffle."""
+    spark, lines = malformed.sparkSession, malformed.select("value")
+    if counts.lines_malformed <= _FEW_REJECTS * counts.lines_read:
+        lines = lines.repartition(_tasks_for(spark, counts.lines_malformed))
     # There is no output yet, so rejects that are already there stem from an attempt that stopped.
-    files.set_aside(malformed.sparkSession, folder)
-    write_records(malformed.select("value").repartition(tasks), folder)
+    files.set_aside(spark, folder)
+    write_records(lines, folder)
