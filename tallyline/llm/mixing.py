@@ -86,8 +86,7 @@ def mix_sources(
         return df.join(quotas, "source_key").withColumn("block", F.xxhash64("source_key", F.pmod("draw", "blocks")))
 
     plan = lookup(_plan_blocks(in_blocks(sized), seed))
-    kept_columns = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop(*ADDED_COLUMNS).columns]
-    rows = in_blocks(docs.select(F.struct(*kept_columns).alias("row"), source_key, draw))
+    rows = in_blocks(docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), source_key, draw))
     drawn = rows.join(plan, "block").where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
     documents = drawn.select("row.*", F.col("weight").alias("source_weight"), "epoch", "mix_position")
     return Mixture(exponent, weights.select("source", "tokens", "weight", "quota"), documents)

@@ -27,7 +27,8 @@ def applied(spark, function, texts):
 
 
 def test_folds_follow_the_checksum_of_the_id(spark):
-    found = documents(spark, [(n,) for n in (None, *range(-5, 30))]).select("doc_id", is_held_out(F.col("doc_id"), 3, 1))
+    docs = documents(spark, [(n,) for n in (None, *range(-5, 30))])
+    found = docs.select("doc_id", is_held_out(F.col("doc_id"), 3, 1))
     assert_same_rows(found, [(None, False), *((n, zlib.crc32(str(n).encode()) % 3 == 1) for n in range(-5, 30))])
 
 
@@ -107,7 +108,9 @@ def test_languages_are_identified_and_doubtful_texts_rejected(spark):
     assert long.language == "bb"
 
 
-@pytest.mark.parametrize("examples, language", [([], "und"), ([("abc", "aa")], "aa"), ([("1", "bb"), ("", "aa")], "aa")])
+@pytest.mark.parametrize(
+    "examples, language", [([], "und"), ([("abc", "aa")], "aa"), ([("1", "bb"), ("", "aa")], "aa")]
+)
 def test_language_models_with_next_to_nothing_to_learn_from(spark, examples, language):
     model = fit_language_model(*labelled(spark, examples, "string"))
     assert [guess.language for guess in applied(spark, model.identify, ["text", None])] == [language, "und"]

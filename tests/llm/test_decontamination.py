@@ -21,7 +21,8 @@ def scan_every_place(records, items, window):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
-    windows = [(item, words(text)[n : n + window]) for item, text in items for n in range(max(len(words(text)) - window, 0) + 1)]
+    split = [(item, words(text)) for item, text in items]
+    windows = [(item, own[n : n + window]) for item, own in split for n in range(max(len(own) - window, 0) + 1)]
     for doc_id, text in records:
         own, hit, found = words(text), set(), set()
         for item, run in windows:

@@ -53,7 +53,8 @@ def test_the_whole_article_and_nothing_else(layout):
 
 
 def test_a_tiny_article_wins_by_its_title():
-    page = f"<title>News - Site</title>{LINKS}<div><h2>News</h2><p>{BLOCKS[3]}</div>{LINKS}<div><h3>Opinions</h3>{COMMENTS}"
+    article = f"<div><h2>News</h2><p>{BLOCKS[3]}</div>"
+    page = f"<title>News - Site</title>{LINKS}{article}{LINKS}<div><h3>Opinions</h3>{COMMENTS}"
     assert content_blocks(page) == ["News", BLOCKS[3]]
 
 
@@ -71,11 +72,12 @@ def test_smoothing_keeps_levels_and_the_threshold_splits_them():
     assert cluster_threshold(np.array([0.0, 9, 1, 7, 0.5, 8])) == 7
 
 
-PIECES = "<p> </p> <div> </div> <article> </article> <main> <h1> </h1> <nav> <header> <li> <td> <tr> <svg> </b> <!-- <![ <"
+TAGS = "<p> </p> <div> </div> <article> </article> <main> <h1> </h1> <nav> <header> <li> <td> <tr> <svg> </b>".split()
+PIECES = [*TAGS, '<div class="s">', "<a href>", "<p hidden>", "<!--", "<![", "<", "word ", "text " * 30]
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PIECES.split(), '<div class="s">', "<a href>", "<p hidden>", "word ", "text " * 30])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block and block == " ".join(block.split()) for block in content_blocks("".join(pieces)))
 

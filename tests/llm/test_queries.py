@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,6 +25,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, data_folder, rows, run_sql
+from tests.test_resilience import lose_executor_data
 
 SCHEMAS = {
     "documents": DOCUMENT_SCHEMA,
@@ -81,6 +83,18 @@ def test_near_copies_equal_those_of_all_pairs(spark, sample):
     assert_same_rows(queries.near_copies(spark, sample), expected)
 
 
+@pytest.mark.parametrize("query", [*NATIVE, queries.near_copies])
+def test_results_survive_the_loss_of_all_executor_data_between_steps(spark, odd, monkeypatch, query):
+    expected, write = rows(query(spark, odd)), DataFrameWriter.parquet
+
+    def write_and_lose(*arguments):
+        write(*arguments)
+        lose_executor_data(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+    assert_same_rows(query(spark, odd), expected)
+
+
 def test_the_manifest_describes_every_row(spark, odd):
     manifest = queries.shard_manifest(spark, odd)
     stored = [(doc_id, (text or "").encode()) for doc_id, text, *_ in ODD_TABLES["documents"]]
