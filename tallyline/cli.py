@@ -63,7 +63,7 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
 
 def _resolve(args: Namespace) -> None:
     """Settle the arguments that depend on each other, before any session is started."""
-    if args.command == "verify":
+    if args.command in ("replay", "verify"):
         args.plan = _VERIFIABLE[args.name]
     if getattr(args, "by", None) is not None:
         args.plan = args.plan.ordered_by(args.by.split(","))
@@ -97,6 +97,14 @@ def _add_job_commands(add: AddCommand) -> None:
         command.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="INPUT", help=f"the inputs of {name}")
     command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
 
+    command = add("replay", "Mend a job's rejected lines and write its output anew with them.", commands.replay)
+    command.add_argument("name", choices=[name for name, job in JOBS.items() if job.layout])
+    command.add_argument("output", help="the job's finished output")
+    command.add_argument("updated", help=_NEW_FOLDER_HELP)
+    command.add_argument("--replace", nargs=2, action="append", required=True, metavar=("OLD", "NEW"), help="a rule")
+    command.add_argument("--rejects", metavar="DIR", help="the rejected lines (default: OUTPUT.rejects)")
+    _add_record_options(command)
+
     command = add("verify", "Check that a job's output is complete and in order.", commands.verify)
     command.add_argument("name", choices=_VERIFIABLE)
     command.add_argument("output", help="the folder to check")
@@ -137,6 +145,11 @@ def _add_intake_commands(add: AddCommand) -> None:
     command.add_argument("--batch", required=True, help="the batch's name; for rolling_words a quarter, as in 2024Q3")
     command.add_argument("--export", metavar="DIR", help=_EXPORT_HELP)
 
+    command = add("purge", "Reduce old login lines to counts, and list the folders to remove.", commands.purge)
+    command.add_argument("root", help="the folder of the merge retained_log")
+    command.add_argument("--as-of", type=date.fromisoformat, required=True, help="the date of the purge")
+    command.add_argument("--keep-days", type=int, default=365, help="how long a line may stay (default: 365)")
+
     command = add("stream", "Keep a stored result current as line-table files land.", commands.stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("landing", help="the folder to watch")

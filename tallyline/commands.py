@@ -10,7 +10,8 @@ from tallyline.intake.importing import import_lines
 from tallyline.intake.loading import AccessLogTable, StationReadingsTable
 from tallyline.intake.merges import STORES
 from tallyline.intake.quality import TABLE_LAYOUTS, Quarantine
-from tallyline.jobs import compare_outputs, run_chain, run_job, run_suite, verify_output
+from tallyline.intake.retention import RetainedLog
+from tallyline.jobs import compare_outputs, replay_rejects, run_chain, run_job, run_suite, verify_output
 from tallyline.plans import JOBS
 from tallyline.sources.files import require_absent
 from tallyline.sources.tables import read_line_table, read_table
@@ -36,6 +37,10 @@ def suite(spark: SparkSession, args: Namespace) -> None:
     run_suite(spark, inputs, args.run_dir, strict=args.strict).orderBy("job_name").show(truncate=False)
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    replay_rejects(spark, args.plan, args.output, args.updated, dict(args.replace), rejects=args.rejects, sep=args.sep)
+
+
 def verify(spark: SparkSession, args: Namespace) -> None:
     found = verify_output(spark, args.plan, args.output, args.sep).first()
     if found.unreadable:
@@ -98,6 +103,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         store.result().write.parquet(args.export)
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    for folder in RetainedLog(spark, args.root).purge(args.as_of, args.keep_days):
+        print(folder)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     options = {}
     if args.stations:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label
+from tallyline.intake.retention import RetainedLog
 from tallyline.layouts import ACCESS_LOG
 from tallyline.layouts.station import mark_reports, with_degrees
 from tallyline.operators.aggregate import latest_per_key
@@ -126,4 +127,9 @@ def _quarter_number(name: str) -> int:
     return int(year) * 4 + int(quarter)
 
 
-STORES = {"station_days": StationDays, "daily_access": DailyAccessCounts, "rolling_words": RollingWordCounts}
+STORES = {
+    "station_days": StationDays,
+    "daily_access": DailyAccessCounts,
+    "rolling_words": RollingWordCounts,
+    "retained_log": RetainedLog,
+}

@@ -1,9 +1,13 @@
 """Loads and delivery checks over the tables in ``data_dir``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.intake import quality
 from tallyline.intake.loading import AccessLogTable, StationReadingsTable
+from tallyline.intake.retention import RetainedLog
 from tallyline.layouts.access import visits
 from tallyline.layouts.station import reports
 from tallyline.sources.scratch import scratch_folder
@@ -17,6 +21,17 @@ def access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.rows()
 
 
+def access_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the login logs, per site and day, once lines are purged after a year in storage."""
+    lines, log = read_table(spark, data_dir, "access_lines"), RetainedLog(spark, scratch_folder(spark, "retained-log"))
+    log.merge(lines, "all")
+    if today := lines.agg(F.to_date(F.max("arrived_at"))).first()[0]:
+        # A monthly schedule: last month's purge, today's, and a repeat of that, which finds nothing to do.
+        for days_ago in (30, 0, 0):
+            log.purge(today - timedelta(days=days_ago))
+    return log.result()
+
+
 def station_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station lines, loaded into a table of cut readings divided by year and read back."""
     stored = StationReadingsTable(spark, f"{scratch_folder(spark, 'station-readings')}/table")

@@ -1,7 +1,17 @@
 """Running the plans from text files to text files, with rejects, hand-offs, restarts and checks."""
 
+from tallyline.jobs.replay import recovered_lines, replay_rejects
 from tallyline.jobs.runner import LineCounts, run_chain, run_job
 from tallyline.jobs.suite import run_suite
 from tallyline.jobs.verify import compare_outputs, verify_output
 
-__all__ = ["LineCounts", "compare_outputs", "run_chain", "run_job", "run_suite", "verify_output"]
+__all__ = [
+    "LineCounts",
+    "compare_outputs",
+    "recovered_lines",
+    "replay_rejects",
+    "run_chain",
+    "run_job",
+    "run_suite",
+    "verify_output",
+]

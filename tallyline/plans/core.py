@@ -27,6 +27,7 @@ class Job:
     ``layout`` parses the lines, or is None if any line will do. ``summarize`` takes the parsed rows and
     the names of further columns to group by. It returns the records, each with the number of input
     ``lines`` that it accounts for. A row whose first column is null accounts for lines but is no record.
+    ``folds`` has an aggregate for each column after the key, by which two records of one key become one.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Job:
     schema: str
     order: tuple[str, ...]
     summarize: Callable[[DataFrame, Sequence[str]], DataFrame] = _keep_every_row
+    folds: tuple[Callable[[str], Column], ...] = ()
 
     def __call__(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """The ordered records for any DataFrame with the lines in its column ``value``."""
@@ -64,6 +66,12 @@ class Job:
         summary = self.summarize(self.layout.parse(lines).withColumns(apart), ["reason", *apart])
         return summary.select(*self.columns, "lines", "reason", "value")
 
+    def combine(self, records: DataFrame) -> DataFrame:
+        """The records of several runs as those of one run over all their lines."""
+        key, *values = self.columns
+        folded = [fold(name).alias(name) for fold, name in zip(self.folds, values)]
+        return records.groupBy(key).agg(*folded) if folded else records
+
     def in_order(self, records: DataFrame, tasks: int | None = None) -> DataFrame:
         """Sort records by this job's keys; ``tasks`` is as for `sort_records`."""
         return sort_records(records.select(self.columns), self.order, tasks)
@@ -127,6 +135,7 @@ WORD_COUNT = Job(
     purpose="Count every word, with its case and punctuation.",
     layout=None,
     summarize=_count_words,
+    folds=(F.sum,),
     schema="word string, word_count bigint",
     order=("word",),
 )
@@ -135,6 +144,7 @@ DAILY_ACCESS_COUNT = Job(
     purpose="Count the lines of login logs per date, as the date is spelled.",
     layout=ACCESS_LOG,
     summarize=_count_dates,
+    folds=(F.sum,),
     schema=_COUNT_RECORD,
     order=("access_date",),
 )
@@ -150,6 +160,7 @@ YEARLY_EXTREMES = Job(
     purpose="Find each year's highest and lowest reading, with highs and lows pooled.",
     layout=STATION_READINGS,
     summarize=_find_extremes,
+    folds=(F.max, F.min),
     schema=_EXTREMES_RECORD,
     order=("year",),
 )

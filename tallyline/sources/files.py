@@ -99,6 +99,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.delete(location, True):
+        raise OSError(f"could not delete {folder}")
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file in one step: readers find all of it or no file."""
     parent, name = posixpath.split(path)

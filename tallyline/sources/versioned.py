@@ -3,7 +3,7 @@
 Plain Parquet cannot be overwritten while it is being read, and does not know which batches it holds.
 So every change goes to a new folder and is then published by one small numbered JSON file, which names
 the current folders and the batches applied. A writer that stops midway has changed nothing. There may
-be one writer at a time. Nothing is ever deleted; `VersionedTable.unused_folders` tells what may go.
+be one writer at a time. No change deletes anything; `VersionedTable.unused_folders` tells what may go.
 """
 
 import uuid
@@ -51,6 +51,7 @@ class VersionedTable:
     schema: str
     partition_by: str | None = None
     divide_by: str | None = None
+    _own_commits: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already holds this batch."""
@@ -117,6 +118,13 @@ class VersionedTable:
         written = (folder for commit in commits for folder in self._folders_of(commit).values())
         return [f"{self._data}/{folder}" for folder in written if folder not in used]
 
+    def remove_own_unused_folders(self) -> None:
+        """Delete those of the `unused_folders` that this very object wrote. Readers of old versions then fail."""
+        own = tuple(f"{self._data}/{commit}" for commit in self._own_commits)
+        for folder in self.unused_folders():
+            if folder.startswith(own):
+                files.remove_own_folder(self.spark, folder)
+
     @property
     def _data(self) -> str:
         return f"{self.path}/data"
@@ -146,6 +154,7 @@ class VersionedTable:
         if batch and version.holds(batch):
             return
         commit = f"commit=v{version.number + 1}-{uuid.uuid4().hex[:8]}"
+        self._own_commits.add(commit)
         levels = [name for name in (self.partition_by, self.divide_by) if name]
         rows.to(StructType.fromDDL(self.schema)).write.partitionBy(levels).parquet(f"{self._data}/{commit}")
 

@@ -113,3 +113,15 @@ def test_an_index_of_imported_texts_can_be_searched(tmp_path, capsys):
     assert main(["index", f"{tmp_path}/text_lines.parquet", f"{tmp_path}/bucketed"]) == 0
     assert main(["search", f"{tmp_path}/bucketed", "rain", "snow"]) == 0
     assert "|417 " in capsys.readouterr().out
+
+
+def test_rejects_can_be_replayed_and_old_lines_purged(tmp_path, capsys):
+    log, first, second = write_lines(tmp_path / "log", ["u,d", "v;d"]), f"{tmp_path}/first", f"{tmp_path}/second"
+    assert main(["daily_access_count", log, first]) == 0
+    assert main(["replay", "daily_access_count", first, second, "--replace", ";", ","]) == 0
+    assert written_lines(second) == ["d\t2"]
+
+    assert main(["import", log, f"{tmp_path}/lines"]) == 0
+    assert main(["merge", "retained_log", f"{tmp_path}/lines", f"{tmp_path}/kept", "--batch", "all"]) == 0
+    assert main(["purge", f"{tmp_path}/kept", "--as-of", "2200-01-01"]) == 0
+    assert capsys.readouterr().out.startswith(f"{tmp_path}/kept/data/")

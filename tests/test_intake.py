@@ -5,12 +5,14 @@ import re
 from datetime import date, datetime
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline.intake.importing import import_lines
 from tallyline.intake.loading import AccessLogTable, StationReadingsTable
 from tallyline.intake.merges import DailyAccessCounts, RollingWordCounts, StationDays
 from tallyline.intake.quality import TABLE_LAYOUTS, Quarantine
+from tallyline.intake.retention import RetainedLog
 from tallyline.layouts import MalformedLineError
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_lines
@@ -122,3 +124,43 @@ def test_rolling_counts_follow_the_calendar_through_gaps_stops_and_late_quarters
     assert merged("2024Q3", "late") == merged("2020Q1", "expired") == {"late": 1}
     with pytest.raises(ValueError):
         merged("spring", "a")
+
+
+def retained_log(spark, folder):
+    files = [
+        file_rows(["gone,2023-12-31", "gone,2023-12-31", "gone", None], 1, None, JANUARY),
+        file_rows(["gone,2023-12-31"], 2, None, datetime(2024, 2, 9, 23)),
+        file_rows(["kept,2023-12-31", "kept,2023-12-31", "kept,never"], 3, None, datetime(2024, 2, 10)),
+        file_rows(["kept too,2023-12-31"], 4, None, MARCH),
+    ]
+    log = RetainedLog(spark, str(folder))
+    log.merge(line_table(spark, *files), "all")
+    return log
+
+
+def files_holding(folder, name):
+    return {part for part in folder.rglob("part-*") if name in str(pq.ParquetFile(part).read().to_pylist())}
+
+
+def test_a_stopped_purge_can_be_repeated_and_leaves_no_expired_name_in_any_file(spark, tmp_path, stop_before):
+    log = retained_log(spark, tmp_path)
+    later_months = files_holding(tmp_path, "kept")
+    assert log.purge(date(2024, 2, 15), keep_days=10) == []
+    assert files_holding(tmp_path, "kept") == later_months
+
+    stop_before("/versions/")
+    with pytest.raises(Stop):
+        log.purge(date(2024, 2, 20), keep_days=10)
+    for _ in range(2):
+        assert log.purge(date(2024, 2, 20), keep_days=10) == []
+        assert_same_rows(log.result(), [(None, DAY, 3, 3, 2), (None, None, 2, 1, 0)])
+    assert not files_holding(tmp_path, "gone")
+    assert files_holding(tmp_path, "kept too") < later_months
+
+
+def test_a_purge_lists_the_folders_of_earlier_runs_instead_of_deleting_them(spark, tmp_path):
+    retained_log(spark, tmp_path)
+    log = RetainedLog(spark, str(tmp_path))
+    leftovers = log.purge(date(2024, 2, 20), keep_days=10)
+    assert leftovers and set(leftovers) == {str(part.parent) for part in files_holding(tmp_path, "gone")}
+    assert log.lines().count() == 4

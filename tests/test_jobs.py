@@ -4,13 +4,21 @@ from pathlib import Path
 
 import pytest
 
-from tallyline.jobs import compare_outputs, run_chain, run_job, run_suite, verify_output
+from tallyline.jobs import (
+    compare_outputs,
+    recovered_lines,
+    replay_rejects,
+    run_chain,
+    run_job,
+    run_suite,
+    verify_output,
+)
 from tallyline.layouts import MalformedLineError
 from tallyline.plans import ACCESS_RANKING, CHAINS, DAILY_ACCESS_COUNT, JOBS, WORD_COUNT
 from tallyline.sources import files
 from tallyline.sources.outputs import seal_output
 from tests.examples import EXAMPLES
-from tests.support import Stop, assert_same_rows, bare_lines, rows, write_lines, written_lines
+from tests.support import Stop, assert_same_rows, bare_lines, rows, station_line, write_lines, written_lines
 
 
 def dirty_input(folder: Path, name: str) -> list[str]:
@@ -224,3 +232,33 @@ def test_floods_of_one_record_and_one_malformed_line_are_written_by_many_tasks(s
     for folder in ("out", "out.rejects"):
         sizes = [part.read_bytes().count(b"\n") for part in (tmp_path / folder).glob("part-*")]
         assert sum(sizes) == 600_000 and max(sizes) < 200_000
+
+
+def test_a_replay_counts_each_mended_line_once_whatever_is_repeated(spark, tmp_path, stop_before):
+    log = write_lines(tmp_path / "log", ["u,a", "u,a;b", "u;a", "u;a", "u;\tb", "u;", "u|c", ""])
+    first, second, third = (f"{tmp_path}/{name}" for name in ("first", "second", "third"))
+    run_job(spark, DAILY_ACCESS_COUNT, [log], first)
+    Path(log).unlink()
+    stop_before("second/_origin.json")
+    with pytest.raises(Stop):
+        replay_rejects(spark, DAILY_ACCESS_COUNT, first, second, {";": ","})
+    for _ in range(2):
+        replay_rejects(spark, DAILY_ACCESS_COUNT, first, second, {";": ","})
+    assert written_lines(second) == ["\tb\t1", "a\t3", "a;b\t1"]
+    assert sorted(written_lines(f"{second}.rejects")) == ["", "u;", "u|c"]
+
+    with pytest.raises(ValueError, match="already been replayed"):
+        replay_rejects(spark, DAILY_ACCESS_COUNT, second, third, {";": ","}, rejects=f"{first}.rejects")
+    with pytest.raises(FileExistsError):
+        replay_rejects(spark, DAILY_ACCESS_COUNT, first, second, {"|": ","})
+    replay_rejects(spark, DAILY_ACCESS_COUNT, second, third, {";": ",", "|": ","})
+    assert_same_rows(recovered_lines(spark, third), [("\tb", 1), ("a", 2), ("c", 1)])
+    assert rows(verify_output(spark, DAILY_ACCESS_COUNT, third)) == [("daily_access_count", True, 4, 4, 0, 0)]
+
+
+def test_recovered_readings_widen_the_extremes(spark, tmp_path):
+    readings = [("20200101", "50.0", "9.5"), ("20200102", "8,0", "1,5"), ("20210101", "9999.9", "9999.9")]
+    lines = write_lines(tmp_path / "in", [station_line("s", *reading) for reading in readings])
+    run_job(spark, JOBS["yearly_extremes"], [lines], f"{tmp_path}/out")
+    replay_rejects(spark, JOBS["yearly_extremes"], f"{tmp_path}/out", f"{tmp_path}/updated", {",": "."})
+    assert written_lines(tmp_path / "updated") == ["2020\t50.0\t1.5", "2021\tNULL\tNULL"]
