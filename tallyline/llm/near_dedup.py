@@ -5,7 +5,8 @@
 3. Each such node is compared with one leader, the most central node of its buckets. That settles a group
    of near copies of any size at one comparison per member.
 4. A bucket whose members are not all connected by now stays open. Its unsettled members meet all the others
-   in tiles of bounded size, which give spanning links and never pairs. No candidate is left out.
+   in tiles of bounded size, which give spanning links and never pairs. A member is left out only if it has
+   so many shingles of its own that it provably has no link there.
 5. The links are closed into components.
 
 A comparison estimates the similarity from the registers and, unless that is far too low, counts it on the
@@ -109,7 +110,8 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     homes = lookup(confirmed.select("node", F.col("leader").alias("home")))
 
     placed = members.join(leaders, "node").join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-    tiles = _tiles(_open_neighbourhoods(placed), sets.drop("leader")).groupBy("anchor", "low", "high")
+    hopeful = _without_loners(_open_neighbourhoods(placed), sets, similarity)
+    tiles = _tiles(hopeful, sets).groupBy("anchor", "low", "high")
     remaining = tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "a bigint, b bigint")
     return remaining.union(homes)
 
@@ -133,6 +135,24 @@ def _open_neighbourhoods(members: DataFrame) -> DataFrame:
     return materialize(members.join(anchors, "bucket").select("anchor", "node", "home", "size").distinct())
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members of crowded neighbourhoods whose own shingles keep them too far from every other member.
+
+    Texts that only share a template or a passage are thus ruled out in one pass, instead of all meeting.
+    """
+    sized = members.groupBy("anchor").agg(F.count("*").alias("n"), F.collect_set("size").alias("sizes"))
+    crowds = lookup(sized.where(F.col("n") > BLOCK_SETS).drop("n"))
+    if crowds.isEmpty():
+        return members
+    crowded = sets.join(lookup(members.join(crowds, "anchor", "left_semi")), "node")
+    shingles = crowded.select("anchor", "node", "size", F.explode("set.shingles").alias("shingle"))
+    holder = F.min("node").alias("node"), F.min("size").alias("size")
+    holders = shingles.groupBy("anchor", "shingle").agg(*holder, F.count("*").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("anchor", "node", "size").count().join(crowds, "anchor")
+    loners = own.where(~similarity.could_link(F.col("size"), F.col("size") - F.col("count"), F.col("sizes")))
+    return members.join(lookup(loners.select("anchor", "node")), ["anchor", "node"], "left_anti")
+
+
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Copy the members' sets to the tiles ``anchor``, ``low``, ``high`` in which they are needed.
 
@@ -144,9 +164,10 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
 
     def blocks(is_member: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(is_member, load))), F.lit(1))
+        return F.ceil(F.sum(F.when(is_member, load)))
 
     counts = members.groupBy("anchor").agg(blocks(~is_settled).alias("probes"), blocks(is_settled).alias("settled"))
+    counts = counts.dropna(subset="probes").fillna({"settled": 1})
     probes, settled, block, other = map(F.col, ["probes", "settled", "block", "other"])
     own_block = F.pmod(F.xxhash64("node"), F.when(is_settled, settled).otherwise(probes))
     placed = lookup(members.join(lookup(counts), "anchor").withColumn("block", own_block).drop("size"))

@@ -4,22 +4,24 @@ import hashlib
 import math
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrays import GOLDEN, distinct, offsets_of, over_texts, ranges
+from tallyline.llm.arrays import GOLDEN, distinct, list_lengths, offsets_of, over_texts, ranges
 from tallyline.llm.setsketch import REGISTER_TYPE, REGISTERS, estimate_jaccard, sketch
 from tallyline.llm.words import WHITE_SPACE, Words
 
 MISS_RATE = 1e-6
 
-_SHINGLE_TYPE = np.dtype("<u8")
 _ESTIMATE_DEVIATIONS = 6
 _FIRST_BATCH = 4
 
+_Count = TypeVar("_Count", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,14 +54,14 @@ class Similarity:
         return over_texts(compute, "struct<size: bigint, digest: binary, registers: binary>", text)
 
     def full_set(self, text: Column) -> Column:
-        """The ``shingles`` of a text, packed, and its sketch's ``registers``."""
+        """The ``shingles`` of a text, and its sketch's ``registers``."""
 
         def compute(texts: pa.Array) -> pa.Array:
             sets, _, registers = self._sketched_sets(texts)
-            packed = pa.array([members.tobytes() for members in sets], pa.binary())
-            return pa.StructArray.from_arrays([packed, registers], ["shingles", "registers"])
+            shingles = pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
+            return pa.StructArray.from_arrays([shingles, registers], ["shingles", "registers"])
 
-        return over_texts(compute, "struct<shingles: binary, registers: binary>", text)
+        return over_texts(compute, "struct<shingles: array<bigint>, registers: binary>", text)
 
     def buckets(self, registers: Column) -> Column:
         """One hash for each band of registers."""
@@ -74,13 +76,17 @@ class Similarity:
             estimates = estimate_jaccard(ours.registers, theirs.registers, ours.sizes, theirs.sizes)
             linked = estimates >= self._least_estimate
             for row in np.flatnonzero(linked):
-                shared = len(np.intersect1d(ours.members[row], theirs.members[row], assume_unique=True))
+                shared = len(np.intersect1d(ours.members(row), theirs.members(row), assume_unique=True))
                 linked[row] = self._reaches(shared, ours.sizes[row] + theirs.sizes[row])
             return pa.array(linked)
 
         # Were it deterministic, Spark would move it into the condition of the join that pairs the sets.
         return F.arrow_udf(compute, "boolean").asNondeterministic()(a, b)
 
+    def could_link(self, size: Column, shareable: Column, other_sizes: Column) -> Column:
+        """Whether a set that can share so many of its shingles could be similar to one of any of these sizes."""
+        return F.exists(other_sizes, lambda other: self._reaches(F.least(shareable, other), size + other))
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links ``a``, ``b`` that connect all that similar pairs in the tile connect, fewer than its rows.
 
@@ -112,7 +118,7 @@ class Similarity:
         share = self.percent / 100
         return share - _ESTIMATE_DEVIATIONS * math.sqrt((share * (1 - share) + 2 / REGISTERS) / REGISTERS)
 
-    def _reaches(self, shared: np.ndarray | int, both_sizes: np.ndarray) -> np.ndarray:
+    def _reaches(self, shared: _Count, both_sizes: _Count) -> _Count:
         return 100 * shared >= self.percent * (both_sizes - shared)
 
     def _likeliest_first(self, sets: "_Sets", row: int, others: np.ndarray) -> np.ndarray:
@@ -129,7 +135,7 @@ class Similarity:
         words = Words(texts, WHITE_SPACE)
         owners, shingles = words.shingles(words.hashes(), self.shingle_words)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
-        sets = [distinct(shingles[start:end]).astype(_SHINGLE_TYPE, copy=False) for start, end in pairwise(bounds)]
+        sets = [distinct(shingles[start:end]) for start, end in pairwise(bounds)]
         sizes = np.array([len(members) for members in sets], np.int64)
         registers = sketch(np.concatenate([shingles[:0], *sets]), sizes)
         return sets, sizes, pa.array([row.tobytes() for row in registers], pa.binary())
@@ -139,19 +145,23 @@ class _Sets:
     """Results of `Similarity.full_set`, unpacked."""
 
     def __init__(self, packed: pa.StructArray):
-        self.members = [np.frombuffer(value.as_buffer(), _SHINGLE_TYPE) for value in packed.field("shingles")]
-        self.sizes = np.array([len(members) for members in self.members], np.int64)
+        self.shingles = packed.field("shingles").flatten().to_numpy()
+        self.sizes = list_lengths(packed.field("shingles"))
+        self.offsets = offsets_of(self.sizes)
         registers = b"".join(packed.field("registers").to_pylist())
         self.registers = np.frombuffer(registers, REGISTER_TYPE).reshape(-1, REGISTERS)
 
+    def members(self, row: int) -> np.ndarray:
+        return self.shingles[self.offsets[row] : self.offsets[row + 1]]
+
 
 class _Overlaps:
     """Exact intersection sizes of one set with many, by marking its members in a shared dictionary."""
 
     def __init__(self, sets: _Sets):
-        encoded = pa.array(np.concatenate(sets.members)).dictionary_encode()
+        encoded = pa.array(sets.shingles).dictionary_encode()
         self._codes, self._marks = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), bool)
-        self._sizes, self._offsets = sets.sizes, offsets_of(sets.sizes)
+        self._sizes, self._offsets = sets.sizes, sets.offsets
 
     def shared(self, row: int, others: np.ndarray) -> np.ndarray:
         own, sizes = self._codes[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]

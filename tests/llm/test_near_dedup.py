@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyline.llm import near_dedup
 from tallyline.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyline.llm.similarity import Similarity
 from tests.llm.corpus import documents, edited, near_duplicates_by_all_pairs, prose, with_clashing_columns
@@ -58,7 +59,20 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(sp
 
     records = [(2 * n + side, text(n, 101 if side else 81 - n % 2)) for n in range(400) for side in (0, 1)]
     expected = [(2 * n + side, 2 * n + side * (n % 2)) for n in range(400) for side in (0, 1)]
-    assert_same_rows(near_duplicates(documents(spark, records), Similarity(2)).select("doc_id", "component_id"), expected)
+    found = near_duplicates(documents(spark, records), Similarity(2))
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+
+
+def test_a_crowd_that_only_shares_a_template_stays_out_of_the_tiles(spark, monkeypatch):
+    def page(n):
+        return " ".join([*(f"common{word}" for word in range(100)), *(f"own{n}.{word}" for word in range(20))])
+
+    tiles, tiled = near_dedup._tiles, []
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members, sets: tiled.append(members) or tiles(members, sets))
+    records = [(n, page(n)) for n in range(2000)] + [(2000 + n, f"{page(n)} again") for n in range(5)]
+    dropped = near_duplicates(documents(spark, records)).where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(dropped, [(2000 + n, n) for n in range(5)])
+    assert tiled[0].count() < 20
 
 
 def test_odd_rows_have_their_stated_results(spark):
