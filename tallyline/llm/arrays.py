@@ -6,11 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 19
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -21,8 +22,12 @@ def over_texts(compute: Callable[..., pa.Array], result_type: str, text: Column,
     """A column of ``compute(texts, *others)``, which gets whole texts as UTF-8 bytes, null as empty.
 
     Only the argument columns travel to Python. ``compute`` sees about `PIECE_BYTES` at a time, so a
-    task's working memory depends on its longest text and not on the size of a batch.
+    task's working memory depends on its longest text and not on the size of a batch. Unless the session
+    sets a size for Arrow batches, it is given a small one, since a task holds several copies of a batch.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[piece] for column in columns)) for piece in pieces(columns[0])])
