@@ -1,7 +1,7 @@
 """A web page as the lines that a browser would show, from the events of the standard library's parser."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -84,6 +84,8 @@ def read_lines(html: str) -> tuple[list[Line], list[Element], str]:
     """The lines of a page in order, its block elements, each before those inside it, and its window title."""
     reader = _LineReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
+    # This ends a value, tag or comment that was cut off, which the parser would slowly turn into text.
+    reader.feed("<!-- \"' -->")
     reader.close()
     return reader.lines, reader.blocks, " ".join("".join(reader.title).split())
 
@@ -96,7 +98,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.title: list[str] = []
         self.blocks = [root]
-        self._open, self._open_tags = [root], Counter()
+        self._open, self._open_tags = [root], defaultdict(list, {root.tag: [root]})
         self._parts, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,7 +113,9 @@ class _LineReader(HTMLParser):
             self._push(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag] and (tag in _BLOCKS or tag in _UNSEEN or self._is_open_in_block(tag)):
+        opened = self._open_tags[tag]
+        # The end of an inline element closes no block.
+        if opened and (tag in _BLOCKS or tag in _UNSEEN or opened[-1].block is self._open[-1].block):
             self._tags += 1
             while self._pop().tag != tag:
                 pass
@@ -144,12 +148,6 @@ class _LineReader(HTMLParser):
                 pass
         self._end_line()
 
-    def _is_open_in_block(self, tag: str) -> bool:
-        for element in reversed(self._open):
-            if element.tag == tag or element.block is element:
-                return element.tag == tag
-        return False
-
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
         element = Element(tag, f"{tag} {attributes.get('class', '')}", _furniture(tag, attributes), outer.block)
@@ -162,14 +160,14 @@ class _LineReader(HTMLParser):
         else:
             element.block = outer.block
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(element)
 
     def _pop(self) -> Element:
         element = self._open[-1]
         if element.block is element:
             self._end_line()
             element.end_line = len(self.lines)
-        self._open_tags[element.tag] -= 1
+        self._open_tags[element.tag].pop()
         return self._open.pop()
 
     def _end_line(self) -> None:

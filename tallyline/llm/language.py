@@ -82,7 +82,7 @@ def fit_language_model(
     The model is fitted on a sample within ``bound``; `draw_sample` tells how it treats nulls and repeats.
     Sampled texts are cut into short fragments, all of which are used, so that short texts are told apart
     as well as long ones. Every eighth text of a language is set aside. The threshold is the lowest
-    confidence at which the accepted fragments of those are right with the given ``precision``.
+    confidence at which their accepted fragments are right ``precision`` times as often as the surer half.
     """
     named = labels.withColumn("label", F.col("label").cast("string"))
     sample = draw_sample(docs, named, bound, id_column, text_column)

@@ -88,6 +88,9 @@ def test_odd_pages_have_their_stated_results(spark):
         "": "",
         f"<nav>{LINKS}</nav><footer>Imprint</footer>": "",
         "plain text": "plain text",
+        "<p>cut off <a href": "cut off",
+        '<p>cut off <a href="/ho': "cut off",
+        "<p>never closed" + "<!-- x" * 100_000: "never closed",
         "<p>a&#" + "9" * 5000 + ";": "a\N{REPLACEMENT CHARACTER}",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>long page</p>" * 50_000: " ".join(["long page"] * 50_000),
