@@ -23,7 +23,7 @@ from tallyline.sources.scratch import checkpoint, materialize, materialize_measu
 from tallyline.text.frequency import count_words
 
 _LEAST_WEIGHT = 0.01
-_START_DIMENSIONS = 2048
+_START_DIMENSIONS = 256
 
 # Added to every count, so that no topic is ever ruled out for a file or a word.
 _SMOOTHING = 0.1
@@ -55,7 +55,9 @@ def learn_topics(lines: DataFrame, topics: int = 10, leading: int = 10, toleranc
     sizes = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
     files, corpus_words = materialize_measured(sizes, F.sum("file_words"))
     weights = _word_weights(by_file.join(counts, files), corpus_words)
-    cells = materialize(by_word.join(counts, weights).withColumn("words", F.col("word_count") * F.col("weight")))
+    weighted = by_word.join(counts, weights).withColumn("words", F.col("word_count") * F.col("weight"))
+    # Stored by word, the cells fold to one row per word before each pass's last shuffle.
+    cells = materialize(weighted.hint("rebalance", "word"))
 
     clusters = _cluster_files(cells, topics) if corpus_words else files.select("file_id", F.lit(0).alias("cluster"))
     start = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in range(topics)]
