@@ -48,29 +48,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even one long chain needs only a logarithmic number of steps, and no step gathers the members of a
     large component. On one bigint, ``xxhash64`` is a bijection, so the hash serves as the merged node's
     name and never joins strangers. Names are hashed anew only every few steps: in between, a node that has
-    taken in many others keeps its small name, and so draws in all its neighbours at once.
+    taken in many others keeps its small name, and so draws in all its neighbours at once. The edges of
+    such a hub are spread over several tasks.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    graph = materialize(edges.select(F.inline(both_ways)))
-    steps, edges_left = [], True
-    while edges_left:
+    graph, edges_left = materialize_measured(edges.select(F.inline(both_ways)), F.count("*"))
+    steps = []
+    while edges_left or not steps:
         name = F.col if len(steps) % _STEPS_PER_HASH else F.xxhash64
         smallest = F.least(name("a"), F.min(name("b")))
         merged = materialize(graph.groupBy("a").agg(smallest).toDF("node", "into"))
-        renamed = graph.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+        steps.append((merged, edges_left))
+        # Every edge is there both ways, so turning the edges round lets the same hubs serve both ends.
+        hubs = HotKeys(graph, "a", at_most=edges_left)
+        turned = hubs.join(graph, merged.toDF("a", "new_b")).select("b", "a", "new_b").toDF("a", "b", "new_b")
+        renamed = hubs.join(turned, merged.toDF("a", "new_a"))
         between = renamed.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b")
         graph, edges_left = materialize_measured(between.toDF("a", "b").distinct(), F.count("*"))
-        steps.append(merged)
     return _follow(steps)
 
 
-def _follow(steps: list[DataFrame]) -> DataFrame:
-    """Trace each node to the last node it merged into, starting from the small end."""
+def _follow(steps: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Trace each node to the last node it merged into, from each step's merges and its number of edges."""
     components = None
-    for depth, merged in reversed(list(enumerate(steps))):
+    for depth, (merged, edge_count) in reversed(list(enumerate(steps))):
         component = F.struct(F.lit(depth).alias("depth"), "into")
         if components is not None:
-            merged = merged.join(components.toDF("into", "later"), "into", "left")
+            merged = HotKeys(merged, "into", at_most=edge_count).join(merged, components.toDF("into", "later"), "left")
             component = F.coalesce("later", component)
         components = merged.select("node", component.alias("component"))
     return components

@@ -4,6 +4,7 @@ Adaptive execution cannot split a skewed join when one side comes straight from
 how a table usually meets its own group totals. These joins salt the hot keys, and only those.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,13 @@ class HotKeys:
     Key sizes are estimated, as a range shuffle's bounds are; they decide where rows go, never which rows
     come out. A key is hot only if it holds more than 1 / `MAX_HOT_KEYS` of the probed rows. So there are
     fewer hot keys than that, at 12 bytes each, and they can be broadcast at any scale. ``rows`` is read
-    here and again by the join: pass a stored table.
+    here and again by the join: pass a stored table. If it is known to have ``at_most`` so many rows that
+    one task can take them, it is not read here at all.
     """
 
-    def __init__(self, rows: DataFrame, key: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], at_most: float = math.inf):
         self._keys = as_names(key)
-        self._slices = self._measure(rows)
+        self._slices = self._measure(rows) if at_most > ROWS_PER_SLICE else None
 
     @property
     def join_columns(self) -> list[str]:

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes, which hides skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and streams come back to more generated classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
