@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.frames import lookup
+from tallyline.llm.frames import SaltedLookup
 from tallyline.sources.scratch import materialize
 
 FILTER_BLOCKS = 1 << 20
@@ -50,10 +50,11 @@ def exact_duplicates(
     rows = materialize(docs.select(F.col(id_column).alias("id"), _digest(text_column, normalize), serial))
     suspects, unique = RepeatFilter(rows, filter_blocks).split(rows)
 
-    groups = suspects.groupBy("digest").agg(F.max(F.struct("id", "serial")).alias("last"), F.count("*").alias("size"))
-    keepers = lookup(groups.select("digest", "last.*", "size").toDF("digest", "keep_id", "keep_serial", "group_size"))
-    is_keeper = (F.col("serial") == F.col("keep_serial")).alias("kept")
-    compared = suspects.join(keepers, "digest").select("id", "keep_id", "group_size", is_keeper, "digest")
+    groups = suspects.groupBy("digest").agg(F.max(F.struct("id", "serial")).alias("last"), F.count("*").alias("count"))
+    last = F.col("last.id").alias("keep_id"), F.col("last.serial").alias("keep_serial")
+    keepers = SaltedLookup(groups.select("digest", *last, "count"), "digest")
+    group_size, is_keeper = F.col("count").alias("group_size"), (F.col("serial") == F.col("keep_serial")).alias("kept")
+    compared = keepers.join(suspects, counts=keepers.table).select("id", "keep_id", group_size, is_keeper, "digest")
     passed = unique.select("id", "id", F.lit(1).cast("bigint"), F.lit(True), "digest")
     return compared.union(passed).select(
         F.col("id").alias(id_column), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")

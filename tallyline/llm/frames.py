@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StructField
 
+from tallyline.operators import skew
+from tallyline.operators.reshape import as_names
 from tallyline.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 16 << 20
@@ -16,12 +18,55 @@ _FIELD_BYTES = 8
 def lookup(df: DataFrame) -> DataFrame:
     """Store ``df`` as the smaller side of a join, to be broadcast if it measures `BROADCAST_BYTES` at most.
 
-    A larger one is joined by a shuffle. It then comes from a plain scan, which lets adaptive execution
-    split the hot keys of the other side.
+    A larger one is joined by a plain shuffle. Where the other side may have a hot key, use `SaltedLookup`.
     """
+    stored, is_small = _store(df)
+    return F.broadcast(stored) if is_small else stored
+
+
+class SaltedLookup:
+    """A `lookup` with few rows per ``key``, for rows of which one key may hold any share.
+
+    If the stored ``table`` is too large to broadcast, hot keys are salted. Adaptive execution is not enough:
+    in a shuffle of over 2,000 partitions, it sees only averaged block sizes by default.
+    """
+
+    def __init__(self, df: DataFrame, key: str | Sequence[str]):
+        self.table, self._is_small = _store(df)
+        self._keys = as_names(key)
+
+    def join(self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table.
+
+        ``counts`` may give the frequent keys with the ``count`` of their rows, which saves counting them.
+        It is read only if the join shuffles, and decides where rows go, never which rows come out.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        counts = rows.groupBy(self._keys).count() if counts is None else counts
+        return _CountedHotKeys(counts, self._keys).join(rows, self.table, how)
+
+
+class _CountedHotKeys(skew.HotKeys):
+    """Hot keys from a table of keys and counts. Only the `skew.MAX_HOT_KEYS` most frequent are broadcast."""
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out by their input partition, which parts even identical rows and is the same in a retry."""
+        return self._with_salt(rows, F.spark_partition_id() % F.col("_slices"))
+
+    def _measure(self, counts: DataFrame) -> DataFrame | None:
+        slices = F.ceil(F.max("count") / skew.ROWS_PER_SLICE).cast("int").alias("_slices")
+        frequent = counts.where(F.col("count") > skew.ROWS_PER_SLICE).groupBy(F.xxhash64(*self._keys).alias("_key"))
+        hottest = frequent.agg(slices).orderBy(F.desc("_slices"), "_key").limit(skew.MAX_HOT_KEYS)
+        hot, found = materialize_measured(hottest, F.count("*"))
+        return hot if found else None
+
+
+def _store(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored ``df``, and whether it is small enough to broadcast."""
     row_bytes = sum(map(_field_bytes, df.schema), F.lit(_ROW_BYTES))
     stored, size = materialize_measured(df, F.sum(row_bytes))
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return stored, (size or 0) <= BROADCAST_BYTES
 
 
 def _field_bytes(field: StructField) -> Column:

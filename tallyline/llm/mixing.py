@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.frames import lookup, with_preceding_sum
+from tallyline.llm.frames import SaltedLookup, with_preceding_sum
 from tallyline.sources.scratch import materialize
 
 ADDED_COLUMNS = ("source_weight", "epoch", "mix_position")
@@ -69,7 +69,7 @@ def mix_sources(
     cost = F.greatest(size.cast("bigint"), F.lit(0)).alias("tokens")
     sized = materialize(docs.select(F.col(source_column).alias("source"), source_key, draw, cost))
 
-    by_source = sized.groupBy("source_key", "source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+    by_source = sized.groupBy("source_key", "source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("count"))
     sources = materialize(by_source.where(F.col("tokens") > 0))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = total if budget is None else budget
@@ -79,15 +79,18 @@ def mix_sources(
     exponent, norm = _bisect_exponent(sources, budget, target_entropy, max_repeats)
     weight = F.pow("tokens", F.lit(exponent)) / norm
     weights = sources.withColumns({"weight": weight, "quota": F.round(weight * budget).cast("bigint")})
-    blocks, epochs = F.ceil(F.col("rows") / block_documents), F.ceil(F.col("quota") / F.col("tokens"))
-    quotas = lookup(weights.select("source_key", "weight", "quota", blocks.alias("blocks"), epochs.alias("epochs")))
+    blocks = F.ceil(F.col("count") / block_documents).alias("blocks")
+    epochs = F.ceil(F.col("quota") / F.col("tokens")).alias("epochs")
+    quotas = SaltedLookup(weights.select("source_key", "weight", "quota", blocks, epochs), "source_key")
 
     def in_blocks(df: DataFrame) -> DataFrame:
-        return df.join(quotas, "source_key").withColumn("block", F.xxhash64("source_key", F.pmod("draw", "blocks")))
+        return quotas.join(df, counts=sources).withColumn("block", F.xxhash64("source_key", F.pmod("draw", "blocks")))
 
-    plan = lookup(_plan_blocks(in_blocks(sized), seed))
+    blocked = in_blocks(sized)
+    plan = SaltedLookup(_plan_blocks(blocked, seed), "block")
     rows = in_blocks(docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), source_key, draw))
-    drawn = rows.join(plan, "block").where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
+    planned = plan.join(rows, counts=blocked.groupBy("block").count())
+    drawn = planned.where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
     documents = drawn.select("row.*", F.col("weight").alias("source_weight"), "epoch", "mix_position")
     return Mixture(exponent, weights.select("source", "tokens", "weight", "quota"), documents)
 
@@ -129,8 +132,8 @@ def _plan_blocks(sized: DataFrame, seed: int) -> DataFrame:
     reached = materialize(queue.where(room >= 0).select("block", "epoch", *columns))
 
     # The budget of a source ends inside one block at most, which is cut at the nearest document.
-    last_blocks = lookup(reached.where(~F.col("is_whole")).select("block", "room"))
-    units = sized.join(last_blocks, "block").groupBy("block", "room", "draw").agg(F.sum("tokens").alias("tokens"))
+    last_blocks = SaltedLookup(reached.where(~F.col("is_whole")).select("block", "room"), "block")
+    units = last_blocks.join(sized).groupBy("block", "room", "draw").agg(F.sum("tokens").alias("tokens"))
     halfway = F.sum("tokens").over(Window.partitionBy("block").orderBy("draw")) - F.col("tokens") / 2
     fitting = units.withColumn("fits", halfway <= F.col("room")).where("fits")
     cuts = fitting.groupBy("block").agg(F.max("draw").alias("last_draw"))

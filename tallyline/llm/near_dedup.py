@@ -17,9 +17,10 @@ and a closer pair far more rarely.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.frames import lookup
+from tallyline.llm.frames import SaltedLookup, lookup
 from tallyline.llm.similarity import Similarity
 from tallyline.operators.graph import connected_components
+from tallyline.operators.skew import HotKeys
 from tallyline.sources.scratch import materialize
 
 # A tile holds two blocks, each of about so many sets or so many shingles, whichever is reached first.
@@ -41,7 +42,8 @@ def near_duplicates(
     rows get the same result, and one id with two texts may get two. A null id names its component only
     if that has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = _with_keepers(_keyed(docs, id_column, text_column), similarity)
+    keyed = _keyed(docs, id_column, text_column)
+    rows = _with_keepers(_summaries(keyed, similarity), keyed, similarity)
     return rows.select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -58,11 +60,12 @@ def drop_near_duplicates(
     Rows without words belong to no group, so they all stay.
     """
     keyed = _keyed(docs, id_column, text_column)
-    surplus = _with_keepers(keyed, similarity).where(F.col("serial") != F.col("keeper.serial"))
+    summaries = _summaries(keyed, similarity)
+    surplus = _with_keepers(summaries, keyed, similarity).where(F.col("serial") != F.col("keeper.serial"))
     repeats_keeper = (F.col("id_key") == F.col("keeper.id_key")) & (F.col("text_key") == F.col("keeper.text_key"))
-    dropped = lookup(surplus.select(*_ROW_KEY, repeats_keeper.alias("repeats_keeper")).distinct())
-    kept = keyed.join(dropped, _ROW_KEY, "left_anti")
-    repeated = dropped.where("repeats_keeper")
+    dropped = SaltedLookup(surplus.select(*_ROW_KEY, repeats_keeper.alias("repeats_keeper")).distinct(), _ROW_KEY)
+    kept = dropped.join(keyed, "left_anti", summaries.groupBy(_ROW_KEY).count())
+    repeated = dropped.table.where("repeats_keeper")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.dropDuplicates(_ROW_KEY).join(lookup(repeated), _ROW_KEY, "left_semi"))
     return kept.select("row.*")
@@ -73,66 +76,78 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(*columns).toDF("row", "id", "text", *_ROW_KEY)
 
 
-def _with_keepers(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's id, key, ``serial`` number and set ``size``, and the ``keeper`` of its component."""
+def _summaries(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's id, key and ``serial`` number with the summary of its text, stored."""
     summaries = keyed.select("id", *_ROW_KEY, similarity.summary(F.col("text")).alias("summary"))
-    rows = materialize(summaries.select("id", *_ROW_KEY, "summary.*", F.monotonically_increasing_id().alias("serial")))
-    has_words = F.col("size") > 0
-    equal_sets = rows.where(has_words).groupBy("digest").agg(F.min("serial").alias("original"), F.count("*").alias("n"))
-    originals = lookup(equal_sets.where(F.col("n") > 1).drop("n"))
-    rows = rows.join(originals, "digest", "left").withColumn("node", F.coalesce("original", "serial"))
+    return materialize(summaries.select("id", *_ROW_KEY, "summary.*", F.monotonically_increasing_id().alias("serial")))
+
+
+def _with_keepers(summaries: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's summary with the ``keeper`` of its component."""
+    has_words, count = F.col("size") > 0, F.count("*").alias("count")
+    equal_sets = summaries.groupBy("digest").agg(F.min(F.when(has_words, F.col("serial"))).alias("original"), count)
+    originals = SaltedLookup(equal_sets.where(F.col("count") > 1), "digest")
+    rows = originals.join(summaries, "left", originals.table).drop("count")
+    rows = rows.withColumn("node", F.coalesce("original", "serial"))
 
-    links = _links(rows.where(has_words & (F.col("node") == F.col("serial"))), keyed, similarity)
+    nodes = rows.where(has_words & (F.col("node") == F.col("serial")))
+    links = _links(nodes, keyed, summaries.groupBy(_ROW_KEY).count(), similarity)
+    components = SaltedLookup(connected_components(links), "node")
     unlinked = F.when(F.col("component").isNull(), F.col("node")).alias("unlinked")
-    joined = rows.join(lookup(connected_components(links)), "node", "left")
+    joined = components.join(rows, "left", originals.table.withColumnRenamed("original", "node"))
     grouped = joined.withColumn("group", F.struct("component", unlinked))
 
     rank = F.struct(F.col("id").isNull().alias("lacks_id"), "id", *_ROW_KEY, "serial")
-    groups = grouped.groupBy("group").agg(F.min(rank).alias("keeper"), F.count("*").alias("n"))
-    keepers = lookup(groups.where(F.col("n") > 1).drop("n"))
-    return grouped.join(keepers, "group", "left").withColumn("keeper", F.coalesce("keeper", rank))
+    groups = grouped.groupBy("group").agg(F.min(rank).alias("keeper"), count)
+    keepers = SaltedLookup(groups.where(F.col("count") > 1), "group")
+    return keepers.join(grouped, "left", keepers.table).withColumn("keeper", F.coalesce("keeper", rank))
 
 
-def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(nodes: DataFrame, keyed: DataFrame, key_counts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` that connect the same nodes as all similar pairs that share a bucket do."""
-    members = _bucket_members(nodes, similarity)
-    pivots = lookup(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("pivot")))
-    best = members.join(pivots, "bucket").groupBy("node").agg(F.max("pivot").alias("best"))
+    members, bucket_sizes = _bucket_members(nodes, similarity)
+    pivot = F.max(F.struct("centrality", "node")).alias("pivot")
+    pivots = SaltedLookup(members.groupBy("bucket").agg(pivot), "bucket")
+    best = pivots.join(members, counts=bucket_sizes).groupBy("node").agg(F.max("pivot").alias("best"))
     leaders = lookup(best.select("node", F.col("best.centrality").alias("pull"), F.col("best.node").alias("leader")))
 
-    wanted = lookup(nodes.join(leaders, "node").select(*_ROW_KEY, "node", "leader"))
-    texts = keyed.join(wanted, _ROW_KEY).select("node", "leader", "text").dropDuplicates(["node"])
+    wanted = SaltedLookup(nodes.join(leaders, "node").select(*_ROW_KEY, "node", "leader"), _ROW_KEY)
+    texts = wanted.join(keyed, counts=key_counts).select("node", "leader", "text").dropDuplicates(["node"])
     sets = materialize(texts.select("node", "leader", similarity.full_set(F.col("text")).alias("set")))
 
     followers = sets.where(F.col("node") != F.col("leader"))
-    pairs = followers.join(sets.select("node", "set").toDF("leader", "leader_set"), "leader")
+    pairs = HotKeys(sets, "leader").join(followers, sets.select("node", "set").toDF("leader", "leader_set"))
     confirmed = pairs.where(similarity.is_linked(F.col("set"), F.col("leader_set")))
     homes = lookup(confirmed.select("node", F.col("leader").alias("home")))
 
     placed = members.join(leaders, "node").join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-    hopeful = _without_loners(_open_neighbourhoods(placed), sets, similarity)
+    hopeful = _without_loners(_open_neighbourhoods(placed, bucket_sizes), sets, similarity)
     tiles = _tiles(hopeful, sets).groupBy("anchor", "low", "high")
     remaining = tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "a bigint, b bigint")
     return remaining.union(homes)
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that have several. ``centrality`` is the total size of a node's buckets."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that have several, and the ``count`` in each such bucket.
+
+    ``centrality`` is the total size of a node's buckets.
+    """
     banded = nodes.select("node", "size", F.explode(similarity.buckets(F.col("registers"))).alias("bucket"))
-    shared = lookup(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = SaltedLookup(banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    return materialize(banded.join(shared, "bucket").select("bucket", "node", "size", centrality.alias("centrality")))
+    members = shared.join(banded, counts=shared.table).select("bucket", "node", "size", centrality.alias("centrality"))
+    return materialize(members), shared.table
 
 
-def _open_neighbourhoods(members: DataFrame) -> DataFrame:
+def _open_neighbourhoods(members: DataFrame, bucket_sizes: DataFrame) -> DataFrame:
     """The members of the open buckets, pooled by each bucket's ``anchor``, the most central of their leaders.
 
     Near copies meet in many buckets. Pooled, they are compared once.
     """
     anchor, is_open = F.max(F.struct("pull", "leader"))["leader"], F.min("home") != F.max("home")
     buckets = members.groupBy("bucket").agg(anchor.alias("anchor"), is_open.alias("is_open"))
-    anchors = lookup(buckets.where("is_open").drop("is_open"))
-    return materialize(members.join(anchors, "bucket").select("anchor", "node", "home", "size").distinct())
+    anchors = SaltedLookup(buckets.where("is_open").drop("is_open"), "bucket")
+    return materialize(anchors.join(members, counts=bucket_sizes).select("anchor", "node", "home", "size").distinct())
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,14 +156,15 @@ def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity)
     Texts that only share a template or a passage are thus ruled out in one pass, instead of all meeting.
     """
     sized = members.groupBy("anchor").agg(F.count("*").alias("n"), F.collect_set("size").alias("sizes"))
-    crowds = lookup(sized.where(F.col("n") > BLOCK_SETS).drop("n"))
-    if crowds.isEmpty():
+    crowds = SaltedLookup(sized.where(F.col("n") > BLOCK_SETS), "anchor")
+    if crowds.table.isEmpty():
         return members
-    crowded = sets.join(lookup(members.join(crowds, "anchor", "left_semi")), "node")
+    crowd_sizes = crowds.table.withColumnRenamed("n", "count")
+    crowded = sets.join(lookup(crowds.join(members, "left_semi", crowd_sizes)), "node")
     shingles = crowded.select("anchor", "node", "size", F.explode("set.shingles").alias("shingle"))
     holder = F.min("node").alias("node"), F.min("size").alias("size")
     holders = shingles.groupBy("anchor", "shingle").agg(*holder, F.count("*").alias("n"))
-    own = holders.where(F.col("n") == 1).groupBy("anchor", "node", "size").count().join(crowds, "anchor")
+    own = crowds.join(holders.where(F.col("n") == 1).groupBy("anchor", "node", "size").count(), counts=crowd_sizes)
     loners = own.where(~similarity.could_link(F.col("size"), F.col("size") - F.col("count"), F.col("sizes")))
     return members.join(lookup(loners.select("anchor", "node")), ["anchor", "node"], "left_anti")
 
@@ -170,7 +186,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     counts = counts.dropna(subset="probes").fillna({"settled": 1})
     probes, settled, block, other = map(F.col, ["probes", "settled", "block", "other"])
     own_block = F.pmod(F.xxhash64("node"), F.when(is_settled, settled).otherwise(probes))
-    placed = lookup(members.join(lookup(counts), "anchor").withColumn("block", own_block).drop("size"))
+    placed = lookup(SaltedLookup(counts, "anchor").join(members).withColumn("block", own_block).drop("size"))
 
     last = F.when(is_settled, probes - 1).otherwise(probes + settled - 2)
     copies = sets.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))

@@ -2,11 +2,12 @@
 
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import frames
 from tests.llm.corpus import plan_of
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows
 
 
 def test_a_lookup_is_broadcast_only_within_its_size(spark, as_if_large, monkeypatch):
@@ -16,6 +17,22 @@ def test_a_lookup_is_broadcast_only_within_its_size(spark, as_if_large, monkeypa
         assert ("BroadcastHashJoin" in plan_of(spark.range(100).join(side, "id"))) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
+    keys = ["hot"] * 300 + [None] * 100 + ["unmatched"] * 50 + ["cold", "rare"]
+    table = frame(spark, [(key, n % 2) for n, key in enumerate(keys)], "k string, n int").repartition(5)
+    side = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "k string, x int")
+    assert_same_rows(frames.SaltedLookup(side, "k").join(table, how), rows(table.join(side, "k", how)))
+
+
+def test_a_salted_lookup_spreads_identical_rows(spark, as_if_huge, configure):
+    configure("spark.sql.adaptive.skewJoin.enabled", False)
+    table = spark.range(0, 800, 1, 40).select(F.least("id", F.lit(1)).alias("id"))
+    joined = frames.SaltedLookup(spark.range(5), "id").join(table)
+    loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 800 and max(loads) < 800 / 3
+
+
 def test_a_group_with_most_rows_is_summed_across_tasks(spark, as_if_huge):
     records = [("hot", n, n % 7) for n in range(300)] + [("cold", 0, 5), ("cold", 1, 6), ("single", 0, 1)]
     table = frame(spark, records, "key string, step int, amount bigint").repartition(5)

@@ -90,6 +90,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "node"), [(n, "node") for n in (1, 2, 3, 4, 6, 7, 8, 8, None, 9, 11)])
 
 
+def test_floods_of_repeated_and_wordless_rows_give_the_same_result_when_salted(spark, as_if_huge):
+    wordless = [(None, None)] * 50 + [(n, "") for n in range(100, 150)]
+    records = [(1, "one row over and over")] * 60 + [(n, "one text under many ids") for n in range(2, 62)] + wordless
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, records).repartition(4)))
+    assert_same_rows(kept.select("doc_id", "text"), [records[0], records[60], *wordless])
+
+
 @pytest.mark.parametrize("percent, width", [(10, 1), (50, 2), (80, 6), (90, 9), (100, 288)])
 def test_bands_widen_with_the_threshold(percent, width):
     assert Similarity(percent=percent).band_registers == width
