@@ -1,11 +1,14 @@
 """Finding passages of a benchmark in a corpus, by a Wu-Manber search that needs no shuffle."""
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.arrays import as_lists, distinct, list_lengths, over_texts, owners_of, ranges, utf8
+from tallyline.llm.frames import SaltedLookup
 from tallyline.llm.words import ASCII_NON_ALPHANUMERIC, Words
 from tallyline.llm.wu_manber import WuManber
 from tallyline.operators.ranking import with_running_totals
@@ -15,6 +18,7 @@ ADDED_COLUMNS = ("n_words", "n_hit", "spans", "item_ids")
 PASS_BYTES = 8 << 20
 
 _ITEM_BYTES = 16
+_PIECES_PER_PASS = 8
 _SPAN_FIELDS = ("first_word", "words", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>>"
@@ -32,7 +36,8 @@ def find_contamination(
     characters from ``start`` up to ``end``, all counted from 0.
 
     Tasks hold the search tables of about ``pass_bytes`` of the benchmark. A larger benchmark takes several
-    passes over the corpus, each of which is stored. A single item above that size is refused.
+    passes over the corpus, of which only the hits are stored. Long items are shared out among the passes in
+    overlapping pieces, so that no window is lost.
 
     Null and empty texts have no words, on either side, and long ones are searched whole. Items that share
     an id are listed once, and an item with a null id hits words without being listed. Every document row
@@ -40,14 +45,9 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    found = docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row")).withColumns(nothing)
-    for number, part in enumerate(_benchmark_parts(benchmark, pass_bytes)):
-        search = _BenchmarkSearch(part.toArrow(), window)
-        findings = over_texts(search.findings, _FINDINGS, F.col("row")[text_column], F.col("spans"))
-        searched = (materialize(found) if number else found).withColumn("new", findings)
-        item_ids = F.sort_array(F.array_union("item_ids", "new.item_ids"))
-        found = searched.select("row", "new.n_words", "new.spans", item_ids.alias("item_ids"))
+    rows, text = docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row")), F.col("row")[text_column]
+    *earlier_parts, last_part = _benchmark_parts(benchmark, window, pass_bytes)
+    found = _search(_with_hits(rows, text, earlier_parts, window), text, last_part, window)
     return found.select("row.*", "n_words", _total(F.col("spans.words")).alias("n_hit"), "spans", "item_ids")
 
 
@@ -61,18 +61,58 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
-def _benchmark_parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
-    """The items in parts of at most ``pass_bytes`` plus one item."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8(F.col("text")).alias("text"))
+def _search(rows: DataFrame, text: Column, part: DataFrame, window: int) -> DataFrame:
+    """Count each row's words, and add what one part of the benchmark hits to its ``spans`` and ``item_ids``."""
+    findings = over_texts(_BenchmarkSearch(part.toArrow(), window).findings, _FINDINGS, text, F.col("spans"))
+    item_ids = F.sort_array(F.array_union("item_ids", "new.item_ids"))
+    return rows.withColumn("new", findings).select("row", "new.n_words", "new.spans", item_ids.alias("item_ids"))
+
+
+def _with_hits(rows: DataFrame, text: Column, parts: list[DataFrame], window: int) -> DataFrame:
+    """``rows`` with the ``spans`` and ``item_ids`` of one pass per part, which may still overlap and repeat."""
+    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    unsearched, digest = rows.withColumns(nothing), F.unhex(F.sha2(utf8(text), 256))
+    if not parts:
+        return unsearched
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        hit = _search(unsearched, text, part, window).where(F.size("spans") > 0)
+        return materialize(hit.select(digest.alias("digest"), *nothing).dropDuplicates(["digest"]))
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    hits = SaltedLookup(reduce(DataFrame.union, map(hits_of, parts)).groupBy("digest").agg(*gathered), "digest")
+    joined = hits.join(rows.withColumn("digest", digest), "left")
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()})
+
+
+def _benchmark_parts(benchmark: DataFrame, window: int, pass_bytes: int) -> list[DataFrame]:
+    """The items in parts of at most ``pass_bytes`` plus one piece of an item."""
+    item_id = F.col("item_id").cast("string").alias("item_id")
+    items = benchmark.select(item_id, utf8(F.col("text")).alias("text"))
     size = F.length("text") + F.zeroifnull(F.octet_length("item_id")) + _ITEM_BYTES
-    total, largest = items.agg(F.sum(size), F.max(size)).first()
-    if (total or 0) <= pass_bytes:
+    if (items.agg(F.sum(size)).first()[0] or 0) <= pass_bytes:
         return [items]
-    if largest > pass_bytes:
-        raise ValueError(f"a benchmark item takes {largest} bytes; pass_bytes must be at least that")
-    placed = with_running_totals(items.distinct(), ["item_id", "text"], {"end": size})
-    bounds = range(0, placed.agg(F.max("end")).first()[0], pass_bytes)
-    return [placed.where(F.col("end").between(start + 1, start + pass_bytes)).drop("end") for start in bounds]
+    cut = partial(_overlapping_pieces, window=window, piece_bytes=max(pass_bytes // _PIECES_PER_PASS, 1))
+    listed = benchmark.select(item_id, over_texts(cut, "array<binary>", F.col("text")).alias("pieces"))
+    pieces = listed.select("item_id", F.explode("pieces").alias("text")).distinct()
+    placed = with_running_totals(pieces, ["item_id", "text"], {"end": size})
+    part = F.ceil(F.col("end") / pass_bytes)
+    numbers = sorted(number for number, in placed.select(part).distinct().collect())
+    return [placed.where(part == number).drop("end") for number in numbers or [1]]
+
+
+def _overlapping_pieces(texts: pa.Array, window: int, piece_bytes: int) -> pa.ListArray:
+    """Each text as pieces that together have the same windows. A piece's windows begin within ``piece_bytes``."""
+    words = Words(texts, ASCII_NON_ALPHANUMERIC)
+    lengths = np.clip(words.counts, 1, window)
+    starts = ranges(words.offsets[:-1], words.counts - lengths + 1)
+    owners = words.text_of(starts)
+    numbers = (words.starts[starts] - words.text_starts[owners]) // piece_bytes
+    is_first = (np.diff(numbers, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    first, last = starts[is_first], (starts + lengths[owners] - 1)[np.roll(is_first, -1)]
+    bounds = zip(words.starts[first], words.starts[last] + words.lengths[last])
+    pieces = pa.array([words.data[start:end].tobytes() for start, end in bounds], pa.binary())
+    return as_lists(pieces, owners[is_first], len(texts))
 
 
 class _BenchmarkSearch:

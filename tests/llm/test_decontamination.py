@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyline.llm import decontamination
 from tallyline.llm.decontamination import drop_contaminated, find_contamination
 from tallyline.llm.words import WHITE_SPACE, Words
 from tallyline.llm.wu_manber import WuManber
@@ -100,6 +101,29 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert rows(found.select("n_words", "n_hit", "spans", "item_ids")) == [(10, 0, [], [])]
 
 
-def test_an_item_too_large_for_a_pass_is_refused(spark):
-    with pytest.raises(ValueError, match="pass_bytes"):
-        find_contamination(documents(spark, []), frame(spark, [(1, TEN)], BENCHMARK_SCHEMA), pass_bytes=20)
+@pytest.mark.parametrize("scale", ["spark", "as_if_huge"])
+def test_an_item_too_large_for_a_pass_loses_no_window_and_gains_none(spark, request, scale):
+    request.getfixturevalue(scale)
+    words = [f"Wörd{n}" for n in range(80)]
+    words[40] *= 100
+    items = [(1, ", ".join(words)), (2, "two words"), (3, None)]
+    texts = [" ".join(words[start : start + length]) for start in range(80) for length in (9, 10)]
+    records = [*enumerate([*texts, " ".join(words), None, ""]), *[(None, "just two words")] * 90]
+    docs = with_clashing_columns(documents(spark, records).repartition(4))
+    found = find_contamination(docs, frame(spark, items, BENCHMARK_SCHEMA), pass_bytes=1200)
+    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), scan_every_place(records, items, 10))
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    found = find_contamination(documents(spark, [(1, TEN)]), frame(spark, [(1, "?" * 99)], BENCHMARK_SCHEMA), 10, 50)
+    assert rows(found.select("n_words", "n_hit", "item_ids")) == [(10, 0, [])]
+
+
+def test_earlier_passes_store_only_their_hits(spark, monkeypatch):
+    store, stored = decontamination.materialize, []
+    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    docs = documents(spark, [(0, "item 1, item 5"), *((n, f"clean text {n}") for n in range(1, 50))])
+    benchmark = frame(spark, [(n, f"item {n}") for n in range(6)], BENCHMARK_SCHEMA)
+    found = find_contamination(docs, benchmark, pass_bytes=50).where("n_hit > 0")
+    assert rows(found.select("doc_id", "spans.words", "item_ids")) == [(0, [4], ["1", "5"])]
+    assert [table.count() for table in stored] == [1, 0]
