@@ -110,7 +110,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     # At equal times, revisits sort before responses and so do not see them.
     history = with_preceding_max(materialize(events), "canonical_url", ["fetched_at", "is_response"], "offer")
     revisits = history.where(~F.col("is_response")).select("revisit.*", "canonical_url", "fetched_at", "preceding.*")
-    revisits = materialize(revisits)
+    # The join salts rows by their content, so a serial number lets it part the copies of one revisit.
+    revisits = materialize(revisits.withColumn("serial", F.monotonically_increasing_id()))
 
     matched = revisits.where(F.col("version").isNotNull())
     responses = captures.where(is_full).select(version, F.col("headers").alias("stored"), "payload")

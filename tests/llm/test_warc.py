@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -132,5 +133,13 @@ def test_a_hot_address_resolves_as_by_searching_all_responses(spark, as_if_huge)
     assert_same_rows(resolved.select("record_id", F.col("payload").cast("string")), expected)
 
 
+def test_copies_of_one_revisit_are_spread_over_tasks(spark, as_if_huge):
+    records = [response("page", "http://a/", 1), *[revisit("again", "http://a/", 2)] * 800]
+    resolved = resolve_revisits(captures(spark, records)).select(F.spark_partition_id(), "payload")
+    tasks, payloads = zip(*rows(resolved))
+    assert payloads == (b"page",) * 800
+    assert max(Counter(tasks).values()) < 800 / 3
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(captures(spark, [])).collect() == []
