@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label
 from tallyline.layouts.access import mark_visits
-from tallyline.sources.tables import LINE_COLUMNS, LINE_SCHEMA
+from tallyline.sources.tables import LINE_COLUMNS, LINE_SCHEMA, in_stretches
 from tallyline.sources.versioned import Batch, VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -30,7 +30,9 @@ class RetainedLog:
 
     def merge(self, lines: DataFrame, name: str) -> None:
         """Add all rows of a batch, unless one of that name has been added before."""
-        stored = lines.select(*LINE_COLUMNS, month_label(F.col("arrived_at")).alias("part"))
+        if self.table.has_applied(Batch(name)):
+            return
+        stored = in_stretches(lines).select(*LINE_COLUMNS, month_label(F.col("arrived_at")).alias("part"))
         self.table.append(stored.withColumns({"visit_date": F.lit(None), "purged_lines": F.lit(None)}), Batch(name))
 
     def purge(self, as_of: date, keep_days: int = 365) -> list[str]:
@@ -47,7 +49,7 @@ class RetainedLog:
         if months:
             expired = mark_visits(self.lines(months).where(is_expired)).select(*_GROUP, F.lit(1))
             counts = self.counts().union(expired).groupBy(*_GROUP).agg(F.sum("purged_lines").alias("purged_lines"))
-            kept = self.table.read({last_month} & set(months)).where(~is_expired)
+            kept = in_stretches(self.table.read({last_month} & set(months)).where(~is_expired))
             self.table.replace(kept.unionByName(counts.withColumn("part", F.lit(_COUNTS)), True), dropping=months)
         self.table.remove_own_unused_folders()
         if leftovers := self.table.unused_folders():

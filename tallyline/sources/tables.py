@@ -1,5 +1,7 @@
 """The stored input tables that the analyses read."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ LINE_TABLES = ("text_lines", "access_lines", "count_lines", "station_lines", "ex
 
 ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
+LINES_PER_STRETCH = 1_000_000
+
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table from one Parquet file or a folder of them."""
@@ -25,3 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_bare_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Only the lines of a line table, in the column ``value``, as text files would give them."""
     return read_table(spark, data_dir, name).select(F.coalesce("raw_line", F.lit("")).alias("value"))
+
+
+def in_stretches(lines: DataFrame) -> DataFrame:
+    """The same rows, in tasks of about `LINES_PER_STRETCH` lines at most, each one stretch of the arrival order.
+
+    A write that is divided into folders sorts all rows of a task first, and one split of a compressed table can
+    hold tens of millions of lines. Stretches keep that sort small, and the files few. ``lines`` is counted and
+    sampled before it is shuffled: pass a stored table.
+    """
+    tasks = math.ceil(lines.count() / LINES_PER_STRETCH)
+    order = [name for name in ARRIVAL_ORDER if name in lines.columns]
+    return lines.repartitionByRange(tasks, *order) if tasks > 1 else lines

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from datetime import date, datetime
 from itertools import permutations
 
@@ -164,3 +165,29 @@ def test_a_purge_lists_the_folders_of_earlier_runs_instead_of_deleting_them(spar
     leftovers = log.purge(date(2024, 2, 20), keep_days=10)
     assert leftovers and set(leftovers) == {str(part.parent) for part in files_holding(tmp_path, "gone")}
     assert log.lines().count() == 4
+
+
+@pytest.fixture
+def long_split(spark, monkeypatch):
+    """A thousand lines in one input task, which is ten stretches. Most are in a single file."""
+    monkeypatch.setattr("tallyline.sources.tables.LINES_PER_STRETCH", 100, raising=False)
+    early = file_rows(["early,2023-12-31", "bad"] * 100, 1, at=FEBRUARY)
+    return line_table(spark, early, file_rows(["late,2023-12-31"] * 800, 2, at=datetime(2024, 2, 20))).coalesce(1)
+
+
+def most_rows_written_by_one_task(folder):
+    tasks = Counter()
+    for part in folder.rglob("part-*"):
+        written = pq.read_metadata(part).num_rows if part.suffix == ".parquet" else part.read_text().count("\n")
+        tasks[part.name.split(".")[0]] += written
+    return max(tasks.values())
+
+
+def test_no_task_of_a_retained_log_sorts_a_whole_input_split(spark, tmp_path, long_split):
+    log = RetainedLog(spark, str(tmp_path))
+    log.merge(long_split, "all")
+    assert most_rows_written_by_one_task(tmp_path) <= 150
+
+    log.purge(date(2024, 2, 20), keep_days=10)
+    assert most_rows_written_by_one_task(tmp_path) <= 150
+    assert_same_rows(log.result(), [("f", DAY, 100, 800, 1), ("f", None, 100, 0, 0)])
