@@ -1,7 +1,7 @@
 """Loading raw lines into typed, partitioned tables, so that later jobs need not parse them again.
 
-A load is one pass without a shuffle: a delivery covers few months or years, so each task writes its rows
-where they belong. Malformed lines go to reject folders named ``verdict=malformed``.
+A large delivery is first cut into stretches of arrival. Each covers few months or years, so each task writes
+a few large files. Malformed lines go to reject folders named ``verdict=malformed``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tallyline.functions.dates import month_label
 from tallyline.layouts import ACCESS_LOG, STATION_READINGS
 from tallyline.layouts.base import MALFORMED, VALID, with_verdict
 from tallyline.sources.files import require_absent
+from tallyline.sources.tables import in_stretches
 from tallyline.sources.versioned import VersionedTable
 
 _ORIGIN = ("file_id", "line_no")
@@ -28,7 +29,7 @@ class AccessLogTable:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole months. Each month that occurs in ``lines`` is replaced, and all others stay."""
-        dated = lines.withColumn("arrival_month", month_label(F.col("arrived_at")))
+        dated = in_stretches(lines).withColumn("arrival_month", month_label(F.col("arrived_at")))
         self.table.replace(with_verdict(ACCESS_LOG.screen(dated, self.columns, "raw_line")))
 
     def rows(self) -> DataFrame:
@@ -52,9 +53,9 @@ class StationReadingsTable:
     def load(self, lines: DataFrame, strict: bool = False) -> None:
         """Make the table. With ``strict``, a first pass fails on a malformed line before anything is written."""
         require_absent(self.spark, self.path)
-        parsed = with_verdict(STATION_READINGS.screen(lines, self.columns, "raw_line"))
         if strict:
-            STATION_READINGS.require_valid(parsed, "raw_line")
+            STATION_READINGS.require_valid(STATION_READINGS.parse(lines, "raw_line"), "raw_line")
+        parsed = with_verdict(STATION_READINGS.screen(in_stretches(lines), self.columns, "raw_line"))
         year = F.when(F.col("verdict") == VALID, F.col("year")).otherwise("unknown")
         parsed.withColumn("year", year).write.partitionBy("verdict", "year").parquet(self.path)
 

@@ -13,6 +13,7 @@ from tallyline.layouts import ACCESS_LOG, DAILY_COUNTS, EXTREMES, STATION_READIN
 from tallyline.layouts.base import MALFORMED, VALID, with_verdict
 from tallyline.operators.aggregate import histogram, histogram_percentile, sum_if
 from tallyline.sources.files import make_folder
+from tallyline.sources.tables import in_stretches
 
 TABLE_LAYOUTS = {
     "access_lines": ACCESS_LOG,
@@ -35,7 +36,8 @@ class Quarantine:
         self.spark, self.root = spark, root
 
     def split(self, tables: Mapping[str, DataFrame]) -> None:
-        """Split tables, named as in `TABLE_LAYOUTS`, in one pass. Malformed rows are written as JSON lines."""
+        """Split tables, named as in `TABLE_LAYOUTS`, in one write. Malformed rows are written as JSON lines."""
+        tables = {name: in_stretches(table) for name, table in tables.items()}
         record = F.to_json(F.struct("file_id", "line_no", "raw_line", "reason"))
         text = F.when(F.col("verdict") == VALID, F.col("raw_line")).otherwise(record).alias("value")
         parsed = {name: with_verdict(TABLE_LAYOUTS[name].parse(table, "raw_line")) for name, table in tables.items()}

@@ -191,3 +191,16 @@ def test_no_task_of_a_retained_log_sorts_a_whole_input_split(spark, tmp_path, lo
     log.purge(date(2024, 2, 20), keep_days=10)
     assert most_rows_written_by_one_task(tmp_path) <= 150
     assert_same_rows(log.result(), [("f", DAY, 100, 800, 1), ("f", None, 100, 0, 0)])
+
+
+def test_no_task_of_a_load_sorts_a_whole_input_split(spark, tmp_path, long_split):
+    stored = AccessLogTable(spark, f"{tmp_path}/access")
+    stored.load(long_split)
+    assert most_rows_written_by_one_task(tmp_path / "access") <= 150
+    assert Counter(rows(stored.rows().select("user_name"))) == {("early",): 100, ("late",): 800}
+    assert stored.rejects().count() == 100
+
+    StationReadingsTable(spark, f"{tmp_path}/stations").load(long_split)
+    assert most_rows_written_by_one_task(tmp_path / "stations") <= 150
+    Quarantine(spark, f"{tmp_path}/split").split({"access_lines": long_split})
+    assert most_rows_written_by_one_task(tmp_path / "split") <= 150
