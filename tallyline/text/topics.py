@@ -6,6 +6,9 @@ the more *bursty* it is: the more often, once in a file, it comes again beyond w
 
 From a random start, expectation maximisation needs dozens of passes and often merges two subjects. So it
 starts from a k-means clustering of the files.
+
+The counts per file and word far outnumber the model's rows. They stay in blocks of files, and a pass shuffles
+only the model: out to the blocks, and back as sums for the words that several blocks share.
 """
 
 import math
@@ -16,10 +19,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.blocks import PLACES, Blocks, in_blocks
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.reshape import computed_once
-from tallyline.operators.skew import HotKeys
-from tallyline.sources.scratch import checkpoint, materialize, materialize_measured
+from tallyline.sources.scratch import cached, checkpoint, materialize, materialize_measured
 from tallyline.text.frequency import count_words
 
 _LEAST_WEIGHT = 0.01
@@ -50,56 +53,64 @@ def learn_topics(lines: DataFrame, topics: int = 10, leading: int = 10, toleranc
     """
     if topics < 2 or tolerance <= 0:
         raise ValueError("there must be two topics or more, and a tolerance above 0")
-    counts = materialize(count_words(lines, "file_id"))
-    by_file, by_word = HotKeys(counts, "file_id"), HotKeys(counts, "word")
-    sizes = counts.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
-    files, corpus_words = materialize_measured(sizes, F.sum("file_words"))
-    weights = _word_weights(by_file.join(counts, files), corpus_words)
-    weighted = by_word.join(counts, weights).withColumn("words", F.col("word_count") * F.col("weight"))
-    # Stored by word, the cells fold to one row per word before each pass's last shuffle.
-    cells = materialize(weighted.hint("rebalance", "word"))
-
-    clusters = _cluster_files(cells, topics) if corpus_words else files.select("file_id", F.lit(0).alias("cluster"))
-    start = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in range(topics)]
-    fit, likelihood = _Fit.dealt_out(by_file.join(cells, clusters), start), -math.inf
-    while corpus_words:
-        weighed = by_file.join(by_word.join(cells, fit.chances), fit.mixtures)
-        fit = _Fit.dealt_out(weighed, [F.col("mixture")[topic] * F.col("chances")[topic] for topic in range(topics)])
-        if fit.likelihood - likelihood < tolerance:
-            break
-        likelihood = fit.likelihood
-    return Topics(
-        words=_leading_words(by_file.join(counts, fit.mixtures), topics, leading),
-        files=fit.mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
-    )
+    with in_blocks(materialize(count_words(lines, "file_id")), "file_id", "word") as counts:
+        sizes = counts.rows.groupBy("file_id").agg(F.sum("word_count").alias("file_words"))
+        sizes, corpus_words = materialize_measured(sizes, F.sum("file_words"))
+        files = materialize(counts.locate(sizes, "file_id"))
+        weights = counts.locate(_word_weights(counts.join(file_id=files), corpus_words), "word")
+        weights, total_weight = materialize_measured(weights, F.coalesce(F.sum("weight"), F.lit(0.0)))
+
+        if corpus_words:
+            clusters = files.join(_cluster_files(counts.join(word=weights), topics), "file_id")
+        else:
+            clusters = files.withColumn("cluster", F.lit(0))
+        start = [(F.col("cluster") == topic).cast("double") + _SMOOTHING / topics for topic in range(topics)]
+        fit = _Fit.dealt_out(counts, clusters, weights, start, total_weight)
+        odds, likelihood = [F.col("mixture")[topic] * F.col("chances")[topic] for topic in range(topics)], -math.inf
+        while corpus_words:
+            fit = _Fit.dealt_out(counts, fit.mixtures, fit.chances, odds, total_weight)
+            if fit.likelihood - likelihood < tolerance:
+                break
+            likelihood = fit.likelihood
+        return Topics(
+            words=_leading_words(counts.join(file_id=fit.mixtures), topics, leading),
+            files=fit.mixtures.select("file_id", F.posexplode("mixture").alias("topic_no", "share")),
+        )
 
 
 class _Fit(NamedTuple):
-    """Each file's ``mixture`` and each word's ``chances``, and the mean log-likelihood of the fit before."""
+    """Each file's ``mixture``, each word's weight and ``chances``, and the mean log-likelihood of the fit before."""
 
     mixtures: DataFrame
     chances: DataFrame
     likelihood: float
 
     @classmethod
-    def dealt_out(cls, cells: DataFrame, odds: list[Column]) -> "_Fit":
-        """Deal each cell's words out to the topics by their ``odds``, and add them up per file and per word."""
-        named = {f"odds_{topic}": value for topic, value in enumerate(odds)}
-        total, words, is_word = sum(map(F.col, named)), F.col("words"), F.col("word").isNotNull()
-        smoothing = F.when(is_word, F.max("weight")).otherwise(1) * _SMOOTHING
-        parts = F.array(*(F.sum(F.col(name) * F.col("scale")) + smoothing for name in named))
-        scaled = cells.withColumns(named).withColumns({"scale": words / total, "fitness": words * F.log(total)})
-        sums = scaled.groupingSets([["file_id"], ["word"]], "file_id", "word").agg(
-            parts.alias("parts"), F.sum("fitness").alias("fitness"), F.sum(words).alias("words")
-        )
-        sizes = (F.sum(F.when(is_word, F.col("parts")[topic])) for topic in range(len(odds)))
-        sums, (likelihood, *sizes) = materialize_measured(sums, F.array(F.sum("fitness") / F.sum(words), *sizes))
-
-        parts = [F.col("parts")[topic] for topic in range(len(odds))]
-        mixture = F.array(*(part / sum(parts) for part in parts)).alias("mixture")
-        chances = F.zip_with("parts", F.lit(sizes), lambda part, size: (part / size).cast("float")).alias("chances")
-        of_files, of_words = sums.where(~is_word), sums.where(is_word)
-        return cls(of_files.select("file_id", mixture), of_words.select("word", chances), likelihood)
+    def dealt_out(
+        cls, counts: Blocks, files: DataFrame, vocabulary: DataFrame, odds: list[Column], total_weight: float
+    ) -> "_Fit":
+        """Deal each count's words out to the topics by their ``odds``, and add them up per file and per word."""
+        named = {f"topic_{topic}": value for topic, value in enumerate(odds)}
+        total, words = sum(map(F.col, named)), F.col("word_count") * F.col("weight")
+        is_word, weight = F.col("word").isNotNull(), F.max("weight").alias("weight")
+        cells = counts.join(word=vocabulary, file_id=files).withColumns(named)
+        scaled = cells.withColumns({"scale": words / total, "fitness": words * F.log(total)})
+        dealt = [F.sum(F.col(name) * F.col("scale")).alias(name) for name in named]
+        measures = F.sum("fitness").alias("fitness"), F.sum(words).alias("words")
+        with cached(counts.subtotals(scaled, weight, *dealt, *measures)) as subtotals:
+            sums = [F.sum(name).alias(name) for name in named]
+            likelihood, *sizes = subtotals.where(is_word).agg(F.sum("fitness") / F.sum("words"), *sums).first()
+            sizes = [(size or 0.0) + total_weight * _SMOOTHING for size in sizes]
+
+            in_file = [F.col(name) + _SMOOTHING for name in named]
+            of_word = [F.col(name) + F.col("weight") * _SMOOTHING for name in named]
+            mixture = F.array(*(part / F.col("whole") for part in in_file))
+            chances = F.array(*((part / size).cast("float") for part, size in zip(of_word, sizes)))
+            totals = counts.totals(subtotals, weight, *sums).withColumn("whole", sum(in_file))
+            fitted = totals.withColumns({"mixture": F.when(~is_word, mixture), "chances": F.when(is_word, chances)})
+            model = materialize(fitted.drop("whole", *named))
+        of_files = model.where(~is_word).select("file_id", "mixture", PLACES)
+        return cls(of_files, model.where(is_word).select("word", "weight", "chances", PLACES), likelihood)
 
 
 def _word_weights(counts: DataFrame, corpus_words: int | None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import parse_compact_date, parse_iso_date, parse_loose_date
 from tallyline.functions.strings import normalized
+from tallyline.operators import blocks
 from tallyline.operators.aggregate import count_by_key, extremes_by_key, latest_per_key
 from tallyline.operators.learning import fit_clusters, fit_linear, fit_logistic
 from tallyline.operators.ranking import top_per_group, with_position, with_running_totals
@@ -146,3 +147,19 @@ def test_every_cluster_number_is_used(spark, distinct):
     points = spark.range(60).select(F.least("id", F.lit(distinct - 1)).cast("double").alias("x"))
     numbers = points.select(fit_clusters(points, [F.col("x")], 6)).distinct()
     assert sorted(rows(numbers)) == [(number,) for number in range(min(distinct, 6))]
+
+
+def test_blocks_join_and_add_up_every_row_even_of_a_hot_key(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 20)
+    cells = [(0, b) for b in range(200)] + [(a, b) for a in range(1, 20) for b in (0, 1000 + a)]
+    by_a, by_b = Counter(), Counter()
+    for a, b in cells:
+        by_a[a, None] += a + b
+        by_b[None, b] += a + b
+    with blocks.in_blocks(frame(spark, cells, "a bigint, b bigint"), "a", "b") as held:
+        assert held.count >= len(cells) / 20
+        assert held.rows.where("a = 0").select("_block").distinct().count() > 1
+        lookups = {key: held.locate(spark.range(2000).selectExpr(f"id {key}", f"id of_{key}"), key) for key in "ab"}
+        subtotals = held.subtotals(held.join(**lookups), F.sum(F.col("of_a") + F.col("of_b")).alias("value"))
+        totals = held.totals(subtotals, F.sum("value").alias("value"))
+        assert_same_rows(totals.drop(blocks.PLACES), [(*key, value) for key, value in {**by_a, **by_b}.items()])
