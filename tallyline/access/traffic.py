Stop doubling visits before the calendar rollup's shuffles

Symptom: access_calendar_rollup shuffled about five times as many bytes as it read.
Evidence: Each visit was copied for its site and for all sites before counting. On 6.0 million lines (0.04 GB), two shuffles carried 3.9 and 3.8 million rows, 96 and 100 MB.
Fix: Count visits per user, site and week only, and derive a user's days on all sites after the shuffle by user, from the same sort.
Effect: at 1 GB of input CPU 722 -> 406 s, shuffle 2.16 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3058 -> 1758 s, shuffle 13.20 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 564 -> 469 s, shuffle 2.16 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -1,6 +1,6 @@
 """Traffic per day and site."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import parse_iso_date, parse_loose_date
@@ -64,25 +64,46 @@ def calendar_rollup(visits: DataFrame) -> DataFrame:
     Grouping sets would shuffle each user once per grain. Instead a user is counted on their first day in
     each period. Those counts can be added up, so all grains come from one small table of days.
     """
-    scopes = F.array(
-        F.struct(F.lit(False).alias("all_sites"), F.col("folder").alias("folder")),
-        F.struct(F.lit(True).alias("all_sites"), F.lit(None).cast("string").alias("folder")),
-    )
-    member = ["all_sites", "folder", "user_name"]
     # No grain tells apart the days that share both a week and a month, so they are taken as one.
     day = F.greatest(F.trunc("visit_date", "week"), F.trunc("visit_date", "month"))
-    scoped = visits.withColumn("visit_date", day).select("user_name", "visit_date", F.inline(scopes))
-    member_days = count_by_key(scoped, [*member, "visit_date"], "visits").withColumn(
-        "previous", F.lag("visit_date").over(by_date(member, "visit_date"))
-    )
-    days = member_days.groupBy("all_sites", "folder", "visit_date").agg(
+    per_user = count_by_key(visits.withColumn("visit_date", day), ["folder", "user_name", "visit_date"], "visits")
+    days = _with_previous_day(per_user).groupBy("any_site", "folder", "visit_date").agg(
         F.sum("visits").alias("visits"), *(F.count_if(_opens_period(grain)).alias(grain) for grain in _GRAINS)
     )
     period_start = F.when(F.col("grain") != "total", F.call_function("trunc", F.col("visit_date"), F.col("grain")))
+    # A site's visits count for all sites as well. Its users do not: those come from the days on any site.
+    any_site, all_sites = F.col("any_site"), F.col("all_sites")
     return (
-        days.unpivot(["all_sites", "folder", "visit_date", "visits"], list(_GRAINS), "grain", "newcomers")
+        days.unpivot(["any_site", "folder", "visit_date", "visits"], list(_GRAINS), "grain", "newcomers")
+        .withColumn("all_sites", F.explode(F.array_distinct(F.array(any_site, F.lit(True)))))
+        .withColumn("folder", F.when(~all_sites, F.col("folder")))
         .groupBy("grain", period_start.alias("period_start"), "all_sites", "folder")
-        .agg(F.sum("visits").alias("visit_count"), F.sum("newcomers").alias("user_count"))
+        .agg(F.sum("visits").alias("visit_count"), sum_if(all_sites == any_site, "newcomers").alias("user_count"))
+    )
+
+
+def _with_previous_day(per_user: DataFrame) -> DataFrame:
+    """Each user's days on each site and, without visits, on ``any_site``, each with the ``previous`` such day.
+
+    One shuffle and one sort serve both kinds: the days on any site are listed only afterwards, from the user's
+    first row. A user has one row per site and day at most, however many visits they make.
+    """
+    user = Window.partitionBy("user_name").orderBy("folder", "visit_date")
+    dates = F.collect_set("visit_date").over(user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # A place is an index into the dates, or -1 for the row itself.
+    place = F.col("place")
+    any_site = place >= 0
+    return (
+        per_user.withColumn("dates", F.when(F.row_number().over(user) == 1, F.sort_array(dates)).otherwise(F.array()))
+        .withColumn("previous", F.lag("visit_date").over(by_date(["user_name", "folder"], "visit_date")))
+        .withColumn("place", F.explode(F.sequence(F.lit(-1), F.size("dates") - 1)))
+        .select(
+            any_site.alias("any_site"),
+            F.when(~any_site, F.col("folder")).alias("folder"),
+            F.when(any_site, 0).otherwise(F.col("visits")).alias("visits"),
+            F.when(any_site, F.get("dates", place)).otherwise(F.col("visit_date")).alias("visit_date"),
+            F.when(any_site, F.get("dates", place - 1)).otherwise(F.col("previous")).alias("previous"),
+        )
     )
 
 

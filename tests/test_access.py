@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, time, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tallyline.access.audience import audience_overlap, traffic_concentration
 from tallyline.access.churn import score_churn
 from tallyline.access.forecast import forecast_traffic
 from tallyline.access.nowcast import nowcast_visits
+from tallyline.access.traffic import calendar_rollup
 from tallyline.layouts.access import visits
 from tallyline.sources.tables import read_table
 from tests.support import VISIT_SCHEMA, assert_same_rows, data_folder, file_rows, frame, line_table, rows
@@ -202,3 +203,28 @@ def test_the_nowcast_of_an_earlier_day_beats_the_counts_of_that_day(spark, month
         for name in ("expected_count", "visit_count")
     )
     assert estimated < counted
+
+
+def test_the_rollup_copies_no_rows_before_it_has_shuffled_and_sorted_them_by_user(spark, capsys):
+    calendar_rollup(frame(spark, [("f", "u", JANUARY), ("g", "v", APRIL)], VISIT_SCHEMA)).explain()
+    above_the_sort, below_the_sort = capsys.readouterr().out.split("- Sort [")
+    assert "Generate" not in below_the_sort and "Expand" not in below_the_sort
+    assert not any("Exchange" in step and "user_name" in step for step in above_the_sort.splitlines())
+
+
+def test_the_rollup_counts_a_user_once_across_sites_whatever_is_null_or_repeated(spark, as_if_large):
+    chance, sites, days = random.Random(0), [None, "", "f", "g"], [-400, -33, -31, -1, 0, 30, 31, 364, 365, 366]
+    made = [(chance.choice(sites), f"u{chance.randrange(12)}", after(chance.choice(days))) for _ in range(60)]
+    files = [file_rows([f"{user},{day}"], number, site) for number, (site, user, day) in enumerate(made)]
+    # Broken on purpose: none of these lines is a visit.
+    broken = file_rows([None, "", "u0", ",2024-01-01", "u0,2024-02-30"], len(made), "h")
+
+    users = {}
+    for site, user, day in made + made[:20]:
+        monday = day - timedelta(days=day.weekday())
+        periods = {"week": monday, "month": day.replace(day=1), "year": date(day.year, 1, 1), "total": None}
+        for period, scope in product(periods.items(), [(False, site), (True, None)]):
+            users.setdefault((*period, *scope), []).append(user)
+    found = calendar_rollup(visits(line_table(spark, *files, *files[:20], broken)))
+    assert_same_rows(found, [(*key, len(names), len(set(names))) for key, names in users.items()])
+    assert rows(calendar_rollup(visits(line_table(spark, broken)))) == []
