@@ -1,5 +1,7 @@
 """Visits and sessions kept current from a stream of login logs."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ class DailyVisitStream(StreamJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         is_visit, is_kept, lines = F.col("visit_date").isNotNull(), F.col("kept").isNotNull(), F.bit_count("lines")
         folded = rows.groupBy(*_STRETCH, "arrival_date", "visit_date", "kept").agg(F.bit_or("lines").alias("lines"))
-        with cached(folded), cached(self._unseen(folded)) as new:
+        with cached(folded), self._unseen(folded) as new:
             for table, belongs in ((self.rejects, ~is_visit), (self.late, is_visit & is_kept)):
                 table.append(table.gathered(new.where(belongs).select("kept.*", "visit_date")), batch)
             changes = new.where(is_visit).select(
@@ -65,14 +67,27 @@ class DailyVisitStream(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _unseen(self, stretches: DataFrame) -> DataFrame:
-        """Clear the bits of the lines that earlier batches held, and drop the rows left without any."""
-        first, last = stretches.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-        months = [month for month in self.seen.partitions() if first and f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}"]
-        seen = self.seen.read(months).where(F.col("arrival_date").between(first, last))
+    def _unseen(self, stretches: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Clear the bits of the lines that earlier batches held, and drop the rows left without any.
+
+        ``stretches`` is cached already. It is joined and cached anew only if earlier batches share its days.
+        """
+        seen, has_lines = self._seen_during(stretches), F.col("lines") != 0
+        if seen is None:
+            return nullcontext(stretches.where(has_lines))
         known = seen.groupBy(_STRETCH).agg(F.bit_or("lines").alias("known"))
         unseen = F.col("lines").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
-        return stretches.join(known, _STRETCH, "left").withColumn("lines", unseen).where(F.col("lines") != 0)
+        return cached(stretches.join(known, _STRETCH, "left").withColumn("lines", unseen).where(has_lines))
+
+    def _seen_during(self, stretches: DataFrame) -> DataFrame | None:
+        """The rows of ``seen`` from the first to the last arrival date of ``stretches``; None if there are none."""
+        stored = self.seen.partitions()
+        if not stored:
+            return None
+        first, last = stretches.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+        months = [month for month in stored if first and f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}"]
+        seen = self.seen.read(months).where(F.col("arrival_date").between(first, last))
+        return None if seen.isEmpty() else seen
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:

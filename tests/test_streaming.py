@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyline.sources.scratch import cached
 from tallyline.sources.tables import read_table
 from tallyline.streaming import (
     STREAMS,
@@ -73,6 +74,33 @@ def test_lines_far_out_of_order_are_neither_lost_nor_doubled(spark, tmp_path):
     assert_same_rows(counts, [(date(2020, 1, 1), 130, 0), (may(1), 1, 0)])
 
 
+def test_a_batch_is_cached_a_second_time_only_if_it_shares_days_with_earlier_ones(spark, tmp_path, monkeypatch):
+    job, held = DailyVisitStream(spark, str(tmp_path)), []
+
+    def note_and_cache(df):
+        held.append(df)
+        return cached(df)
+
+    monkeypatch.setattr("tallyline.streaming.access.cached", note_and_cache)
+    for day, copies in ((1, 1), (3, 1), (2, 1), (2, 2)):
+        held.clear()
+        feed(job, arriving(day, ["u,2024-05-01"]))
+        assert len(held) == copies
+    assert rows(job.result()) == [(may(1), 3, 0)]
+
+
+@pytest.mark.parametrize("earlier_days", [[], [8], [9]])
+def test_odd_lines_fare_the_same_whether_or_not_their_day_was_seen_before(spark, tmp_path, earlier_days):
+    job, at = DailyVisitStream(spark, str(tmp_path)), datetime(2024, 5, 9)
+    odd = file_rows(["u,2024-05-09", "u,2024-05-01", None, "", ",2024-05-09"], 1, None, at)
+    odd += [(2, None, "f", at, text) for text in ("u,2024-05-02", "u,2024-05-07", "cut off")]
+    odd += [(None, 1, "f", at, "u,2024-05-09"), (3, 1, "f", None, "v,2024-05-09")]
+    counts = feed(job, *(arriving(day, ["u,2024-05-09"]) for day in earlier_days), [], odd * 2)
+    assert_same_rows(counts, [(may(1), 0, 1), (may(9), 2 + len(earlier_days), 1)])
+    assert_same_rows(job.late.read().select("raw_line"), [("u,2024-05-01",), ("v,2024-05-09",)])
+    assert_same_rows(job.rejects.read().select("raw_line"), [(None,), ("",), (",2024-05-09",)])
+
+
 def test_the_monitor_adds_up_a_day_across_batches(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     job = DeliveryMonitorStream(spark, str(tmp_path))
