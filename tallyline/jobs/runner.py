@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs.resuming import InputState, describe_run, input_state, require_reusable
@@ -56,8 +56,7 @@ def run_job(
     files.require_absent(spark, output)
     lines = read_lines_multi(spark, inputs)
     with cached(job.tally(lines)) as tally:
-        totals = tally.agg(F.coalesce(F.sum("lines"), F.lit(0)), F.count("reason"), F.count_if(job.is_record))
-        counts = LineCounts(*totals.first())
+        counts = _count_lines(job, tally)
         if strict and counts.lines_malformed:
             job.layout.require_valid(tally)
         if not strict and (job.layout or rejects):
@@ -103,6 +102,19 @@ def run_chain(
     write_records(records, output, sep, read_origin(spark, handoff) | {"job_name": chain.name})
 
 
+def _count_lines(job: Job, tally: DataFrame) -> LineCounts:
+    """Count without a shuffle, so that the tasks that read and cache a sort job's lines also count them."""
+    seen = Observation()
+    counted = tally.select("lines", "reason", job.is_record.alias("is_record")).observe(
+        seen,
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines_read"),
+        F.count("reason").alias("lines_malformed"),
+        F.count_if("is_record").alias("lines_written"),
+    )
+    counted.write.format("noop").mode("append").save()
+    return LineCounts(**seen.get)
+
+
 def _tasks_for(spark: SparkSession, lines: int) -> int:
     """The width of a shuffle, going by lines and not by compressed bytes, up to the session's own."""
     return min(max(math.ceil(lines / _LINES_PER_TASK), 2), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -44,6 +44,35 @@ def test_output_is_ordered_across_files_and_rejects_are_kept(spark, as_if_large,
     assert counts == (len(example.lines) + len(example.malformed), len(example.malformed), len(example.expected))
 
 
+@pytest.mark.parametrize("name", ["access_count_sort", "yearly_extremes_sort"])
+def test_a_sort_job_counts_its_lines_in_the_stage_that_reads_them(spark, tmp_path, monkeypatch, name):
+    context, group = spark.sparkContext, str(tmp_path)
+    monkeypatch.setattr("tallyline.jobs.runner.write_records", lambda *arguments: None)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run_job(spark, JOBS[name], dirty_input(tmp_path, name), f"{tmp_path}/out")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_lines_are_accounted_for_when_there_are_none_or_all_are_blank_or_repeated(spark, tmp_path, name):
+    def count(label, *inputs):
+        return run_job(spark, JOBS[name], inputs, f"{tmp_path}/out-{label}")
+
+    example = EXAMPLES[name]
+    (tmp_path / "no-files").mkdir()
+    assert count("no-files", f"{tmp_path}/no-files") == (0, 0, 0)
+    assert count("no-lines", write_lines(tmp_path / "no-lines", [])) == (0, 0, 0)
+    assert count("blank", write_lines(tmp_path / "blank", ["", ""])) == (2, 0 if name == "word_count" else 2, 0)
+    read, malformed, written = count("twice", *dirty_input(tmp_path, name) * 2)
+    assert (read - malformed, malformed) == (2 * len(example.lines), 2 * len(example.malformed))
+    assert written == len(example.expected) * (2 if name.endswith("_sort") else 1)
+
+
 def test_strict_mode_quotes_the_line_and_leaves_nothing(spark, tmp_path):
     log = write_lines(tmp_path / "log", ["u,2020-01-01", "cut off"])
     with pytest.raises(MalformedLineError, match="'cut off'"):
